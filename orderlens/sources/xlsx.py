@@ -9,7 +9,6 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -23,14 +22,15 @@ _MAX_ROW_NUMBER = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
 
 
-@cache
 def _local_name(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-@cache
 def _column_number(letters: str) -> int:
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
+    number = 0
+    for letter in letters.upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
