@@ -4,6 +4,9 @@ An order's expected failures are the overall failure rate times one factor for e
 factors are found by iterative proportional fitting, which needs only the order counts per combination of levels.
 """
 
+import math
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -43,34 +46,33 @@ def _fit_in_memory(cells: DataFrame, rate: float, tolerance: float, max_passes:
 
 
 def _fit_with_joins(cells: DataFrame, rate: float, tolerance: float, max_passes: int) -> DataFrame:
-    scratch = Scratch(cells.sparkSession)
-    levels = {name: cells.select(name).distinct().withColumn(f"{name}_factor", F.lit(1.0)) for name in DIMENSIONS}
-    expected = F.col("orders") * rate
-    for name in DIMENSIONS:
-        expected = expected * F.col(f"{name}_factor")
-    for _ in range(max_passes):
-        largest_move = 0.0
-        for name in DIMENSIONS:
-            weighted = cells
-            for other, level in levels.items():
-                weighted = join_lookup(weighted, level.select(other, f"{other}_factor"), [other])
-            before = F.max(f"{name}_factor")
-            after = before * F.coalesce(F.try_divide(F.sum("failures"), F.sum(expected)), F.lit(1.0))
-            levels[name] = scratch.keep(
-                weighted.groupBy(name).agg(
-                    F.sum("orders").alias("total_orders"),
-                    F.sum("failures").alias("failed_deliveries"),
-                    after.alias(f"{name}_factor"),
-                    F.abs(after - before).alias("move"),
+    cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in DIMENSIONS})
+    expected = math.prod((F.col(f"{name}_factor") for name in DIMENSIONS), start=F.col("orders") * rate)
+    step = F.coalesce(F.try_divide(F.sum("failures"), F.sum(expected)), F.lit(1.0))
+    levels = {}
+    with Scratch(cells.sparkSession) as scratch:
+        for _ in range(max_passes):
+            for name in DIMENSIONS:
+                factor = f"{name}_factor"
+                levels[name] = scratch.keep(
+                    cells.groupBy(name).agg(
+                        F.sum("orders").alias("total_orders"),
+                        F.sum("failures").alias("failed_deliveries"),
+                        (F.max(factor) * step).alias("risk_factor"),
+                        F.abs(F.max(factor) * (step - 1)).alias("move"),
+                    )
                 )
-            )
-            largest_move = max(largest_move, levels[name].agg(F.max("move")).first()[0])
-        if largest_move <= tolerance:
-            break
-    fitted = small_table(cells.sparkSession, [], _COLUMNS)
-    for name, level in levels.items():
-        fitted = fitted.union(level.select(F.lit(name), "*").drop("move"))
-    return fitted
+                adjusted = join_lookup(cells, levels[name], [name], "total_orders")
+                cells = adjusted.withColumn(factor, F.col("risk_factor")).select(*cells.columns)
+            named = [
+                level.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "level")
+                for name, level in levels.items()
+            ]
+            fitted = reduce(DataFrame.union, named)
+            if fitted.where(F.col("move") > tolerance).isEmpty():
+                break
+            cells = scratch.keep(cells)
+        return materialize(fitted.drop("move"))
 
 
 def adjusted_failure_factors(orders: DataFrame, tolerance: float = 1e-9, max_passes: int = 100) -> DataFrame:

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_start, weekday_number, WEEKDAY_NAMES
+from orderlens.functions.dates import WEEKDAY_NAMES, month_start, weekday_number
 from orderlens.functions.money import percent, to_dollars
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.tally import tally
@@ -31,7 +31,7 @@ def _cells(orders: DataFrame, scratch: Scratch) -> DataFrame:
     """Orders counted by everything a condition can ask about. History looks only at days before the order."""
     failure_day = F.when(F.col("delivered") == 0, F.col("order_date"))
     customers = orders.groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order"), F.min(failure_day).alias("first_failure")
+        F.count("*").alias("size"), F.min("order_date").alias("first_order"), F.min(failure_day).alias("first_failure")
     )
     history = (
         F.when(F.col("first_failure") < F.col("order_date"), 2)
@@ -40,7 +40,7 @@ def _cells(orders: DataFrame, scratch: Scratch) -> DataFrame:
     )
     value_step = F.greatest(F.lit(0), *[F.when(F.col("order_value") >= step, step) for step in VALUE_STEPS])
     keys = {"weekday": weekday_number(), "month": month_start(), "history": history, "value_step": value_step}
-    described = join_lookup(orders, scratch.keep(customers), ["customer_id"]).withColumns(keys)
+    described = join_lookup(orders, scratch.keep(customers), ["customer_id"], "size").withColumns(keys)
     columns = ["product_category", "payment_method", *keys]
     return scratch.keep(tally(described, *columns).select(*columns, F.month("month").alias("month_of_year"), *_COUNTS))
 

@@ -52,7 +52,8 @@ def running_totals(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     in_bracket = Window.partitionBy(*by, "bracket").orderBy("value")
-    return bracketed.join(offsets, [*by, "bracket"]).select(
+    # Without groups the number of brackets bounds the offsets. With groups Spark goes by their measured size.
+    return bracketed.join(offsets if by else F.broadcast(offsets), [*by, "bracket"]).select(
         *counted.columns,
         (F.col("copies_offset") + sum_before("copies", in_bracket)).alias("below"),
         (F.col("amount_offset") + sum_before("amount", in_bracket)).alias("sum_below"),

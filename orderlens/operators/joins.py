@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.sources.scratch import materialize
-
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
 _BYTES_PER_FIELD = 16
@@ -24,21 +22,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The up to ``HOT_KEYS`` most repeated keys. Any other key holds less than a thousandth of the rows, or one."""
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
-    return repeated.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys)
+def hottest(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The ``HOT_KEYS`` rows of greatest ``size``. Any other key holds less than a thousandth of the total."""
+    return per_key.orderBy(F.desc(size), *keys).limit(HOT_KEYS)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of many rows to a stored table with one row per key.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Inner join of many rows to a stored table with one row per key, whose ``size`` column counts the key's rows.
 
-    A lookup that measures small is broadcast. Beyond that only its rows for the hot keys are, and the remaining
-    rows, which are evenly spread, meet it in a shuffle.
+    A lookup that measures small is broadcast. Beyond that only its hottest keys are, and the remaining rows, which
+    are evenly spread, meet it in a shuffle.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys)
-    hot = F.broadcast(materialize(hot_keys(rows, keys)))
-    hot_rows = rows.join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys)
-    return rows.join(hot, keys, "left_anti").join(lookup, keys).unionByName(hot_rows)
+    hot = F.broadcast(hottest(lookup, keys, size))
+    return rows.join(hot, keys, "left_anti").join(lookup, keys).unionByName(rows.join(hot, keys))

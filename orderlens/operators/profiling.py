@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.joins import join_lookup
 from orderlens.operators.selection import Span, Target, order_statistics
+from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import small_table
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -66,15 +68,16 @@ def repeated_keys(table: DataFrame, key: str = "order_id") -> DataFrame:
         partly_null = F.count(value).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(value) != F.max(value)), name)
 
+    counts = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counts.where(F.col("_rows") > 1))
     return (
-        _distinct_rows(table.where(_column(key).isNotNull()))
-        .groupBy(_column(key))
+        _distinct_rows(join_lookup(table, repeated, [key], "_rows").drop("_rows"))
+        .groupBy(key)
         .agg(
             F.sum("_copies").alias("row_count"),
             F.count("*").alias("distinct_versions"),
             F.concat_ws(",", *[disagreement(name) for name in table.columns if name != key]).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

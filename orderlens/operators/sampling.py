@@ -22,7 +22,7 @@ def stratified_sample(orders: DataFrame, per_stratum: int = 100, seed: int = 0,
     sizes = materialize(ticketed.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size")))
     quota = F.least(F.col("stratum_size"), F.lit(per_stratum))
     wanted = sizes.agg(F.sum(quota)).first()[0] or 0
-    sized = join_lookup(ticketed, sizes, _STRATUM)
+    sized = join_lookup(ticketed, sizes, _STRATUM, "stratum_size")
     expected_place = (F.col("ticket") / 2.0**64 + 0.5) * F.col("stratum_size")
     while True:
         sample = materialize(

@@ -10,10 +10,11 @@ from collections import defaultdict
 from collections.abc import Collection, Hashable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BINS = 4096
+_BINS_PER_SPAN = BINS + 3
 
 
 class Span(NamedTuple):
@@ -31,44 +32,47 @@ class Target(NamedTuple):
     index: int
 
 
-def _bin(span: Span) -> Column:
-    """The bin of a value in the span, else null. Both ends have bins of their own, so every pass makes progress."""
-    value = F.col(span.column)
-    # Finite halves, so that not even the widest span overflows.
-    low, high = max(span.low, -sys.float_info.max) / 2, min(span.high, sys.float_info.max) / 2
-    inner_bin = F.floor((value / 2 - low) / ((high - low) or 1.0) * BINS)
-    return (
-        F.when(value == span.low, -1)
-        .when(value == span.high, BINS + 1)
-        .when((value > span.low) & (value < span.high), inner_bin)
-    )
+def _number(value: float) -> str:
+    return f"double('{value!r}')"
 
 
-def _histograms(rows: DataFrame, spans: Collection[Span]) -> dict[Span, list[Row]]:
-    """The occupied bins of each span in rising order: at most ``BINS + 3`` rows per span."""
-    spans = list(spans)
-    entries = [
-        F.struct(F.lit(number).alias("span"), _bin(span).cast("int").alias("bin"), F.col(span.column).alias("value"))
-        for number, span in enumerate(spans)
-    ]
+def _bin_case(span: Span, first_bin: int) -> str:
+    """SQL branches that give a span's values their bin. Both ends have their own, so every pass makes progress."""
+    # Finite halves, so that not even the widest span overflows.
+    low, high = max(span.low, -sys.float_info.max) / 2, min(span.high, sys.float_info.max) / 2
+    inner_bin = f"int(({span.column} / 2 - {_number(low)}) / {_number(high - low or 1.0)} * {BINS})"
+    return f"""
+        WHEN {span.column} < {_number(span.low)} THEN NULL
+        WHEN {span.column} = {_number(span.low)} THEN {first_bin}
+        WHEN {span.column} < {_number(span.high)} THEN {first_bin + 1} + {inner_bin}
+        WHEN {span.column} = {_number(span.high)} THEN {first_bin + _BINS_PER_SPAN - 1}
+    """
+
+
+def _histograms(rows: DataFrame, spans: Collection[Span]) -> dict[Span, list[tuple]]:
+    """Size, lowest and highest value of each span's occupied bins, in rising order. Spans must not overlap."""
+    spans, cases = sorted(spans), defaultdict(str)
+    for number, span in enumerate(spans):
+        cases[span.column] += _bin_case(span, number * _BINS_PER_SPAN)
+    pairs = [f"struct(CASE {branches} END AS bin, {column} AS value) AS {column}" for column, branches in cases.items()]
     bins = (
-        rows.select(F.inline(F.array(*entries)))
-        .where(F.col("bin").isNotNull())
-        .groupBy("span", "bin")
-        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        rows.selectExpr(*pairs)
+        .unpivot([], None, "column", "pair")
+        .groupBy("pair.bin")
+        .agg(F.count("*"), F.min("pair.value"), F.max("pair.value"))
     )
     histograms = defaultdict(list)
-    for row in sorted(bins.collect()):
-        histograms[spans[row.span]].append(row)
+    for number, *contents in zip(*bins.toArrow().drop_null().sort_by("bin").to_pydict().values(), strict=True):
+        histograms[spans[number // _BINS_PER_SPAN]].append(contents)
     return histograms
 
 
-def _narrow(target: Target, histogram: list[Row]) -> Target:
+def _narrow(target: Target, histogram: list[tuple]) -> Target:
     index = target.index
-    for row in histogram:
-        if index < row.size:
-            return Target(Span(target.span.column, row.low, row.high), index)
-        index -= row.size
+    for size, low, high in histogram:
+        if index < size:
+            return Target(Span(target.span.column, low, high), index)
+        index -= size
     raise RuntimeError(f"column {target.span.column} changed between two passes")
 
 

@@ -8,23 +8,18 @@ running totals.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import mean_dollars, percent, to_cents, to_dollars
+from orderlens.functions.money import mean_dollars, percent, to_dollars
 
-MEASURES = ("orders", "valued_orders", "cents", "flagged_orders", "deliveries", "failures", "failed_cents")
-
-
-def _contributions() -> dict[str, Column]:
-    """What one order row adds to each measure."""
-    cents, failed = to_cents("order_value"), F.col("delivered") == 0
-    return {
-        "orders": F.lit(1),
-        "valued_orders": F.col("order_value").isNotNull().cast("int"),
-        "cents": cents,
-        "flagged_orders": F.col("delivered").isNotNull().cast("int"),
-        "deliveries": F.col("delivered"),
-        "failures": failed.cast("int"),
-        "failed_cents": F.when(failed, cents),
-    }
+# Each measure, and what one order row adds to it.
+MEASURES = {
+    "orders": "1",
+    "valued_orders": "int(order_value IS NOT NULL)",
+    "cents": "bigint(order_value * 100)",
+    "flagged_orders": "int(delivered IS NOT NULL)",
+    "deliveries": "delivered",
+    "failures": "int(delivered = 0)",
+    "failed_cents": "if(delivered = 0, bigint(order_value * 100), 0)",
+}
 
 
 def tally(rows: DataFrame, *keys: Column | str, **aggregates: Column) -> DataFrame:
@@ -34,9 +29,8 @@ def tally(rows: DataFrame, *keys: Column | str, **aggregates: Column) -> DataFra
     measures that a report leaves unused together with the columns behind them.
     """
     is_tally = set(MEASURES) <= set(rows.columns)
-    parts = {name: F.col(name) for name in MEASURES} if is_tally else _contributions()
-    sums = {name: F.coalesce(F.sum(part), F.lit(0)) for name, part in parts.items()}
-    return rows.groupBy(*keys).agg(*[column.alias(name) for name, column in (sums | aggregates).items()])
+    sums = [F.expr(f"coalesce(sum({name if is_tally else part}), 0) AS {name}") for name, part in MEASURES.items()]
+    return rows.groupBy(*keys).agg(*sums, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
 def negated(tallied: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import is_filled, parse_field
 from orderlens.functions.rules import UNIQUE_KEY_RULE, first_fault, row_rules
-from orderlens.operators.joins import hot_keys
+from orderlens.operators.joins import hottest
 from orderlens.schema import ORDER_FIELDS, OrderDataError
 
 RAW_FIELDS = tuple(f"raw_{name}" for name in ORDER_FIELDS)
@@ -66,8 +66,9 @@ def _with_first_valid(checked: DataFrame, content: Column) -> DataFrame:
     """
     is_valid = F.col("reason").isNull()
     candidate = F.when(is_valid, content)
+    repeated = checked.groupBy("order_id").count().where(F.col("count") > 1)
     hot_firsts = (
-        checked.join(F.broadcast(hot_keys(checked, ["order_id"])), "order_id", "left_semi")
+        checked.join(F.broadcast(hottest(repeated, ["order_id"], "count")), "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.min(candidate).alias("hot_first"))
     )

@@ -23,6 +23,11 @@ class OrderStore:
         self.rejected_rows = VersionedTable(spark, f"{self.folder}/quarantine/rows")
         self.rejected_changes = VersionedTable(spark, f"{self.folder}/quarantine/changes")
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        """Whether a store has been set up in the folder."""
+        return VersionedTable(spark, f"{folder}/orders").current() is not None
+
 
 def fingerprint(rows: DataFrame) -> str:
     """A label that is the same for the same distinct rows in any order, by which a job recognises its input."""
