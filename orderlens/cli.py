@@ -13,7 +13,7 @@ from orderlens.plans.store import OrderStore
 from orderlens.queries.index import all_queries
 from orderlens.session import open_session
 from orderlens.sources import database
-from orderlens.sources.workbooks import read_workbook_folder
+from orderlens.sources.workbooks import read_uploads, read_workbook_folder
 from orderlens.streaming.intake import OrderIngest, WorkbookIntake
 from orderlens.streaming.reports import CohortRetention, CustomerValues, FailureAlerts, RevenueTrend
 from orderlens.streaming.scorecard import CategoryScorecard
@@ -37,10 +37,6 @@ _MODELS = {
 }
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _orders(spark: SparkSession, path: str) -> DataFrame:
     return OrderStore(spark, path).orders.read() if OrderStore.exists(spark, path) else spark.read.parquet(path)
 
@@ -65,8 +61,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace a store's orders with those of the workbooks, and publish them."""
-    uploads = spark.read.parquet(args.uploads) if _is_parquet(args.uploads) else read_workbook_folder(spark, args.uploads)
-    return refresh.full_refresh(uploads, args.store, args.database)
+    return refresh.full_refresh(read_uploads(spark, args.uploads), args.store, args.database)
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -102,7 +97,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Work through the files that have arrived in a folder since the last run."""
-    if args.job == "workbooks" and not _is_parquet(args.arrivals):
+    if args.job == "workbooks" and not args.arrivals.rstrip("/").endswith(".parquet"):
         stream = read_workbook_folder(spark, args.arrivals, streaming=True)
     else:
         stream = spark.readStream.schema(spark.read.parquet(args.arrivals).schema).parquet(args.arrivals)

@@ -41,8 +41,8 @@ def ceiling_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The whole number nearest to the quotient; null unless the divisor is positive."""
-    half_step = F.when(dividend < 0, -divisor).otherwise(divisor)
-    return F.when(divisor > 0, whole_quotient(dividend * 2 + half_step, divisor * 2))
+    last_step = whole_quotient(dividend % divisor * 2, divisor)
+    return F.when(divisor > 0, whole_quotient(dividend, divisor) + last_step)
 
 
 def mean_dollars(cents: Column | str, count: Column | str, data_type: str = PRICE) -> Column:

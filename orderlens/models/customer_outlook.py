@@ -8,9 +8,7 @@ ends at the cutoff, so nothing later reaches a model.
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ TRAINING_SNAPSHOTS = 4
 _YEAR = 365
 # A customer's own mean order value is blended with this many orders of the shop's mean.
 _PRIOR_ORDERS = 5
+_PENALTY = 1e-3
 
 
 def _snapshot(day: date, horizon: int) -> Column:
@@ -70,13 +69,13 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _cells(snapshots: DataFrame, *keys: Column, **aggregates: Column) -> DataFrame:
+def _cells(snapshots: DataFrame, outcome: Column) -> DataFrame:
     """Customers with nearly equal features as one weighted cell, so that training does not grow with their number."""
     features = _features()
     grid = [F.rint(F.col(name) * 3).alias(f"{name}_step") for name in features]
-    means = {name: F.avg(name) for name in features} | aggregates | {"weight": F.count("*")}
-    cells = snapshots.withColumns(features).groupBy(*grid, *keys).agg(*[mean.alias(name) for name, mean in means.items()])
-    return training.with_both_outcomes(cells.select(*features, "label", "weight"), weight=0.01)
+    means = {name: F.avg(name) for name in features} | {"label": F.avg(outcome), "weight": F.count("*")}
+    cells = snapshots.withColumns(features).groupBy(*grid).agg(*[mean.alias(name) for name, mean in means.items()])
+    return training.with_neutral_cell(cells.select(*means), weight=0.01)
 
 
 def _assembler() -> VectorAssembler:
@@ -85,15 +84,14 @@ def _assembler() -> VectorAssembler:
 
 def train_return_model(history: DataFrame, folder: str) -> None:
     """Store a logistic regression for ordering again within the horizon."""
-    cells = _cells(history, (F.col("next_orders") > 0).cast("int").alias("label"))
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
-    training.fit_and_store(Pipeline(stages=[_assembler(), regression]), cells, folder)
+    cells = _cells(history, (F.col("next_orders") > 0).cast("int"))
+    training.fit_and_store(Pipeline(stages=[_assembler(), training.regression("binomial", _PENALTY)]), cells, folder)
 
 
 def predict_return(snapshot: DataFrame, folder: str) -> DataFrame:
     """Add ``return_probability`` to a snapshot, from the stored model."""
     scored = training.apply_stored(snapshot.withColumns(_features()), folder)
-    return scored.select(*snapshot.columns, training.positive_probability().alias("return_probability"))
+    return scored.select(*snapshot.columns, F.col("prediction").alias("return_probability"))
 
 
 def backtest_return_model(orders: DataFrame, folder: str, horizon: int = 90, cutoff: date | None = None) -> DataFrame:
@@ -112,10 +110,10 @@ def backtest_return_model(orders: DataFrame, folder: str, horizon: int = 90, cut
 def train_value_model(history: DataFrame, folder: str) -> None:
     """Store a model of revenue within the horizon: a Poisson regression for the orders, times a likely order value."""
     shop_mean = history.agg(F.try_divide(F.sum("past_cents"), F.sum("past_orders"))).first()[0] or 0.0
-    order_count = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-3, tol=1e-3)
+    order_count = training.regression("poisson", _PENALTY)
     order_cents = f"(past_cents + {_PRIOR_ORDERS * shop_mean:e}) / (past_orders + {_PRIOR_ORDERS})"
     revenue = SQLTransformer(statement=f"SELECT *, prediction * {order_cents} / 100 AS predicted_revenue FROM __THIS__")
-    cells = _cells(history, label=F.avg("next_orders"))
+    cells = _cells(history, F.col("next_orders"))
     training.fit_and_store(Pipeline(stages=[_assembler(), order_count, revenue]), cells, folder)
 
 

@@ -1,23 +1,25 @@
 """The chance that an order's delivery fails, by logistic regression.
 
 Orders with the same features are counted into one weighted cell first. That gives exactly the fit that the single
-orders would, while the optimizer's many passes run over a table that does not grow with them.
+orders would, while the optimizer's passes run over a table that does not grow with them.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import weekday_number
 from orderlens.models import training
+from orderlens.operators.tally import tally
 from orderlens.sources.scratch import materialize
 
 # How strongly each coefficient is drawn to 0. It is what keeps rare categories and category-months modest.
 _PRIOR_PRECISION = 8.0
+# The model has a coefficient for this many of the commonest levels; rarer ones count as average.
+_MAX_LEVELS = 2000
 
 
 def _features() -> dict[str, Column]:
@@ -30,39 +32,39 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_season(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("category_season", F.concat_ws("/", "month_of_year", "product_category"))
+def _with_levels(rows: DataFrame) -> DataFrame:
+    """Add the levels that apply to a row, as words such as ``weekday:5``."""
+    effects = [["product_category"], ["payment_method"], ["weekday"], ["month_of_year"]]
+    effects.append(["month_of_year", "product_category"])
+    return rows.withColumn("levels", F.array(*[F.concat_ws(":", F.lit("*".join(of)), *of) for of in effects]))
 
 
 def train_failure_model(orders: DataFrame, folder: str) -> None:
-    """Learn from orders whose outcome is known and store the model. Hashing gives unseen names a neutral effect."""
+    """Learn from orders whose outcome is known and store the model."""
     features = _features()
-    cells = (
-        orders.withColumns(features)
-        .groupBy(*features, (1 - F.col("delivered")).alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    hasher = FeatureHasher(
-        inputCols=[*features, "category_season"],
-        categoricalCols=["weekday", "month_of_year"],
-        outputCol="features",
-        numFeatures=2**15,
-    )
-    penalty = _PRIOR_PRECISION / (orders.count() + 1)
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-4)
-    training.fit_and_store(Pipeline(stages=[hasher, regression]), training.with_both_outcomes(_with_season(cells)), folder)
+    counted = materialize(tally(orders.withColumns(features), *features).select(*features, "orders", "failures"))
+    cells = counted.withColumns({"label": F.col("failures") / F.col("orders"), "weight": F.col("orders")})
+    # The fit weighs its penalty against the information in the data, which is about the number of failures.
+    penalty = _PRIOR_PRECISION / ((counted.agg(F.sum("failures")).first()[0] or 0) + 1)
+    stages = [
+        CountVectorizer(inputCol="levels", outputCol="level_flags", vocabSize=_MAX_LEVELS),
+        VectorAssembler(inputCols=["level_flags", "log_value"], outputCol="features"),
+        training.regression("binomial", penalty),
+    ]
+    training.fit_and_store(Pipeline(stages=stages), _with_levels(training.with_neutral_cell(cells, 1.0)), folder)
 
 
 def score_orders(orders: DataFrame, folder: str) -> DataFrame:
-    """Add ``failure_probability`` from the stored model. The ``delivered`` flag plays no part."""
-    scored = training.apply_stored(_with_season(orders.withColumns(_features())), folder)
-    return scored.select(*orders.columns, training.positive_probability().alias("failure_probability"))
+    """Add ``failure_probability`` from the stored model. Unseen names count as average; ``delivered`` is not read."""
+    scored = training.apply_stored(_with_levels(orders.withColumns(_features())), folder)
+    return scored.select(*orders.columns, F.col("prediction").alias("failure_probability"))
 
 
 def backtest_failure_model(orders: DataFrame, folder: str, days: int = 90, cutoff: date | None = None) -> DataFrame:
     """Train on the orders up to the cutoff, score the later ones, and report the quality in ``folder``."""
     is_past = F.col("order_date") <= (cutoff or training.holdout_cutoff(orders, days))
     train_failure_model(orders.where(is_past), folder)
-    scored = materialize(score_orders(orders.where(~is_past), folder).select("order_id", "delivered", "failure_probability"))
+    scored = score_orders(orders.where(~is_past), folder)
+    scored = materialize(scored.select("order_id", "delivered", "failure_probability"))
     training.report_quality(training.classifier_quality(scored, "failure_probability", F.col("delivered") == 0), folder)
     return scored

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import WEEKDAY_NAMES, month_start, weekday_number
+from orderlens.functions.dates import WEEKDAY_NAMES, day_literal, month_start, weekday_number
 from orderlens.functions.money import percent, to_dollars
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.tally import tally
@@ -80,11 +80,12 @@ def _conditions(rule: Row) -> dict:
 
 
 def _covers(rule: Row) -> Column:
-    tests = [
-        F.col("value_step") >= value if name == "value_from" else F.col(name) == value
-        for name, value in _conditions(rule).items()
-    ]
-    return reduce(and_, tests)
+    def holds(name: str, value) -> Column:
+        if name == "value_from":
+            return F.col("value_step") >= value
+        return F.col(name) == (day_literal(value) if name == "month" else value)
+
+    return reduce(and_, [holds(name, value) for name, value in _conditions(rule).items()])
 
 
 def _describe(rule: Row) -> str:

@@ -4,11 +4,12 @@ import logging
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.sources.scratch import Scratch
+from orderlens.sources.tables import small_table
 
 _LOG = logging.getLogger(__name__)
 _ROC_POINTS = 10_000
@@ -32,15 +33,15 @@ def apply_stored(rows: DataFrame, folder: str) -> DataFrame:
     return PipelineModel.load(f"{folder}/model").transform(rows)
 
 
-def with_both_outcomes(cells: DataFrame, weight: float = 0.5) -> DataFrame:
-    """Add one featureless cell with ``label`` 0 and one with 1, so that even a one-sided history can be fitted."""
-    priors = cells.sparkSession.range(0, 2, 1, 1).select(F.col("id").alias("label"), F.lit(weight).alias("weight"))
-    return cells.unionByName(priors, allowMissingColumns=True).fillna(0)
+def with_neutral_cell(cells: DataFrame, weight: float) -> DataFrame:
+    """Add one featureless cell whose ``label`` is 1/2, so that even an empty or one-sided history can be fitted."""
+    neutral = small_table(cells.sparkSession, [(0.5, weight)], "label double, weight double")
+    return cells.unionByName(neutral, allowMissingColumns=True).fillna(0)
 
 
-def positive_probability() -> Column:
-    """The probability that a classifier gives to label 1."""
-    return vector_to_array(F.col("probability"))[1]
+def regression(family: str, penalty: float) -> GeneralizedLinearRegression:
+    """A regression on weighted cells. Its Newton steps need a handful of passes where gradient steps need dozens."""
+    return GeneralizedLinearRegression(family=family, weightCol="weight", regParam=penalty, tol=1e-3)
 
 
 def classifier_quality(scored: DataFrame, probability: str, outcome: Column) -> DataFrame:

@@ -15,6 +15,8 @@ from orderlens.sources.scratch import materialize
 
 # 2**14 registers have a standard error of 0.8%, so an error of 5% is six deviations away.
 _SKETCH_SIZE_LOG2 = 14
+# One task merges all percentile sketches of a group, so inputs with more partitions than this share sketches.
+_MAX_SKETCHES = 20_000
 
 
 def _estimated_percentiles(value: Column | str, fractions: Sequence[float], rank_error: float) -> Column:
@@ -23,18 +25,14 @@ def _estimated_percentiles(value: Column | str, fractions: Sequence[float], rank
     return F.percentile_approx(value, listed, math.ceil(2 / rank_error))
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """All sketches of a group are merged in one task, so their number should follow the cores, not the data."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def approx_value_percentiles(
     orders: DataFrame, percents: Sequence[int] = (25, 50, 75, 90), rank_error: float = 0.001
 ) -> DataFrame:
     """Order values within ``rank_error`` of each percentile, per category and (with a null category) overall."""
     estimates = _estimated_percentiles("cents", [percent / 100 for percent in percents], rank_error)
     return (
-        _in_few_tasks(orders.select("product_category", to_cents("order_value").alias("cents")))
+        orders.select("product_category", to_cents("order_value").alias("cents"))
+        .coalesce(_MAX_SKETCHES)
         .rollup("product_category")
         .agg(F.count("*").alias("orders"), estimates.alias("estimates"))
         .select("product_category", "orders", F.posexplode("estimates").alias("place", "cents"))
@@ -53,7 +51,7 @@ def approx_order_value_bands(
 ) -> DataFrame:
     """Every value band, even an empty one, with an estimated ``lower_bound`` and exact figures for that bound."""
     cents = to_cents("order_value")
-    estimated = _in_few_tasks(orders).agg(_estimated_percentiles(cents, bands.cuts, rank_error)).first()[0]
+    estimated = orders.coalesce(_MAX_SKETCHES).agg(_estimated_percentiles(cents, bands.cuts, rank_error)).first()[0]
     # Fixed once, so that the reported bounds are the very ones the orders are sorted by.
     floors = estimated or [0] * len(bands.cuts)
     every_band = orders.sparkSession.range(0, len(bands.labels), 1, 1).select(F.col("id").cast("int").alias("band"))
@@ -78,7 +76,7 @@ def approx_customer_percentile(orders: DataFrame, error: float = 0.005) -> DataF
     customers = materialize(tally(orders, "customer_id").select("customer_id", "cents"))
     steps = math.ceil(2 / error)
     fractions = [step / steps for step in range(1, steps + 1)]
-    ladder = _in_few_tasks(customers).agg(_estimated_percentiles("cents", fractions, error / 2)).first()[0]
+    ladder = customers.coalesce(_MAX_SKETCHES).agg(_estimated_percentiles("cents", fractions, error / 2)).first()[0]
     return with_cuts_reached(customers, "step", F.col("cents"), ladder or [], "bigint").select(
         "customer_id", *figures("total_revenue"), (F.col("step") / steps).alias("approx_percentile")
     )

@@ -17,9 +17,26 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it measures small enough; otherwise leave it to a shuffle join."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+class KeySet:
+    """The ids in one column of a stored table, none of them twice, for picking rows out of much larger tables.
+
+    The ids are measured once. If they are few enough they are broadcast, and the large table is never shuffled.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.key = key
+        self.size, self._lowest, self._highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+        is_small = self.size * _BYTES_PER_FIELD <= BROADCAST_BYTES
+        self._ids = F.broadcast(rows.select(key)) if is_small else rows.select(key)
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows that have one of the ids. Their range is pushed down, so Parquet can skip what lies outside."""
+        in_range = table.where(F.col(self.key).between(self._lowest, self._highest))
+        return in_range.join(self._ids, self.key, "left_semi").select(*table.columns)
+
+    def other_rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows that have none of the ids."""
+        return table.join(self._ids, self.key, "left_anti").select(*table.columns)
 
 
 def hottest(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -4,17 +4,30 @@ Each one stores what it sets aside before it touches the orders, and changes the
 that fails therefore leaves the previous table in place, and running it again neither loses nor doubles a row.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.changes import latest_changes, newer_changes, unusable_changes, upserted_orders
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import KeySet
 from orderlens.operators.validation import accepted_orders, rejected_rows, screen_rows
 from orderlens.plans.store import OrderStore, fingerprint, swap_orders
 from orderlens.sources.scratch import Scratch
 from orderlens.sources.versioned import VersionedTable
 from orderlens.sources.workbooks import decode_workbooks, intake_log, sheet_rows
 
+_LOG = logging.getLogger(__name__)
+
+
+def ingest_workbooks(uploads: DataFrame, log: VersionedTable, scratch: Scratch, label: str | None = None) -> DataFrame:
+    """Decode the uploads once, replace the log with what each file held, and return their raw rows."""
+    decoded = scratch.keep(decode_workbooks(uploads))
+    log.replace(intake_log(decoded), label)
+    if unreadable := log.read().where(F.col("status") == "unreadable").count():
+        _LOG.warning("%d workbooks are unreadable; the table in %s says why", unreadable, log.folder)
+    return sheet_rows(decoded)
+
 
 def load_workbooks(uploads: DataFrame, store: OrderStore) -> None:
     """Replace the stored orders with the valid rows of the workbooks, keeping the first row of each order id.
@@ -26,22 +39,12 @@ def load_workbooks(uploads: DataFrame, store: OrderStore) -> None:
     if all(table.has_label(label) for table in (store.workbook_log, store.rejected_workbook_rows, store.orders)):
         return
     with Scratch(store.spark) as scratch:
-        decoded = scratch.keep(decode_workbooks(uploads))
-        screened = scratch.keep(screen_rows(sheet_rows(decoded), ["workbook_id", "sheet_row"]))
-        store.workbook_log.replace(intake_log(decoded), label)
+        raw = ingest_workbooks(uploads, store.workbook_log, scratch, label)
+        screened = scratch.keep(screen_rows(raw, ["workbook_id", "sheet_row"]))
         store.rejected_workbook_rows.replace(rejected_rows(screened), label)
         store.orders.replace(accepted_orders(screened), label)
 
 
-def _refuse_stored_ids(screened: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn down the accepted rows whose order id is already stored. Accepted ids are distinct, so no key is hot."""
-    candidates, refused = screened.where(F.col("reason").isNull()), screened.where(F.col("reason").isNotNull())
-    ids = broadcast_if_small(candidates.select("order_id"))
-    taken = scratch.keep(stored.join(ids, "order_id", "left_semi").select("order_id"))
-    verdicts = broadcast_if_small(taken.withColumn("reason", F.lit("already_stored")))
-    return refused.unionByName(candidates.drop("reason").join(verdicts, "order_id", "left"))
-
-
 def append_rows(incoming: DataFrame, store: OrderStore) -> None:
     """Add text rows with a unique ``row_id`` to the stored orders, which are never changed.
 
@@ -52,10 +55,12 @@ def append_rows(incoming: DataFrame, store: OrderStore) -> None:
         return
     with Scratch(store.spark) as scratch:
         screened = scratch.keep(screen_rows(incoming, ["row_id"]))
-        if store.orders.current().folders:
-            screened = _refuse_stored_ids(screened, store.orders.read(), scratch)
-        store.rejected_rows.append(rejected_rows(screened), label)
-        store.orders.append(accepted_orders(screened), label)
+        firsts = screened.where(F.col("reason").isNull())
+        taken = KeySet(firsts, "order_id").rows_in(store.orders.read().select("order_id"))
+        taken = KeySet(scratch.keep(taken), "order_id")
+        resent = taken.rows_in(firsts).withColumn("reason", F.lit("already_stored"))
+        store.rejected_rows.append(rejected_rows(screened.union(resent)), label)
+        store.orders.append(accepted_orders(taken.other_rows_in(firsts)), label)
 
 
 def quarantine_changes(changes: DataFrame, quarantine: VersionedTable) -> None:
@@ -75,6 +80,7 @@ def merge_changes(changes: DataFrame, store: OrderStore) -> None:
     with Scratch(store.spark) as scratch:
         latest = latest_changes(changes)
         effective = scratch.keep(newer_changes(latest, store.applied_changes.create(latest.schema).read()))
-        if not effective.isEmpty():
-            swap_orders(store.orders, effective, upserted_orders(effective))
+        changed = KeySet(effective, "order_id")
+        if changed.size:
+            swap_orders(store.orders, changed, upserted_orders(effective))
             store.applied_changes.append(effective)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import KeySet
 from orderlens.schema import ORDER_SCHEMA
 from orderlens.sources.versioned import VersionedTable
 
@@ -36,13 +36,12 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{count}-{digest}"
 
 
-def swap_orders(table: VersionedTable, outgoing_ids: DataFrame, incoming: DataFrame, label: str | None = None) -> None:
-    """In one step, remove the orders with the given distinct ids and add the incoming ones.
+def swap_orders(table: VersionedTable, outgoing: KeySet, incoming: DataFrame, label: str | None = None) -> None:
+    """In one step, remove the orders with the outgoing ids and add the incoming ones.
 
     A scan of two columns finds the months that lose an order. Only those are rewritten; other months at most gain
     a file.
     """
-    outgoing_ids = broadcast_if_small(outgoing_ids.select("order_id"))
-    months = table.partitions_of(table.read().join(outgoing_ids, "order_id", "left_semi"))
-    staying = table.read(months).join(outgoing_ids, "order_id", "left_anti")
-    table.replace_partitions(months, staying.unionByName(incoming), label)
+    months = table.partitions_of(outgoing.rows_in(table.read())) if outgoing.size else []
+    rows = incoming.unionByName(outgoing.other_rows_in(table.read(months))) if months else incoming
+    table.replace_partitions(months, rows, label)

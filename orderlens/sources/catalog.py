@@ -6,8 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.functions.rules import UNIQUE_KEY_RULE
+from orderlens.operators.joins import KeySet
 from orderlens.operators.validation import constraint_violations
-from orderlens.schema import ORDER_FIELDS, ORDER_SCHEMA
+from orderlens.schema import ORDER_FIELDS, ORDER_SCHEMA, OrderDataError
 
 
 def create_order_table(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -20,12 +22,14 @@ def create_order_table(spark: SparkSession, name: str, location: str | None = No
 def insert_orders(orders: DataFrame, name: str) -> None:
     """Add typed orders to an order table, or refuse them all if any would break an order rule.
 
-    Parquet tables take no constraints, so the rules are checked on the table as it would be afterwards.
+    Parquet tables take no constraints, so the rules are checked before anything is written.
     """
     orders = orders.select(*ORDER_FIELDS)
     if orders.schema.simpleString() != ORDER_SCHEMA.simpleString():
         raise TypeError(f"expected {ORDER_SCHEMA.simpleString()}; convert other rows with conform_orders first")
-    constraint_violations(orders.sparkSession.table(name).unionByName(orders), strict=True)
+    constraint_violations(orders, strict=True)
+    if taken := KeySet(orders, "order_id").rows_in(orders.sparkSession.table(name)).count():
+        raise OrderDataError("order ids are already stored", {UNIQUE_KEY_RULE: taken})
     orders.write.insertInto(name)
 
 

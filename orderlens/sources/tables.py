@@ -35,11 +35,6 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, LANDING))
 
 
-def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded XLSX files: a unique ``workbook_id``, ``file_name``, ``uploaded_at`` and ``content``."""
-    return spark.read.parquet(table_path(data_dir, WORKBOOKS))
-
-
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes to the stored orders: ``change_id``, ``changed_at``, ``change_type`` and the order fields."""
     return spark.read.parquet(table_path(data_dir, CHANGES))

@@ -1,17 +1,19 @@
-"""Raw order rows from many XLSX workbooks. A workbook cannot be split, so the work is spread file by file."""
+"""Raw order rows from many XLSX workbooks. A workbook cannot be split, so the work is spread file by file.
+
+An upload is a row with a unique ``workbook_id``, a ``file_name`` and the file's ``content``.
+"""
 
-from datetime import date
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderlens.functions.dates import day_literal
 from orderlens.schema import ORDER_FIELDS
-from orderlens.sources import xlsx
+from orderlens.sources import files, xlsx
+from orderlens.sources.tables import WORKBOOKS, table_path
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -20,13 +22,9 @@ _DECODED_COLUMNS = ", ".join(
     [
         "workbook_id bigint, sheet_row int",
         *(f"{name} string" for name in ORDER_FIELDS),
-        "number_cells array<string>, from_1904 boolean",
         "file_name string, missing_columns string, row_count bigint, error string",
     ]
 )
-# Day 0 of the two systems in which workbooks count dates.
-_DAY_ZERO_1900 = date(1899, 12, 30)
-_DAY_ZERO_1904 = date(1904, 1, 1)
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -44,13 +42,11 @@ def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = Fal
     )
 
 
-def _order_date() -> Column:
-    """A number under ``order_date`` as the day it stands for, null outside years 1 to 9999; text stays as it is."""
-    day_zero = F.when(F.col("from_1904"), F.lit(_DAY_ZERO_1904)).otherwise(F.lit(_DAY_ZERO_1900))
-    serial = F.col("order_date").try_cast("double")
-    first, last = (F.datediff(day_literal(limit), day_zero) for limit in (date.min, date.max))
-    day = F.when((serial >= first) & (serial < last + 1), F.date_add(day_zero, F.floor(serial).cast("int")))
-    return F.when(F.array_contains("number_cells", "order_date"), day.cast("string")).otherwise(F.col("order_date"))
+def read_uploads(spark: SparkSession, location: str) -> DataFrame:
+    """The uploads in a ``.parquet`` table, in the workbook table of a data folder, or else in a folder of files."""
+    location = str(location).rstrip("/")
+    table = location if location.endswith(".parquet") else table_path(location, WORKBOOKS)
+    return spark.read.parquet(table) if files.exists(spark, table) else read_workbook_folder(spark, location)
 
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
@@ -64,8 +60,7 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     if uploads.isStreaming or uploads.rdd.getNumPartitions() < cores:
         uploads = uploads.repartition(cores, "workbook_id")
     schema = StructType.fromDDL(_DECODED_COLUMNS)
-    decoded = uploads.mapInArrow(partial(xlsx.decode, fields=ORDER_FIELDS, schema=to_arrow_schema(schema)), schema)
-    return decoded.withColumn("order_date", _order_date()).drop("number_cells", "from_1904")
+    return uploads.mapInArrow(partial(xlsx.decode, fields=ORDER_FIELDS, schema=to_arrow_schema(schema)), schema)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ This runs inside tasks and is shipped with them, so it imports nothing else from
 """
 
 import io
+import math
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -18,14 +20,13 @@ import pyarrow as pa
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, SyntaxError, LookupError, ValueError, RuntimeError)
 # How the format writes a control character, or an underscore that would otherwise start such an escape.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+# Day 0 of the two systems in which workbooks count dates.
+_DAY_ZERO_1900 = date(1899, 12, 30)
+_DAY_ZERO_1904 = date(1904, 1, 1)
 _MAX_ROW_NUMBER = 2**31 - 1
 _RECORDS_PER_BATCH = 10_000
 
 
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
-
-
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters.upper():
@@ -35,9 +36,10 @@ def _column_number(letters: str) -> int:
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
     """Stream the elements with a given name, freeing each after use."""
+    ending = "}" + name
     with archive.open(part) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if _local_name(element.tag) == name:
+            if element.tag.endswith(ending):
                 yield element
                 element.clear()
 
@@ -54,24 +56,34 @@ def _links(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
 
 def _text(item: Element) -> str:
     """A string with its styled pieces joined and its phonetic hints left out."""
-    pieces = [piece for child in item for piece in (child if _local_name(child.tag) == "r" else [child])]
-    joined = "".join(piece.text or "" for piece in pieces if _local_name(piece.tag) == "t")
+    namespace = item.tag[: item.tag.index("}") + 1]
+    joined = "".join(piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r")))
     return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), joined)
 
 
-def _cells(row: Element, strings: Sequence[str]) -> dict[int, tuple[str, bool]]:
-    """The stored characters of each filled cell by column number, and whether they are a number."""
+def _day(serial: str, day_zero: date) -> str | None:
+    """The day that a number stands for, or None outside the years 1 to 9999."""
+    try:
+        return (day_zero + timedelta(math.floor(float(serial)))).isoformat()
+    except (OverflowError, ValueError):
+        return None
+
+
+def _cells(row: Element, strings: Sequence[str], date_column: int | None, day_zero: date) -> dict[int, str]:
+    """The stored characters of each filled cell, by column number."""
+    namespace = row.tag.removesuffix("row")
     cells, column = {}, 0
     for cell in row:
         column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
-        kind, value = cell.get("t", "n"), None
-        for child in cell:
-            if _local_name(child.tag) == "v" and child.text:
-                value = strings[int(child.text)] if kind == "s" else child.text
-            elif _local_name(child.tag) == "is":
-                value = _text(child)
+        kind, value = cell.get("t", "n"), cell.findtext(namespace + "v")
+        if kind == "inlineStr":
+            value = "".join(map(_text, cell.findall(namespace + "is")))
+        elif value and kind == "s":
+            value = strings[int(value)]
+        elif value and kind == "n" and column == date_column:
+            value = _day(value, day_zero)
         if value and kind != "e":
-            cells[column] = value, kind == "n"
+            cells[column] = value
     return cells
 
 
@@ -91,13 +103,11 @@ def _first_sheet(content: bytes, fields: Sequence[str]) -> tuple[list[str], list
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= _MAX_ROW_NUMBER:
                 raise ValueError(f"row {number} is out of order")
-            cells = _cells(row, strings)
+            cells = _cells(row, strings, columns.get("order_date"), _DAY_ZERO_1904 if from_1904 else _DAY_ZERO_1900)
             if number == 1:
-                columns = {name: column for column, (name, _) in sorted(cells.items(), reverse=True) if name in fields}
+                columns = {name: column for column, name in sorted(cells.items(), reverse=True) if name in fields}
             elif filled := {name: cells[column] for name, column in columns.items() if column in cells}:
-                numbers = [name for name, (_, is_number) in filled.items() if is_number]
-                values = {name: value for name, (value, _) in filled.items()}
-                records.append(values | {"sheet_row": number, "number_cells": numbers, "from_1904": from_1904})
+                records.append(filled | {"sheet_row": number})
     return [name for name in fields if name not in columns], records
 
 

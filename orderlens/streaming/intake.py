@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from orderlens.functions.dates import month_label
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import KeySet
 from orderlens.operators.validation import check_rows, rejected_rows
+from orderlens.plans.store import swap_orders
 from orderlens.schema import ORDER_FIELDS, ORDER_SCHEMA
 from orderlens.sources.scratch import Scratch
 from orderlens.sources.workbooks import decode_workbooks, intake_log, sheet_rows
@@ -50,22 +51,21 @@ class OrderIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         self.quarantine.append(rejected_rows(batch), label)
-        valid = batch.where(F.col("reason").isNull())
         details = [name for name in ORDER_FIELDS if name != "order_id"]
-        firsts = valid.groupBy("order_id").agg(F.min(F.struct("row_id", *details)).alias("first"))
-        rivals = self.orders.read().join(broadcast_if_small(firsts.select("order_id")), "order_id", "left_semi")
+        firsts = scratch.keep(
+            batch.where(F.col("reason").isNull())
+            .groupBy("order_id")
+            .agg(F.min(F.struct("row_id", *details)).alias("first"))
+            .select("order_id", "first.*")
+        )
+        stored = self.orders.read().select("order_id", F.col("row_id").alias("stored_row_id"))
         winners = scratch.keep(
-            firsts.select("order_id", "first.*")
-            .join(rivals.select("order_id", F.struct("row_id", "order_date").alias("rival")), "order_id", "left")
-            .where(F.col("rival").isNull() | (F.col("row_id") < F.col("rival.row_id")))
+            firsts.join(KeySet(firsts, "order_id").rows_in(stored), "order_id", "left").where(
+                F.col("stored_row_id").isNull() | (F.col("row_id") < F.col("stored_row_id"))
+            )
         )
-        displaced = winners.where(F.col("rival").isNotNull()).select("order_id", "rival.order_date")
-        months = self.orders.partitions_of(displaced)
-        rows = winners.select(*ORDER_FIELDS, "row_id")
-        if months:
-            displaced_ids = broadcast_if_small(displaced.select("order_id"))
-            rows = rows.unionByName(self.orders.read(months).join(displaced_ids, "order_id", "left_anti"))
-        self.orders.replace_partitions(months, rows, label)
+        displaced = KeySet(winners.where(F.col("stored_row_id").isNotNull()), "order_id")
+        swap_orders(self.orders, displaced, winners.select(*ORDER_FIELDS, "row_id"), label)
 
     def result(self) -> DataFrame:
         return self.orders.read()

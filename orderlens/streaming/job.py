@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.sources.scratch import Scratch
 from orderlens.sources.versioned import VersionedTable
 
+# Jobs start one at a time, so that none of them picks up or restores the settings of another.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -50,9 +54,13 @@ class StreamJob(ABC):
         """The streaming part of the work."""
         return stream
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Work on one batch of ``prepare``'s output that needs no state."""
+        return batch
+
     @abstractmethod
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        """Write one batch of ``prepare``'s output to the tables. The batch is stored and cheap to read again."""
+        """Write one condensed batch to the tables. The batch is stored and cheap to read again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,12 +71,12 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with Scratch(self.spark) as scratch:
-                self.absorb(scratch.keep(batch), f"batch-{number}", scratch)
+                self.absorb(scratch.keep(self.condense(batch)), f"batch-{number}", scratch)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _configured(stream.sparkSession, self.settings):
+        with _STARTING, _configured(stream.sparkSession, self.settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.functions.dates import month_start
-from orderlens.operators.cohorts import cohort_cells, retention_grid
+from orderlens.operators.cohorts import cohort_cells, months_with_orders, retention_grid
 from orderlens.operators.customers import lifetime_values, tally_customers
 from orderlens.operators.delivery import failure_alerts
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import KeySet
 from orderlens.operators.revenue import revenue_trend
 from orderlens.operators.tally import tally
 from orderlens.sources.scratch import Scratch
@@ -111,22 +112,15 @@ class CohortRetention(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.grid = self.table("cohort_retention")
-        self.activity = self.table("customer_months")
+        self.activity = self.table("customer_months").create(StructType.fromDDL("customer_id bigint, month date"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("customer_id", month_start().alias("month"))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("customer_id").agg(months_with_orders().alias("arrived"))
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        arrived = scratch.keep(batch.groupBy("customer_id").agg(F.collect_set("month").alias("arrived")))
-        known = (
-            self.activity.create(batch.schema)
-            .read()
-            .join(broadcast_if_small(arrived.select("customer_id")), "customer_id", "left_semi")
-            .groupBy("customer_id")
-            .agg(F.collect_set("month").alias("known"))
-        )
+        recorded = KeySet(batch, "customer_id").rows_in(self.activity.read())
         changed = scratch.keep(
-            arrived.join(known, "customer_id", "left")
+            batch.join(recorded.groupBy("customer_id").agg(F.collect_set("month").alias("known")), "customer_id", "left")
             .withColumn("known", F.coalesce("known", F.array()))
             .select("customer_id", "known", F.array_except("arrived", "known").alias("added"))
             .where(F.size("added") > 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.changes import latest_changes, newer_changes, upserted_orders
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import KeySet
 from orderlens.operators.revenue import category_scorecard
 from orderlens.operators.tally import negated, tally
 from orderlens.plans.loading import quarantine_changes
@@ -32,25 +32,27 @@ class CategoryScorecard(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         quarantine_changes(batch, self.quarantine)
-        latest = latest_changes(batch)
-        ids = broadcast_if_small(latest.select("order_id"))
-        history = self.applied.create(latest.schema).read().join(ids, "order_id", "left_semi")
-        effective = scratch.keep(newer_changes(latest, history))
-        former = tally(self._orders_before(effective), "product_category")
+        latest = scratch.keep(latest_changes(batch))
+        touched = KeySet(latest, "order_id")
+        history = touched.rows_in(self.applied.create(latest.schema).read())
+        effective = scratch.keep(
+            newer_changes(latest, history).join(self._standing(touched, history), "order_id", "left")
+        )
+        former = tally(effective.where(F.col("former").isNotNull()).select("former.*"), "product_category")
         new = tally(upserted_orders(effective), "product_category")
         # The totals go first: the former figures can be found again only while the log lacks this batch.
         self._store_totals(tally(self.totals.read().union(negated(former)).union(new), "product_category"), label)
-        self.applied.append(effective, label)
+        self.applied.append(effective.select(*latest.columns), label)
 
     def result(self) -> DataFrame:
         return self.scorecard.read()
 
-    def _orders_before(self, changes: DataFrame) -> DataFrame:
-        """The changed orders as they stand so far: as the log left them, or else as they started."""
-        ids = broadcast_if_small(changes.select("order_id"))
-        logged = latest_changes(self.applied.read().join(ids, "order_id", "left_semi"))
-        original = self.starting_orders.join(ids, "order_id", "left_semi")
-        return original.join(logged, "order_id", "left_anti").unionByName(upserted_orders(logged))
+    def _standing(self, touched: KeySet, history: DataFrame) -> DataFrame:
+        """As ``former``, each touched order that exists so far: as the log left it, or else as it started."""
+        logged = latest_changes(history)
+        unchanged = touched.rows_in(self.starting_orders).join(logged, "order_id", "left_anti")
+        counted = F.struct("product_category", "order_value", "delivered")
+        return unchanged.unionByName(upserted_orders(logged)).select("order_id", counted.alias("former"))
 
     def _store_totals(self, totals: DataFrame, label: str) -> None:
         self.totals.replace(totals.where(F.col("orders") > 0), label)

@@ -1,6 +1,7 @@
 """Comparison of Spark results with each other, with plain rows and with DuckDB."""
 
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -16,10 +17,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
+def columns_of(result: DataFrame) -> dict[str, list]:
+    """Each column's values, with decimals as text so that their scale is compared too."""
+    rows = [[str(value) if isinstance(value, Decimal) else value for value in row] for row in result.collect()]
+    return {name: [row[place] for row in rows] for place, name in enumerate(result.columns)}
+
+
 def column_of(result: DataFrame, name: str) -> list:
-    """One column's values, with decimals as text so that their scale is compared too."""
-    values = [row[name] for row in result.collect()]
-    return [str(v) if v is not None and result.schema[name].dataType.typeName() == "decimal" else v for v in values]
+    """One of ``columns_of``."""
+    return columns_of(result)[name]
 
 
 def _sort_key(row: tuple) -> tuple:

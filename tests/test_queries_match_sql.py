@@ -1,5 +1,7 @@
 """Every query that has an SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderlens.queries.index import all_queries, statement_of
@@ -16,8 +18,19 @@ def awkward_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir"])
+def comparisons(spark, request):
+    """The selected comparisons, running several at a time: on tables this small one query cannot use all cores."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, folder), statement_of(query), folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, query) for name, query in reversed(STATED.items()) if name in selected}
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    folder, query = request.getfixturevalue(tables), STATED[name]
-    assert_matches_sql(query(spark, folder), statement_of(query), folder)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
