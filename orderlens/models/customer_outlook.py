@@ -98,11 +98,8 @@ def backtest_return_model(orders: DataFrame, folder: str, horizon: int = 90, cut
     """Predict at the cutoff who will order again, next to who did, and report the quality in ``folder``."""
     history, at_cutoff = customer_snapshots(orders, cutoff or training.holdout_cutoff(orders, horizon), horizon)
     train_return_model(history, folder)
-    scored = materialize(
-        predict_return(at_cutoff, folder).select(
-            "customer_id", "past_orders", "recency_days", (F.col("next_orders") > 0).alias("returned"), "return_probability"
-        )
-    )
+    scored = predict_return(at_cutoff, folder).withColumn("returned", F.col("next_orders") > 0)
+    scored = materialize(scored.select("customer_id", "past_orders", "recency_days", "returned", "return_probability"))
     training.report_quality(training.classifier_quality(scored, "return_probability", F.col("returned")), folder)
     return scored
 
@@ -119,7 +116,8 @@ def train_value_model(history: DataFrame, folder: str) -> None:
 
 def predict_revenue(snapshot: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_revenue`` to a snapshot, from the stored model."""
-    return training.apply_stored(snapshot.withColumns(_features()), folder).select(*snapshot.columns, "predicted_revenue")
+    scored = training.apply_stored(snapshot.withColumns(_features()), folder)
+    return scored.select(*snapshot.columns, "predicted_revenue")
 
 
 def _value_quality(scored: DataFrame) -> DataFrame:

@@ -51,8 +51,9 @@ def _sums() -> list[Column]:
 
 def _candidates(cells: DataFrame, max_conditions: int) -> DataFrame:
     """Counts for every conjunction of conditions, with null for the attributes it leaves open; not yet summed up."""
+    columns = {name: F.col(name) for name in _ATTRIBUTES}
     subsets = [
-        list(subset)
+        [columns[name] for name in subset]
         for size in range(1, max_conditions + 1)
         for subset in combinations(_ATTRIBUTES, size)
         if not {"month", "month_of_year"} <= set(subset)
@@ -67,12 +68,13 @@ def _candidates(cells: DataFrame, max_conditions: int) -> DataFrame:
 def _evidence(orders_left: int, failures_left: int) -> Column:
     """The log-likelihood gained by giving a candidate and the other remaining orders a failure rate each."""
 
-    def log_likelihood(orders: Column, failures: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / orders)).otherwise(0) for part in (failures, orders - failures))
+    def log_likelihood(orders: int | str, failures: int | str) -> str:
+        outcomes = (f"({failures})", f"({orders} - ({failures}))")
+        return " + ".join(f"if({count} > 0, {count} * ln({count} / ({orders})), 0)" for count in outcomes)
 
-    orders, failures = F.col("orders"), F.col("failures")
-    apart = log_likelihood(orders, failures) + log_likelihood(orders_left - orders, failures_left - failures)
-    return apart - log_likelihood(F.lit(orders_left), F.lit(failures_left))
+    inside = log_likelihood("orders", "failures")
+    outside = log_likelihood(f"{orders_left} - orders", f"{failures_left} - failures")
+    return F.expr(f"{inside} + {outside} - ({log_likelihood(orders_left, failures_left)})")
 
 
 def _conditions(rule: Row) -> dict:

@@ -1,66 +1,26 @@
 """Customer groups found by k-means: three spending tiers, and segments by recency, frequency and spending."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.bands import SPEND_TIERS
 from orderlens.functions.money import whole_quotient
+from orderlens.models import kmeans
 from orderlens.operators.customers import recency_frequency_spending
 from orderlens.operators.distribution import frequencies, lowest_reaching, running_totals, value_at
 from orderlens.operators.tally import figures, tally
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import small_table
 
-Centres = list[list[float]]
-
 _TIER_STARTS = (Fraction(1, 6), Fraction(1, 2), Fraction(5, 6))
-# Seeds are sought on a grid with this many cells per standard deviation, out to four deviations: 33**3 cells at most.
-_GRID_STEPS, _GRID_REACH = 4, 16
-_SEED_ATTEMPTS, _SEED_PASSES = 12, 40
+_AXES = ("recency", "frequency", "spending")
 _MODEL_COLUMNS = "means array<double>, scales array<double>, centres array<array<double>>, numbers array<int>"
 
 
-class Refinement(NamedTuple):
-    """The last k-means pass: the centres that points joined, where those then moved, and who the members were."""
-
-    joined: Centres
-    moved: Centres
-    members: dict[int, Row]
-
-
-def nearest(point: Sequence[Column], centres: Centres) -> Column:
-    """The number of the nearest centre, from 0; a tie goes to the first."""
-    distances = F.array(
-        *[sum((axis - at) * (axis - at) for axis, at in zip(point, centre, strict=True)) for centre in centres]
-    )
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def refine(points: DataFrame, axes: Sequence[Column], centres: Centres, max_passes: int) -> Refinement:
-    """Move each centre to the mean of its nearest points until the groups stay the same; one aggregate per pass.
-
-    ``points`` has ``cents`` and a weight in ``copies``. A centre without members stays where it is.
-    """
-    weight, previous = F.col("copies"), None
-    # Clamping keeps rounding errors from moving a centre off a group of identical points.
-    means = [F.least(F.greatest(F.sum(axis * weight) / F.sum(weight), F.min(axis)), F.max(axis)) for axis in axes]
-    summary = [F.array(*means).alias("mean"), F.sum(weight).alias("size"), F.sum(F.col("cents") * weight).alias("cents")]
-    for _ in range(max_passes):
-        groups = points.groupBy(nearest(axes, centres).alias("centre")).agg(*summary)
-        members = {row.centre: row for row in groups.collect()}
-        joined, centres = centres, [members[n].mean if n in members else centre for n, centre in enumerate(centres)]
-        membership = {number: (row.size, row.cents) for number, row in members.items()}
-        if membership == previous:
-            break
-        previous = membership
-    return Refinement(joined, centres, members)
-
-
 def _log_revenue(cents: Column) -> Column:
     return F.log1p(cents / 100)
 
@@ -81,13 +41,18 @@ def spend_tier_clusters(orders: DataFrame, max_passes: int = 20) -> DataFrame:
     customers = materialize(tally(orders, "customer_id").select("customer_id", "cents"))
     totals = materialize(frequencies(customers, "cents"))
     starts = running_totals(totals).agg(*map(_log_revenue_percentile, _TIER_STARTS)).first()
-    axes = [_log_revenue(F.col("cents"))]
-    last_pass = refine(totals.withColumnRenamed("value", "cents"), axes, [[x or 0.0] for x in starts], max_passes)
-    return customers.withColumn("centre", nearest(axes, last_pass.joined)).select(
-        "customer_id",
-        *figures("total_revenue"),
-        SPEND_TIERS.label("centre").alias("tier"),
-        F.lit([x for (x,) in last_pass.moved])[F.col("centre")].alias("tier_centre"),
+    spending = _log_revenue(F.col("cents"))
+    points = totals.withColumnRenamed("value", "cents").withColumn("spending", spending)
+    last_pass = kmeans.refine(points, ["spending"], [[start or 0.0] for start in starts], max_passes)
+    return (
+        customers.withColumn("spending", spending)
+        .withColumn("centre", kmeans.nearest(["spending"], last_pass.joined))
+        .select(
+            "customer_id",
+            *figures("total_revenue"),
+            SPEND_TIERS.label("centre").alias("tier"),
+            F.lit([centre for (centre,) in last_pass.moved])[F.col("centre")].alias("tier_centre"),
+        )
     )
 
 
@@ -95,43 +60,26 @@ def _log_profile() -> list[Column]:
     return [F.log1p("recency_days"), F.log1p("orders"), _log_revenue(F.col("cents"))]
 
 
-def _standard_profile(means: Sequence[float], scales: Sequence[float]) -> list[Column]:
-    return [(axis - mean) * scale for axis, mean, scale in zip(_log_profile(), means, scales, strict=True)]
-
-
-def _best_seeds(cells: np.ndarray, weights: np.ndarray, count: int) -> Centres:
-    """The best of several k-means runs on weighted grid cells. One run alone often ends in a poor local optimum."""
-    random = np.random.default_rng(0)
-    attempts = []
-    for _ in range(_SEED_ATTEMPTS):
-        centres = cells[random.choice(len(cells), count, replace=len(cells) < count, p=weights / weights.sum())]
-        for _ in range(_SEED_PASSES):
-            distances = ((cells[:, None] - centres) ** 2).sum(axis=2)
-            group = distances.argmin(axis=1)
-            for number in np.unique(group):
-                centres[number] = np.average(cells[group == number], axis=0, weights=weights[group == number])
-        attempts.append((weights @ distances.min(axis=1), centres.tolist()))
-    return min(attempts)[1]
+def _with_profile(customers: DataFrame, means: Sequence[float], scales: Sequence[float]) -> DataFrame:
+    axes = zip(_AXES, _log_profile(), means, scales, strict=True)
+    return customers.withColumns({name: (value - mean) * scale for name, value, mean, scale in axes})
 
 
 def train_segments(customers: DataFrame, folder: str, count: int = 4, max_passes: int = 3) -> None:
     """Learn segments from rows of ``recency_frequency_spending`` and store the model in a folder.
 
-    Seeds come from a fixed-size grid of the profiles and are then refined on all customers, which takes a few
-    passes where k-means from scratch would take dozens.
+    Each figure is taken as log(1 + x) and scaled to mean 0 and variance 1. Good seeds leave only a few passes to
+    be made over all customers, where k-means from scratch would take dozens.
     """
     profile = _log_profile()
-    scales = [F.when(F.min(axis) < F.max(axis), 1 / F.stddev_pop(axis)).otherwise(0.0) for axis in profile]
-    means, scales = customers.agg(F.array(*[F.nvl(F.avg(axis), F.lit(0.0)) for axis in profile]), F.array(*scales)).first()
-    axes = _standard_profile(means, scales)
-
-    cell = [F.least(F.greatest(F.rint(axis * _GRID_STEPS), F.lit(-_GRID_REACH)), F.lit(_GRID_REACH)) for axis in axes]
-    grid = customers.groupBy(*cell).agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("size"))
-    cells = sorted(grid.collect()) or [Row(mean=[0.0] * len(axes), size=1)]
-    seeds = _best_seeds(np.array([row.mean for row in cells]), np.array([row.size for row in cells]), count)
-
-    centres, _, members = refine(customers.withColumn("copies", F.lit(1)), axes, seeds, max_passes)
-    by_revenue = sorted(range(count), key=lambda n: -members[n].cents / members[n].size if n in members else np.inf)
+    means, scales = customers.agg(
+        F.array(*[F.coalesce(F.avg(axis), F.lit(0.0)) for axis in profile]),
+        F.array(*[F.when(F.min(axis) < F.max(axis), 1 / F.stddev_pop(axis)).otherwise(0.0) for axis in profile]),
+    ).first()
+    points = _with_profile(customers, means, scales).withColumn("copies", F.lit(1))
+    centres, _, members = kmeans.refine(points, _AXES, kmeans.seeds(points, _AXES, count), max_passes)
+
+    by_revenue = sorted(range(count), key=lambda n: -members[n].cents / members[n].size if n in members else math.inf)
     numbers = [by_revenue.index(centre) + 1 for centre in range(count)]
     model = small_table(customers.sparkSession, [(means, scales, centres, numbers)], _MODEL_COLUMNS)
     model.write.json(f"{folder}/model", mode="overwrite")
@@ -140,8 +88,8 @@ def train_segments(customers: DataFrame, folder: str, count: int = 4, max_passes
 def assign_segments(customers: DataFrame, folder: str) -> DataFrame:
     """Add the ``segment`` that the stored model gives to rows of ``recency_frequency_spending``, old or new."""
     model = customers.sparkSession.read.json(f"{folder}/model", _MODEL_COLUMNS).first()
-    centre = nearest(_standard_profile(model.means, model.scales), model.centres)
-    return customers.withColumn("segment", F.lit(model.numbers)[centre])
+    segment = F.lit(model.numbers)[kmeans.nearest(_AXES, model.centres)]
+    return _with_profile(customers, model.means, model.scales).select(*customers.columns, segment.alias("segment"))
 
 
 def customer_behaviour_segments(orders: DataFrame, folder: str, count: int = 4) -> DataFrame:

@@ -91,10 +91,10 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
 
 def approx_active_customers(sketches: DataFrame) -> DataFrame:
     """Distinct customers per month, year and overall, by category and in total, from ``customer_sketches`` alone."""
-    month = month_label("month")
+    month, customers = month_label("month"), F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.withColumn("period", F.explode(F.array(month, F.substring_index(month, "-", 1), F.lit("all"))))
         .groupingSets([["period", "product_category"], ["period"]], "period", "product_category")
-        .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"))
+        .agg(F.sum("orders").alias("orders"), customers.alias("approx_customers"))
         .orderBy("period", "product_category")
     )

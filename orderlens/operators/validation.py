@@ -96,9 +96,8 @@ def screen_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
         .when(F.col("first_valid.fields") == content["fields"], "repeated_row")
         .otherwise("conflicting_order_id")
     )
-    pointers = {
-        f"accepted_{name}": F.when(F.col("reason").isNotNull(), F.col(f"first_valid.arrival.{name}")) for name in arrival
-    }
+    accepted = F.when(F.col("reason").isNotNull(), F.col("first_valid.arrival"))
+    pointers = {f"accepted_{name}": accepted[name] for name in arrival}
     screened = _with_first_valid(check_rows(raw.select(*arrival, *ORDER_FIELDS)), content)
     return screened.withColumn("reason", reason).withColumns(pointers).drop("first_valid")
 

@@ -15,14 +15,21 @@ from pyspark.sql.types import NumericType
 
 from orderlens.functions.dates import calendar_day
 from orderlens.functions.money import TOTAL
-from orderlens.operators import cohorts, concentration, customers, delivery, exploration, order_values, profiling, revenue
+from orderlens.operators import (
+    cohorts,
+    concentration,
+    customers,
+    delivery,
+    exploration,
+    order_values,
+    profiling,
+    revenue,
+)
 from orderlens.operators.tally import tally
 from orderlens.plans.parallel import side_by_side
 from orderlens.sources.csv_files import read_csv, write_csv
 from orderlens.sources.scratch import Scratch
 
-_REPORTS_AT_ONCE = 8
-
 Reports = dict[str, DataFrame]
 Sink = Callable[[DataFrame, str, str], DataFrame]
 
@@ -36,39 +43,43 @@ class Source(Enum):
 
 
 class Report(NamedTuple):
-    """How to build a report and, for a business report, its row labels, main figure and column to add up."""
+    """How a report is built."""
 
     build: Callable[[DataFrame], DataFrame]
     source: Source
-    labels: tuple[str, ...] = ()
-    figure: str = ""
-    control: str = ""
 
 
+class Check(NamedTuple):
+    """What to look at in a stored report: the columns that name a row, its main figure, and a column to add up."""
+
+    labels: tuple[str, ...]
+    figure: str
+    control: str
+
+
+# The slowest come first, so that they start first.
 BUSINESS_REPORTS = {
-    "customer_ltv_ranking": Report(
-        customers.rank_customers, Source.CUSTOMERS, ("customer_id",), "revenue_percentile", "total_revenue"
-    ),
-    "customer_pareto": Report(
-        concentration.pareto_of, Source.CUSTOMERS, ("customer_id",), "cumulative_revenue_pct", "revenue"
-    ),
-    "cohort_retention": Report(
-        cohorts.retention_of, Source.CUSTOMERS, ("cohort_month", "month_number"), "retention_rate_pct", "active_customers"
-    ),
-    "order_value_bands": Report(
-        order_values.order_value_bands, Source.ROWS, ("value_band",), "revenue_share_pct", "total_revenue"
-    ),
-    "revenue_trend": Report(revenue.revenue_trend, Source.CELLS, ("month",), "mom_growth_pct", "revenue"),
-    "category_performance": Report(
-        revenue.category_performance, Source.CELLS, ("product_category",), "revenue_at_risk", "revenue_at_risk"
-    ),
-    "payment_delivery": Report(
-        delivery.payment_delivery, Source.CELLS, ("payment_method",), "vs_average_pct", "lost_revenue"
-    ),
-    "weekday_pattern": Report(revenue.weekday_pattern, Source.CELLS, ("day_of_week",), "total_revenue", "total_orders"),
-    "failure_heatmap": Report(
-        delivery.failure_heatmap, Source.CELLS, ("product_category", "year_month"), "failure_rate_pct", "failed_deliveries"
-    ),
+    "customer_ltv_ranking": Report(customers.rank_customers, Source.CUSTOMERS),
+    "order_value_bands": Report(order_values.order_value_bands, Source.ROWS),
+    "customer_pareto": Report(concentration.pareto_of, Source.CUSTOMERS),
+    "cohort_retention": Report(cohorts.retention_of, Source.CUSTOMERS),
+    "revenue_trend": Report(revenue.revenue_trend, Source.CELLS),
+    "category_performance": Report(revenue.category_performance, Source.CELLS),
+    "payment_delivery": Report(delivery.payment_delivery, Source.CELLS),
+    "weekday_pattern": Report(revenue.weekday_pattern, Source.CELLS),
+    "failure_heatmap": Report(delivery.failure_heatmap, Source.CELLS),
+}
+
+BUSINESS_CHECKS = {
+    "customer_ltv_ranking": Check(("customer_id",), "revenue_percentile", "total_revenue"),
+    "order_value_bands": Check(("value_band",), "revenue_share_pct", "total_revenue"),
+    "customer_pareto": Check(("customer_id",), "cumulative_revenue_pct", "revenue"),
+    "cohort_retention": Check(("cohort_month", "month_number"), "retention_rate_pct", "active_customers"),
+    "revenue_trend": Check(("month",), "mom_growth_pct", "revenue"),
+    "category_performance": Check(("product_category",), "revenue_at_risk", "revenue_at_risk"),
+    "payment_delivery": Check(("payment_method",), "vs_average_pct", "lost_revenue"),
+    "weekday_pattern": Check(("day_of_week",), "total_revenue", "total_orders"),
+    "failure_heatmap": Check(("product_category", "year_month"), "failure_rate_pct", "failed_deliveries"),
 }
 
 ONE_ROW_EXPLORATIONS = {
@@ -164,7 +175,7 @@ def control_totals(tables: Reports, controls: dict[str, str], key: str) -> DataF
 
 def business_control_totals(reports: Reports) -> DataFrame:
     """``control_totals`` of the business reports. Those that add up all revenue, or all lost revenue, must agree."""
-    return control_totals(reports, {name: report.control for name, report in BUSINESS_REPORTS.items()}, "report")
+    return control_totals(reports, {name: check.control for name, check in BUSINESS_CHECKS.items()}, "report")
 
 
 def business_figures(reports: Reports) -> DataFrame:
@@ -172,10 +183,10 @@ def business_figures(reports: Reports) -> DataFrame:
     figures = [
         reports[name].select(
             F.lit(name).alias("report"),
-            F.concat_ws("|", *[F.col(label).cast("string") for label in report.labels]).alias("row_label"),
-            F.col(report.figure).cast("double").alias("figure"),
+            F.concat_ws("|", *[F.col(label).cast("string") for label in check.labels]).alias("row_label"),
+            F.col(check.figure).cast("double").alias("figure"),
         )
-        for name, report in BUSINESS_REPORTS.items()
+        for name, check in BUSINESS_CHECKS.items()
     ]
     return reduce(DataFrame.union, figures)
 

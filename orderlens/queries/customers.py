@@ -12,9 +12,10 @@ from orderlens.sources.tables import read_orders
 # Every per-customer figure that the statements below draw on.
 WITH_BUYERS = f"""
     WITH totals AS (
-        SELECT customer_id, count(*) AS total_orders, {sql.REVENUE} AS total_revenue, {sql.MEAN_VALUE} AS avg_order_value,
-               {sql.DELIVERY_RATE} AS personal_delivery_rate_pct, {sql.FAILURES} AS failed_deliveries,
-               {sql.LOST_REVENUE} AS revenue_at_risk, min(order_date) AS first_order, max(order_date) AS last_order,
+        SELECT customer_id, count(*) AS total_orders, {sql.REVENUE} AS total_revenue,
+               {sql.MEAN_VALUE} AS avg_order_value, {sql.DELIVERY_RATE} AS personal_delivery_rate_pct,
+               {sql.FAILURES} AS failed_deliveries, {sql.LOST_REVENUE} AS revenue_at_risk,
+               min(order_date) AS first_order, max(order_date) AS last_order,
                last(delivered ORDER BY order_date, order_id) AS last_order_delivered
         FROM shop_orders GROUP BY customer_id
     ), buyers AS (

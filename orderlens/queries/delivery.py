@@ -75,8 +75,9 @@ def failure_driver_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FAILURE_DRIVER_CUBE_SQL = f"""
     SELECT product_category, payment_method, dow_number, value_band, count(*) AS total_orders,
-           count(DISTINCT customer_id) AS customers, {sql.REVENUE} AS total_revenue, {sql.FAILURES} AS failed_deliveries,
-           {sql.LOST_REVENUE} AS revenue_at_risk, {sql.FAILURE_RATE} AS failure_rate_pct
+           count(DISTINCT customer_id) AS customers, {sql.REVENUE} AS total_revenue,
+           {sql.FAILURES} AS failed_deliveries, {sql.LOST_REVENUE} AS revenue_at_risk,
+           {sql.FAILURE_RATE} AS failure_rate_pct
     FROM (SELECT *, dayofweek(order_date)::INTEGER AS dow_number FROM {BANDED_ORDERS})
     GROUP BY CUBE (product_category, payment_method, dow_number, value_band) HAVING count(*) > 0
 """
@@ -99,7 +100,8 @@ DELIVERY_ASSOCIATION_TESTS_SQL = f"""
         )
         GROUP BY factor, level
     ), cells AS (
-        SELECT *, size * sum(seen) OVER (PARTITION BY factor, outcome) / sum(seen) OVER (PARTITION BY factor) AS expected
+        SELECT *,
+               size * sum(seen) OVER (PARTITION BY factor, outcome) / sum(seen) OVER (PARTITION BY factor) AS expected
         FROM (SELECT factor, level, size, unnest([0, 1]) AS outcome, unnest(outcomes) AS seen FROM levels)
     )
     SELECT factor, count(DISTINCT level) - 1 AS degrees_of_freedom,

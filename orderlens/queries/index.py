@@ -6,7 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.queries import customers, dashboard, delivery, estimates, loading, models, reporting, revenue, sheet, streams
+from orderlens.queries import (
+    customers,
+    dashboard,
+    delivery,
+    estimates,
+    loading,
+    models,
+    reporting,
+    revenue,
+    sheet,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

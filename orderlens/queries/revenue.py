@@ -32,7 +32,8 @@ def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKDAY_PATTERN_SQL = f"""
     SELECT dayname(order_date) AS day_of_week, dayofweek(order_date)::INTEGER AS dow_number, count(*) AS total_orders,
-           {sql.REVENUE} AS total_revenue, {sql.MEAN_VALUE} AS avg_order_value, {sql.DELIVERY_RATE} AS delivery_rate_pct,
+           {sql.REVENUE} AS total_revenue, {sql.MEAN_VALUE} AS avg_order_value,
+           {sql.DELIVERY_RATE} AS delivery_rate_pct,
            {sql.percent("count(*)", "(SELECT count(*) FROM shop_orders)")} AS pct_of_all_orders
     FROM shop_orders GROUP BY day_of_week, dow_number
 """

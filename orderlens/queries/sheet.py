@@ -103,7 +103,9 @@ _DELIVERY_COLUMNS = f"""
     {sql.percent("sum(delivered)", "count(delivered)", 10, 2)} AS delivery_rate_pct
 """
 _UNROUNDED_MEAN = "(sum(order_value) * 100)::BIGINT / (count(order_value) * 100)"
-_VALUE_COLUMNS = f"{sql.REVENUE} AS total_revenue, {_UNROUNDED_MEAN} AS avg_order_value, count(order_value) AS order_count"
+_VALUE_COLUMNS = f"""
+    {sql.REVENUE} AS total_revenue, {_UNROUNDED_MEAN} AS avg_order_value, count(order_value) AS order_count
+"""
 
 
 def delivery_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +159,8 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_DISTRIBUTION_SQL = _by(
     "product_category",
     f"""
-    count(*) AS order_count, {sql.percent("count(*)", "(SELECT count(product_category) FROM order_sheet)")} AS share_pct,
+    count(*) AS order_count,
+    {sql.percent("count(*)", "(SELECT count(product_category) FROM order_sheet)")} AS share_pct,
     (SELECT count(DISTINCT product_category) FROM order_sheet) AS total_categories
     """,
 )
@@ -254,7 +257,8 @@ def customer_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUSTOMER_SPENDING_SQL = _by(
-    "customer_id", f"count(order_value) AS order_count, {sql.REVENUE} AS total_spent, {sql.MEAN_VALUE} AS avg_order_value"
+    "customer_id",
+    f"count(order_value) AS order_count, {sql.REVENUE} AS total_spent, {sql.MEAN_VALUE} AS avg_order_value",
 )
 
 

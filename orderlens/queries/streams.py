@@ -13,6 +13,9 @@ from orderlens.streaming.replay import replay
 from orderlens.streaming.reports import CohortRetention, CustomerValues, FailureAlerts, RevenueTrend
 from orderlens.streaming.scorecard import CategoryScorecard
 
+# The customers behind this many orders fill one state store with a few gigabytes at most.
+_ORDERS_PER_STORE = 100_000_000
+
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the workbooks' rows as the files arrive, and return the log of what each one held."""
@@ -51,11 +54,14 @@ STREAM_FAILURE_ALERTS_SQL = f"""
 
 def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's lifetime value current as orders arrive, and return the final customer table."""
-    return CustomerValues(spark, Scratch(spark).folder).catch_up(replay(spark, table_path(data_dir, ORDERS)))
+    partitions = max(spark.sparkContext.defaultParallelism, read_orders(spark, data_dir).count() // _ORDERS_PER_STORE)
+    job = CustomerValues(spark, Scratch(spark).folder, partitions=partitions)
+    return job.catch_up(replay(spark, table_path(data_dir, ORDERS)))
 
 
 STREAM_CUSTOMER_LTV_SQL = f"""{WITH_BUYERS}
-    SELECT customer_id, total_orders, total_revenue, avg_order_value, first_order, last_order, personal_delivery_rate_pct
+    SELECT customer_id, total_orders, total_revenue, avg_order_value, first_order, last_order,
+           personal_delivery_rate_pct
     FROM totals
 """
 

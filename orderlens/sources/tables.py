@@ -40,8 +40,8 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, CHANGES))
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
     """A few computed rows as a DataFrame. They travel as Arrow, so reading them needs no Python worker."""
-    schema = StructType.fromDDL(columns)
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

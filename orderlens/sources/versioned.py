@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.sources import files
+from orderlens.sources.tables import small_table
 
 _PART = "part"
 
@@ -71,7 +72,8 @@ class VersionedTable:
             raise FileNotFoundError(f"no table in {self.folder}")
         wanted = current.folders if partitions is None else partitions
         paths = [f"{self.folder}/{folder}" for name in wanted for folder in current.folders.get(name, ())]
-        return self.spark.read.schema(StructType.fromJson(current.schema)).parquet(*paths)
+        schema = StructType.fromJson(current.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
     def as_sql(self) -> str:
         """A query for the current rows that needs nothing but Spark SQL, to be kept as a view in a metastore."""

@@ -14,8 +14,9 @@ from orderlens.operators.tally import tally
 from orderlens.sources.scratch import Scratch
 from orderlens.streaming.job import StreamJob
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State by calendar and name stays small however many orders arrive; more partitions would only mean more files.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_SMALL_STATE = {_STATE_PARTITIONS: "4"}
 # State by customer has to live on disk rather than on the heap.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,12 +75,13 @@ class CustomerValues(StreamJob):
     """
 
     output_mode = "update"
-    settings = _LARGE_STATE
 
-    def __init__(self, spark: SparkSession, folder: str, revisions_kept: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, revisions_kept: int = 32, partitions: int | None = None):
+        """``partitions`` of the state are fixed by the first run; by default they are the shuffle partitions."""
         super().__init__(spark, folder)
         self.customers = self.table("customer_values")
         self.revisions_kept = revisions_kept
+        self.settings = _LARGE_STATE | ({_STATE_PARTITIONS: str(partitions)} if partitions else {})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return lifetime_values(tally_customers(stream))
@@ -119,8 +121,9 @@ class CohortRetention(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         recorded = KeySet(batch, "customer_id").rows_in(self.activity.read())
+        known = recorded.groupBy("customer_id").agg(F.collect_set("month").alias("known"))
         changed = scratch.keep(
-            batch.join(recorded.groupBy("customer_id").agg(F.collect_set("month").alias("known")), "customer_id", "left")
+            batch.join(known, "customer_id", "left")
             .withColumn("known", F.coalesce("known", F.array()))
             .select("customer_id", "known", F.array_except("arrived", "known").alias("added"))
             .where(F.size("added") > 0)

@@ -26,7 +26,8 @@ def _orders(chance: random.Random) -> list[tuple]:
 
 
 def _spoiled(row: tuple, replacements: list, chance: random.Random) -> tuple:
-    return tuple(chance.choice(bad) if chance.random() < 0.07 else cell for cell, bad in zip(row, replacements, strict=True))
+    cells = zip(row, replacements, strict=True)
+    return tuple(chance.choice(bad) if chance.random() < 0.07 else cell for cell, bad in cells)
 
 
 def write_tables(spark, folder: str) -> None:

@@ -60,7 +60,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     """The same column names, types and rows as DuckDB gives for the statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
-        types = [str(data_type).lower() for data_type in expected.types]
-        expected_columns = [(name, _SPARK_TYPE_NAMES.get(t, t)) for name, t in zip(expected.columns, types, strict=True)]
+        types = [_SPARK_TYPE_NAMES.get(name, name) for name in (str(kind).lower() for kind in expected.types)]
+        expected_columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == expected_columns, f"{result.dtypes} != {expected_columns}"
         assert_same_rows(result, expected.fetchall())

@@ -70,6 +70,7 @@ NINE_ORDERS = [
 ]
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -93,7 +94,7 @@ def workbook(rows, header=ORDER_FIELDS, strings="", from_1904=False):
 
     def links(*targets):
         listed = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, kind, to in targets)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f'<Relationships xmlns="{_PACKAGE}">{listed}</Relationships>'
 
     def worksheet(numbered):
         body = "".join(row_xml(number, cells) for number, cells in numbered.items())

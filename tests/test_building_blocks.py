@@ -48,7 +48,8 @@ def test_a_mass_tie_is_spread_over_slices(spark):
 @example([4], Fraction(1, 2))
 def test_percentiles_equal_plain_interpolation(spark, values, fraction):
     groups = {"all": sorted(values), "doubled": sorted(2 * value for value in values[::2])}
-    rows = small_table(spark, [(name, value) for name in groups for value in groups[name]], "name string, amount bigint")
+    pairs = [(name, value) for name in groups for value in groups[name]]
+    rows = small_table(spark, pairs, "name string, amount bigint")
     placed = distribution.running_totals(distribution.frequencies(rows, "amount", ["name"]), ["name"])
     found = placed.groupBy("name").agg(distribution.percentile(fraction), distribution.lowest_reaching(fraction))
 

@@ -26,8 +26,8 @@ def half_away_from_zero(value: Fraction, places: int) -> Decimal:
 @example([(46450, 4), (-46450, 4), (1, 2), (-1, 2), (9999, 20000), (1, 2000), (0, 3), (4 * 10**18, 4 * 10**18 + 1)])
 def test_quotients_are_rounded_once_and_away_from_zero(spark, pairs):
     table = small_table(spark, pairs, "part bigint, whole bigint")
-    computed = table.select(money.mean_dollars("part", "whole", money.TOTAL), money.percent_of_cents("part", "whole", 24))
-    assert rows_of(computed) == [
+    mean, share = money.mean_dollars("part", "whole", money.TOTAL), money.percent_of_cents("part", "whole", 24)
+    assert rows_of(table.select(mean, share)) == [
         (half_away_from_zero(Fraction(part, 100 * whole), 2), half_away_from_zero(Fraction(100 * part, whole), 1))
         for part, whole in pairs
     ]

@@ -24,7 +24,8 @@ def store(spark, tmp_path, nine_orders):
 
 def test_workbook_load_is_all_or_nothing_and_accounts_for_every_row(spark, store, fail_once):
     first = order_workbook([order(30, value="-1"), order(30, value="1"), order(31)])
-    uploads = samples.uploads(spark, {3: first, 2: order_workbook([order(30, value="2"), order(32)]), 1: first, 4: None})
+    second = order_workbook([order(30, value="2"), order(32)])
+    uploads = samples.uploads(spark, {3: first, 2: second, 1: first, 4: None})
     fail_once("/orders")
     with pytest.raises(InterruptedError):
         load_workbooks(uploads, store)

@@ -136,7 +136,8 @@ def brute_force_tiers(orders: pd.DataFrame, max_passes: int) -> list[tuple]:
         centres = np.array([x[joined == n].mean() if (joined == n).any() else centres[n] for n in range(3)])
         if before is not None and (before == joined).all():
             break
-    return [(int(who), ("low", "mid", "high")[n], float(centres[n])) for who, n in zip(totals.index, joined, strict=True)]
+    names = ("low", "mid", "high")
+    return [(int(who), names[n], float(centres[n])) for who, n in zip(totals.index, joined, strict=True)]
 
 
 @pytest.mark.parametrize("max_passes", [1, 20])
@@ -169,7 +170,8 @@ def test_behaviour_segments_accept_identical_customers(spark, tmp_path):
 
 
 def brute_force_factors(orders: pd.DataFrame, max_passes: int) -> list[tuple]:
-    orders = orders.assign(weekday=pd.to_datetime(orders.order_date).dt.day_name(), failed=1 - orders.delivered.astype(int))
+    weekday = pd.to_datetime(orders.order_date).dt.day_name()
+    orders = orders.assign(weekday=weekday, failed=1 - orders.delivered.astype(int))
     factors = {name: pd.Series(1.0, sorted(set(orders[name]))) for name in risk_factors.DIMENSIONS}
     for _ in range(max_passes):
         before = dict(factors)
@@ -187,7 +189,8 @@ def brute_force_factors(orders: pd.DataFrame, max_passes: int) -> list[tuple]:
 
 
 def test_risk_factors_equal_a_fit_on_single_orders(small_orders):
-    assert_same_rows(risk_factors.adjusted_failure_factors(small_orders), brute_force_factors(frame_of(small_orders), 100))
+    fitted = risk_factors.adjusted_failure_factors(small_orders)
+    assert_same_rows(fitted, brute_force_factors(frame_of(small_orders), 100))
 
 
 def test_risk_factors_are_the_same_when_the_cells_do_not_fit_in_memory(nine_orders, monkeypatch):

@@ -6,7 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from orderlens.operators import cohorts, concentration, customers, delivery, exploration, order_values, profiling, revenue
+from orderlens.operators import (
+    cohorts,
+    concentration,
+    customers,
+    delivery,
+    exploration,
+    order_values,
+    profiling,
+    revenue,
+)
 from orderlens.operators.findings import key_findings
 from orderlens.plans.dashboard import view_rows
 from orderlens.sources.tables import small_table
@@ -57,8 +66,7 @@ def test_report_and_view_compare_payment_methods_with_different_baselines(nine_o
 
 def test_view_baseline_rounds_up_from_an_exact_half_of_endless_decimals(spark):
     # Rates of 1/3, 1/3, 1/3 and 1/4 have a mean of exactly 31.25%.
-    flags = {"a": (1, 0, 0), "b": (1, 0, 0), "c": (1, 0, 0), "d": (1, 0, 0, 0)}
-    rows = [order(ord(name) * 10 + n, method=name, delivered=flag) for name in flags for n, flag in enumerate(flags[name])]
+    rows = [order(number, method=method, delivered=int(number < 4)) for number, method in enumerate("abcd" * 3 + "d")]
     assert column_of(view_rows(samples.orders(spark, rows), "v_payment_analysis"), "vs_avg_pct")[0] == "-6.3"
 
 
@@ -95,7 +103,8 @@ def test_deviation_of_exactly_half_a_cent_rounds_up_even_for_huge_values(spark):
 def test_a_spike_exactly_on_the_threshold_counts(spark):
     # 11 of 25 failing at an overall rate of 1/5 is exactly three deviations.
     rows = [order(n, day="2024-01-05" if n < 25 else "2024-02-05", delivered=int(not 14 <= n < 34)) for n in range(100)]
-    assert rows_of(delivery.failure_spike_cells(samples.orders(spark, rows)), "year_month", "z_score") == [("2024-01", 3)]
+    spikes = delivery.failure_spike_cells(samples.orders(spark, rows))
+    assert rows_of(spikes, "year_month", "z_score") == [("2024-01", 3)]
 
 
 def test_coverage_counts_whole_days_across_a_clock_change(spark):

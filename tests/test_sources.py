@@ -77,7 +77,8 @@ def test_a_catalog_table_refuses_a_bad_load_as_a_whole(spark, nine_orders):
 
 
 def test_csv_reads_back_exactly_and_replaces_an_earlier_export(spark, tmp_path):
-    texts = [*samples.AWKWARD_NAMES, None, '"', '""', "\\", '\\"', "#first", "a\r\nb", "a\rb", "end\r", " ", "\t", "—", "null"]
+    texts = [*samples.AWKWARD_NAMES, None, '"', '""', "\\", '\\"', "#first", "—", "null"]
+    texts += ["a\r\nb", "a\rb", "end\r", " ", "\t"]
     rows = [(text, Decimal("-0.10"), 1 / 3, datetime(2024, 3, 10, 2, 30, 0, 1), text) for text in texts] + [(None,) * 5]
     report = small_table(spark, rows, "first string, amount decimal(4,2), share double, at timestamp_ntz, last string")
     csv_files.write_csv(report.union(report), tmp_path, "report")

@@ -86,7 +86,8 @@ def test_an_older_order_moves_its_customer_to_an_earlier_cohort(spark, deliver,
 def test_scorecard_takes_figures_back_and_ignores_outdated_changes(spark, deliver):
     start = samples.orders(spark, [order(1, category="Rugs"), order(2), order(3, delivered=0)])
     newer = [change(1, 5, "delete", 1), change(2, 5, "upsert", order(2, category="Kites"))]
-    later = [change(3, 1, "upsert", order(1)), change(4, 6, "upsert", order(2, category="Bells")), change(5, 7, "hold", 3)]
+    later = [change(3, 1, "upsert", order(1)), change(4, 6, "upsert", order(2, category="Bells"))]
+    later.append(change(5, 7, "hold", 3))
     deliver(CategoryScorecard, samples.changes(spark, newer), start)
     job = deliver(CategoryScorecard, samples.changes(spark, later + newer), start, stop_at="applied_changes")
 

@@ -40,6 +40,7 @@ def test_hot_and_ordinary_ids_get_the_same_verdicts(spark, without_broadcasts):
         ]
 
     cases = story(10) + story(20) + [(text_row(row_id, "20"), "repeated_row", 22) for row_id in range(30, 50)]
-    cases += [(text_row(1, ""), "order_id_missing", None), (text_row(2, "5", delivered="2"), "delivered_out_of_range", None)]
+    cases.append((text_row(1, ""), "order_id_missing", None))
+    cases.append((text_row(2, "5", delivered="2"), "delivered_out_of_range", None))
     screened = validation.screen_rows(samples.landing(spark, [row for row, _, _ in reversed(cases)]), ["row_id"])
     assert_same_rows(screened.select("row_id", "reason", "accepted_row_id"), [(row[0], *rest) for row, *rest in cases])

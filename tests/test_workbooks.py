@@ -49,8 +49,8 @@ def test_every_kind_of_cell(spark):
 def test_columns_are_found_by_exact_name_leftmost_first(spark):
     header = ["note", "delivered", "Order_Id", "order_id", "order_id"]
     rows = {2: ["x", 1, 5, 6, 7], 3: ["only a note"], 9: ['<c r="D9"><v>8</v></c>', '<c r="AB9"><v>9</v></c>']}
-    found = read_rows(spark, workbook(rows, header))
-    assert rows_of(found, "sheet_row", "order_id", "delivered", "order_value") == [(2, "6", "1", None), (9, "8", None, None)]
+    found = rows_of(read_rows(spark, workbook(rows, header)), "sheet_row", "order_id", "delivered", "order_value")
+    assert found == [(2, "6", "1", None), (9, "8", None, None)]
 
 
 def test_day_serials(spark):
