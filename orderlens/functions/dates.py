@@ -1,4 +1,4 @@
-"""Calendar expressions. They work on dates alone, so neither time zone nor locale affects them."""
+"""Calendar expressions that neither the time zone nor the locale affects."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import as_column
 
+SECONDS_PER_DAY = 86_400
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
@@ -35,6 +36,11 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def seconds_apart(earlier: Column, later: Column) -> Column:
+    """Seconds between zoneless timestamps. ``timestamp_diff`` would take them through the session's time zone."""
+    return (later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")).cast("decimal(18,6)")
+
+
 def weekday_number(day: Column | str = "order_date") -> Column:
     """0 for Sunday up to 6 for Saturday."""
     return F.dayofweek(day) - 1

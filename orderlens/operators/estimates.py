@@ -17,12 +17,14 @@ from orderlens.sources.scratch import materialize
 _SKETCH_SIZE_LOG2 = 14
 # One task merges all percentile sketches of a group, so inputs with more partitions than this share sketches.
 _MAX_SKETCHES = 20_000
+# Spark's percentile sketch can be off by nearly twice its nominal error, so it is asked for a much smaller one.
+_SAFETY_FACTOR = 10
 
 
 def _estimated_percentiles(value: Column | str, fractions: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: values of the group near the percentiles, with half the allowed error as a margin for merging."""
+    """Aggregate: values of the group within ``rank_error`` of the percentiles."""
     listed = F.split(F.lit(",".join(repr(float(fraction)) for fraction in fractions)), ",").cast("array<double>")
-    return F.percentile_approx(value, listed, math.ceil(2 / rank_error))
+    return F.percentile_approx(value, listed, math.ceil(_SAFETY_FACTOR / rank_error))
 
 
 def approx_value_percentiles(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.bands import SPEND_TIERS, Bands
-from orderlens.functions.dates import calendar_day, month_label, month_start
+from orderlens.functions.dates import SECONDS_PER_DAY, calendar_day, month_label, month_start, seconds_apart
 from orderlens.functions.money import TOTAL, mean_dollars, percent, ratio, to_dollars, unrounded_mean_dollars
 from orderlens.operators.distribution import frequencies, percentile, running_totals, with_band
 from orderlens.operators.tally import grand_total, tally
@@ -125,7 +125,7 @@ def daily_revenue_stats(sheet: DataFrame) -> DataFrame:
 def date_coverage(sheet: DataFrame) -> DataFrame:
     """The first and last ``order_date`` and the whole 24-hour periods between them."""
     first, last = F.min("order_date"), F.max("order_date")
-    days = F.timestamp_diff("DAY", first.cast("timestamp_ntz"), last.cast("timestamp_ntz"))
+    days = F.floor(seconds_apart(first, last) / SECONDS_PER_DAY)
     return sheet.agg(first.alias("first_date"), last.alias("last_date"), days.cast("int").alias("days_covered"))
 
 

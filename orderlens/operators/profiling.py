@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.dates import SECONDS_PER_DAY, seconds_apart
 from orderlens.operators.joins import join_lookup
 from orderlens.operators.selection import Span, Target, order_statistics
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import small_table
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
 _TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 _STATISTICS_SCHEMA = (
     "column_name string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double,"
@@ -87,10 +87,9 @@ def _as_number(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.DateType):
         return F.unix_date(value).cast("double")
     if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(value) / _MICROSECONDS_PER_DAY
+        return value.cast("double") / SECONDS_PER_DAY
     if isinstance(field.dataType, T.TimestampNTZType):
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", epoch, value) / _MICROSECONDS_PER_DAY
+        return seconds_apart(F.lit("1970-01-01"), value).cast("double") / SECONDS_PER_DAY
     return F.when(~_is_missing(field), value.cast("double"))
 
 

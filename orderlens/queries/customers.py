@@ -140,7 +140,7 @@ PARETO_CURVE_SQL = f"""{WITH_BUYERS}
 
 _WITH_VISITS = f"""
     WITH visits AS (
-        SELECT customer_id, min({sql.MONTH}) OVER (PARTITION BY customer_id) AS cohort_month,
+        SELECT customer_id, order_value, min({sql.MONTH}) OVER (PARTITION BY customer_id) AS cohort_month,
                date_diff('month', cohort_month, order_date)::INTEGER AS month_number
         FROM shop_orders
     )
@@ -176,6 +176,45 @@ RETENTION_CURVE_SQL = f"""{_WITH_VISITS}, ages AS (
 """
 
 
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's cumulative revenue per customer by months since the first purchase."""
+    return cohorts.cohort_lifetime_value(read_orders(spark, data_dir))
+
+
+COHORT_LIFETIME_VALUE_SQL = f"""{_WITH_VISITS}
+    SELECT cohort_month, month_number, cohort_size, revenue,
+           (sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month_number))::DECIMAL(20, 2) AS cumulative_revenue,
+           {sql.quotient("cumulative_revenue", "cohort_size", 20, 2)} AS cumulative_revenue_per_customer
+    FROM (SELECT cohort_month, month_number, {sql.REVENUE} AS revenue FROM visits GROUP BY ALL)
+    JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM visits GROUP BY ALL) USING (cohort_month)
+"""
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers who have ordered again, day by day after a good and after a failed delivery."""
+    return cohorts.repurchase_curve(read_orders(spark, data_dir))
+
+
+REPURCHASE_CURVE_SQL = f"""
+    WITH visits AS (SELECT customer_id, order_date, min(delivered) = 0 AS had_failure FROM shop_orders GROUP BY ALL),
+    lengths AS (
+        SELECT visit.had_failure, (coalesce(later.order_date, {sql.LAST_DAY}) - visit.order_date)::INTEGER AS days,
+               count(*) AS waits, count(later.order_date) AS reorders
+        FROM visits visit
+        ASOF LEFT JOIN visits later ON visit.customer_id = later.customer_id AND visit.order_date < later.order_date
+        GROUP BY ALL
+    )
+    SELECT *, 1 - product(1 - reorders / waiting) OVER (PARTITION BY had_failure ORDER BY days) AS reordered_share
+    FROM (
+        SELECT had_failure, days,
+               (SELECT sum(waits)::BIGINT FROM lengths WHERE had_failure = own.had_failure AND days >= own.days)
+                   AS waiting,
+               reorders
+        FROM lengths own WHERE reorders > 0
+    )
+"""
+
+
 def repeat_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers whose first delivery failed come back less often and spend less within 90 days."""
     return cohorts.repeat_after_failure(read_orders(spark, data_dir))

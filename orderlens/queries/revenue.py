@@ -25,6 +25,23 @@ REVENUE_TREND_SQL = f"""
 """
 
 
+def weekly_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's volume, busiest day, revenue and delivery rate, with its growth over the year before."""
+    return revenue.weekly_order_volume(read_orders(spark, data_dir))
+
+
+WEEKLY_ORDER_VOLUME_SQL = f"""
+    WITH weeks AS (
+        SELECT date_trunc('week', order_date + 1)::DATE - 1 AS week_start, count(*) AS total_orders,
+               list_max(map_values(histogram(order_date)))::BIGINT AS peak_day_orders, {sql.REVENUE} AS total_revenue,
+               {sql.DELIVERY_RATE} AS delivery_rate_pct
+        FROM shop_orders GROUP BY week_start
+    )
+    SELECT now.*, {sql.percent("now.total_orders - past.total_orders", "past.total_orders", 20)} AS yoy_growth_pct
+    FROM weeks now LEFT JOIN weeks past ON past.week_start = now.week_start - 364
+"""
+
+
 def weekday_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and delivery rate of each day of the week."""
     return revenue.weekday_pattern(read_orders(spark, data_dir))

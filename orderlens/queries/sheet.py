@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.bands import SPEND_TIERS
-from orderlens.operators import exploration, order_values, profiling, validation
+from orderlens.operators import cleaning, exploration, order_values, profiling, validation
 from orderlens.queries import sql
 from orderlens.schema import ORDER_FIELDS
 from orderlens.sources.tables import read_sheet
@@ -94,6 +94,33 @@ REPEATED_ORDER_IDS_SQL = f"""
 """
 
 
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories and methods that are only another spelling of a commoner one."""
+    return cleaning.name_variants(read_sheet(spark, data_dir))
+
+
+NAME_VARIANTS_SQL = """
+    SELECT column_name, name, count(*) AS order_count, first(name) OVER alike AS usual_name
+    FROM (UNPIVOT order_sheet ON product_category, payment_method INTO NAME column_name VALUE name)
+    GROUP BY column_name, name
+    WINDOW alike AS (PARTITION BY column_name, lower(nfc_normalize(trim(name, ' '))) ORDER BY count(*) DESC, name)
+    QUALIFY name <> usual_name
+"""
+
+
+def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet reduced to one valid order per order id, with the number of versions it was chosen from."""
+    return cleaning.clean_orders(read_sheet(spark, data_dir))
+
+
+CLEAN_ORDERS_SQL = f"""
+    SELECT {sql.FIELDS}, count(*) OVER (PARTITION BY order_id) AS versions
+    FROM (SELECT * REPLACE (order_date::DATE AS order_date) FROM order_sheet WHERE {sql.IS_VALID})
+    GROUP BY {sql.FIELDS}
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY count(*) DESC, {sql.FIELDS}) = 1
+"""
+
+
 def _by(key: str, columns: str) -> str:
     return f"SELECT {key}, {columns} FROM order_sheet WHERE {key} IS NOT NULL GROUP BY {key}"
 

@@ -96,6 +96,12 @@ class VersionedTable:
         """Empty the given partitions and add the rows, which may also belong to others, in one step."""
         self._write(rows, partitions, label)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small writes as one, keeping the label of the last."""
+        current = self.current()
+        folders = {name: [folder] for name, folder in self._store(self.read()).items()}
+        self._publish(Version(current.number + 1, current.label, current.schema, folders))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
         return sorted(name for (name,) in rows.select(self.partition).distinct().collect())

@@ -32,6 +32,7 @@ def final_plan(spark, data_dir: str, name: str) -> str:
         ("cohort_retention", "customer_id,order_date"),
         ("customer_pareto", "customer_id,order_value"),
         ("pareto_curve", "customer_id,order_value"),
+        ("v_customer_ltv_segments", "customer_id,order_value,delivered"),
         ("spend_tiers", "customer_id,order_value"),
         ("revenue_stats", "order_value"),
     ],

@@ -45,6 +45,13 @@ def test_cohorts_count_calendar_months(nine_orders):
     assert grid["retention_rate_pct"][:3] == ["100.0", "50.0", "50.0"]
 
 
+def test_open_waits_count_for_as_long_as_they_were_seen(spark):
+    days = {1: ["2024-01-01", "2024-01-03"], 2: ["2024-01-01", "2024-01-11"], 3: ["2024-01-06"]}
+    rows = [order(10 * who + n, who, day) for who in days for n, day in enumerate(days[who])]
+    curve = cohorts.repurchase_curve(samples.orders(spark, rows))
+    assert rows_of(curve) == [(False, 2, 4, 1, 0.25), (False, 10, 1, 1, 1.0)]
+
+
 def test_tied_customers_share_a_rank_but_not_always_a_quartile(nine_orders):
     ranking = columns_of(customers.customer_ltv_ranking(nine_orders))
     assert ranking["customer_id"] == [4, 1, 2, 3, 5]
@@ -107,9 +114,11 @@ def test_a_spike_exactly_on_the_threshold_counts(spark):
     assert rows_of(spikes, "year_month", "z_score") == [("2024-01", 3)]
 
 
-def test_coverage_counts_whole_days_across_a_clock_change(spark):
-    moments = [(datetime(2024, 3, 9, 18),), (datetime(2024, 3, 11, 18),), (None,)]
-    assert exploration.date_coverage(small_table(spark, moments, "order_date timestamp_ntz")).first().days_covered == 2
+def test_a_time_that_the_session_zone_skips_is_taken_as_written(spark):
+    moments = [(datetime(2024, 3, 10, 2, 24),), (datetime(2024, 3, 12, 2, 24),), (None,)]
+    sheet = small_table(spark, moments, "order_date timestamp_ntz")
+    assert exploration.date_coverage(sheet).first().days_covered == 2
+    assert profiling.summary_statistics(sheet).first()["min"] == pytest.approx(19792.1, abs=1e-9)
 
 
 def test_profiling_takes_any_table(spark):

@@ -35,7 +35,9 @@ def test_a_failed_write_leaves_the_table_in_place(table, nine_orders):
 def test_a_labelled_write_happens_once_and_earlier_reads_keep_their_rows(spark, table):
     before, extra = table.read(), samples.orders(spark, [order(10)])
     VersionedTable(spark, table.folder, month_label()).append(extra, "delivery-1")
+    table.compact()
     table.append(extra, "delivery-1")
+    assert all(len(folders) == 1 for folders in table.current().folders.values())
     assert (before.count(), table.read().count()) == (9, 10)
     with pytest.raises(ValueError, match="do not fit"):
         table.append(extra.drop("delivered"))
