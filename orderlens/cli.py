@@ -13,7 +13,7 @@ from orderlens.plans.store import OrderStore
 from orderlens.queries.index import all_queries
 from orderlens.session import open_session
 from orderlens.sources import database
-from orderlens.sources.workbooks import read_uploads, read_workbook_folder
+from orderlens.sources.workbooks import read_uploads, stream_workbook_folder
 from orderlens.streaming.intake import OrderIngest, WorkbookIntake
 from orderlens.streaming.reports import CohortRetention, CustomerValues, FailureAlerts, RevenueTrend
 from orderlens.streaming.scorecard import CategoryScorecard
@@ -98,7 +98,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Work through the files that have arrived in a folder since the last run."""
     if args.job == "workbooks" and not args.arrivals.rstrip("/").endswith(".parquet"):
-        stream = read_workbook_folder(spark, args.arrivals, streaming=True)
+        stream = stream_workbook_folder(spark, args.arrivals)
     else:
         stream = spark.readStream.schema(spark.read.parquet(args.arrivals).schema).parquet(args.arrivals)
     starting_orders = [_orders(spark, args.starting_orders)] if args.job == "scorecard" else []

@@ -5,7 +5,8 @@ they did in the ``horizon`` after it. Several snapshots, one horizon apart, even
 ends at the cutoff, so nothing later reaches a model.
 """
 
-from datetime import date, timedelta
+from datetime import date
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -21,44 +22,53 @@ TRAINING_SNAPSHOTS = 4
 _YEAR = 365
 # A customer's own mean order value is blended with this many orders of the shop's mean.
 _PRIOR_ORDERS = 5
+# Added to the days from first to last order, so that a single order does not look like an endless pace.
+_PRIOR_DAYS = 90
 _PENALTY = 1e-3
 
 
-def _snapshot(day: date, horizon: int) -> Column:
-    """Aggregate over one customer's orders: their record up to a day, and what followed."""
-    age, cents = F.datediff(F.lit(day), "order_date"), F.col("cents")
-    is_past, is_next = age >= 0, age.between(-horizon, -1)
+def _snapshot(back: int, horizon: int) -> Column:
+    """Aggregate over one customer's orders: their record up to ``back`` horizons before the cutoff, and what followed.
+
+    Counts are differences of running totals, most of which the snapshots have in common and Spark keeps only once.
+    """
+    age = F.col("age")
+
+    def orders_until(horizons_back: int) -> Column:
+        return F.count_if(age >= horizons_back * horizon)
+
+    def cents_until(horizons_back: int) -> Column:
+        return F.sum(F.when(age >= horizons_back * horizon, F.col("cents")).otherwise(0))
+
+    days_back = back * horizon
     return F.struct(
-        F.count_if(is_past).alias("past_orders"),
-        F.sum(F.when(is_past, cents).otherwise(0)).alias("past_cents"),
-        F.min(F.when(is_past, age)).alias("recency_days"),
-        F.datediff(F.lit(day), F.min("order_date")).alias("tenure_days"),
-        F.count_if(age.between(0, horizon - 1)).alias("recent_orders"),
-        F.count_if(age.between(0, _YEAR - 1)).alias("year_orders"),
-        F.count_if(is_next).alias("next_orders"),
-        F.sum(F.when(is_next, cents).otherwise(0)).alias("next_cents"),
+        orders_until(back).alias("past_orders"),
+        cents_until(back).alias("past_cents"),
+        (F.min(F.when(age >= days_back, age)) - days_back).alias("recency_days"),
+        (F.max(age) - days_back).alias("tenure_days"),
+        (orders_until(back) - orders_until(back + 1)).alias("recent_orders"),
+        (orders_until(back) - orders_until(back + max(1, _YEAR // horizon))).alias("year_orders"),
+        (orders_until(back - 1) - orders_until(back)).alias("next_orders"),
+        (cents_until(back - 1) - cents_until(back)).alias("next_cents"),
     )
 
 
 def customer_snapshots(orders: DataFrame, cutoff: date, horizon: int = 90) -> tuple[DataFrame, DataFrame]:
     """The snapshots to learn from and the snapshot at the cutoff, from one shuffle by customer."""
-    days = [cutoff - timedelta(horizon * back) for back in range(1, TRAINING_SNAPSHOTS + 1)]
     customers = materialize(
-        orders.withColumn("cents", to_cents("order_value"))
+        orders.withColumns({"age": F.datediff(F.lit(cutoff), "order_date"), "cents": to_cents("order_value")})
         .groupBy("customer_id")
-        .agg(
-            F.array(*[_snapshot(day, horizon) for day in days]).alias("earlier"),
-            _snapshot(cutoff, horizon).alias("latest"),
-        )
+        .agg(*[_snapshot(back, horizon).alias(f"back_{back}") for back in range(TRAINING_SNAPSHOTS + 1)])
+    )
+    latest, *earlier = (
+        customers.select("customer_id", f"{name}.*").where(F.col("past_orders") > 0) for name in customers.columns[1:]
     )
-    is_customer = F.col("past_orders") > 0
-    history = customers.select(F.inline("earlier")).where(is_customer)
-    return history, customers.select("customer_id", "latest.*").where(is_customer)
+    return reduce(DataFrame.union, earlier), latest
 
 
 def _features() -> dict[str, Column]:
     """Logarithms, so that a reseller with thousands of orders does not set the scale."""
-    pace = F.col("past_orders") / (F.col("tenure_days") - F.col("recency_days") + 90)
+    pace = F.col("past_orders") / (F.col("tenure_days") - F.col("recency_days") + _PRIOR_DAYS)
     return {
         "log_orders": F.log("past_orders"),
         "log_recent_orders": F.log1p("recent_orders"),

@@ -33,16 +33,18 @@ def load_workbooks(uploads: DataFrame, store: OrderStore) -> None:
     """Replace the stored orders with the valid rows of the workbooks, keeping the first row of each order id.
 
     Every file is recorded in the workbook log, and every row that is not stored in the quarantine. If the store
-    already holds exactly these uploads, they are not decoded again.
+    already holds exactly these uploads, they are not decoded again. Changes merged into the earlier orders are
+    forgotten with them, so they can be merged anew.
     """
     label = "workbooks-" + fingerprint(uploads.select("workbook_id", "file_name", "content"))
-    if all(table.has_label(label) for table in (store.workbook_log, store.rejected_workbook_rows, store.orders)):
-        return
-    with Scratch(store.spark) as scratch:
-        raw = ingest_workbooks(uploads, store.workbook_log, scratch, label)
-        screened = scratch.keep(screen_rows(raw, ["workbook_id", "sheet_row"]))
-        store.rejected_workbook_rows.replace(rejected_rows(screened), label)
-        store.orders.replace(accepted_orders(screened), label)
+    if not all(table.has_label(label) for table in (store.workbook_log, store.rejected_workbook_rows, store.orders)):
+        with Scratch(store.spark) as scratch:
+            raw = ingest_workbooks(uploads, store.workbook_log, scratch, label)
+            screened = scratch.keep(screen_rows(raw, ["workbook_id", "sheet_row"]))
+            store.rejected_workbook_rows.replace(rejected_rows(screened), label)
+            store.orders.replace(accepted_orders(screened), label)
+    if store.applied_changes.current():
+        store.applied_changes.replace(store.applied_changes.read([]), label)
 
 
 def append_rows(incoming: DataFrame, store: OrderStore) -> None:

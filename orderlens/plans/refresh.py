@@ -32,6 +32,7 @@ def publish(store: OrderStore, database: str | None = None) -> None:
     _once_per_version(store, "reports", lambda: run_business_reports(store.orders.read(), reports))
     _once_per_version(store, "exports", lambda: export_business_reports(spark, reports, exports))
     if database:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         define_view(spark, ORDERS_VIEW, store.orders.as_sql(), database)
     else:
         store.orders.read().createOrReplaceTempView(ORDERS_VIEW)

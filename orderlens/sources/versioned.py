@@ -82,7 +82,8 @@ class VersionedTable:
         folders = ",".join(folder for folders in current.folders.values() for folder in folders)
         if not folders:
             return f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
-        return f"SELECT {', '.join(schema.names)} FROM parquet.`{self.folder}/{{{folders}}}`"
+        root = files.absolute(self.spark, self.folder)
+        return f"SELECT {', '.join(schema.names)} FROM parquet.`{root}/{{{folders}}}`"
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the table's schema and rows."""

@@ -4,6 +4,7 @@ An upload is a row with a unique ``workbook_id``, a ``file_name`` and the file's
 """
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from orderlens.schema import ORDER_FIELDS
 from orderlens.sources import files, xlsx
-from orderlens.sources.tables import WORKBOOKS, table_path
+from orderlens.sources.tables import WORKBOOKS, small_table, table_path
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -26,20 +27,26 @@ _DECODED_COLUMNS = ", ".join(
     ]
 )
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The ``.xlsx`` files in and below a folder as uploads.
+def _as_uploads(found: DataFrame) -> DataFrame:
+    """A file's ``workbook_id`` is a hash of its path, so it keeps its id while other files come and go."""
+    return found.select(F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content")
 
-    A file's ``workbook_id`` is a hash of its path, so it keeps its id while other files come and go.
-    """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_FILE_COLUMNS)
-    return reader.load(str(folder), pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("workbook_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        "content",
-    )
+
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xlsx`` files in and below a folder as uploads."""
+    found = spark.read.load(str(folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS).select("path", "content")
+    # Spark lists files of zero bytes but gives them no row, and they have to be logged as unreadable too.
+    listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()], "path string")
+    empty = listed.join(found.select("path"), "path", "left_anti")
+    return _as_uploads(found.unionByName(empty, allowMissingColumns=True))
+
+
+def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.xlsx`` files that arrive in or below a folder, as a stream of uploads. Spark skips those of zero bytes."""
+    return _as_uploads(spark.readStream.load(str(folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS))
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:

@@ -4,6 +4,7 @@ This runs inside tasks and is shipped with them, so it imports nothing else from
 """
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -16,8 +17,9 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
-# What the zip and XML readers raise on bytes that are no intact workbook.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, SyntaxError, LookupError, ValueError, RuntimeError)
+# What is raised, while unpacking and while reading, on bytes that are no intact workbook.
+_BAD_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError)
+_BAD_CONTENT = (ElementTree.ParseError, LookupError, ValueError)
 # How the format writes a control character, or an underscore that would otherwise start such an escape.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 # Day 0 of the two systems in which workbooks count dates.
@@ -120,7 +122,7 @@ def decode(batches: Iterator[pa.RecordBatch], fields: Sequence[str], schema: pa.
             try:
                 missing, records = _first_sheet(upload["content"] or b"", fields)
                 outcome = {"missing_columns": ",".join(missing)}
-            except _DAMAGE as damage:
+            except (*_BAD_ARCHIVE, *_BAD_CONTENT) as damage:
                 records, outcome = [], {"error": f"{type(damage).__name__}: {damage}"}
             pending.append(identity | outcome | {"file_name": upload["file_name"], "row_count": len(records)})
             pending.extend(identity | record for record in records)

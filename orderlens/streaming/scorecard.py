@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.changes import latest_changes, newer_changes, upserted_orders
 from orderlens.operators.joins import KeySet
@@ -27,8 +28,11 @@ class CategoryScorecard(StreamJob):
         self.scorecard = self.table("category_scorecard")
         self.applied = self.table("applied_changes")
         self.quarantine = self.table("quarantine")
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         if self.scorecard.current() is None:
             self._store_totals(tally(self.starting_orders, "product_category"), "start")
+        return super().start(stream, **trigger)
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         quarantine_changes(batch, self.quarantine)

@@ -75,6 +75,14 @@ def test_merge_resumes_and_a_late_old_change_undoes_nothing(spark, store, fail_o
     assert_same_rows(store.rejected_changes.read().select("change_id", "reason"), [(3, "unknown_change_type")])
 
 
+def test_changes_apply_anew_after_the_orders_were_replaced(spark, store):
+    deletion = samples.changes(spark, [change(1, 0, "delete", 1)])
+    merge_changes(deletion, store)
+    load_workbooks(samples.uploads(spark, {1: order_workbook([order(1), order(2)])}), store)
+    merge_changes(deletion, store)
+    assert_same_rows(store.orders.read(), [order(2)])
+
+
 def test_summary_redoes_only_the_months_an_order_leaves_and_enters(spark, store):
     refresh_summary(store)
     built = store.summary.current().number
@@ -107,7 +115,6 @@ def test_full_refresh_resumes_where_it_stopped(spark, small_dir, tmp_path, monke
         raise InterruptedError("stopped by the test")
 
     uploads = read_uploads(spark, small_dir)
-    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
         stopping.setattr(refresh, "export_business_reports", stop)
         refresh.full_refresh(uploads, tmp_path, "shop")

@@ -79,12 +79,13 @@ def test_bad_files_are_logged_and_give_no_rows(spark):
 
 def test_a_folder_of_files_is_read_like_a_table_of_uploads(spark, tmp_path):
     (tmp_path / "march").mkdir()
-    (tmp_path / "first.xlsx").write_bytes(order_workbook([order(1)]))
+    (tmp_path / "never finished.xlsx").touch()
+    (tmp_path / "first 100% + more.xlsx").write_bytes(order_workbook([order(1)]))
     (tmp_path / "march" / "SECOND.XLSX").write_bytes(order_workbook([order(2)]))
     (tmp_path / "notes.txt").write_text("not a workbook")
     decoded = decode_workbooks(read_workbook_folder(spark, tmp_path))
     assert sorted(column_of(sheet_rows(decoded), "order_id")) == ["1", "2"]
-    assert len(set(column_of(intake_log(decoded), "workbook_id"))) == 2
+    assert sorted(dict(rows_of(intake_log(decoded), "workbook_id", "status")).values()) == ["ok", "ok", "unreadable"]
 
 
 def test_streamed_log_agrees_with_the_batch_rows(spark, small_dir):
