@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
             " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
         ),
     }
-    session = open_session("local[4]", settings)
+    # Two attempts per task, so that tests can make the first one fail.
+    session = open_session("local[4,2]", settings)
     yield session
     session.stop()
 
