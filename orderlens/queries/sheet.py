@@ -63,9 +63,9 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the sheet breaks each of the twelve order rules."""
-    return validation.constraint_violations(read_sheet(spark, data_dir))
+def constraint_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """How often the sheet breaks each of the twelve order rules. If strict, any breach is an error."""
+    return validation.constraint_violations(read_sheet(spark, data_dir), strict)
 
 
 CONSTRAINT_VIOLATIONS_SQL = f"""

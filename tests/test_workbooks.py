@@ -5,9 +5,10 @@ import zipfile
 
 from orderlens.queries import loading, streams
 from orderlens.schema import ORDER_FIELDS
+from orderlens.sources.tables import LANDING, table_path
 from orderlens.sources.workbooks import decode_workbooks, intake_log, read_workbook_folder, sheet_rows
 from tests import samples
-from tests.compare import assert_same_rows, column_of, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, column_of, rows_of
 from tests.samples import order, order_workbook, workbook
 
 
@@ -88,6 +89,13 @@ def test_a_folder_of_files_is_read_like_a_table_of_uploads(spark, tmp_path):
     assert sorted(dict(rows_of(intake_log(decoded), "workbook_id", "status")).values()) == ["ok", "ok", "unreadable"]
 
 
+def test_loading_keeps_the_rows_that_sql_picks_from_the_same_sheets(spark, medium_dir, tmp_path):
+    rows = loading.xlsx_ingest(spark, medium_dir).selectExpr("workbook_id * 10000000 + sheet_row AS row_id", "*")
+    rows.write.parquet(table_path(tmp_path, LANDING))
+    first_valid = f"SELECT * EXCLUDE (row_id) FROM ({loading.FIRST_VALID_ROWS})"
+    assert_matches_sql(loading.workbook_load(spark, medium_dir), first_valid, tmp_path)
+
+
 def test_streamed_log_agrees_with_the_batch_rows(spark, small_dir):
     logged = streams.stream_workbook_intake(spark, small_dir).where("row_count > 0").select("workbook_id", "row_count")
     assert not logged.isEmpty()
