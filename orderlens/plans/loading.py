@@ -58,8 +58,8 @@ def append_rows(incoming: DataFrame, store: OrderStore) -> None:
     with Scratch(store.spark) as scratch:
         screened = scratch.keep(screen_rows(incoming, ["row_id"]))
         firsts = screened.where(F.col("reason").isNull())
-        taken = KeySet(firsts, "order_id").rows_in(store.orders.read().select("order_id"))
-        taken = KeySet(scratch.keep(taken), "order_id")
+        clashes = KeySet(firsts, "order_id").rows_in(store.orders.read().select("order_id"))
+        taken = KeySet(scratch.keep(clashes), "order_id")
         resent = taken.rows_in(firsts).withColumn("reason", F.lit("already_stored"))
         store.rejected_rows.append(rejected_rows(screened.union(resent)), label)
         store.orders.append(accepted_orders(taken.other_rows_in(firsts)), label)

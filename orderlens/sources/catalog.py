@@ -28,7 +28,8 @@ def insert_orders(orders: DataFrame, name: str) -> None:
     if orders.schema.simpleString() != ORDER_SCHEMA.simpleString():
         raise TypeError(f"expected {ORDER_SCHEMA.simpleString()}; convert other rows with conform_orders first")
     constraint_violations(orders, strict=True)
-    if taken := KeySet(orders, "order_id").rows_in(orders.sparkSession.table(name)).count():
+    stored = orders.sparkSession.table(name)
+    if not stored.isEmpty() and (taken := KeySet(orders, "order_id").rows_in(stored).count()):
         raise OrderDataError("order ids are already stored", {UNIQUE_KEY_RULE: taken})
     orders.write.insertInto(name)
 

@@ -56,8 +56,8 @@ def read_uploads(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(table) if files.exists(spark, table) else read_workbook_folder(spark, location)
 
 
-def decode_workbooks(uploads: DataFrame) -> DataFrame:
-    """Decode each upload's first sheet once, for both ``sheet_rows`` and ``intake_log``.
+def decode_workbooks(uploads: DataFrame, tab: int = 0) -> DataFrame:
+    """Decode one sheet of each upload, by default the first in tab order, for both ``sheet_rows`` and ``intake_log``.
 
     Works on a stream too. An unreadable file gives no rows and does not stop the others.
     """
@@ -67,7 +67,8 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     if uploads.isStreaming or uploads.rdd.getNumPartitions() < cores:
         uploads = uploads.repartition(cores, "workbook_id")
     schema = StructType.fromDDL(_DECODED_COLUMNS)
-    return uploads.mapInArrow(partial(xlsx.decode, fields=ORDER_FIELDS, schema=to_arrow_schema(schema)), schema)
+    decode = partial(xlsx.decode, tab=tab, fields=ORDER_FIELDS, schema=to_arrow_schema(schema))
+    return uploads.mapInArrow(decode, schema)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The part of workbook reading that Spark has no source for: the cells of the first sheet of one XLSX file.
+"""The part of workbook reading that Spark has no source for: the cells of one sheet of one XLSX file.
 
 This runs inside tasks and is shipped with them, so it imports nothing else from the package.
 """
@@ -89,19 +89,19 @@ def _cells(row: Element, strings: Sequence[str], date_column: int | None, day_ze
     return cells
 
 
-def _first_sheet(content: bytes, fields: Sequence[str]) -> tuple[list[str], list[dict]]:
+def _sheet(content: bytes, tab: int, fields: Sequence[str]) -> tuple[list[str], list[dict]]:
     """The fields that row 1 does not name, and a record for each later row that fills any field."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         (book,) = _links(archive, "", "officeDocument").values()
         from_1904 = any(item.get("date1904") in ("1", "true") for item in _elements(archive, book, "workbookPr"))
         sheets = _links(archive, book, "worksheet")
-        tabs = [link for tab in _elements(archive, book, "sheet") for key, link in tab.items() if key.endswith("}id")]
-        first_sheet = [sheets[link] for link in tabs if link in sheets][0]
+        ids = [link for item in _elements(archive, book, "sheet") for key, link in item.items() if key.endswith("}id")]
+        sheet = [sheets[link] for link in ids if link in sheets][tab]
         string_parts = _links(archive, book, "sharedStrings").values()
         strings = [_text(item) for part in string_parts for item in _elements(archive, part, "si")]
 
         columns, records, number = {}, [], 0
-        for row in _elements(archive, first_sheet, "row"):
+        for row in _elements(archive, sheet, "row"):
             previous, number = number, int(row.get("r", number + 1))
             if not previous < number <= _MAX_ROW_NUMBER:
                 raise ValueError(f"row {number} is out of order")
@@ -113,14 +113,16 @@ def _first_sheet(content: bytes, fields: Sequence[str]) -> tuple[list[str], list
     return [name for name in fields if name not in columns], records
 
 
-def decode(batches: Iterator[pa.RecordBatch], fields: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def decode(
+    batches: Iterator[pa.RecordBatch], tab: int, fields: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Turn each upload into its row records plus one record, without ``sheet_row``, about the file itself."""
     pending = []
     for batch in batches:
         for upload in batch.to_pylist():
             identity = {"workbook_id": upload["workbook_id"]}
             try:
-                missing, records = _first_sheet(upload["content"] or b"", fields)
+                missing, records = _sheet(upload["content"] or b"", tab, fields)
                 outcome = {"missing_columns": ",".join(missing)}
             except (*_BAD_ARCHIVE, *_BAD_CONTENT) as damage:
                 records, outcome = [], {"error": f"{type(damage).__name__}: {damage}"}

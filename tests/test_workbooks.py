@@ -54,6 +54,12 @@ def test_columns_are_found_by_exact_name_leftmost_first(spark):
     assert found == [(2, "6", "1", None), (9, "8", None, None)]
 
 
+def test_sheets_are_counted_in_tab_order(spark):
+    uploads = samples.uploads(spark, {1: order_workbook([order(1)])})
+    categories = [column_of(sheet_rows(decode_workbooks(uploads, tab)), "product_category") for tab in range(3)]
+    assert categories == [["Maps"], ["Draft"], []]
+
+
 def test_day_serials(spark):
     serials = {45351.99: "2024-02-29", 0: "1899-12-30", -693593: "0001-01-01", 2958465.5: "9999-12-31"}
     serials |= {-693594: None, 2958466: None, 1e300: None, "45351": "45351"}
