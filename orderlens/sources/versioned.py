@@ -34,6 +34,8 @@ class Version:
 class VersionedTable:
     """A table in a folder, optionally split by ``partition``, an expression with few, plain text values.
 
+    Within a partition rows are stored by their first column, so that a search for a range of it can skip files.
+
     A write may carry a ``label``. If the current version already has that label the write is skipped, which lets
     a job or a stream repeat its last step after a stop without doubling rows.
     """
@@ -138,8 +140,10 @@ class VersionedTable:
         if self.partition is None:
             rows.write.parquet(path)
             return {"": folder}
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        rows.withColumn(_PART, self.partition).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        # Ranges gather small partitions into few files and split a large one over many tasks.
+        order = (_PART, rows.columns[0])
+        arranged = rows.withColumn(_PART, self.partition).repartitionByRange(*order).sortWithinPartitions(*order)
+        arranged.write.partitionBy(_PART).parquet(path)
         prefix = f"{_PART}="
         written = [name for name in files.list_names(self.spark, path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}

@@ -51,6 +51,15 @@ def test_replacing_partitions_touches_no_others(spark, table):
     assert table.unused_folders() == []
 
 
+def test_one_busy_month_is_written_by_several_tasks(spark, table):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        table.replace(samples.orders(spark, [order(number) for number in range(400)]))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert table.read().groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] < 150
+
+
 def test_an_emptied_table_keeps_its_schema_and_lists_its_old_folders(spark, table, no_orders):
     (first_write,) = Path(table.folder, "data").iterdir()
     table.replace(no_orders)
