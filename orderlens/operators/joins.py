@@ -44,14 +44,14 @@ def hottest(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     return per_key.orderBy(F.desc(size), *keys).limit(HOT_KEYS)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Inner join of many rows to a stored table with one row per key, whose ``size`` column counts the key's rows.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of many rows to a stored table with one row per key, whose ``size`` counts the key's rows.
 
     A lookup that measures small is broadcast. Beyond that only its hottest keys are, and the remaining rows, which
     are evenly spread, meet it in a shuffle.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys)
+        return rows.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(hottest(lookup, keys, size))
-    return rows.join(hot, keys, "left_anti").join(lookup, keys).unionByName(rows.join(hot, keys))
+    return rows.join(hot, keys, "left_anti").join(lookup, keys, how).unionByName(rows.join(hot, keys))
