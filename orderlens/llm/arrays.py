@@ -29,10 +29,12 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(sizes)])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``limit`` bytes of ``text``, which bounds a task's working memory."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``limit`` bytes of ``column``, which bounds a task's working memory."""
     for batch in batches:
-        for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for start, stop in stretches(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
 
 

@@ -8,6 +8,7 @@ from orderlens.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+_SUMMARY_PARTITIONS_PER_FILE = 32
 
 
 def whole_text() -> Column:
@@ -43,6 +44,21 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def in_few_files(summary: DataFrame) -> DataFrame:
+    """Merge the partitions of shuffled rows without texts, which would otherwise be stored as a great many tiny files.
+
+    A session's number of shuffle partitions is chosen for the texts. Every core still gets a task.
+    """
+    spark = summary.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return summary.coalesce(max(spark.sparkContext.defaultParallelism, partitions // _SUMMARY_PARTITIONS_PER_FILE))
+
+
+def store_summary(summary: DataFrame) -> DataFrame:
+    """Compute shuffled rows without texts once, and keep them in few files."""
+    return materialize(in_few_files(summary))
+
+
 def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
     """Store the rows, and take one aggregate of them on the way; 0 if there are none."""
     observation = Observation()
@@ -58,7 +74,7 @@ def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     """
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     per_key = choices.groupBy(F.col("document").alias(key), "stays").count()
-    exceptions, repeated = materialize_with(per_key.where("count > 1 OR NOT stays"), F.count_if("stays"))
+    exceptions, repeated = materialize_with(in_few_files(per_key.where("count > 1 OR NOT stays")), F.count_if("stays"))
     keyed = docs.withColumn(key, document_key())
     kept = keyed.join(broadcast_if_small(exceptions.select(key)), key, "left_anti")
     if repeated:

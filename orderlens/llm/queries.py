@@ -1,13 +1,14 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)`` over the corpus tables.
 
-The tables are ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic), ``embeddings``
-(vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each stored as ``<name>.parquet``.
+The tables are ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic) and ``embeddings``
+(vec_id, embedding), each stored as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import mixing, packing, simhash
+from orderlens.llm import lm_scoring, mixing, packing, pii, quality, simhash, top_k, toxicity
+from orderlens.llm.corpus import in_fold
 from orderlens.llm.exact_dedup import duplicate_groups
 from orderlens.sources.tables import table_path
 
@@ -34,6 +35,55 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
 
 
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products, among all embeddings, of each one whose id is divisible by 50."""
+    vectors = top_k.quantized(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under models that learn from six documents in seven."""
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, learnt from the labels of three documents in four."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    model = quality.train_quality_model(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return _predictions(model.score(docs), held_out, quality.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from four documents in five."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity_model(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    return _predictions(model.score(docs), held_out, toxicity.THRESHOLD)
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those in the known formats."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda span: span.kind != pii.DISCOVERED)
+    return pii.find_spans(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, pii.SEED_PATTERNS),
+        F.sha2(_listed(known), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), capacity=2048, end_id=0)
