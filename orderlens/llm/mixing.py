@@ -17,9 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import WORD, broadcast_if_small, document_key, materialize_with, unused_name, whole_text
+from orderlens.llm.corpus import WORD, document_key, materialize_with, unused_name, whole_text
 from orderlens.llm.shard_tree import deal_slots
-from orderlens.operators.joins import join_lookup
+from orderlens.operators.joins import broadcast_if_small, join_lookup
 from orderlens.sources.scratch import materialize
 
 # A prime above any block quota, so multiplying by it permutes a source's blocks.
