@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import materialize_with
+from orderlens.llm.corpus import in_few_files, materialize_with, store_summary
 from orderlens.operators.joins import join_lookup
-from orderlens.sources.scratch import materialize
 
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:
@@ -47,8 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     is_unsettled = (F.col("parent") < F.col("node")) & (F.col("degree") > 1)
     while True:
-        links = materialize(links.distinct())
-        parents, unsettled = materialize_with(_parents(links), F.count_if(is_unsettled))
+        links = store_summary(links.distinct())
+        parents, unsettled = materialize_with(in_few_files(_parents(links)), F.count_if(is_unsettled))
         if not unsettled:
             return parents.select("node", F.col("parent").alias("component"))
         links = _shortened(links, parents)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.llm import golay
 from orderlens.llm.arrays import ranges, stretches, text_slices
 from orderlens.llm.components import connected_components, spanning_stars
-from orderlens.llm.corpus import KEY_TYPE, document_key, keep_chosen, whole_text
+from orderlens.llm.corpus import KEY_TYPE, document_key, keep_chosen, store_summary, whole_text
 from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def _tiles(distinct: DataFrame, tile_side: int) -> DataFrame:
     """
     entries = distinct.mapInArrow(_key_rows, "key int, fingerprint bigint, is_home boolean")
     sizes = entries.groupBy("key").agg(F.count("*").alias("probes"), F.count_if("is_home").alias("homes"))
-    sized = join_lookup(entries, materialize(sizes.where(F.col("probes") > tile_side)), ["key"], "probes", "left")
+    sized = join_lookup(entries, store_summary(sizes.where(F.col("probes") > tile_side)), ["key"], "probes", "left")
     rows, columns = (F.greatest(F.ceil(F.col(count) / tile_side), F.lit(1)) for count in ("probes", "homes"))
     own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), count) for count in (rows, columns))
     # Steps below zero walk down the fingerprint's column, and the others along its row.
@@ -124,13 +124,14 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's ``document`` key, its ``fingerprint`` and the key of its component's ``leader``."""
     prints = materialize(fingerprints(docs, shingle_words))
     seniority = F.struct(F.col("document.doc_id").isNull().alias("has_no_id"), "document")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("rows")))
+    per_value = prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("rows"))
+    distinct = store_summary(per_value)
     linked = distinct.join(fingerprint_components(distinct, max_distance), "fingerprint", "left")
     shared = linked.where("component IS NOT NULL OR rows > 1")
-    members = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
+    members = store_summary(shared.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = members.groupBy("component").agg(F.min("first")["document"].alias("leader"), F.count("*").alias("size"))
-    led = join_lookup(members, materialize(leaders), ["component"], "size").select("fingerprint", "leader", "rows")
-    return join_lookup(prints, materialize(led), ["fingerprint"], "rows", "left").select(
+    led = join_lookup(members, store_summary(leaders), ["component"], "size").select("fingerprint", "leader", "rows")
+    return join_lookup(prints, store_summary(led), ["fingerprint"], "rows", "left").select(
         "document", "fingerprint", F.coalesce("leader", "document").alias("leader")
     )
 
