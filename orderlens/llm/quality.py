@@ -2,10 +2,14 @@
 
 One Zstandard dictionary is built from text labelled good and one from text labelled bad. A document is compressed with
 each, in segments short enough that the dictionary matters at any length. The bytes that the good dictionary saves, per
-byte of text, become a probability through a logistic curve fitted on labelled texts that neither dictionary has seen.
+byte of text, become a probability through a logistic curve.
+
+A dictionary flatters the texts it was built from. So each half of the labelled texts builds a pair of its own, the
+curve is fitted on what each pair saves on the other half, and a new text is judged by the mean of both pairs.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,25 +59,37 @@ def _logistic_fit(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     return weights
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """The two dictionaries, and the weights of the curve that turns a saving into a probability."""
+class DictionaryPair(NamedTuple):
+    """Dictionaries of good and of bad text. They are of one size, or the larger would win on every text."""
 
-    good_dictionary: bytes
-    bad_dictionary: bytes
-    calibration: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    good: bytes
+    bad: bytes
+
+    @classmethod
+    def built_from(cls, good: pa.Array, bad: pa.Array) -> "DictionaryPair":
+        """The pair for these texts."""
+        size = min(DICTIONARY_BYTES, good.nbytes // 2, bad.nbytes // 2)
+        return cls(_dictionary(good, size), _dictionary(bad, size))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text the good dictionary's saving in percent, then the shares of the long and the short text's intercept."""
+        """Per text the saving in percent, then how far it counts as a long and as a short text."""
         encoded = texts.cast(pa.binary()).to_pylist()
-        saving = _compressed_sizes(encoded, self.bad_dictionary) - _compressed_sizes(encoded, self.good_dictionary)
+        saving = _compressed_sizes(encoded, self.bad) - _compressed_sizes(encoded, self.good)
         length = pc.binary_length(texts).to_numpy()
         parts = np.column_stack([100 * saving, length, np.full(len(length), _HALF_TRUST_BYTES)])
         return parts / (length + _HALF_TRUST_BYTES)[:, None]
 
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The pairs of dictionaries, and the weights of the curve that turns their evidence into a probability."""
+
+    pairs: list[DictionaryPair]
+    calibration: np.ndarray
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be good. An empty text gets what is usual for very short ones."""
-        return sigmoid(self.evidence(texts) @ self.calibration)
+        return sigmoid(np.mean([pair.evidence(texts) for pair in self.pairs], axis=0) @ self.calibration)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """``docs`` with that probability as ``column``."""
@@ -90,17 +106,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from a sample of the ``docs`` that ``labels`` marks 1 (good) or 0, at most ``bound`` of each.
 
-    Every other text goes into its class's dictionary and the rest calibrate. Without any labelled text all scores are
-    one half, and with only one class they lean to that class.
+    Without any labelled text all scores are one half, and with only one class they lean to that class.
     """
     labelled = with_labels(text_index(docs), labels, column)
     classes = {"good": labelled.where("label = 1"), "bad": labelled.where("label = 0")}
     sample = sample_texts(docs, classes, bound).toArrow().sort_by([("class_name", "ascending"), ("lot", "ascending")])
     texts, is_good = sample["text"].combine_chunks(), pc.equal(sample["class_name"], "good").to_numpy()
-    calibrates = np.arange(len(texts)) % 2 == 1
-    good, bad = texts.filter(is_good & ~calibrates), texts.filter(~is_good & ~calibrates)
-    # The dictionaries are of one size, or the larger would win on every text.
-    size = min(DICTIONARY_BYTES, good.nbytes // 2, bad.nbytes // 2)
-    model = QualityModel(_dictionary(good, size), _dictionary(bad, size))
-    calibration = _logistic_fit(model.evidence(texts.filter(calibrates)), is_good[calibrates])
-    return replace(model, calibration=tuple(calibration.tolist()))
+    pairs, evidence = [], np.zeros((len(texts), 3))
+    for half in (0, 1):
+        builds = np.arange(len(texts)) % 2 == half
+        pairs.append(DictionaryPair.built_from(texts.filter(builds & is_good), texts.filter(builds & ~is_good)))
+        evidence[~builds] = pairs[-1].evidence(texts.filter(~builds))
+    return QualityModel(pairs, _logistic_fit(evidence, is_good))
