@@ -136,11 +136,11 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFra
     return join_lookup(links, focused.select("cue", "values"), ["cue"], "values").select("cue", "value")
 
 
-def _believed_values(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Every ``value`` with a ``confidence`` above zero and its number of ``mentions``. Seeds have confidence 1."""
+def _vouched_values(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
+    """Every ``value`` that a believed cue introduces, with its number of ``mentions``. Seeds have confidence 1."""
     confidence, uses = F.col("confidence"), F.count("*").alias("mentions")
     values = store_summary(mentions.groupBy("value").agg(F.max("is_seed").cast("double").alias("confidence"), uses))
-    believed = values.where(confidence > 0)
+    believed = values.where(confidence > 0).withColumn("belief", F.lit(None))
     for _ in range(settings.rounds):
         per_cue = join_lookup(graph, believed, ["value"], "mentions", "left").groupBy("cue")
         totals = per_cue.agg(F.sum("confidence").alias("support"), F.count("*").alias("values"))
@@ -151,8 +151,8 @@ def _believed_values(graph: DataFrame, mentions: DataFrame, settings: Bootstrap)
             break
         vouched = join_lookup(graph, cues, ["cue"], "values").groupBy("value").agg(F.max("belief").alias("belief"))
         raised = values.join(vouched, "value", "left").withColumn("confidence", F.greatest("confidence", "belief"))
-        believed = store_summary(raised.where(confidence > 0).drop("belief"))
-    return believed
+        believed = store_summary(raised.where(confidence > 0))
+    return believed.dropna(subset="belief")
 
 
 def find_spans(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -164,8 +164,8 @@ def find_spans(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """
     matches = store_summary(_matches(docs))
     mentions = store_summary(_mentions(matches))
-    believed = _believed_values(_graph(docs, mentions, settings), mentions, settings)
-    discovered = join_lookup(mentions.where("NOT is_seed"), believed, ["value"], "mentions")
+    vouched = _vouched_values(_graph(docs, mentions, settings), mentions, settings)
+    discovered = join_lookup(mentions.where("NOT is_seed"), vouched, ["value"], "mentions")
     spans = matches.where(F.col("kind") != DISCOVERED).unionByName(discovered, allowMissingColumns=True)
     span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence"), "kind", "end")
     per_document = spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
