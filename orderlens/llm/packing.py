@@ -125,7 +125,9 @@ def pack(
     stored, count = materialize_with(numbered, F.count("*"))
     groups = max(math.ceil(count / group_items), 1)
     pack_round = partial(_pack_groups, capacity=capacity, nearly_full=nearly_full, passed_up=group_items // fan_in)
-    items = stored.select(F.pmod(F.xxhash64(item), F.lit(groups)), item, F.col("length").cast("bigint"))
+    # Dealing sorted pieces in turn gives every group the same blend of long and short ones.
+    turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.lit(groups))
+    items = stored.select(item, F.col("length").cast("bigint")).sortWithinPartitions("length", item).select(turn, "*")
     rounds = [pack_round(items.toDF("group", "item", "length"))]
     while groups > 1:
         groups = math.ceil(groups / fan_in)
