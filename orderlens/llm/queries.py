@@ -1,7 +1,8 @@
 """Each operator with its production settings, as a function of ``(spark, data_dir)`` over the corpus tables.
 
 The tables are ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding), each stored as ``<name>.parquet``.
+(vec_id, embedding), each stored as ``<name>.parquet``. Where plain SQL can state a result, the statement stands beside
+its query, in DuckDB's dialect.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,18 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+EXACT_DEDUP_SQL = """
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+           doc_id = max(doc_id) OVER same AS kept, sha256(lowered) AS text_sha256
+    FROM (
+        SELECT doc_id,
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+        FROM documents
+    )
+    WINDOW same AS (PARTITION BY lowered)
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
     return mixing.words_taken(mixing.plan_mix(read_table(spark, data_dir, "documents"), MIX))
@@ -41,6 +54,20 @@ def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+TOP_K_SEARCH_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scores AS (
+        SELECT asking.vec_id AS query_id, other.vec_id, list_inner_product(asking.vector, other.vector)::BIGINT AS score
+        FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id WHERE asking.vec_id % 50 = 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+           vec_id, score
+    FROM scores QUALIFY rank <= 5
+"""
+
+
 def attention_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under models that learn from six documents in seven."""
     return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), held_out=in_fold(7, 2))
