@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,6 +21,8 @@ from orderlens.llm.arrays import offsets_of, ranges
 
 RUN_TOKENS = 512
 _LOGIT_LIMIT = 30.0
+# Powers of two are the faster kind, so weights are scaled by this before their logits are raised.
+_LOG2_E = math.log2(math.e)
 
 
 @dataclass(frozen=True)
@@ -49,20 +52,55 @@ class Vocabulary:
         self.class_of = np.append(class_of, len(sizes)).astype(np.uint16)
 
 
-def _softmax_layer(
-    weights: np.ndarray, inputs: np.ndarray, answers: np.ndarray, gradient: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each column's answer. Given ``gradient`` to fill in, also the loss's slopes at the logits."""
-    odds = weights @ inputs
-    odds -= odds.max(axis=0)
-    np.exp(odds, out=odds)
-    totals, cells = np.ones(len(odds), odds.dtype) @ odds, answers * len(answers) + np.arange(len(answers))
-    chances = odds.take(cells) / totals
-    if gradient is not None:
-        odds *= 1 / totals
-        odds.ravel()[cells] = chances - 1
-        np.matmul(odds, inputs.T, out=gradient)
-    return chances, odds
+class _Block(NamedTuple):
+    """One softmax of the prediction: its step (0: class, 1: symbol), its rows of the output layer, and its tokens."""
+
+    step: int
+    outputs: slice
+    tokens: slice
+
+
+class _Prediction:
+    """Both softmax steps for targets that are sorted by class. ``chances`` has a row per step and a column per target."""
+
+    def __init__(self, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary):
+        starts, classes = vocabulary.class_starts, len(vocabulary.class_starts) - 1
+        bounds = vocabulary.class_of.take(targets).searchsorted(np.arange(classes + 1, dtype=np.uint16))
+        spans = zip(pairwise((classes + starts).tolist()), pairwise(bounds.tolist()))
+        self._blocks = [_Block(0, slice(classes), slice(None))]
+        self._blocks += [_Block(1, slice(*outputs), slice(*tokens)) for outputs, tokens in spans]
+        # Where each target stands in the flattened odds of its two blocks.
+        sizes, places = np.diff(bounds), np.arange(len(targets))
+        in_class = targets * np.repeat(sizes, sizes) - np.repeat(starts[:-1] * sizes + bounds[:-1], sizes)
+        self._cells = (np.repeat(np.arange(classes) * len(targets), sizes) + places, in_class + places)
+        self._output, self._hidden = output, hidden
+        # Shifting the logits costs two more passes, and is needed only if a sum comes near the limits of a float.
+        with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+            self._evaluate(shifted=False)
+        if not 1e-18 < self._totals.min(initial=1) <= self._totals.max(initial=1) < 1e30:
+            self._evaluate(shifted=True)
+
+    def _evaluate(self, shifted: bool) -> None:
+        weights, ones, self._odds = self._output * _LOG2_E, np.ones_like(self._output[:, 0]), []
+        self.chances, self._totals = np.empty((2, 2, self._hidden.shape[1]), weights.dtype)
+        for step, outputs, tokens in self._blocks:
+            odds = weights[outputs] @ self._hidden[:, tokens]
+            if shifted:
+                odds -= odds.max(axis=0)
+            self._odds.append(np.exp2(odds, out=odds))
+            np.dot(ones[outputs], odds, out=self._totals[step, tokens])
+            self.chances[step, tokens] = odds.take(self._cells[step][tokens])
+        self.chances /= self._totals
+
+    def backward(self, slopes: np.ndarray, at_hidden: np.ndarray | None) -> None:
+        """Fill in the output layer's slopes and, if there is room for them, each step's at the hidden layer."""
+        scales, misses = 1 / self._totals, self.chances - 1
+        for (step, outputs, tokens), at_logits in zip(self._blocks, self._odds):
+            at_logits *= scales[step, tokens]
+            at_logits.ravel()[self._cells[step][tokens]] = misses[step, tokens]
+            np.matmul(at_logits, self._hidden[:, tokens].T, out=slopes[outputs])
+            if at_hidden is not None:
+                np.matmul(self._output[outputs].T, at_logits, out=at_hidden[step, :, tokens])
 
 
 def _windows(rows: np.ndarray, stride: int, axis: int) -> np.ndarray:
@@ -77,20 +115,21 @@ def _row_sums(cells: np.ndarray) -> np.ndarray:
 
 
 class _Attention:
-    """Masked attention in all windows of a sequence at once. ``context`` has a row per position after the first stride."""
+    """Masked attention in all windows of a sequence at once. It fills in ``context`` after the first stride."""
 
-    def __init__(self, layers: SimpleNamespace, embedded: np.ndarray):
+    def __init__(self, layers: SimpleNamespace, embedded: np.ndarray, context: np.ndarray):
         stride, width = len(layers.nearness) - 1, embedded.shape[1]
         distance = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         mask = (distance >= 0) & (distance <= stride)
-        self._layers, self._distance, self.current = layers, distance * mask, embedded[stride:]
-        self._queries = (self.current @ layers.query).reshape(-1, stride, width)
+        self._layers, self._distance, self._current = layers, distance * mask, embedded[stride:]
+        self._queries = (self._current @ layers.query).reshape(-1, stride, width)
         self._keys, self._values = _windows(embedded.T.copy(), stride, 1), _windows(embedded, stride, 0).mT
         shares = self._queries @ self._keys
         np.exp(shares.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=shares), out=shares)
         shares *= np.exp(layers.nearness)[self._distance] * mask
         shares /= _row_sums(shares)
-        self._shares, self.context = shares, (shares @ self._values).reshape(-1, width)
+        np.matmul(shares, self._values, out=context[stride:].reshape(self._queries.shape))
+        self._shares = shares
 
     def backward(self, at_current: np.ndarray, at_context: np.ndarray, slopes: SimpleNamespace) -> np.ndarray:
         """Fill in the slopes of this layer's parameters, and give those at the embedded sequence."""
@@ -101,7 +140,7 @@ class _Attention:
         at_logits -= self._shares * _row_sums(at_logits)
         at_queries = (at_logits @ self._values).reshape(-1, width)
         slopes.nearness[:] = np.bincount(self._distance.ravel(), at_logits.sum(axis=0).ravel())
-        slopes.query[:] = self.current.T @ at_queries
+        slopes.query[:] = self._current.T @ at_queries
         at_windows = at_logits.mT @ self._queries
         at_windows += self._shares.mT @ at_context
         at_embedded = np.zeros((windows + 1, stride, width), at_windows.dtype)
@@ -122,8 +161,8 @@ class AttentionModel:
             "nearness": (shape.stride + 1,),
             "hidden": (shape.hidden, 2 * shape.width),
             "hidden_bias": (shape.hidden, 1),
-            "to_class": (len(vocabulary.class_starts) - 1, shape.hidden),
-            "to_symbol": (vocabulary.padding, shape.hidden),
+            # A row for each class, then a row for each symbol.
+            "output": (len(vocabulary.class_starts) - 1 + vocabulary.padding, shape.hidden),
         }
         self.parameters = np.zeros(sum(map(math.prod, self._sizes.values())), np.float32)
         layers, random = self._layers(self.parameters), np.random.default_rng(seed)
@@ -131,8 +170,8 @@ class AttentionModel:
             layer[:] = random.normal(0, spread, layer.shape)
         layers.nearness[:] = -np.abs(np.arange(shape.stride + 1) - 1)
         class_counts = np.add.reduceat(vocabulary.counts, vocabulary.class_starts[:-1])
-        layers.to_class[:, -1] = np.log(class_counts / class_counts.sum())
-        layers.to_symbol[:, -1] = np.log(vocabulary.counts / class_counts[vocabulary.class_of[:-1]])
+        within_class = vocabulary.counts / class_counts[vocabulary.class_of[:-1]]
+        layers.output[:, -1] = np.log(np.append(class_counts / class_counts.sum(), within_class))
 
     def _layers(self, flat: np.ndarray) -> SimpleNamespace:
         bounds = pairwise(accumulate(map(math.prod, self._sizes.values()), initial=0))
@@ -159,56 +198,42 @@ class AttentionModel:
         """The probability of each target of some runs, padding left out.
 
         A zeroed ``gradient``, if given, is filled with that of the targets' summed negative log probability: for all
-        layers, or with ``output_only`` for the two that predict.
+        layers, or with ``output_only`` for the last.
         """
         layers, slopes = self._layers(self.parameters), None if gradient is None else self._layers(gradient)
         inputs, targets = inputs.ravel(), targets.ravel()[self.shape.stride :]
         is_scored = targets != self.vocabulary.padding
         by_class = np.argsort(self.vocabulary.class_of.take(targets), kind="stable")[: np.count_nonzero(is_scored)]
 
-        attention = _Attention(layers, layers.embedding.take(inputs, axis=0))
-        features = np.hstack([attention.current, attention.context]).take(by_class, axis=0)
+        both = np.empty((2, len(inputs), self.shape.width), self.parameters.dtype)
+        attention = _Attention(layers, layers.embedding.take(inputs, axis=0, out=both[0], mode="clip"), both[1])
+        rows = np.column_stack([by_class, by_class + len(inputs)]) + self.shape.stride
+        features = both.reshape(-1, self.shape.width).take(rows, axis=0).reshape(-1, 2 * self.shape.width)
         hidden = layers.hidden @ features.T
         hidden += layers.hidden_bias
         hidden.clip(0, np.inf, out=hidden)
         # The last unit is always on, which gives the output layers their bias.
         hidden[-1] = 1
-        at_hidden = None if slopes is None or output_only else np.empty_like(hidden)
+        prediction = _Prediction(layers.output, hidden, targets.take(by_class), self.vocabulary)
         chances = np.empty(len(targets), hidden.dtype)
-        chances[by_class] = self._predict(layers, hidden, targets.take(by_class), slopes, at_hidden)
-
-        if at_hidden is not None:
+        chances[by_class] = prediction.chances[0] * prediction.chances[1]
+
+        if slopes is not None and output_only:
+            prediction.backward(slopes.output, None)
+        elif slopes is not None:
+            at_steps = np.empty((2, *hidden.shape), hidden.dtype)
+            prediction.backward(slopes.output, at_steps)
+            at_hidden = np.add(*at_steps, out=at_steps[0])
             at_hidden *= hidden > 0
             at_hidden[-1] = 0
             slopes.hidden[:] = at_hidden @ features
             slopes.hidden_bias[:, 0] = at_hidden.sum(axis=1)
-            at_features = np.zeros((len(targets), features.shape[1]), hidden.dtype)
-            at_features[by_class] = at_hidden.T @ layers.hidden
-            at_embedded = attention.backward(*np.hsplit(at_features, 2), slopes)
+            # Padding takes its slopes from a row of zeros at the end.
+            at_features = np.zeros((2, len(by_class) + 1, self.shape.width), hidden.dtype)
+            np.matmul(at_hidden.T, np.stack(np.hsplit(layers.hidden, 2)), out=at_features[:, :-1])
+            in_text_order = np.full(len(targets), len(by_class))
+            in_text_order[by_class] = np.arange(len(by_class))
+            at_embedded = attention.backward(*at_features.take(in_text_order, axis=1), slopes)
             symbols = inputs.astype(np.intp)
             slopes.embedding.T[:] = [np.bincount(symbols, column, len(slopes.embedding)) for column in at_embedded.T]
         return chances[is_scored]
-
-    def _predict(
-        self,
-        layers: SimpleNamespace,
-        hidden: np.ndarray,
-        targets: np.ndarray,
-        slopes: SimpleNamespace | None,
-        at_hidden: np.ndarray | None,
-    ) -> np.ndarray:
-        """The chances of targets that are sorted by class. Fills in whichever slopes it is given room for."""
-        classes, starts = self.vocabulary.class_of.take(targets).astype(int), self.vocabulary.class_starts
-        places = targets - starts.take(classes)
-        chances, at_logits = _softmax_layer(layers.to_class, hidden, classes, slopes and slopes.to_class)
-        if at_hidden is not None:
-            np.matmul(layers.to_class.T, at_logits, out=at_hidden)
-        bounds = classes.searchsorted(np.arange(len(starts)))
-        for (first, stop), (left, right) in zip(pairwise(starts.tolist()), pairwise(bounds.tolist())):
-            if stop - first > 1 and right > left:
-                weights, gradient = layers.to_symbol[first:stop], slopes and slopes.to_symbol[first:stop]
-                within, at_logits = _softmax_layer(weights, hidden[:, left:right], places[left:right], gradient)
-                chances[left:right] *= within
-                if at_hidden is not None:
-                    at_hidden[:, left:right] += weights.T @ at_logits
-        return chances

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import from_bytes, offsets_of, positions_in, split_words, text_slices, to_bytes
 from orderlens.llm.attention import AttentionModel, Shape, Vocabulary
-from orderlens.llm.corpus import document_id, store_summary, whole_text
+from orderlens.llm.corpus import document_id, whole_text
 from orderlens.llm.optimizer import Adam
 from orderlens.llm.subwords import SharedTokenizer
 from orderlens.operators.joins import join_lookup
@@ -34,6 +34,7 @@ COMMON_SHARE = 2**-22
 _COMMON_BYTES = 24
 _SLICE_BYTES = 2**22
 _RUNS_AT_ONCE = 24
+_ENTRIES_PER_ROW = 32
 _LOTS = 64
 # A corpus with fewer subwords than this is read several times.
 _ENOUGH_SUBWORDS, _MOST_EPOCHS = 2**22, 8
@@ -121,13 +122,17 @@ def _id_slices(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator
 
 def _summed(rows: DataFrame, array_of_task: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """Add up one array from each task, entry by entry, without sending the single arrays anywhere."""
+    names, lines = [f"entry_{place}" for place in range(_ENTRIES_PER_ROW)], math.ceil(size / _ENTRIES_PER_ROW)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = array_of_task(batches).astype(float)
-        yield pa.record_batch({"entry": np.flatnonzero(values), "value": values[values != 0]})
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.pad(array_of_task(batches).astype(float), (0, lines * len(names) - size)).reshape(-1, lines)
+        yield pa.record_batch([np.arange(lines), *columns], ["line", *names])
 
-    sums = rows.mapInArrow(entries, "entry bigint, value double").groupBy("entry").sum("value").toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+    per_task = rows.mapInArrow(as_rows, ", ".join(["line bigint", *(f"{name} double" for name in names)]))
+    found, *sums = (column.to_numpy() for column in per_task.groupBy("line").sum(*names).toArrow().columns)
+    total = np.zeros((len(names), lines))
+    total[:, found] = sums
+    return total.ravel()[:size]
 
 
 def _trained_change(
@@ -189,7 +194,7 @@ def score_documents(
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     docs = docs.select(document_id(), held_out.eqNullSafe(True).alias("held_out"), whole_text())
-    counts, ends = store_summary(word_counts(docs.where("NOT held_out"))), docs.where("NOT held_out").count()
+    counts, ends = materialize(word_counts(docs.where("NOT held_out"))), docs.where("NOT held_out").count()
     distinct_words, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     train_tokens, distinct_tokens = words + ends, distinct_words + bool(ends)
     is_common = (F.col("count") >= math.ceil(train_tokens * COMMON_SHARE)) & (F.octet_length("word") <= _COMMON_BYTES)

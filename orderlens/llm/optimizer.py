@@ -15,11 +15,18 @@ class Adam:
     def step(self, gradient: np.ndarray) -> None:
         """Move against the gradient."""
         self._steps += 1
-        # The tiny terms keep idle entries from decaying into subnormal numbers, on which arithmetic is very slow.
-        self._mean += (1 - _MOMENTUM) * (gradient + _EPSILON**3 - self._mean)
-        self._square += (1 - _SMOOTHING) * (gradient * gradient + _EPSILON**2 - self._square)
-        rate = self._rate * (1 - _SMOOTHING**self._steps) ** 0.5 / (1 - _MOMENTUM**self._steps)
-        self._parameters -= rate * self._mean / np.sqrt(self._square)
+        # Both running sums are kept unscaled. The tiny terms stop idle entries from decaying into subnormal numbers,
+        # on which arithmetic is very slow.
+        work = gradient + _EPSILON**2
+        self._mean *= _MOMENTUM
+        self._mean += work
+        self._square *= _SMOOTHING
+        self._square += np.square(work, out=work)
+        self._square += _EPSILON**2
+        np.divide(self._mean, np.sqrt(self._square, out=work), out=work)
+        mean_scale, square_scale = ((1 - decay) / (1 - decay**self._steps) for decay in (_MOMENTUM, _SMOOTHING))
+        work *= self._rate * mean_scale / square_scale**0.5
+        self._parameters -= work
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
