@@ -36,7 +36,7 @@ class Shape:
 
 
 class Vocabulary:
-    """Token ids as *symbols*: ranked by their training ``counts``, then one for all unseen ids, then one for padding."""
+    """Token ids as *symbols*: ranked by their training ``counts``, then one for all unseen ids and one for padding."""
 
     def __init__(self, counts: np.ndarray, classes: int):
         seen = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
@@ -61,7 +61,7 @@ class _Block(NamedTuple):
 
 
 class _Prediction:
-    """Both softmax steps for targets that are sorted by class. ``chances`` has a row per step and a column per target."""
+    """Both softmax steps for targets that are sorted by class. ``chances`` has a row for each step."""
 
     def __init__(self, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary):
         starts, classes = vocabulary.class_starts, len(vocabulary.class_starts) - 1

@@ -26,12 +26,13 @@ class SampleBound:
 
 def text_index(docs: DataFrame) -> DataFrame:
     """Per distinct row its ``doc_id``, its text's hash as ``lot``, and its ``bytes``: all that sampling has to move."""
-    sizes = docs.select(document_id(), F.xxhash64(whole_text()).alias("lot"), F.octet_length(whole_text()).alias("bytes"))
+    texts = docs.select(document_id(), whole_text())
+    sizes = texts.select("doc_id", F.xxhash64("text").alias("lot"), F.octet_length("text").alias("bytes"))
     return store_summary(sizes.distinct())
 
 
 def with_labels(index: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """The indexed rows that have a ``label`` of 0 or 1. Null labels, and ids labelled both ways, count as unlabelled."""
+    """The indexed rows that have a ``label`` of 0 or 1. Ids labelled null, or both ways, have none."""
     label = F.col(column).cast("int")
     per_id = labels.where(label.isin(0, 1)).groupBy(document_id()).agg(F.avg(label).alias("label"))
     return index.join(per_id.where(F.col("label").isin(0, 1)), "doc_id")

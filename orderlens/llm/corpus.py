@@ -40,9 +40,9 @@ def unused_name(table: DataFrame, name: str) -> str:
 
 
 def in_few_files(summary: DataFrame) -> DataFrame:
-    """Merge the partitions of shuffled rows without texts, which would otherwise be stored as a great many tiny files.
+    """Merge the partitions of a shuffled table far smaller than the corpus, or it is stored as very many tiny files.
 
-    A session's number of shuffle partitions is chosen for the texts. Every core still gets a task.
+    A session's number of shuffle partitions is chosen for the corpus. Every core still gets a task.
     """
     spark = summary.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -50,11 +50,11 @@ def in_few_files(summary: DataFrame) -> DataFrame:
 
 
 def store_summary(summary: DataFrame) -> DataFrame:
-    """Compute shuffled rows without texts once, and keep them in few files."""
+    """Compute a shuffled table far smaller than the corpus once, and keep it in few files."""
     return materialize(in_few_files(summary))
 
 
-def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
+def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, int | float]:
     """Store the rows, and take one aggregate of them on the way; 0 if there are none."""
     observation = Observation()
     stored = materialize(rows.observe(observation, figure.alias("figure")))

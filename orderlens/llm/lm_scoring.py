@@ -103,7 +103,9 @@ def _encode(docs: DataFrame, counts: DataFrame, is_common: Column, tokenizer: Sh
     shared = docs.sparkSession.sparkContext.broadcast(
         (common["word"].combine_chunks(), np.log10(common["count"].to_numpy() + 1))
     )
-    columns = "doc_id bigint, held_out boolean, words bigint, common_log double, rare_words array<string>, subwords binary"
+    columns = (
+        "doc_id bigint, held_out boolean, words bigint, common_log double, rare_words array<string>, subwords binary"
+    )
     encoded = docs.mapInArrow(partial(_encoded_rows, tokenizer=tokenizer, common=shared), columns)
     derived = {
         "row": F.monotonically_increasing_id(),
@@ -170,7 +172,9 @@ def _train(training: DataFrame, tokenizer: SharedTokenizer, shape: Shape) -> Att
     return model
 
 
-def _scored_rows(batches: Iterator[pa.RecordBatch], model: AttentionModel, id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+def _scored_rows(
+    batches: Iterator[pa.RecordBatch], model: AttentionModel, id_type: np.dtype
+) -> Iterator[pa.RecordBatch]:
     for batch, ids, lengths in _id_slices(batches, id_type):
         symbols = model.vocabulary.symbol_of.take(ids)
         inputs, targets = model.runs(symbols, lengths)

@@ -128,9 +128,10 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe) -> MixPlan:
     slot = F.try_mod(F.floor(word / recipe.block_words) * _PRIME + shift, F.col("blocks"))
     slots = materialize(deal_slots(sources, max(math.ceil(words / recipe.shard_words), 1), recipe.seed))
     place = F.xxhash64(F.lit(recipe.seed), "source_number", word).alias("place")
+    draws = copies.withColumn("slot", slot).join(slots, ["source_number", "slot"])
     return MixPlan(
         documents.select("row", "document.doc_id", "size", "source_size", "target"),
-        copies.withColumn("slot", slot).join(slots, ["source_number", "slot"]).select("row", "document", "shard", place),
+        draws.select("row", "document", "shard", place),
     )
 
 

@@ -21,6 +21,7 @@ from orderlens.llm.corpus import materialize_with
 _DEPTHS = (1 / 64, 1 / 8, 1 / 2, 7 / 8, 63 / 64, 1)
 _QUERIES_AT_ONCE = 64
 _LONG = np.iinfo(np.int64)
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -92,13 +93,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
-            return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
+            return _FOUND.empty_table()
         shard = shard.sort_by("vec_id")
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, shard))
         # One more than asked for, as the query may find itself.
         winners, scores = best_candidates(_matrix(block["vector"], width), _matrix(shard["vector"], width), k + 1)
         query_ids = np.repeat(block["vec_id"].to_numpy(), winners.shape[1])
-        return pa.table({"query_id": query_ids, "vec_id": shard["vec_id"].take(winners.ravel()), "score": scores.ravel()})
+        return pa.table([query_ids, shard["vec_id"].take(winners.ravel()), scores.ravel()], schema=_FOUND)
 
     def own_part(rows: int) -> Column:
         return F.pmod(F.hash("vec_id"), F.lit(rows // block_rows + 1))

@@ -116,7 +116,9 @@ def _feature_rows(batches: Iterator[pa.RecordBatch], terms: pa.Array) -> Iterato
         yield pa.record_batch([batch["lot"], batch["is_toxic"], *lists], ["lot", "is_toxic", "terms", "strengths"])
 
 
-def fit_non_negative_risk(features: Features, is_toxic: np.ndarray, terms: int, prior: float) -> tuple[np.ndarray, float]:
+def fit_non_negative_risk(
+    features: Features, is_toxic: np.ndarray, terms: int, prior: float
+) -> tuple[np.ndarray, float]:
     """The weights and bias of least non-negative risk under the sigmoid loss. Texts not ``is_toxic`` are unlabelled."""
     toxic_share, unlabelled_share = (side / max(side.sum(), 1) for side in (is_toxic, ~is_toxic))
     clean_share = unlabelled_share - prior * toxic_share
@@ -153,13 +155,14 @@ def train_toxicity_model(
     index = text_index(docs)
     labelled = with_labels(index, labels, column)
     prior = prior or labelled.agg((F.count_if(F.col("label") == 1) + 0.5) / (F.count("*") + 2)).first()[0]
-    sample = sample_texts(docs, {"toxic": labelled.where("label = 1"), "unlabelled": index}, bound)
+    sample = in_few_files(sample_texts(docs, {"toxic": labelled.where("label = 1"), "unlabelled": index}, bound))
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.keep(in_few_files(sample).select("lot", "text", (F.col("class_name") == "toxic").alias("is_toxic")))
+        sample = scratch.keep(sample.select("lot", "text", (F.col("class_name") == "toxic").alias("is_toxic")))
         toxic_texts, texts = sample.agg(F.count_if("is_toxic"), F.count("*")).first()
         terms = _telling_terms(sample, max(toxic_texts, 1), texts - toxic_texts, max_terms)
         columns = "lot bigint, is_toxic boolean, terms array<int>, strengths array<double>"
-        rows = sample.mapInArrow(partial(_feature_rows, terms=terms), columns).toArrow().sort_by("is_toxic").sort_by("lot")
+        rows = sample.mapInArrow(partial(_feature_rows, terms=terms), columns).toArrow()
+    rows = rows.sort_by([("lot", "ascending"), ("is_toxic", "ascending")])
     cells = (pc.list_parent_indices(rows["terms"]), pc.list_flatten(rows["terms"]), pc.list_flatten(rows["strengths"]))
     features = Features(*(column.to_numpy() for column in cells))
     return ToxicityModel(terms, *fit_non_negative_risk(features, rows["is_toxic"].to_numpy(), len(terms), prior))
