@@ -29,9 +29,10 @@ def _unescaped(text: Column) -> Column:
 def prefix_examples(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
     """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into examples.
 
-    Gives ``conv_id``, ``example`` (from 0), the formatted ``text``, and the code points from ``loss_start`` up to
-    ``loss_end`` as the only trainable part: the text of the reply that ends the example. With ``keep_unanswered``, a
-    conversation that does not end on a reply gets a last example that holds all of it and trains nothing.
+    Gives ``conv_id``, ``example`` (from 0), whether it ``is_last``, the formatted ``text``, and the code points from
+    ``loss_start`` up to ``loss_end`` as the only trainable part: the text of the reply that ends the example. With
+    ``keep_unanswered``, a conversation that does not end on a reply gets a last example that holds all of it and trains
+    nothing.
 
     Turns go by ``turn``, null last, and then by role and text. A null role or text is empty, a repeated row is a
     repeated turn, and rows with a null ``conv_id`` form one conversation.
@@ -51,8 +52,14 @@ def prefix_examples(turns: DataFrame, trained_role: str = "assistant", keep_unan
         F.array_join(F.sort_array(F.collect_list(F.struct("end", written.alias("turn"))))["turn"], "").alias("whole"),
         F.sort_array(F.collect_list(F.when(is_reply | F.col("is_last") & keep_unanswered, target))).alias("targets"),
     )
-    return conversations.select("conv_id", "whole", F.posexplode("targets").alias("example", "target")).select(
-        "conv_id", "example", F.left("whole", "target.end").alias("text"), "target.loss_start", "target.loss_end"
+    last = (F.size("targets") - 1).alias("last")
+    return conversations.select("conv_id", "whole", last, F.posexplode("targets").alias("example", "target")).select(
+        "conv_id",
+        "example",
+        (F.col("example") == F.col("last")).alias("is_last"),
+        F.left("whole", "target.end").alias("text"),
+        "target.loss_start",
+        "target.loss_end",
     )
 
 
@@ -72,12 +79,18 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     """Digests of what the examples of each conversation really hold, to be compared with the source.
 
     ``n_turns`` and ``turns_sha256`` (role, line break, text, line break per turn) are read from the last example,
-    ``loss_chars`` and ``loss_sha256`` from all trained text in order. ``formatted_chars`` is the length of all examples.
+    ``loss_chars`` and ``loss_sha256`` from all trained text in order. ``formatted_chars`` adds up all examples.
     """
-    read = examples.groupBy("conv_id").agg(
-        turns_of(F.max_by("text", "example")).alias("turns"),
-        F.sort_array(F.collect_list(F.struct("example", trained_text().alias("reply"))))["reply"].alias("replies"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    parts = examples.select(
+        "conv_id",
+        F.when(F.col("is_last"), F.col("text")).alias("whole"),
+        F.struct("example", trained_text().alias("reply")).alias("trained"),
+        F.length("text").alias("length"),
+    )
+    read = parts.groupBy("conv_id").agg(
+        turns_of(F.max("whole")).alias("turns"),
+        F.sort_array(F.collect_list("trained"))["reply"].alias("replies"),
+        F.sum("length").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     trained = F.array_join("replies", "")
