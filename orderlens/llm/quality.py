@@ -30,6 +30,8 @@ _LEVEL = 3
 # A text of this many bytes is judged half by its own saving and half by what is usual for short texts.
 _HALF_TRUST_BYTES = 256
 _RIDGE = 0.01
+# The log odds of a text about which the labels say nothing: just enough to pass the threshold.
+_PRESUMPTION = 1.0
 
 
 def _segments(text: bytes) -> list[bytes]:
@@ -53,7 +55,7 @@ def _logistic_fit(features: np.ndarray, is_good: np.ndarray) -> np.ndarray:
     """Newton's method from zero, with a ridge that keeps the curve finite when the classes separate."""
     weights, ridge = np.zeros(features.shape[1]), _RIDGE * np.eye(features.shape[1])
     for _ in range(100):
-        chance = sigmoid(features @ weights)
+        chance = sigmoid(_PRESUMPTION + features @ weights)
         curvature = features.T * (chance * (1 - chance)) @ features + ridge
         weights -= 0.5 * np.linalg.solve(curvature, features.T @ (chance - is_good) + ridge @ weights)
     return weights
@@ -89,7 +91,8 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be good. An empty text gets what is usual for very short ones."""
-        return sigmoid(np.mean([pair.evidence(texts) for pair in self.pairs], axis=0) @ self.calibration)
+        evidence = np.mean([pair.evidence(texts) for pair in self.pairs], axis=0)
+        return sigmoid(_PRESUMPTION + evidence @ self.calibration)
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
         """``docs`` with that probability as ``column``."""
@@ -106,7 +109,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from a sample of the ``docs`` that ``labels`` marks 1 (good) or 0, at most ``bound`` of each.
 
-    Without any labelled text all scores are one half, and with only one class they lean to that class.
+    Without any labelled text every text passes, and with only one class the scores lean to that class.
     """
     labelled = with_labels(text_index(docs), labels, column)
     classes = {"good": labelled.where("label = 1"), "bad": labelled.where("label = 0")}
