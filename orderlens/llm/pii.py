@@ -1,14 +1,15 @@
 """Personal data in text: known formats by rule, and further identifiers by the company they keep.
 
 Valid e-mail addresses, IP addresses, card numbers and phone numbers are the *seeds*. Anything else that looks like an
-identifier is a *candidate*. The one or two words before a seed or candidate are its *cues*, and cues and identifiers form
-a graph. In turn, a cue earns confidence from the known identifiers it introduces, and passes it on to the unknown ones.
-So "call me on +1 ..." teaches that "call me on 555-0142" is personal too, and that number may vouch for another cue.
-A cue counts only if, over the whole corpus, it is mostly followed by an identifier, which rules out everyday words.
+identifier is a *candidate*. The one or two words before a seed or candidate are its *cues*, and cues and identifiers
+form a graph. In turn, a cue earns confidence from the known identifiers it introduces, and passes it on to the unknown
+ones. So "call me on +1 ..." teaches that "call me on 555-0142" is personal too, and that number may vouch for another
+cue. A cue counts only if, over the whole corpus, it is mostly followed by an identifier, which rules out common words.
 
 Everything is done by Spark's own functions. Offsets count code points, and ends are exclusive.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,13 +42,15 @@ class Bootstrap:
     """When a cue is believed, and for how many ``rounds`` belief spreads.
 
     At least ``min_focus`` of the cue's occurrences introduce an identifier. The confidences of its distinct identifiers
-    add up to ``min_support``, and average ``min_confidence`` with one unknown identifier added.
+    add up to ``min_support``, and average ``min_confidence`` with one unknown identifier added. The
+    ``trusted_cues`` are believed from the start: they label credentials and official numbers, which have no one format.
     """
 
     rounds: int = 3
     min_focus: float = 0.5
     min_support: float = 3.0
     min_confidence: float = 0.5
+    trusted_cues: tuple[str, ...] = ("password", "token", "api key", "passport", "iban", "ssn")
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -130,9 +133,10 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFra
     """The distinct links between a focused ``cue`` and a ``value`` that it introduces."""
     links = store_summary(mentions.select(F.explode("cues").alias("cue"), "value").groupBy("cue", "value").count())
     per_cue = links.groupBy("cue").agg(F.count("*").alias("values"), F.sum("count").alias("introductions"))
-    varied = store_summary(per_cue.where(F.col("values") >= settings.min_support))
+    is_trusted = F.col("cue").isin(*settings.trusted_cues)
+    varied = store_summary(per_cue.where((F.col("values") >= settings.min_support) | is_trusted))
     counted = varied.join(_occurrences(docs, varied.select("cue")), "cue")
-    focused = store_summary(counted.where(F.col("introductions") >= settings.min_focus * F.col("count")))
+    focused = store_summary(counted.where((F.col("introductions") >= settings.min_focus * F.col("count")) | is_trusted))
     return join_lookup(links, focused.select("cue", "values"), ["cue"], "values").select("cue", "value")
 
 
@@ -141,14 +145,17 @@ def _vouched_values(graph: DataFrame, mentions: DataFrame, settings: Bootstrap)
     confidence, uses = F.col("confidence"), F.count("*").alias("mentions")
     values = store_summary(mentions.groupBy("value").agg(F.max("is_seed").cast("double").alias("confidence"), uses))
     believed = values.where(confidence > 0).withColumn("belief", F.lit(None))
+    is_trusted, belief_before = F.col("cue").isin(*settings.trusted_cues), 0
+    earned = F.when(F.col("support") >= settings.min_support, F.col("support") / (F.col("values") + 1))
     for _ in range(settings.rounds):
         per_cue = join_lookup(graph, believed, ["value"], "mentions", "left").groupBy("cue")
         totals = per_cue.agg(F.sum("confidence").alias("support"), F.count("*").alias("values"))
-        scored = totals.withColumn("belief", F.col("support") / (F.col("values") + 1))
-        is_believed = (F.col("support") >= settings.min_support) & (F.col("belief") >= settings.min_confidence)
-        cues, cue_count = materialize_with(in_few_files(scored.where(is_believed)), F.count("*"))
-        if not cue_count:
+        scored = totals.withColumn("belief", F.when(is_trusted, 1.0).otherwise(earned))
+        accepted = in_few_files(scored.where(F.col("belief") >= settings.min_confidence))
+        cues, belief = materialize_with(accepted, F.sum("belief"))
+        if math.isclose(belief, belief_before):
             break
+        belief_before = belief
         vouched = join_lookup(graph, cues, ["cue"], "values").groupBy("value").agg(F.max("belief").alias("belief"))
         raised = values.join(vouched, "value", "left").withColumn("confidence", F.greatest("confidence", "belief"))
         believed = store_summary(raised.where(confidence > 0))
@@ -168,8 +175,7 @@ def find_spans(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     discovered = join_lookup(mentions.where("NOT is_seed"), vouched, ["value"], "mentions")
     spans = matches.where(F.col("kind") != DISCOVERED).unionByName(discovered, allowMissingColumns=True)
     span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence"), "kind", "end")
-    per_document = spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    listed = F.transform("spans", lambda one: F.struct(*(one[field].alias(field) for field in ("kind", "start", "end"))))
-    rows = docs.select(document_key().alias("document")).groupBy("document").count()
-    joined = rows.join(per_document, "document", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    per_document = store_summary(spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans")))
+    listed = F.transform("spans", lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))
+    joined = docs.select(document_key().alias("document")).join(per_document, "document", "left")
     return joined.select("document.doc_id", F.coalesce(listed, F.array()).alias("spans"))
