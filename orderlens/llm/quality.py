@@ -25,7 +25,7 @@ from orderlens.llm.optimizer import sigmoid
 THRESHOLD = 0.7
 SAMPLE = SampleBound(texts=4000, text_bytes=16 * 2**20)
 DICTIONARY_BYTES = 2**17
-_SEGMENT_BYTES = 1024
+_SEGMENT_BYTES, _SNIPPET_BYTES = 1024, 200
 _LEVEL = 3
 # A text of this many bytes is judged half by its own saving and half by what is usual for short texts.
 _HALF_TRUST_BYTES = 256
@@ -39,11 +39,13 @@ def _segments(text: bytes) -> list[bytes]:
 
 
 def _dictionary(texts: pa.Array, size: int) -> bytes:
-    """Where there is too little text to select from, the text itself is the dictionary."""
+    """Where there is too little text for the trainer, evenly spaced snippets of it are the dictionary."""
     segments = [segment for text in texts.cast(pa.binary()).to_pylist() for segment in _segments(text)]
     if min(size, sum(map(len, segments))) < 16 * _SEGMENT_BYTES:
-        return b"".join(segments)[:size]
-    return zstandard.train_dictionary(size, segments, k=200, d=8, level=_LEVEL).as_bytes()
+        content = b"".join(segments)
+        starts = np.linspace(0, len(content), size // _SNIPPET_BYTES, endpoint=False, dtype=int)
+        return b"".join(content[start : start + _SNIPPET_BYTES] for start in starts)
+    return zstandard.train_dictionary(size, segments, k=_SNIPPET_BYTES, d=8, level=_LEVEL).as_bytes()
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
