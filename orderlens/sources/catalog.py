@@ -10,6 +10,10 @@ from orderlens.functions.rules import UNIQUE_KEY_RULE
 from orderlens.operators.joins import KeySet
 from orderlens.operators.validation import constraint_violations
 from orderlens.schema import ORDER_FIELDS, ORDER_SCHEMA, OrderDataError
+from orderlens.sources import files
+
+# The subfolder that this process last wrote for each application and table.
+_OWN_FOLDERS: dict[tuple[str, str], str] = {}
 
 
 def create_order_table(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -37,10 +41,20 @@ def insert_orders(orders: DataFrame, name: str) -> None:
 def overwrite_table(rows: DataFrame, name: str, location: str | None = None) -> None:
     """Replace a table's schema and rows with any DataFrame, unchecked.
 
-    Under a ``location`` the rows go to a new subfolder, so that no file already there is touched.
+    Under a ``location`` the rows go to a new subfolder. The one before it is removed if this run wrote it; no other
+    file there is touched.
     """
-    options = {"path": f"{location}/{uuid.uuid4().hex}"} if location else {}
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", **options)
+    if not location:
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite")
+        return
+    spark, folder = rows.sparkSession, f"{location}/{uuid.uuid4().hex}"
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=folder)
+    table = spark.catalog.getTable(name)
+    key = (spark.sparkContext.applicationId, f"{table.database}.{table.name}")
+    if key in _OWN_FOLDERS:
+        file_system, own_path = files.resolve(spark, _OWN_FOLDERS[key])
+        file_system.delete(own_path, True)
+    _OWN_FOLDERS[key] = folder
 
 
 @contextmanager

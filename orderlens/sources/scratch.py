@@ -7,6 +7,9 @@ read one column at a time.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +57,20 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._own_path)
 
 
+_TEMPORARY: ContextVar[Scratch | None] = ContextVar("temporary_results", default=None)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[Scratch]:
+    """A scratch folder that also takes all that is materialized inside the block. Store results before it ends."""
+    with Scratch(spark) as scratch:
+        outer = _TEMPORARY.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _TEMPORARY.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them for as long as the application runs."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute the rows once and keep them until the ``temporary_results`` block ends, or else the application."""
+    return (_TEMPORARY.get() or Scratch(rows.sparkSession)).keep(rows)
