@@ -1,29 +1,31 @@
 """From raw documents to packed training sequences.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. A stage works
-on all that the one before it kept, and all but the last return the columns they were given. Null texts count as empty,
-and an empty table passes through every stage.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. A stage
+works on all that the one before it kept, and all but the last return the columns they were given. Null texts count as
+empty, and an empty table passes through every stage.
 
     python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 import argparse
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.llm import exact_dedup, mixing, packing, quality, simhash
 from orderlens.llm.queries import MIX, read_table
 from orderlens.session import open_session
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import Scratch, temporary_results
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones among them, rejects."""
-    return quality.train_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
+    """Drop the rows that a classifier rejects. It learns from the documents that the folder's labels describe."""
+    model = quality.train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return model.keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the largest id, of texts that differ at most in the case of A to Z."""
+    """Keep one row, that with the largest id, of texts that differ at most in the case of A to Z. Repeated rows go."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
@@ -33,7 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words, and shuffle them."""
+    """Repeat or leave out documents until each source, null included, has its share of the words, and shuffle them.
+
+    Documents without words go.
+    """
     return mixing.mix_sources(docs, MIX)
 
 
@@ -52,10 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is stored in the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the ``documents`` table.
+
+    Each result is written as Parquet to the shared folder and read back. Once it is safe, the result before it and the
+    stage's working tables are removed, so at most two copies of the corpus exist at a time.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = Scratch(spark)
+        with previous, temporary_results(spark):
+            docs = output.keep(stage(spark, docs, sf_dir))
+        previous = output
     return docs
 
 
