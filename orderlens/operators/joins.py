@@ -4,16 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
 _BYTES_PER_FIELD = 16
 
 
+def _fields_in(kind: DataType) -> int:
+    return sum(1 + _fields_in(field.dataType) for field in kind) if isinstance(kind, StructType) else 0
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a stored table of flat columns is within ``BROADCAST_BYTES``."""
+    """Measure whether a stored table of plain values, and structs of numbers, is within ``BROADCAST_BYTES``."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(table.columns)))
+    row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * _fields_in(table.schema)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
