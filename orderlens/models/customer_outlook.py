@@ -1,12 +1,11 @@
 """What each customer will do next: whether they order again, and how much revenue they bring.
 
 Both models learn from snapshots of the past. A snapshot describes every customer as of some day and records what
-they did in the ``horizon`` after it. Several snapshots, one horizon apart, even out the seasons, and the last one
+they did in the ``horizon`` after it. Snapshots lie one horizon apart, back to the first order, and the last one
 ends at the cutoff, so nothing later reaches a model.
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -18,7 +17,6 @@ from orderlens.models import training
 from orderlens.operators.distribution import running_totals
 from orderlens.sources.scratch import materialize
 
-TRAINING_SNAPSHOTS = 4
 _YEAR = 365
 # A customer's own mean order value is blended with this many orders of the shop's mean.
 _PRIOR_ORDERS = 5
@@ -27,43 +25,46 @@ _PRIOR_DAYS = 90
 _PENALTY = 1e-3
 
 
-def _snapshot(back: int, horizon: int) -> Column:
-    """Aggregate over one customer's orders: their record up to ``back`` horizons before the cutoff, and what followed.
+def customer_snapshots(orders: DataFrame, cutoff: date, horizon: int = 90) -> tuple[DataFrame, DataFrame]:
+    """Every snapshot that the history allows, and the snapshot at the cutoff.
 
-    Counts are differences of running totals, most of which the snapshots have in common and Spark keeps only once.
+    Orders are added up per customer and period of one horizon, numbered backwards from the cutoff. The calendar bounds
+    a customer's list of periods, and their snapshots are all worked out from that list.
     """
-    age = F.col("age")
-
-    def orders_until(horizons_back: int) -> Column:
-        return F.count_if(age >= horizons_back * horizon)
-
-    def cents_until(horizons_back: int) -> Column:
-        return F.sum(F.when(age >= horizons_back * horizon, F.col("cents")).otherwise(0))
-
-    days_back = back * horizon
-    return F.struct(
-        orders_until(back).alias("past_orders"),
-        cents_until(back).alias("past_cents"),
-        (F.min(F.when(age >= days_back, age)) - days_back).alias("recency_days"),
-        (F.max(age) - days_back).alias("tenure_days"),
-        (orders_until(back) - orders_until(back + 1)).alias("recent_orders"),
-        (orders_until(back) - orders_until(back + max(1, _YEAR // horizon))).alias("year_orders"),
-        (orders_until(back - 1) - orders_until(back)).alias("next_orders"),
-        (cents_until(back - 1) - cents_until(back)).alias("next_cents"),
-    )
-
-
-def customer_snapshots(orders: DataFrame, cutoff: date, horizon: int = 90) -> tuple[DataFrame, DataFrame]:
-    """The snapshots to learn from and the snapshot at the cutoff, from one shuffle by customer."""
-    customers = materialize(
-        orders.withColumns({"age": F.datediff(F.lit(cutoff), "order_date"), "cents": to_cents("order_value")})
-        .groupBy("customer_id")
-        .agg(*[_snapshot(back, horizon).alias(f"back_{back}") for back in range(TRAINING_SNAPSHOTS + 1)])
-    )
-    latest, *earlier = (
-        customers.select("customer_id", f"{name}.*").where(F.col("past_orders") > 0) for name in customers.columns[1:]
+    age = F.datediff(F.lit(cutoff), "order_date")
+    periods = orders.groupBy("customer_id", F.floor(age / horizon).alias("number")).agg(
+        F.count("*").alias("orders"),
+        F.sum(to_cents("order_value")).alias("cents"),
+        F.min(age).alias("least_age"),
+        F.max(age).alias("greatest_age"),
     )
-    return reduce(DataFrame.union, earlier), latest
+    listed = F.collect_list(F.struct("number", "orders", "cents", "least_age")).alias("periods")
+    customers = materialize(periods.groupBy("customer_id").agg(listed, F.max("greatest_age").alias("greatest_age")))
+
+    back = F.col("back")
+
+    def total(measure: str, latest: Column, count: int | None = None) -> Column:
+        def add(so_far: Column, period: Column) -> Column:
+            is_in = period.number >= latest if count is None else period.number.between(latest, latest + count - 1)
+            return so_far + F.when(is_in, period[measure]).otherwise(0)
+
+        return F.aggregate("periods", F.lit(0).cast("bigint"), add)
+
+    latest_age = F.array_min(F.filter("periods", lambda period: period.number >= back)["least_age"])
+    columns = [
+        "customer_id",
+        total("orders", back).alias("past_orders"),
+        total("cents", back).alias("past_cents"),
+        (latest_age - back * horizon).alias("recency_days"),
+        (F.col("greatest_age") - back * horizon).alias("tenure_days"),
+        total("orders", back, 1).alias("recent_orders"),
+        total("orders", back, max(1, _YEAR // horizon)).alias("year_orders"),
+        total("orders", back - 1, 1).alias("next_orders"),
+        total("cents", back - 1, 1).alias("next_cents"),
+    ]
+    every_back = F.explode(F.sequence(F.lit(1), F.floor(F.col("greatest_age") / horizon).cast("int")))
+    history = customers.where(F.col("greatest_age") >= horizon).withColumn("back", every_back)
+    return history.select(columns), customers.where("greatest_age >= 0").withColumn("back", F.lit(0)).select(columns)
 
 
 def _features() -> dict[str, Column]:

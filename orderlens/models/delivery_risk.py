@@ -1,13 +1,16 @@
 """The chance that an order's delivery fails, by logistic regression.
 
-Orders with the same features are counted into one weighted cell first. That gives exactly the fit that the single
-orders would, while the optimizer's passes run over a table that does not grow with them.
+Orders with the same features and outcome are counted into one weighted cell first. That gives exactly the fit that the
+single orders would, while the optimizer's passes run over a table that does not grow with them. Features are sparse,
+so there can be any number of categories and methods.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,8 @@ from orderlens.sources.scratch import materialize
 
 # How strongly each coefficient is drawn to 0. It is what keeps rare categories and category-months modest.
 _PRIOR_PRECISION = 8.0
-# The model has a coefficient for this many of the commonest levels; rarer ones count as average.
-_MAX_LEVELS = 2000
+# The largest vocabulary that a vector can index, so that every level has a coefficient.
+_ALL_LEVELS = 2**31 - 1
 
 
 def _features() -> dict[str, Column]:
@@ -44,20 +47,23 @@ def train_failure_model(orders: DataFrame, folder: str) -> None:
     features = _features()
     counted = materialize(tally(orders.withColumns(features), *features).select(*features, "orders", "failures"))
     cells = counted.withColumns({"label": F.col("failures") / F.col("orders"), "weight": F.col("orders")})
-    # The fit weighs its penalty against the information in the data, which is about the number of failures.
-    penalty = _PRIOR_PRECISION / ((counted.agg(F.sum("failures")).first()[0] or 0) + 1)
+    failed = F.struct(F.lit(1.0).alias("label"), (F.col("weight") * F.col("label")).alias("weight"))
+    delivered = F.struct(F.lit(0.0).alias("label"), (F.col("weight") * (1 - F.col("label"))).alias("weight"))
+    outcomes = training.with_neutral_cell(cells, 1.0).select(*features, F.inline(F.array(failed, delivered)))
+    # The fit adds its penalty to the mean loss per order.
+    penalty = _PRIOR_PRECISION / ((counted.agg(F.sum("orders")).first()[0] or 0) + 1)
     stages = [
-        CountVectorizer(inputCol="levels", outputCol="level_flags", vocabSize=_MAX_LEVELS),
+        CountVectorizer(inputCol="levels", outputCol="level_flags", vocabSize=_ALL_LEVELS),
         VectorAssembler(inputCols=["level_flags", "log_value"], outputCol="features"),
-        training.regression("binomial", penalty),
+        LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=1000),
     ]
-    training.fit_and_store(Pipeline(stages=stages), _with_levels(training.with_neutral_cell(cells, 1.0)), folder)
+    training.fit_and_store(Pipeline(stages=stages), _with_levels(outcomes.where(F.col("weight") > 0)), folder)
 
 
 def score_orders(orders: DataFrame, folder: str) -> DataFrame:
     """Add ``failure_probability`` from the stored model. Unseen names count as average; ``delivered`` is not read."""
     scored = training.apply_stored(_with_levels(orders.withColumns(_features())), folder)
-    return scored.select(*orders.columns, F.col("prediction").alias("failure_probability"))
+    return scored.select(*orders.columns, vector_to_array("probability")[1].alias("failure_probability"))
 
 
 def backtest_failure_model(orders: DataFrame, folder: str, days: int = 90, cutoff: date | None = None) -> DataFrame:

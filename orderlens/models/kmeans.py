@@ -1,5 +1,7 @@
 """Weighted k-means from given centres. MLlib's version picks its own, and offers no rule for ties."""
 
+import itertools
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -30,22 +32,24 @@ def nearest(axes: Sequence[str], centres: Centres) -> Column:
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
 
 
-def refine(points: DataFrame, axes: Sequence[str], centres: Centres, max_passes: int) -> Refinement:
+def refine(
+    points: DataFrame, axes: Sequence[str], centres: Centres, max_passes: int | None = None, tolerance: float = 0.0
+) -> Refinement:
     """Move each centre to the mean of its nearest points until the groups stay the same; one aggregate per pass.
 
     Each row of ``points`` stands for ``copies`` customers who spent ``cents`` each. A centre without members stays
-    where it is.
+    where it is. It also ends after ``max_passes``, if given, and once every centre moves less than ``tolerance``.
     """
     # Clamping keeps rounding errors from moving a centre off a group of identical points.
     means = [f"least(greatest(sum({axis} * copies) / sum(copies), min({axis})), max({axis}))" for axis in axes]
     summary = [f"array({', '.join(means)}) AS mean", "sum(copies) AS size", "sum(cents * copies) AS cents"]
     previous = None
-    for _ in range(max_passes):
+    for _ in itertools.islice(itertools.count(), max_passes):
         groups = points.groupBy(nearest(axes, centres).alias("centre")).agg(*map(F.expr, summary))
         members = {row.centre: row for row in groups.collect()}
         joined, centres = centres, [members[n].mean if n in members else centre for n, centre in enumerate(centres)]
         membership = {number: (row.size, row.cents) for number, row in members.items()}
-        if membership == previous:
+        if membership == previous or max(map(math.dist, joined, centres)) < tolerance:
             break
         previous = membership
     return Refinement(joined, centres, members)

@@ -5,83 +5,50 @@ factors are found by iterative proportional fitting, which needs only the order
 """
 
 import math
-from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import weekday_name, weekday_number
-from orderlens.operators.joins import join_lookup
 from orderlens.operators.tally import tally
-from orderlens.sources.scratch import Scratch, materialize
+from orderlens.sources.scratch import Scratch
 from orderlens.sources.tables import small_table
 
 DIMENSIONS = ("product_category", "payment_method", "weekday")
-# Up to this many combinations are fitted in memory, where a pass takes microseconds instead of three Spark jobs.
-IN_MEMORY_CELLS = 200_000
 _COLUMNS = "dimension string, level string, total_orders bigint, failed_deliveries bigint, risk_factor double"
 
 
-def _fit_in_memory(cells: DataFrame, rate: float, tolerance: float, max_passes: int) -> DataFrame:
-    table = cells.toArrow().to_pandas()
-    codes, levels = {}, {}
-    for name in DIMENSIONS:
-        codes[name] = pd.factorize(table[name], sort=True)[0]
-        levels[name] = table.groupby(name)[["orders", "failures"]].sum().assign(factor=1.0)
-    expected = table["orders"].to_numpy() * rate
-    for _ in range(max_passes):
-        largest_move = 0.0
-        for name, level in levels.items():
-            sums = np.bincount(codes[name], expected)
-            step = np.divide(level["failures"].to_numpy(), sums, out=np.ones(len(sums)), where=sums > 0)
-            largest_move = max(largest_move, np.abs(level["factor"].to_numpy() * (step - 1)).max(initial=0))
-            level["factor"] *= step
-            expected = expected * step[codes[name]]
-        if largest_move <= tolerance:
-            break
-    rows = [(name, *row) for name, level in levels.items() for row in level.itertuples()]
-    return small_table(cells.sparkSession, rows, _COLUMNS)
+def _level_totals(cells: DataFrame, dimension: str, factors: dict[str, DataFrame]) -> list[dict]:
+    """Per level of a dimension its orders, its failures, and as ``exposure`` its orders times their factors.
 
-
-def _fit_with_joins(cells: DataFrame, rate: float, tolerance: float, max_passes: int) -> DataFrame:
-    cells = cells.withColumns({f"{name}_factor": F.lit(1.0) for name in DIMENSIONS})
-    expected = math.prod((F.col(f"{name}_factor") for name in DIMENSIONS), start=F.col("orders") * rate)
-    step = F.coalesce(F.try_divide(F.sum("failures"), F.sum(expected)), F.lit(1.0))
-    levels = {}
-    with Scratch(cells.sparkSession) as scratch:
-        for _ in range(max_passes):
-            for name in DIMENSIONS:
-                factor = f"{name}_factor"
-                levels[name] = scratch.keep(
-                    cells.groupBy(name).agg(
-                        F.sum("orders").alias("total_orders"),
-                        F.sum("failures").alias("failed_deliveries"),
-                        (F.max(factor) * step).alias("risk_factor"),
-                        F.abs(F.max(factor) * (step - 1)).alias("move"),
-                    )
-                )
-                adjusted = join_lookup(cells, levels[name], [name], "total_orders")
-                cells = adjusted.withColumn(factor, F.col("risk_factor")).select(*cells.columns)
-            named = [
-                level.select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "level")
-                for name, level in levels.items()
-            ]
-            fitted = reduce(DataFrame.union, named)
-            if fitted.where(F.col("move") > tolerance).isEmpty():
-                break
-            cells = scratch.keep(cells)
-        return materialize(fitted.drop("move"))
+    The tables of factors have known sizes, so Spark broadcasts them if they are small and shuffles them otherwise.
+    """
+    for name, table in factors.items():
+        cells = cells.join(table, name)
+    exposure = math.prod((F.col(f"{name}_factor") for name in factors), start=F.col("orders"))
+    sums = [F.sum("orders").alias("orders"), F.sum("failures").alias("failures"), F.sum(exposure).alias("exposure")]
+    return cells.groupBy(F.col(dimension).alias("name")).agg(*sums).toArrow().to_pylist()
 
 
 def adjusted_failure_factors(orders: DataFrame, tolerance: float = 1e-9, max_passes: int = 100) -> DataFrame:
-    """Per dimension and level, the ``risk_factor`` on the overall failure rate once the other two are allowed for."""
-    cells = materialize(
-        tally(orders, "product_category", "payment_method", weekday_number().alias("weekday"))
-        .withColumn("weekday", weekday_name("weekday"))
-        .select(*DIMENSIONS, "orders", "failures")
-    )
-    size, rate = cells.agg(F.count("*"), F.sum("failures") / F.sum("orders")).first()
-    fit = _fit_in_memory if size <= IN_MEMORY_CELLS else _fit_with_joins
-    return fit(cells, rate or 0.0, tolerance, max_passes)
+    """Per dimension and level, the ``risk_factor`` on the overall failure rate once the other two are allowed for.
+
+    Each step is one aggregate over the stored combinations, of which only a row per level leaves the executors.
+    """
+    spark, factors, tables, rows = orders.sparkSession, {name: {} for name in DIMENSIONS}, {}, []
+    combinations = tally(orders, "product_category", "payment_method", weekday_number().alias("weekday"))
+    with Scratch(spark) as scratch:
+        cells = scratch.keep(combinations.withColumn("weekday", weekday_name("weekday")))
+        rate = cells.agg(F.sum("failures") / F.sum("orders")).first()[0]
+        for _ in range(max_passes):
+            rows, largest_move = [], 0.0
+            for dimension, own in factors.items():
+                for level in _level_totals(cells, dimension, tables):
+                    before, expected = own.get(level["name"], 1.0), rate * level["exposure"]
+                    own[level["name"]] = after = before * level["failures"] / expected if expected else before
+                    largest_move = max(largest_move, abs(after - before))
+                    rows.append((dimension, level["name"], level["orders"], level["failures"], after))
+                tables[dimension] = small_table(spark, [*own.items()], f"{dimension} string, {dimension}_factor double")
+            if largest_move <= tolerance:
+                break
+    return small_table(spark, rows, _COLUMNS)

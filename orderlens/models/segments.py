@@ -65,11 +65,11 @@ def _with_profile(customers: DataFrame, means: Sequence[float], scales: Sequence
     return customers.withColumns({name: (value - mean) * scale for name, value, mean, scale in axes})
 
 
-def train_segments(customers: DataFrame, folder: str, count: int = 4, max_passes: int = 3) -> None:
+def train_segments(customers: DataFrame, folder: str, count: int = 4, tolerance: float = 1e-4) -> None:
     """Learn segments from rows of ``recency_frequency_spending`` and store the model in a folder.
 
-    Each figure is taken as log(1 + x) and scaled to mean 0 and variance 1. Good seeds leave only a few passes to
-    be made over all customers, where k-means from scratch would take dozens.
+    Each figure is taken as log(1 + x) and scaled to mean 0 and variance 1. From good seeds, passes are made over
+    all customers until no centre moves by ``tolerance`` standard deviations.
     """
     profile = _log_profile()
     means, scales = customers.agg(
@@ -77,7 +77,7 @@ def train_segments(customers: DataFrame, folder: str, count: int = 4, max_passes
         F.array(*[F.when(F.min(axis) < F.max(axis), 1 / F.stddev_pop(axis)).otherwise(0.0) for axis in profile]),
     ).first()
     points = _with_profile(customers, means, scales).withColumn("copies", F.lit(1))
-    centres, _, members = kmeans.refine(points, _AXES, kmeans.seeds(points, _AXES, count), max_passes)
+    centres, _, members = kmeans.refine(points, _AXES, kmeans.seeds(points, _AXES, count), tolerance=tolerance)
 
     by_revenue = sorted(range(count), key=lambda n: -members[n].cents / members[n].size if n in members else math.inf)
     numbers = [by_revenue.index(centre) + 1 for centre in range(count)]

@@ -12,7 +12,8 @@ from orderlens.sources.scratch import Scratch
 from orderlens.sources.tables import small_table
 
 _LOG = logging.getLogger(__name__)
-_ROC_POINTS = 10_000
+# Scores are ranked within this many brackets, side by side. The number affects the balance, never the result.
+_BRACKETS = 10_000
 _LEAST_PROBABILITY = 1e-15
 
 
@@ -45,22 +46,25 @@ def regression(family: str, penalty: float) -> GeneralizedLinearRegression:
 
 
 def classifier_quality(scored: DataFrame, probability: str, outcome: Column) -> DataFrame:
-    """One row: area under the ROC curve, log loss and mean squared error, with the last two for the best constant."""
+    """One row: the exact area under the ROC curve, and log loss and squared error beside the best constant's."""
     chance, happened = F.col(probability), outcome.cast("int")
     given_to_truth = F.greatest(F.when(outcome, chance).otherwise(1 - chance), F.lit(_LEAST_PROBABILITY))
-    points = scored.groupBy(F.floor(chance * _ROC_POINTS).alias("point")).agg(
+    points = scored.groupBy(F.floor(chance * _BRACKETS).alias("bracket"), chance.alias("chance")).agg(
         F.sum(happened).alias("positives"),
         F.sum(1 - happened).alias("negatives"),
         F.sum(-F.log(given_to_truth)).alias("log_loss"),
         F.sum(F.pow(chance - happened, 2)).alias("squared_error"),
     )
-    outranked = F.sum("negatives").over(Window.orderBy("point")) - F.col("negatives") / 2
+    outranked_within = F.sum("negatives").over(Window.partitionBy("bracket").orderBy("chance")) - F.col("negatives") / 2
+    sums = [F.sum(name).alias(name) for name in (*points.columns[2:], "wins")]
+    brackets = points.withColumn("wins", F.col("positives") * outranked_within).groupBy("bracket").agg(*sums)
+    outranked_below = (F.sum("negatives").over(Window.orderBy("bracket")) - F.col("negatives")).cast("double")
     positives, negatives = F.sum("positives"), F.sum("negatives")
     rows = positives + negatives
     rate = positives / rows
-    return points.withColumn("outranked", outranked).agg(
+    return brackets.withColumn("wins", F.col("wins") + F.col("positives") * outranked_below).agg(
         F.coalesce(rows, F.lit(0)).alias("rows"),
-        F.try_divide(F.sum(F.col("positives") * F.col("outranked")), positives * 1.0 * negatives).alias("roc_auc"),
+        F.try_divide(F.sum("wins"), positives * 1.0 * negatives).alias("roc_auc"),
         (F.sum("log_loss") / rows).alias("log_loss"),
         (-rate * F.log(rate) - (1 - rate) * F.log(1 - rate)).alias("constant_log_loss"),
         (F.sum("squared_error") / rows).alias("squared_error"),
