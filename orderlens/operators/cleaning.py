@@ -1,7 +1,9 @@
 """Tidying an unchecked sheet: spellings that split one name into several, and the valid orders the sheet holds."""
 
+import unicodedata
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,20 @@ def name_variants(sheet: DataFrame, columns: Sequence[str] = tuple(MAX_NAME_LENG
 
     The reports compare names exactly, so each of these shows up there as a category or method of its own.
     """
+
+    # Spark has no Unicode normalisation, and its collations equate different letters. Only distinct names get here.
+    @F.arrow_udf("string")
+    def folded(names: pa.Array) -> pa.Array:
+        caseless = (unicodedata.normalize("NFD", name).casefold() for name in names.to_pylist())
+        return pa.array([unicodedata.normalize("NFC", name) for name in caseless], pa.string())
+
     spellings = (
         sheet.unpivot([], list(columns), "column_name", "name")
         .where(F.col("name").isNotNull())
         .groupBy("column_name", "name")
         .agg(F.count("*").alias("order_count"))
     )
-    alike = Window.partitionBy("column_name", F.collate(F.trim("name"), "UNICODE_CI"))
+    alike = Window.partitionBy("column_name", folded(F.trim("name")))
     usual_name = F.first("name").over(alike.orderBy(F.desc("order_count"), "name"))
     return spellings.withColumn("usual_name", usual_name).where(F.col("name") != F.col("usual_name"))
 
