@@ -36,6 +36,8 @@ def text_slices(
     for batch in batches:
         for start, stop in stretches(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
+        # Arrow would otherwise hold on to its largest working set for the life of the worker.
+        pa.default_memory_pool().release_unused()
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

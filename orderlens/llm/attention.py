@@ -105,7 +105,9 @@ class _Prediction:
 
 def _windows(rows: np.ndarray, stride: int, axis: int) -> np.ndarray:
     """A view of the half-overlapping windows along ``axis``, the window's number first and its positions last."""
-    return sliding_window_view(rows, 2 * stride, axis=axis).swapaxes(0, axis)[::stride]
+    along, across = rows.strides[axis], rows.strides[1 - axis]
+    shape = (rows.shape[axis] // stride - 1, rows.shape[1 - axis], 2 * stride)
+    return np.ndarray(shape, rows.dtype, rows, strides=(stride * along, across, along))
 
 
 def _row_sums(cells: np.ndarray) -> np.ndarray:

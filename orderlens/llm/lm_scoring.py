@@ -25,11 +25,11 @@ from orderlens.llm.arrays import from_bytes, offsets_of, positions_in, split_wor
 from orderlens.llm.attention import AttentionModel, Shape, Vocabulary
 from orderlens.llm.corpus import document_id, whole_text
 from orderlens.llm.optimizer import Adam
-from orderlens.llm.subwords import SharedTokenizer
-from orderlens.operators.joins import join_lookup
+from orderlens.llm.subwords import SharedTokenizer, tokenizer_file
 from orderlens.sources.scratch import materialize
 
-# A word is common if it makes up this part of the training tokens, which bounds how many such words there can be.
+# A word is common if it makes up this part of the training tokens for every so many of its bytes. That bounds the size
+# of all common words, which are broadcast, and how often any other word occurs, which is joined.
 COMMON_SHARE = 2**-22
 _COMMON_BYTES = 24
 _SLICE_BYTES = 2**22
@@ -196,12 +196,12 @@ def score_documents(
     ``score`` by the attention model. A null or empty text is just the end token. Repeated rows and rows with a null id
     are learnt from and scored like any other. With nothing to learn from, all subwords are equally likely.
     """
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path or tokenizer_file("byte_bpe_50k.tiktoken"))
     docs = docs.select(document_id(), held_out.eqNullSafe(True).alias("held_out"), whole_text())
     counts, ends = materialize(word_counts(docs.where("NOT held_out"))), docs.where("NOT held_out").count()
     distinct_words, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     train_tokens, distinct_tokens = words + ends, distinct_words + bool(ends)
-    is_common = (F.col("count") >= math.ceil(train_tokens * COMMON_SHARE)) & (F.octet_length("word") <= _COMMON_BYTES)
+    is_common = F.col("count") >= F.ceil(F.octet_length("word") / _COMMON_BYTES) * (train_tokens * COMMON_SHARE)
     encoded = _encode(docs, counts, is_common, tokenizer)
 
     model = _train(encoded.where("NOT held_out"), tokenizer, shape)
@@ -210,7 +210,7 @@ def score_documents(
     scored = to_score.mapInArrow(partial(_scored_rows, model=model, id_type=_id_type(tokenizer)), columns)
 
     rare = encoded.select("row", F.explode("rare_words").alias("word"))
-    known_rare = join_lookup(rare, counts.where(~is_common), ["word"], "count").groupBy("row")
+    known_rare = rare.join(counts.where(~is_common).hint("shuffle_hash"), "word").groupBy("row")
     rare_sums = known_rare.agg(F.count("*").alias("known_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
     tokens, log_counts = F.col("words") + 1, F.col("common_log") + F.col("rare_log") + math.log10(ends + 1)
     return (

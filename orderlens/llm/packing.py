@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import from_bytes, offsets_of, ranges, text_slices
 from orderlens.llm.corpus import document_id, materialize_with, unused_name, whole_text
-from orderlens.llm.subwords import SharedTokenizer
+from orderlens.llm.subwords import SharedTokenizer, tokenizer_file
 from orderlens.sources.scratch import materialize
 
 CAPACITY = 2048
@@ -55,7 +55,7 @@ def token_pieces(
     unsigned 32-bit integers). All pieces but a document's first are full. A null or empty text is one piece holding
     ``end_id``. Repeated rows and rows with a null id are cut like any other.
     """
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path or tokenizer_file("byte_bpe_50k.json"))
     cut = partial(_piece_rows, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return docs.select(document_id(), whole_text()).mapInArrow(cut, columns)

@@ -1,19 +1,25 @@
 """Subword ids from a byte-level BPE tokenizer, which is asked about each distinct word only once."""
 
-import json
+import base64
 import os
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from orderlens.llm.arrays import from_bytes, offsets_of, positions_in, ranges, to_bytes
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 24 * 2**20
+# How a byte-level BPE splits text before it merges bytes. A file of ranks leaves this out. White space is taken 65,536
+# characters at a time, because the look-ahead would overflow the matcher's stack on a run of a million.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
+_REMEMBERED_BYTES = 12 * 2**20
 _WORDS_PER_CALL = 128
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -30,16 +36,41 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 
 
 class SubwordEncoder:
-    """Gives the ids that the tokenizer gives, and remembers those of a bounded number of words."""
+    """Gives the ids that ``ids_of`` gives for a text, and remembers those of a bounded number of words."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
+    def __init__(self, ids_of: Callable[[str], list[int]], vocabulary: dict[str, int] | dict[bytes, int]):
+        self._ids_of = ids_of
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._words = pa.array([], pa.large_string())
         self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
+    @classmethod
+    def from_definition(cls, definition: str) -> "SubwordEncoder":
+        """From the content of a ``tokenizers`` file."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(definition)
+        splitter = tokenizer.pre_tokenizer
+        is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        if not is_plain or tokenizer.normalizer is not None:
+            raise ValueError("the tokenizer must be a byte-level BPE that neither normalises text nor adds a space")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return cls(lambda text: encode([text])[0].ids, tokenizer.get_vocab())
+
+    @classmethod
+    def from_ranks(cls, lines: str) -> "SubwordEncoder":
+        """From the content of a ``tiktoken`` file."""
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return cls(encoding.encode_ordinary, ranks)
+
+    @property
+    def size(self) -> int:
+        """One more than the highest id."""
+        return len(self._token_bytes)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         data, text_offsets = to_bytes(texts)
@@ -69,8 +100,7 @@ class SubwordEncoder:
         joins = _word_ends(data)[offsets]
         joins[::_WORDS_PER_CALL] = False
         calls = from_bytes(data, offsets[~joins], pa.large_string()).to_pylist()
-        encoded = (self._tokenizer.encode_batch_fast([call], add_special_tokens=False)[0].ids for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, calls)), "<u4")
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
@@ -83,26 +113,23 @@ class SubwordEncoder:
         self._ids = self._ids[: self._offsets[-1]]
 
 
-class SharedTokenizer:
-    """A ``tokenizers`` file, read where the job starts and broadcast, so that executors need no copy of it.
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
-    Without a path it is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
-    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not parts["normalizer"]
-        if splitter.get("type") != "ByteLevel" or not is_plain:
-            raise ValueError("the tokenizer must be a byte-level BPE that neither normalises text nor adds a space")
-        self.size = 1 + max([*parts["model"]["vocab"].values(), *(token["id"] for token in parts["added_tokens"])])
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+class SharedTokenizer:
+    """A ``.json`` or ``.tiktoken`` file, read where the job starts and broadcast, so that executors need no copy."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        content = Path(path).read_text("utf-8")
+        self._load = SubwordEncoder.from_ranks if Path(path).suffix == ".tiktoken" else SubwordEncoder.from_definition
+        self.size = self._load(content).size
+        self._shared = spark.sparkContext.broadcast({"content": content})
 
     def encoder(self) -> SubwordEncoder:
         """The encoder of this Python worker. It is kept with the broadcast, so later tasks find the words it knows."""
         shared = self._shared.value
         if "encoder" not in shared:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["encoder"] = SubwordEncoder(shared["definition"])
+            shared["encoder"] = self._load(shared["content"])
         return shared["encoder"]
