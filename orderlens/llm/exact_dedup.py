@@ -65,7 +65,7 @@ def _recipe_rows(batches: Iterator[pa.RecordBatch], chunk_bytes: int, seed: int)
         ids = b"".join(chunk_id(chunk, seed) for chunk in from_bytes(data, cuts, pa.large_binary()).to_pylist())
         lists = from_bytes(np.frombuffer(ids, np.uint8), cuts.searchsorted(offsets) * _ID_BYTES, pa.large_binary())
         digests = [hashlib.sha256(text).hexdigest() for text in np.split(data, offsets[1:-1])]
-        yield pa.record_batch({"document": batch["document"], "recipe": lists.cast(pa.binary()), "sha256": digests})
+        yield pa.record_batch({"document": batch["document"], "recipe": lists.cast("binary"), "text_sha256": digests})
 
 
 def distinct_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, seed: int = 0) -> DataFrame:
