@@ -13,21 +13,22 @@ CHANGE_SEQUENCE = ("changed_at", "change_id")
 CHANGE_FIELDS = (*CHANGE_SEQUENCE, "change_type", *ORDER_FIELDS)
 
 
-def _fault() -> Column:
+def change_fault() -> Column:
+    """Why a change cannot be used, or null if it can."""
     kind = F.col("change_type")
     return F.when(kind == UPSERT, first_fault()).when(kind == DELETE, None).otherwise("unknown_change_type")
 
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
     """Changes of another type and upserts that break an order rule, each once, with the ``reason``."""
-    return changes.select(*CHANGE_FIELDS, _fault().alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    return changes.select(*CHANGE_FIELDS, change_fault().alias("reason")).dropna(subset="reason").distinct()
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The usable change that decides each order. It is picked before the shuffle too, so a busy order is no burden."""
     details = [name for name in CHANGE_FIELDS if name != "order_id"]
     return (
-        changes.where(_fault().isNull())
+        changes.where(change_fault().isNull())
         .groupBy("order_id")
         .agg(F.max(F.struct(*details)).alias("latest"))
         .select("order_id", "latest.*")

@@ -32,17 +32,27 @@ def preview(table: DataFrame, rows: int = 5) -> DataFrame:
     return table.orderBy(*[_column(name).asc_nulls_last() for name in table.columns]).limit(rows)
 
 
-def null_counts(table: DataFrame) -> DataFrame:
-    """The type and the number of missing values (null or NaN) of every column, with the table's shape."""
+def missing_counts(table: DataFrame) -> Column:
+    """Aggregate: the number of missing values (null or NaN) in each column, and last the number of rows."""
+    return F.array(*[F.count_if(_is_missing(field)) for field in table.schema], F.count("*"))
+
+
+def null_counts(table: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """The type and the number of missing values of every column, with the table's shape.
+
+    ``groups`` supplies ``missing_counts`` of the table in parts, as ``missing``, where the caller already has them.
+    """
+    groups = table.agg(missing_counts(table).alias("missing")) if groups is None else groups
+    *missing, rows = (F.coalesce(F.sum(F.col("missing")[place]), F.lit(0)) for place in range(len(table.columns) + 1))
     per_column = [
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count_if(_is_missing(field)).alias("null_count"),
+            count.alias("null_count"),
         )
-        for field in table.schema
+        for field, count in zip(table.schema, missing, strict=True)
     ]
-    counts = table.agg(F.array(*per_column).alias("columns"), F.count("*").alias("total_rows"))
+    counts = groups.agg(F.array(*per_column).alias("columns"), rows.alias("total_rows"))
     return counts.select(F.inline("columns"), "total_rows", F.lit(len(table.columns)).alias("total_columns"))
 
 

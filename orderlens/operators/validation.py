@@ -83,11 +83,16 @@ def _with_first_valid(checked: DataFrame, content: Column) -> DataFrame:
 
 
 def screen_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Give every raw row its verdict: ``reason`` is null for exactly one valid row per order id.
+    """``screen_checked`` of raw rows, which are typed first."""
+    return screen_checked(check_rows(raw.select(*arrival, *ORDER_FIELDS)), arrival)
+
+
+def screen_checked(checked: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Give every row of ``check_rows`` its verdict: ``reason`` is null for exactly one valid row per order id.
 
     The ``arrival`` columns identify a row and say which came first. Later valid rows with the same id are a
     ``repeated_row`` if all their fields agree with the first, else a ``conflicting_order_id``; they point to it in
-    ``accepted_<arrival column>``. Invalid rows keep the reason from ``check_rows``.
+    ``accepted_<arrival column>``. Invalid rows keep their reason. The rows are read several times.
     """
     content = F.struct(F.struct(*arrival).alias("arrival"), F.struct(*ORDER_FIELDS).alias("fields"))
     reason = (
@@ -98,7 +103,7 @@ def screen_rows(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
     )
     accepted = F.when(F.col("reason").isNotNull(), F.col("first_valid.arrival"))
     pointers = {f"accepted_{name}": accepted[name] for name in arrival}
-    screened = _with_first_valid(check_rows(raw.select(*arrival, *ORDER_FIELDS)), content)
+    screened = _with_first_valid(checked, content)
     return screened.withColumn("reason", reason).withColumns(pointers).drop("first_valid")
 
 

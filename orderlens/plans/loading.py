@@ -1,7 +1,7 @@
 """Jobs that bring rows into the stored order table.
 
-Each one stores what it sets aside before it touches the orders, and changes the orders in a single step. A job
-that fails therefore leaves the previous table in place, and running it again neither loses nor doubles a row.
+Each one writes its records first, where they do not count yet, and then commits them together with the orders. A job
+that fails therefore leaves the previous store in place, and running it again neither loses nor doubles a row.
 """
 
 import logging
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.changes import latest_changes, newer_changes, unusable_changes, upserted_orders
 from orderlens.operators.joins import KeySet
-from orderlens.operators.validation import accepted_orders, rejected_rows, screen_rows
-from orderlens.plans.store import OrderStore, fingerprint, swap_orders
+from orderlens.operators.validation import RAW_FIELDS, accepted_orders, check_rows, rejected_rows, screen_checked
+from orderlens.plans.store import OrderStore, fingerprint, row_hash, swap_orders
+from orderlens.schema import ORDER_FIELDS
 from orderlens.sources.scratch import Scratch
 from orderlens.sources.versioned import VersionedTable
 from orderlens.sources.workbooks import decode_workbooks, intake_log, sheet_rows
@@ -20,49 +21,62 @@ from orderlens.sources.workbooks import decode_workbooks, intake_log, sheet_rows
 _LOG = logging.getLogger(__name__)
 
 
-def ingest_workbooks(uploads: DataFrame, log: VersionedTable, scratch: Scratch, label: str | None = None) -> DataFrame:
-    """Decode the uploads once, replace the log with what each file held, and return their raw rows."""
+def ingest_workbooks(uploads: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Decode the uploads once, and return their raw rows and the log of what each file held."""
     decoded = scratch.keep(decode_workbooks(uploads))
-    log.replace(intake_log(decoded), label)
-    if unreadable := log.read().where(F.col("status") == "unreadable").count():
-        _LOG.warning("%d workbooks are unreadable; the table in %s says why", unreadable, log.folder)
-    return sheet_rows(decoded)
+    if unreadable := intake_log(decoded).where(F.col("status") == "unreadable").count():
+        _LOG.warning("%d workbooks are unreadable; the workbook log says why", unreadable)
+    return sheet_rows(decoded), intake_log(decoded)
 
 
 def load_workbooks(uploads: DataFrame, store: OrderStore) -> None:
     """Replace the stored orders with the valid rows of the workbooks, keeping the first row of each order id.
 
     Every file is recorded in the workbook log, and every row that is not stored in the quarantine. If the store
-    already holds exactly these uploads, they are not decoded again. Changes merged into the earlier orders are
-    forgotten with them, so they can be merged anew.
+    already holds exactly these uploads, they are not decoded again. Rows and changes that went into the earlier
+    orders are forgotten with them, so they can be brought in anew.
     """
     label = "workbooks-" + fingerprint(uploads.select("workbook_id", "file_name", "content"))
-    if not all(table.has_label(label) for table in (store.workbook_log, store.rejected_workbook_rows, store.orders)):
-        with Scratch(store.spark) as scratch:
-            raw = ingest_workbooks(uploads, store.workbook_log, scratch, label)
-            screened = scratch.keep(screen_rows(raw, ["workbook_id", "sheet_row"]))
-            store.rejected_workbook_rows.replace(rejected_rows(screened), label)
-            store.orders.replace(accepted_orders(screened), label)
-    if store.applied_changes.current():
-        store.applied_changes.replace(store.applied_changes.read([]), label)
+    if store.orders.has_label(label):
+        store.orders.repoint_views()
+        return
+    with Scratch(store.spark) as scratch:
+        raw, log = ingest_workbooks(uploads, scratch)
+        screened = scratch.keep(screen_checked(check_rows(raw), ["workbook_id", "sheet_row"]))
+        records = {table.name: None for table in (store.received_rows, store.rejected_rows, store.applied_changes)}
+        records |= store.workbook_log.stage(log, replacing=True)
+        records |= store.rejected_workbook_rows.stage(rejected_rows(screened), replacing=True)
+        store.orders.replace(accepted_orders(screened), label, records)
+
+
+def _not_yet_received(checked: DataFrame, store: OrderStore, scratch: Scratch) -> DataFrame:
+    """The rows of which the store has no receipt. A row is the same if its ``row_id`` and all its cells are."""
+    if store.received_rows.current() is None:
+        return checked
+    receipts = KeySet(checked, "row_id").rows_in(store.received_rows.read())
+    hashed = checked.withColumn("cells", row_hash(*RAW_FIELDS))
+    return scratch.keep(hashed.join(receipts, ["row_id", "cells"], "left_anti").select(*checked.columns))
 
 
 def append_rows(incoming: DataFrame, store: OrderStore) -> None:
     """Add text rows with a unique ``row_id`` to the stored orders, which are never changed.
 
-    Invalid rows, later rows of one order id and ids that are already stored go to the quarantine.
+    Invalid rows, later rows of one order id and ids that are already stored go to the quarantine. A row that an earlier
+    run took, in whatever batch, is passed over, so each row is either stored or quarantined, once.
     """
-    label = "rows-" + fingerprint(incoming)
-    if store.orders.has_label(label):
-        return
     with Scratch(store.spark) as scratch:
-        screened = scratch.keep(screen_rows(incoming, ["row_id"]))
+        checked = _not_yet_received(scratch.keep(check_rows(incoming.select("row_id", *ORDER_FIELDS))), store, scratch)
+        if store.received_rows.current() and checked.isEmpty():
+            store.orders.repoint_views()
+            return
+        screened = scratch.keep(screen_checked(checked, ["row_id"]))
         firsts = screened.where(F.col("reason").isNull())
         clashes = KeySet(firsts, "order_id").rows_in(store.orders.read().select("order_id"))
         taken = KeySet(scratch.keep(clashes), "order_id")
         resent = taken.rows_in(firsts).withColumn("reason", F.lit("already_stored"))
-        store.rejected_rows.append(rejected_rows(screened.union(resent)), label)
-        store.orders.append(accepted_orders(taken.other_rows_in(firsts)), label)
+        records = store.rejected_rows.stage(rejected_rows(screened.union(resent)))
+        records |= store.received_rows.stage(checked.select("row_id", row_hash(*RAW_FIELDS).alias("cells")))
+        store.orders.append(accepted_orders(taken.other_rows_in(firsts)), along_with=records)
 
 
 def quarantine_changes(changes: DataFrame, quarantine: VersionedTable) -> None:
@@ -81,8 +95,11 @@ def merge_changes(changes: DataFrame, store: OrderStore) -> None:
     quarantine_changes(changes, store.rejected_changes)
     with Scratch(store.spark) as scratch:
         latest = latest_changes(changes)
-        effective = scratch.keep(newer_changes(latest, store.applied_changes.create(latest.schema).read()))
+        applied = store.applied_changes.read() if store.applied_changes.current() else latest.limit(0)
+        effective = scratch.keep(newer_changes(latest, applied))
         changed = KeySet(effective, "order_id")
-        if changed.size:
-            swap_orders(store.orders, changed, upserted_orders(effective))
-            store.applied_changes.append(effective)
+        if not changed.size:
+            store.orders.repoint_views()
+            return
+        record = store.applied_changes.stage(effective)
+        swap_orders(store.orders, changed, upserted_orders(effective), along_with=record)

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.plans.dashboard import define_view, publish_views, qualified
+from orderlens.plans.dashboard import publish_views
 from orderlens.plans.loading import load_workbooks
 from orderlens.plans.reports import export_business_reports, run_business_reports
 from orderlens.plans.store import OrderStore
 from orderlens.sources import files
-
-ORDERS_VIEW = "stored_orders"
+from orderlens.sources.table_views import qualified
+from orderlens.sources.workbooks import intake_totals
 
 
 def _once_per_version(store: OrderStore, step: str, work: Callable[[], object]) -> None:
@@ -26,17 +26,12 @@ def _once_per_version(store: OrderStore, step: str, work: Callable[[], object])
 def publish(store: OrderStore, database: str | None = None) -> None:
     """Bring the business reports, their CSV exports and the dashboard views in line with the stored orders.
 
-    The views read ``stored_orders``, which this points at the current version of the table.
+    The views read ``stored_orders``, which from now on follows every load, append and merge by itself.
     """
     spark, reports, exports = store.spark, f"{store.folder}/reports", f"{store.folder}/exports"
     _once_per_version(store, "reports", lambda: run_business_reports(store.orders.read(), reports))
     _once_per_version(store, "exports", lambda: export_business_reports(spark, reports, exports))
-    if database:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        define_view(spark, ORDERS_VIEW, store.orders.as_sql(), database)
-    else:
-        store.orders.read().createOrReplaceTempView(ORDERS_VIEW)
-    publish_views(spark, qualified(ORDERS_VIEW, database), database)
+    publish_views(spark, store.orders.expose(database), database)
 
 
 def full_refresh(uploads: DataFrame, folder: str, database: str | None = None) -> DataFrame:
@@ -48,13 +43,8 @@ def full_refresh(uploads: DataFrame, folder: str, database: str | None = None) -
     store = OrderStore(uploads.sparkSession, folder)
     load_workbooks(uploads, store)
     publish(store, database)
-    intake = F.struct(
-        F.count("*").alias("workbooks"),
-        F.count_if(F.col("status") == "unreadable").alias("unreadable_workbooks"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_read"),
-    )
     totals = {
-        "intake": store.workbook_log.read().agg(intake).scalar(),
+        "intake": intake_totals(store.workbook_log.read()).select(F.struct("*")).scalar(),
         "rows_quarantined": store.rejected_workbook_rows.read().agg(F.count("*")).scalar(),
     }
     indicators = store.spark.table(qualified("v_kpi_summary", database))

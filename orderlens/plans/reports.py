@@ -1,7 +1,7 @@
 """The two sets of reports: the exploration of an unchecked sheet, and the business reports on stored orders.
 
 Reports that need the same totals share one scan, and the reports of a set are computed side by side. Each is stored
-in a subfolder of its name, which a rerun replaces.
+under its name in a new edition of the output folder, so a rerun replaces the whole set or, if it fails, none of it.
 """
 
 from collections.abc import Callable
@@ -9,11 +9,11 @@ from enum import Enum
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
-from orderlens.functions.dates import calendar_day
+from orderlens.functions.dates import calendar_day, month_start
 from orderlens.functions.money import TOTAL
 from orderlens.operators import (
     cohorts,
@@ -28,10 +28,29 @@ from orderlens.operators import (
 from orderlens.operators.tally import tally
 from orderlens.plans.parallel import side_by_side
 from orderlens.sources.csv_files import read_csv, write_csv
-from orderlens.sources.scratch import Scratch
+from orderlens.sources.editions import current_edition, new_edition
+from orderlens.sources.scratch import Scratch, temporary_results
 
 Reports = dict[str, DataFrame]
-Sink = Callable[[DataFrame, str, str], DataFrame]
+
+
+class Sink(NamedTuple):
+    """How a report is written under its name in a folder, and how it is read back."""
+
+    write: Callable[[DataFrame, str, str], None]
+    read: Callable[[SparkSession, str, str, StructType], DataFrame]
+
+    def store(self, report: DataFrame, folder: str, name: str) -> DataFrame:
+        """Write a single report and return it as stored."""
+        self.write(report, folder, name)
+        return self.read(report.sparkSession, folder, name, report.schema)
+
+
+PARQUET = Sink(
+    lambda report, folder, name: report.write.parquet(f"{folder}/{name}", mode="overwrite"),
+    lambda spark, folder, name, schema: spark.read.schema(schema).parquet(f"{folder}/{name}"),
+)
+CSV = Sink(write_csv, read_csv)
 
 
 class Source(Enum):
@@ -40,13 +59,15 @@ class Source(Enum):
     ROWS = "the order rows themselves"
     CELLS = "a shared tally by day, category, payment method and flag"
     CUSTOMERS = "a shared tally by customer"
+    VALUES = "a shared tally by category and order value"
 
 
 class Report(NamedTuple):
-    """How a report is built."""
+    """How a report is built, from its source and perhaps a ``helper`` that saves it a scan."""
 
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     source: Source
+    helper: Source | None = None
 
 
 class Check(NamedTuple):
@@ -82,10 +103,19 @@ BUSINESS_CHECKS = {
     "failure_heatmap": Check(("product_category", "year_month"), "failure_rate_pct", "failed_deliveries"),
 }
 
+
+def _date_coverage(cells: DataFrame) -> DataFrame:
+    return exploration.date_coverage(cells.select(F.explode("extremes").alias("order_date")))
+
+
+def _value_outliers(sheet: DataFrame, values: DataFrame) -> DataFrame:
+    return order_values.value_outliers(sheet, values=values)
+
+
 ONE_ROW_EXPLORATIONS = {
     "duplicate_count": Report(profiling.duplicate_count, Source.ROWS),
-    "date_coverage": Report(exploration.date_coverage, Source.ROWS),
-    "revenue_stats": Report(order_values.revenue_stats, Source.ROWS),
+    "date_coverage": Report(_date_coverage, Source.CELLS),
+    "revenue_stats": Report(order_values.revenue_stats, Source.VALUES),
     "daily_revenue_stats": Report(exploration.daily_revenue_stats, Source.CELLS),
     "customer_overview": Report(exploration.customer_overview, Source.CUSTOMERS),
     "customer_value_stats": Report(exploration.customer_value_stats, Source.CUSTOMERS),
@@ -93,12 +123,12 @@ ONE_ROW_EXPLORATIONS = {
 
 EXPLORATIONS = {
     "summary_statistics": Report(profiling.summary_statistics, Source.ROWS),
-    "value_box_stats": Report(order_values.value_box_stats, Source.ROWS),
-    "value_outliers": Report(order_values.value_outliers, Source.ROWS),
-    "value_histogram": Report(order_values.value_histogram, Source.ROWS),
+    "value_box_stats": Report(order_values.value_box_stats, Source.VALUES),
+    "value_outliers": Report(_value_outliers, Source.ROWS, Source.VALUES),
+    "value_histogram": Report(order_values.value_histogram, Source.VALUES),
     "preview": Report(profiling.preview, Source.ROWS),
-    "null_counts": Report(profiling.null_counts, Source.ROWS),
-    "monthly_summary": Report(exploration.monthly_summary, Source.ROWS),
+    "null_counts": Report(profiling.null_counts, Source.ROWS, Source.CELLS),
+    "monthly_summary": Report(exploration.monthly_summary, Source.CUSTOMERS),
     **ONE_ROW_EXPLORATIONS,
     "customer_spending": Report(exploration.customer_spending, Source.CUSTOMERS),
     "top_customers": Report(exploration.top_customers, Source.CUSTOMERS),
@@ -114,52 +144,68 @@ EXPLORATIONS = {
 }
 
 
-def store_as_parquet(report: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a report as Parquet and return it as stored."""
-    report.write.parquet(f"{folder}/{name}", mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(f"{folder}/{name}")
-
+def store_set(spark: SparkSession, builders: dict[str, Callable[[], DataFrame]], folder: str, sink: Sink) -> Reports:
+    """Build and write reports side by side as the next edition of a folder, and return them as stored."""
 
-def store_as_csv(report: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a report as CSV and return it as it reads back."""
-    write_csv(report, folder, name)
-    return read_csv(report.sparkSession, folder, name, report.schema)
+    def write(draft: str, name: str) -> StructType:
+        report = builders[name]()
+        sink.write(report, draft, name)
+        return report.schema
 
+    with new_edition(spark, folder) as draft:
+        schemas = side_by_side(spark, partial(write, draft), builders)
+    edition = current_edition(spark, folder)
+    return {name: sink.read(spark, edition, name, schema) for name, schema in schemas.items()}
 
-def _run(rows: DataFrame, per_customer: DataFrame, reports: dict[str, Report], folder: str, sink: Sink) -> Reports:
-    spark = rows.sparkSession
-    cells = tally(rows, calendar_day().alias("order_date"), "product_category", "payment_method", "delivered")
-    shared = {Source.CELLS: cells, Source.CUSTOMERS: per_customer}
-    with Scratch(spark) as scratch:
-        sources = side_by_side(spark, lambda source: scratch.keep(shared[source]), shared) | {Source.ROWS: rows}
 
-        def run_one(name: str) -> DataFrame:
-            return sink(reports[name].build(sources[reports[name].source]), folder, name)
+def _cells(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    day = calendar_day().alias("order_date")
+    return tally(rows, day, "product_category", "payment_method", "delivered", **aggregates)
 
-        return side_by_side(spark, run_one, reports)
 
+def _builders(
+    rows: DataFrame, shared: dict[Source, DataFrame], reports: dict[str, Report], scratch: Scratch
+) -> dict[str, Callable[[], DataFrame]]:
+    """Store the shared tallies, and hand each report its sources."""
+    sources = side_by_side(rows.sparkSession, lambda source: scratch.keep(shared[source]), shared) | {Source.ROWS: rows}
+    return {
+        name: partial(report.build, *[sources[source] for source in (report.source, report.helper) if source])
+        for name, report in reports.items()
+    }
 
-def run_exploration(sheet: DataFrame, folder: str, sink: Sink = store_as_parquet) -> Reports:
-    """Store the 24 ``EXPLORATIONS`` of a sheet, taken as it is, and return them as stored."""
-    return _run(sheet, tally(sheet, "customer_id"), EXPLORATIONS, folder, sink)
 
+def run_exploration(sheet: DataFrame, folder: str, sink: Sink = PARQUET, appendix: Reports | None = None) -> Reports:
+    """Store the 24 ``EXPLORATIONS`` of a sheet, taken as it is, and any ``appendix``; return them as stored.
 
-def run_business_reports(orders: DataFrame, folder: str, sink: Sink = store_as_parquet) -> Reports:
+    Three scans make the shared tallies. Repeats, outliers and the preview take one each, and the statistics three.
+    """
+    extremes = F.array(F.min("order_date"), F.max("order_date"))
+    shared = {
+        Source.CELLS: _cells(sheet, extremes=extremes, missing=profiling.missing_counts(sheet)),
+        Source.CUSTOMERS: tally(sheet, "customer_id", month_start().alias("order_date")),
+        Source.VALUES: tally(sheet, "product_category", "order_value"),
+    }
+    further = {name: partial(table.select, "*") for name, table in (appendix or {}).items()}
+    with temporary_results(sheet.sparkSession) as scratch:
+        return store_set(sheet.sparkSession, _builders(sheet, shared, EXPLORATIONS, scratch) | further, folder, sink)
+
+
+def run_business_reports(orders: DataFrame, folder: str, sink: Sink = PARQUET) -> Reports:
     """Store the nine ``BUSINESS_REPORTS`` and return them as stored: three scans and one shuffle by customer.
 
     A DataFrame over Parquet files or a versioned table is fixed when it is read, so all nine describe one state.
     """
     per_customer = customers.tally_customers(orders, months=cohorts.months_with_orders())
-    return _run(orders, per_customer, BUSINESS_REPORTS, folder, sink)
+    shared = {Source.CELLS: _cells(orders), Source.CUSTOMERS: per_customer}
+    with temporary_results(orders.sparkSession) as scratch:
+        return store_set(orders.sparkSession, _builders(orders, shared, BUSINESS_REPORTS, scratch), folder, sink)
 
 
 def export_business_reports(spark: SparkSession, reports_folder: str, folder: str) -> Reports:
     """Copy the Parquet reports of ``run_business_reports`` to CSV, and return them as they read back."""
-
-    def export(name: str) -> DataFrame:
-        return store_as_csv(spark.read.parquet(f"{reports_folder}/{name}"), folder, name)
-
-    return side_by_side(spark, export, BUSINESS_REPORTS)
+    edition = current_edition(spark, reports_folder)
+    readers = {name: partial(spark.read.parquet, f"{edition}/{name}") for name in BUSINESS_REPORTS}
+    return store_set(spark, readers, folder, CSV)
 
 
 def control_totals(tables: Reports, controls: dict[str, str], key: str) -> DataFrame:
@@ -178,17 +224,28 @@ def business_control_totals(reports: Reports) -> DataFrame:
     return control_totals(reports, {name: check.control for name, check in BUSINESS_CHECKS.items()}, "report")
 
 
-def business_figures(reports: Reports) -> DataFrame:
-    """Every row of the business reports as ``report``, ``row_label`` and its main ``figure``."""
+def labelled_figures(tables: Reports, checks: dict[str, Check], key: str, figure_type: str) -> DataFrame:
+    """Every row of the tables as the table's name in column ``key``, a ``row_label`` and its main ``figure``."""
     figures = [
-        reports[name].select(
-            F.lit(name).alias("report"),
-            F.concat_ws("|", *[F.col(label).cast("string") for label in check.labels]).alias("row_label"),
-            F.col(check.figure).cast("double").alias("figure"),
+        tables[name].select(
+            F.lit(name).alias(key),
+            F.concat_ws("|", *[F.col(label).cast("string") for label in check.labels] or [F.lit("all")]),
+            F.col(check.figure).cast(figure_type),
         )
-        for name, check in BUSINESS_CHECKS.items()
+        for name, check in checks.items()
     ]
-    return reduce(DataFrame.union, figures)
+    return reduce(DataFrame.union, figures).toDF(key, "row_label", "figure")
+
+
+def business_figures(reports: Reports) -> DataFrame:
+    """``labelled_figures`` of the business reports."""
+    return labelled_figures(reports, BUSINESS_CHECKS, "report", "double")
+
+
+def as_metrics(name: str, figures: DataFrame) -> DataFrame:
+    """The numbers in a single row as rows of ``report``, ``metric`` and ``value``."""
+    pairs = [F.struct(F.lit(n).alias("metric"), F.col(n).cast(TOTAL).alias("value")) for n in figures.columns]
+    return figures.select(F.lit(name).alias("report"), F.inline(F.array(*pairs)))
 
 
 def exploration_metrics(reports: Reports) -> DataFrame:
@@ -197,10 +254,7 @@ def exploration_metrics(reports: Reports) -> DataFrame:
     def metrics(name: str, report: DataFrame) -> DataFrame:
         if name in ONE_ROW_EXPLORATIONS:
             numbers = [field.name for field in report.schema if isinstance(field.dataType, NumericType)]
-            wide = report.select(F.lit(1).alias("row_count"), *numbers)
-        else:
-            wide = report.agg(F.count("*").alias("row_count"))
-        pairs = [F.struct(F.lit(n).alias("metric"), F.col(n).cast(TOTAL).alias("value")) for n in wide.columns]
-        return wide.select(F.lit(name).alias("report"), F.inline(F.array(*pairs)))
+            return as_metrics(name, report.select(F.lit(1).alias("row_count"), *numbers))
+        return as_metrics(name, report.agg(F.count("*").alias("row_count")))
 
-    return reduce(DataFrame.union, [metrics(name, report) for name, report in reports.items()])
+    return reduce(DataFrame.union, [metrics(name, reports[name]) for name in EXPLORATIONS])

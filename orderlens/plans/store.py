@@ -1,27 +1,37 @@
 """The folder in which the loading jobs keep the order table and everything they set aside."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label
 from orderlens.operators.joins import KeySet
 from orderlens.schema import ORDER_SCHEMA
-from orderlens.sources.versioned import VersionedTable
+from orderlens.sources.table_views import ViewedTable
+from orderlens.sources.versioned import Companions, CompanionTable, VersionedTable
+
+ORDERS_VIEW = "stored_orders"
 
 
 class OrderStore:
-    """The tables of one shop. Opening a store sets up its order table if that is absent."""
+    """The tables of one shop. Opening a store sets up its order table if that is absent.
+
+    The records of what was loaded, merged and rejected are companions of the orders: one commit decides them all.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.orders = VersionedTable(spark, f"{self.folder}/orders", month_label()).create(ORDER_SCHEMA)
-        self.summary = VersionedTable(spark, f"{self.folder}/category_month_summary", F.col("year_month"))
-        self.workbook_log = VersionedTable(spark, f"{self.folder}/workbook_log")
-        self.applied_changes = VersionedTable(spark, f"{self.folder}/applied_changes")
-        self.rejected_workbook_rows = VersionedTable(spark, f"{self.folder}/quarantine/workbook_rows")
-        self.rejected_rows = VersionedTable(spark, f"{self.folder}/quarantine/rows")
+        self.orders = ViewedTable(spark, f"{self.folder}/orders", month_label(), ORDERS_VIEW)
+        self.orders.create(ORDER_SCHEMA)
+        self.workbook_log = CompanionTable(self.orders, f"{self.folder}/workbook_log")
+        self.received_rows = CompanionTable(self.orders, f"{self.folder}/received_rows")
+        self.applied_changes = CompanionTable(self.orders, f"{self.folder}/applied_changes")
+        self.rejected_workbook_rows = CompanionTable(self.orders, f"{self.folder}/quarantine/workbook_rows")
+        self.rejected_rows = CompanionTable(self.orders, f"{self.folder}/quarantine/rows")
         self.rejected_changes = VersionedTable(spark, f"{self.folder}/quarantine/changes")
+        self.summary = VersionedTable(spark, f"{self.folder}/category_month_summary", F.col("year_month"))
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -29,19 +39,30 @@ class OrderStore:
         return VersionedTable(spark, f"{folder}/orders").current() is not None
 
 
+def row_hash(*columns: str) -> Column:
+    """A hash of the cells that also depends on which of them are null."""
+    return F.xxhash64(*[part for name in columns for part in (F.col(name), F.col(name).isNull())])
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A label that is the same for the same distinct rows in any order, by which a job recognises its input."""
-    cells = [part for name in rows.columns for part in (F.col(name), F.col(name).isNull())]
-    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*cells)))).first()
+    count, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(row_hash(*rows.columns)))).first()
     return f"{count}-{digest}"
 
 
-def swap_orders(table: VersionedTable, outgoing: KeySet, incoming: DataFrame, label: str | None = None) -> None:
+def swap_orders(
+    table: VersionedTable,
+    outgoing: KeySet,
+    incoming: DataFrame,
+    label: str | None = None,
+    along_with: Companions | None = None,
+    months: Collection[str] | None = None,
+) -> None:
     """In one step, remove the orders with the outgoing ids and add the incoming ones.
 
-    A scan of two columns finds the months that lose an order. Only those are rewritten; other months at most gain
-    a file.
+    A scan of the id column, in ``months`` only if those are known, finds the files that lose an order. No other file
+    is rewritten.
     """
-    months = table.partitions_of(outgoing.rows_in(table.read())) if outgoing.size else []
-    rows = incoming.unionByName(outgoing.other_rows_in(table.read(months))) if months else incoming
-    table.replace_partitions(months, rows, label)
+    losing = table.files_holding(outgoing.rows_in, months) if outgoing.size else []
+    rows = incoming.unionByName(outgoing.other_rows_in(table.read_paths(losing))) if losing else incoming
+    table.replace_paths(losing, rows, label, along_with)

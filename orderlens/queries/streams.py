@@ -13,8 +13,13 @@ from orderlens.streaming.replay import replay
 from orderlens.streaming.reports import CohortRetention, CustomerValues, FailureAlerts, RevenueTrend
 from orderlens.streaming.scorecard import CategoryScorecard
 
-# The customers behind this many orders fill one state store with a few gigabytes at most.
-_ORDERS_PER_STORE = 100_000_000
+# The keys behind this many rows fill one state store with a few gigabytes at most.
+_ROWS_PER_STORE = 25_000_000
+
+
+def _state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
+    rows = spark.read.parquet(table_path(data_dir, table)).count()
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STORE)
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +29,8 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, check and store the incoming rows as they arrive, and return the stored orders."""
-    return OrderIngest(spark, Scratch(spark).folder).catch_up(replay(spark, table_path(data_dir, LANDING)))
+    job = OrderIngest(spark, Scratch(spark).folder, _state_partitions(spark, data_dir, LANDING))
+    return job.catch_up(replay(spark, table_path(data_dir, LANDING)))
 
 
 STREAM_ORDER_INGEST_SQL = FIRST_VALID_ROWS
@@ -54,8 +60,7 @@ STREAM_FAILURE_ALERTS_SQL = f"""
 
 def stream_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's lifetime value current as orders arrive, and return the final customer table."""
-    partitions = max(spark.sparkContext.defaultParallelism, read_orders(spark, data_dir).count() // _ORDERS_PER_STORE)
-    job = CustomerValues(spark, Scratch(spark).folder, partitions=partitions)
+    job = CustomerValues(spark, Scratch(spark).folder, partitions=_state_partitions(spark, data_dir, ORDERS))
     return job.catch_up(replay(spark, table_path(data_dir, ORDERS)))
 
 
@@ -68,7 +73,8 @@ STREAM_CUSTOMER_LTV_SQL = f"""{WITH_BUYERS}
 
 def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep cohort retention current as orders arrive, and return the final grid."""
-    return CohortRetention(spark, Scratch(spark).folder).catch_up(replay(spark, table_path(data_dir, ORDERS)))
+    job = CohortRetention(spark, Scratch(spark).folder, _state_partitions(spark, data_dir, ORDERS))
+    return job.catch_up(replay(spark, table_path(data_dir, ORDERS)))
 
 
 STREAM_COHORT_RETENTION_SQL = COHORT_RETENTION_SQL
@@ -76,7 +82,8 @@ STREAM_COHORT_RETENTION_SQL = COHORT_RETENTION_SQL
 
 def stream_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the order changes as they arrive, and return the final category scorecard."""
-    job = CategoryScorecard(spark, Scratch(spark).folder, read_orders(spark, data_dir))
+    partitions = _state_partitions(spark, data_dir, ORDERS)
+    job = CategoryScorecard(spark, Scratch(spark).folder, read_orders(spark, data_dir), partitions)
     return job.catch_up(replay(spark, table_path(data_dir, CHANGES)))
 
 

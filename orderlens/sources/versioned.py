@@ -1,40 +1,57 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode deletes the old rows before the new ones are safe. Here every write goes to a new folder
-under ``data/`` and takes effect only when a small file under ``versions/`` lists the folders that now make up the
-table. A failed write leaves the table as it was, and a DataFrame that was read earlier keeps its rows.
+under ``data/`` and takes effect only when a small file under ``versions/`` lists the folders and files that now make up
+the table. A failed write leaves the table as it was, and a DataFrame that was read earlier keeps its rows.
 
-A table has one writer at a time. Superseded folders are left for the site's retention policy; ``unused_folders``
-lists them.
+A table has one writer at a time. The writer removes a folder that it wrote itself once ``VERSIONS_KEPT`` versions in a
+row have done without it. What earlier runs wrote is never removed; ``unused_folders`` lists it.
 """
 
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.sources import files
 from orderlens.sources.tables import small_table
 
+VERSIONS_KEPT = 8
+ROWS_PER_FILE = 4_000_000
 _PART = "part"
 
+# For each companion of a table, by name, the number of the version that holds; None for no version at all.
+Companions = dict[str, int | None]
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, its folders per partition, and the label of the write that made it."""
+    """One state of a table: its schema, its folders and files per partition, and the label of its write."""
 
     number: int
     label: str | None
     schema: dict
     folders: dict[str, list[str]]
+    companions: Companions = field(default_factory=dict)
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders and files of all partitions or of the given ones."""
+        wanted = self.folders if partitions is None else partitions
+        return [path for name in wanted for path in self.folders.get(name, ())]
+
+    def writes(self) -> set[str]:
+        """The folders under ``data/`` of which anything is read."""
+        return {path.split("/")[1] for path in self.paths()}
 
 
 class VersionedTable:
     """A table in a folder, optionally split by ``partition``, an expression with few, plain text values.
 
-    Within a partition rows are stored by their first column, so that a search for a range of it can skip files.
+    Within a partition rows are stored by their first column, in files of bounded size, so that a search for a range of
+    it can skip files and a correction rewrites little.
 
     A write may carry a ``label``. If the current version already has that label the write is skipped, which lets
     a job or a stream repeat its last step after a stop without doubling rows.
@@ -45,17 +62,15 @@ class VersionedTable:
         self.folder = str(folder).rstrip("/")
         self.partition = partition
         self._seen: Version | None = None
+        self._last_use_of_own_writes: dict[str, int] = {}
 
     def version(self, number: int) -> Version:
         """An earlier or the current state."""
         return Version(**files.read_json(self.spark, self._version_file(number)))
 
     def current(self) -> Version | None:
-        """The latest state, or None if the table does not exist."""
-        if self._seen is None or files.exists(self.spark, self._version_file(self._seen.number + 1)):
-            names = [name for name in files.list_names(self.spark, f"{self.folder}/versions") if name.endswith(".json")]
-            self._seen = self.version(int(names[-1].removesuffix(".json"))) if names else None
-        return self._seen
+        """The state that holds, or None if the table does not exist."""
+        return self._latest()
 
     def has_label(self, label: str | None) -> bool:
         """Whether the write with this label was the last one to succeed."""
@@ -63,51 +78,77 @@ class VersionedTable:
 
     def create(self, schema: StructType) -> "VersionedTable":
         """Create the table, empty, unless it exists."""
-        if self.current() is None:
+        if self._latest() is None:
             self._publish(Version(0, None, schema.jsonValue(), {}))
         return self
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        current = self.current()
-        if current is None:
+        if (current := self.current()) is None:
             raise FileNotFoundError(f"no table in {self.folder}")
-        wanted = current.folders if partitions is None else partitions
-        paths = [f"{self.folder}/{folder}" for name in wanted for folder in current.folders.get(name, ())]
-        schema = StructType.fromJson(current.schema)
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        return self.read_paths(current.paths(partitions))
+
+    def read_paths(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        schema, locations = StructType.fromJson(self.current().schema), [f"{self.folder}/{path}" for path in paths]
+        return self.spark.read.schema(schema).parquet(*locations) if paths else small_table(self.spark, [], schema)
 
     def as_sql(self) -> str:
         """A query for the current rows that needs nothing but Spark SQL, to be kept as a view in a metastore."""
         current = self.current()
         schema = StructType.fromJson(current.schema)
-        folders = ",".join(folder for folders in current.folders.values() for folder in folders)
-        if not folders:
+        if not current.paths():
             return f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>))"
         root = files.absolute(self.spark, self.folder)
-        return f"SELECT {', '.join(schema.names)} FROM parquet.`{root}/{{{folders}}}`"
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        return f"SELECT {', '.join(schema.names)} FROM parquet.`{root}/{{{','.join(current.paths())}}}`"
+
+    def files_holding(
+        self, pick: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+    ) -> list[str]:
+        """The files, in all partitions or in the given ones, from which ``pick`` selects any row."""
+        if not self.current().paths(partitions):
+            return []
+        path = F.substring_index("_metadata.file_path", "/", -3 if self.partition is None else -4)
+        picked = pick(self.read(partitions).withColumn("_file", path))
+        return sorted(name for (name,) in picked.select("_file").distinct().collect())
+
+    def replace(self, rows: DataFrame, label: str | None = None, along_with: Companions | None = None) -> None:
         """Replace the table's schema and rows."""
-        self._write(rows, None, label)
+        self.replace_paths(None, rows, label, along_with)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, along_with: Companions | None = None) -> None:
         """Add rows."""
-        self._write(rows, (), label)
+        self.replace_paths((), rows, label, along_with)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, label: str | None = None) -> None:
         """Empty the given partitions and add the rows, which may also belong to others, in one step."""
-        self._write(rows, partitions, label)
-
-    def compact(self) -> None:
-        """Rewrite the rows of many small writes as one, keeping the label of the last."""
-        current = self.current()
-        folders = {name: [folder] for name, folder in self._store(self.read()).items()}
-        self._publish(Version(current.number + 1, current.label, current.schema, folders))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which these rows belong."""
-        return sorted(name for (name,) in rows.select(self.partition).distinct().collect())
+        self.replace_paths(self.current().paths(partitions), rows, label)
+
+    def replace_paths(
+        self,
+        paths: Collection[str] | None,
+        rows: DataFrame,
+        label: str | None = None,
+        along_with: Companions | None = None,
+    ) -> None:
+        """In one step, take out the given folders or files (None: all), add the rows and move the companions on."""
+        if not self.has_label(label):
+            self._write(paths, rows, label, along_with or {})
+
+    def compact(self, fan_in: int | None = None) -> None:
+        """Rewrite the rows of many small writes as one, keeping the label of the last.
+
+        With ``fan_in``, writes are merged only once that many of one generation have gathered, into one of the next.
+        Then the number of folders, and how often a row is rewritten, both grow with the logarithm of the writes.
+        """
+        current, generation, merged = self.current(), 0, set()
+        while fan_in:
+            peers = {write for write in current.writes() if write.startswith(f"{generation}-")}
+            if len(peers) + bool(merged) < fan_in:
+                break
+            merged, generation = merged | peers, generation + 1
+        if paths := [path for path in current.paths() if not fan_in or path.split("/")[1] in merged]:
+            self._write(paths, self.read_paths(paths), current.label, {}, generation)
 
     def partitions_changed_since(self, number: int) -> list[str]:
         """The partitions that gained, lost or replaced rows after the given version."""
@@ -116,26 +157,46 @@ class VersionedTable:
 
     def unused_folders(self) -> list[str]:
         """The written folders of which the current version reads nothing."""
-        used = {folder.split("/")[1] for folders in self.current().folders.values() for folder in folders}
-        data = f"{self.folder}/data"
+        used, data = self.current().writes(), f"{self.folder}/data"
         return [f"{data}/{name}" for name in files.list_names(self.spark, data) if name not in used]
 
-    def _write(self, rows: DataFrame, emptied: Collection[str] | None, label: str | None) -> None:
-        if self.has_label(label):
-            return
-        current, folders = self.current(), {}
-        if current is not None and emptied is not None:
+    def _latest(self) -> Version | None:
+        if self._seen is None or files.exists(self.spark, self._version_file(self._seen.number + 1)):
+            names = [name for name in files.list_names(self.spark, f"{self.folder}/versions") if name.endswith(".json")]
+            self._seen = self.version(int(names[-1].removesuffix(".json"))) if names else None
+        return self._seen
+
+    def _write(
+        self, gone: Collection[str] | None, rows: DataFrame, label: str | None, moved: Companions, generation: int = 0
+    ) -> None:
+        current, latest, folders = self.current(), self._latest(), {}
+        if current is not None and gone is not None:
             stored = StructType.fromJson(current.schema).simpleString()
             if rows.schema.simpleString() != stored:
                 raise ValueError(f"rows of {rows.schema.simpleString()} do not fit a table of {stored}")
-            folders = {name: kept for name, kept in current.folders.items() if name not in emptied}
-        for name, folder in self._store(rows).items():
+            remaining = {name: list(self._without(paths, set(gone))) for name, paths in current.folders.items()}
+            folders = {name: paths for name, paths in remaining.items() if paths}
+        number, write = latest.number + 1 if latest else 0, f"{generation}-{uuid.uuid4().hex}"
+        self._last_use_of_own_writes[write] = number
+        for name, folder in self._store(rows, f"data/{write}").items():
             folders[name] = [*folders.get(name, ()), folder]
-        self._publish(Version(current.number + 1 if current else 0, label, rows.schema.jsonValue(), folders))
-
-    def _store(self, rows: DataFrame) -> dict[str, str]:
+        companions = (current.companions if current else {}) | moved
+        version = Version(number, label, rows.schema.jsonValue(), folders, companions)
+        self._publish(version)
+        self._remove_own_writes(version.writes() | (current.writes() if current else set()), number)
+
+    def _without(self, paths: list[str], gone: set[str]) -> Iterator[str]:
+        """A folder that loses a file is listed file by file from then on."""
+        opened = {path.rpartition("/")[0] for path in gone}
+        for path in paths:
+            if path in opened:
+                inside = (f"{path}/{name}" for name in files.list_names(self.spark, f"{self.folder}/{path}"))
+                yield from (file for file in inside if file.endswith(".parquet") and file not in gone)
+            elif path not in gone:
+                yield path
+
+    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write the rows where no reader looks yet; return the folder of each partition."""
-        folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.folder}/{folder}"
         if self.partition is None:
             rows.write.parquet(path)
@@ -143,7 +204,7 @@ class VersionedTable:
         # Ranges gather small partitions into few files and split a large one over many tasks.
         order = (_PART, rows.columns[0])
         arranged = rows.withColumn(_PART, self.partition).repartitionByRange(*order).sortWithinPartitions(*order)
-        arranged.write.partitionBy(_PART).parquet(path)
+        arranged.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(_PART).parquet(path)
         prefix = f"{_PART}="
         written = [name for name in files.list_names(self.spark, path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
@@ -152,5 +213,31 @@ class VersionedTable:
         files.create_json(self.spark, self._version_file(version.number), asdict(version))
         self._seen = version
 
+    def _remove_own_writes(self, in_use: set[str], number: int) -> None:
+        for write, last_use in list(self._last_use_of_own_writes.items()):
+            if write in in_use:
+                self._last_use_of_own_writes[write] = number
+            elif number - last_use >= VERSIONS_KEPT:
+                file_system, own_path = files.resolve(self.spark, f"{self.folder}/data/{write}")
+                file_system.delete(own_path, True)
+                del self._last_use_of_own_writes[write]
+
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:010d}.json"
+
+
+class CompanionTable(VersionedTable):
+    """A table that changes only together with its ``leader``, whose every version names the version that holds here."""
+
+    def __init__(self, leader: VersionedTable, folder: str):
+        super().__init__(leader.spark, folder)
+        self.leader, self.name = leader, self.folder.rpartition("/")[2]
+
+    def current(self) -> Version | None:
+        number = self.leader.current().companions.get(self.name)
+        return None if number is None else self.version(number)
+
+    def stage(self, rows: DataFrame, replacing: bool = False) -> Companions:
+        """Write rows that take effect when the leader is written ``along_with`` the result, and otherwise never."""
+        self.replace_paths(None if replacing else (), rows)
+        return {self.name: self._latest().number}

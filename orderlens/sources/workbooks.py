@@ -4,17 +4,18 @@ An upload is a row with a unique ``workbook_id``, a ``file_name`` and the file's
 """
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderlens.operators.joins import broadcast_if_small
 from orderlens.schema import ORDER_FIELDS
 from orderlens.sources import files, xlsx
-from orderlens.sources.tables import WORKBOOKS, small_table, table_path
+from orderlens.sources.scratch import materialize
+from orderlens.sources.tables import WORKBOOKS, table_path
 
 # The decoder travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -30,23 +31,59 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content
 _FILE_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
 
 
-def _as_uploads(found: DataFrame) -> DataFrame:
-    """A file's ``workbook_id`` is a hash of its path, so it keeps its id while other files come and go."""
-    return found.select(F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content")
+def _found_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(str(folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS)
+
+
+def _empty_files(found: DataFrame) -> DataFrame:
+    """The ``path`` of each file of zero bytes. Spark lists those but gives them no row.
+
+    The listing goes from Spark's file index straight into tasks, without passing through Python.
+    """
+    spark = found.sparkSession
+    scala, strings = spark._jvm.scala, spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    spread = spark._jsc.parallelize(scala.jdk.javaapi.CollectionConverters.asJava(uris))
+    listed = DataFrame(spark._jsparkSession.createDataset(spread.rdd(), strings).toDF(), spark)
+    path = F.regexp_replace(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))), "^([^/]*:)///", "$1/")
+    return listed.select(path.alias("path")).join(found.select("path"), "path", "left_anti")
+
+
+def _numbered(listing: DataFrame) -> DataFrame:
+    """Number the files from 1 by modification time, then path. Each sorted range of them is numbered on its own."""
+    order = (F.asc_nulls_last("modificationTime"), "path")
+    ranged = materialize(listing.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", earlier.alias("earlier"))
+    number = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return materialize(ranged.join(offsets, "range").select("path", number.alias("workbook_id"), "length"))
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files in and below a folder as uploads."""
-    found = spark.read.load(str(folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS).select("path", "content")
-    # Spark lists files of zero bytes but gives them no row, and they have to be logged as unreadable too.
-    listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()], "path string")
-    empty = listed.join(found.select("path"), "path", "left_anti")
-    return _as_uploads(found.unionByName(empty, allowMissingColumns=True))
+    """The ``.xlsx`` files in and below a folder as uploads, numbered in the order of their arrival.
+
+    A file that is uploaded again therefore comes after its original, whatever its name. Empty files come last.
+    """
+    found = _found_files(spark, folder)
+    numbers = _numbered(found.drop("content").unionByName(_empty_files(found), allowMissingColumns=True))
+    filled = found.select("path", "content").join(broadcast_if_small(numbers), "path")
+    uploads = filled.unionByName(numbers.where(F.col("length").isNull()), allowMissingColumns=True)
+    return uploads.select("workbook_id", F.col("path").alias("file_name"), "content")
+
+
+def _as_streamed(found: DataFrame) -> DataFrame:
+    """In a stream a file's ``workbook_id`` is a hash of its path, so it does not depend on the batch."""
+    return found.select(F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content")
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files that arrive in or below a folder, as a stream of uploads. Spark skips those of zero bytes."""
-    return _as_uploads(spark.readStream.load(str(folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS))
+    """The ``.xlsx`` files that arrive in or below a folder, as a stream of uploads, without the ``empty_uploads``."""
+    return _as_streamed(spark.readStream.load(str(folder), "binaryFile", _FILE_COLUMNS, **_FILE_OPTIONS))
+
+
+def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes in a streamed folder, as uploads without content."""
+    return _as_streamed(_empty_files(_found_files(spark, folder)).withColumn("content", F.lit(None).cast("binary")))
 
 
 def read_uploads(spark: SparkSession, location: str) -> DataFrame:
@@ -87,3 +124,12 @@ def intake_log(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("sheet_row").isNull()).select(
         "workbook_id", "file_name", status.alias("status"), "missing_columns", "row_count", "error"
     )
+
+
+def intake_totals(log: DataFrame) -> DataFrame:
+    """An ``intake_log`` in one row: ``workbooks``, ``unreadable_workbooks`` and ``rows_read``."""
+    return log.agg(
+        F.count("*").alias("workbooks"),
+        F.count_if(F.col("status") == "unreadable").alias("unreadable_workbooks"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_read"),
+    )

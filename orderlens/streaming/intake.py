@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from orderlens.functions.dates import month_label
+from orderlens.functions.dates import month_label, month_start
 from orderlens.operators.joins import KeySet
 from orderlens.operators.validation import check_rows, rejected_rows
 from orderlens.plans.store import swap_orders
 from orderlens.schema import ORDER_FIELDS, ORDER_SCHEMA
 from orderlens.sources.scratch import Scratch
-from orderlens.sources.workbooks import decode_workbooks, intake_log, sheet_rows
-from orderlens.streaming.job import StreamJob
+from orderlens.sources.workbooks import decode_workbooks, empty_uploads, intake_log, sheet_rows
+from orderlens.streaming.job import KeyedStreamJob, StreamJob, batch_tag
 
 
 class WorkbookIntake(StreamJob):
     """Stage the raw rows of each uploaded workbook once, and log what every file held."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None):
+        """Name the ``inbox`` if the stream is a folder of files, so that those of zero bytes are logged as well."""
         super().__init__(spark, folder)
+        self.inbox = inbox
         self.staged_rows = self.table("staged_rows")
         self.log = self.table("workbook_log")
 
@@ -27,45 +29,49 @@ class WorkbookIntake(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
         self.staged_rows.append(sheet_rows(batch), label)
-        self.log.append(intake_log(batch), label)
+        entries = intake_log(batch)
+        if self.inbox:
+            logged = self.log.create(entries.schema).read().where(F.col("status") == "unreadable")
+            empty = empty_uploads(self.spark, self.inbox).join(logged, "workbook_id", "left_anti")
+            entries = entries.union(intake_log(decode_workbooks(empty)))
+        self.log.append(entries, label)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("error")
 
 
-class OrderIngest(StreamJob):
+class OrderIngest(KeyedStreamJob):
     """Type and check incoming text rows, quarantine the invalid ones and store each order once.
 
-    The valid row with the lowest ``row_id`` stands for its order id, even if it arrives after another. Such a
-    latecomer is the only reason to rewrite a stored month; everything else is appended.
+    The valid row with the lowest ``row_id`` stands for its order id, even if it arrives after another. The state knows
+    that row, so the stored orders are not read to recognise a repeat. Only such a latecomer makes the job look into the
+    stored months of its order and rewrite the file that holds it; everything else is appended.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
+        super().__init__(spark, folder, partitions)
         schema = StructType([*ORDER_SCHEMA.fields, StructField("row_id", LongType())])
         self.orders = self.table("orders", month_label()).create(schema)
         self.quarantine = self.table("quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_rows(stream.select("row_id", *ORDER_FIELDS))
+        checked = check_rows(stream.select("row_id", *ORDER_FIELDS))
+        valid = checked.where(F.col("reason").isNull()).select("row_id", batch_tag(), *ORDER_FIELDS)
+        per_order = valid.groupBy("order_id").agg(
+            F.min(F.struct(*valid.columns)).alias("first"),
+            (F.min("batch") != F.max("batch")).alias("was_stored"),
+            F.collect_set(month_start()).alias("months"),
+        )
+        rejected = rejected_rows(checked).select(F.struct("*").alias("rejected"))
+        return per_order.select("*", batch_tag()).unionByName(rejected, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        self.quarantine.append(rejected_rows(batch), label)
-        details = [name for name in ORDER_FIELDS if name != "order_id"]
-        firsts = scratch.keep(
-            batch.where(F.col("reason").isNull())
-            .groupBy("order_id")
-            .agg(F.min(F.struct("row_id", *details)).alias("first"))
-            .select("order_id", "first.*")
-        )
-        stored = self.orders.read().select("order_id", F.col("row_id").alias("stored_row_id"))
-        winners = scratch.keep(
-            firsts.join(KeySet(firsts, "order_id").rows_in(stored), "order_id", "left").where(
-                F.col("stored_row_id").isNull() | (F.col("row_id") < F.col("stored_row_id"))
-            )
-        )
-        displaced = KeySet(winners.where(F.col("stored_row_id").isNotNull()), "order_id")
-        swap_orders(self.orders, displaced, winners.select(*ORDER_FIELDS, "row_id"), label)
+        self.quarantine.append(batch.where(F.col("rejected").isNotNull()).select("rejected.*"), label)
+        winners = batch.where(F.col("first.batch") == F.col("batch"))
+        displacing = winners.where("was_stored")
+        months = displacing.select(F.explode("months").alias("month")).distinct().select(month_label("month")).collect()
+        incoming = winners.select("first.*").select(*ORDER_FIELDS, "row_id")
+        swap_orders(self.orders, KeySet(displacing, "order_id"), incoming, label, months=[month for (month,) in months])
 
     def result(self) -> DataFrame:
         return self.orders.read()

@@ -1,34 +1,46 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect exactly once."""
 
-import threading
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.sources.scratch import Scratch
 from orderlens.sources.versioned import VersionedTable
 
-# Jobs start one at a time, so that none of them picks up or restores the settings of another.
-_STARTING = threading.Lock()
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# So many batches' folders are merged into one, so many of those again, and so on.
+FOLDERS_PER_MERGE = 8
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def batch_tag() -> Column:
+    """A value that is the same throughout a batch, also when it is repeated after a stop, and differs in the next.
+
+    State whose entries carry it tells in one row both what held before the batch and what holds after.
+    """
+    return F.current_timestamp().alias("batch")
+
+
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session with some other settings, so that the caller's session never sees those."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    stream.createGlobalTempView(view)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
+        return own.readStream.table(f"global_temp.{view}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 class StreamJob(ABC):
@@ -45,22 +57,20 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._tables: list[VersionedTable] = []
 
     def table(self, name: str, partition: Column | None = None) -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", partition)
+        """One of the job's tables. The folders that batches add to it are merged from time to time."""
+        self._tables.append(VersionedTable(self.spark, f"{self.folder}/{name}", partition))
+        return self._tables[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work."""
         return stream
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """Work on one batch of ``prepare``'s output that needs no state."""
-        return batch
-
     @abstractmethod
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        """Write one condensed batch to the tables. The batch is stored and cheap to read again."""
+        """Write one batch of ``prepare``'s output to the tables. The batch is stored and cheap to read again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -71,15 +81,32 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with Scratch(self.spark) as scratch:
-                self.absorb(scratch.keep(self.condense(batch)), f"batch-{number}", scratch)
+                self.absorb(scratch.keep(batch), f"batch-{number}", scratch)
+            for table in self._tables:
+                if table.current():
+                    table.compact(FOLDERS_PER_MERGE)
 
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        prepared = self.prepare(_in_own_session(stream, self.settings))
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _STARTING, _configured(stream.sparkSession, self.settings):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived so far, stop, and return the ``result``."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+
+class KeyedStreamJob(StreamJob):
+    """A job with an entry per customer or order in Spark's state store, which is kept on disk rather than on the heap.
+
+    A batch reads and writes the entries of its own keys only, so its cost does not grow with the history.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
+        """``partitions`` of the state are fixed by the first run; by default they are the shuffle partitions."""
+        super().__init__(spark, folder)
+        self.settings = _STATE_ON_DISK | ({STATE_PARTITIONS: str(partitions)} if partitions else {})

@@ -2,28 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlens.functions.dates import month_start
-from orderlens.operators.cohorts import cohort_cells, months_with_orders, retention_grid
+from orderlens.operators.cohorts import cohort_cells, retention_grid
 from orderlens.operators.customers import lifetime_values, tally_customers
 from orderlens.operators.delivery import failure_alerts
-from orderlens.operators.joins import KeySet
 from orderlens.operators.revenue import revenue_trend
 from orderlens.operators.tally import tally
 from orderlens.sources.scratch import Scratch
-from orderlens.streaming.job import StreamJob
+from orderlens.streaming.job import STATE_PARTITIONS, KeyedStreamJob, StreamJob, batch_tag
 
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 # State by calendar and name stays small however many orders arrive; more partitions would only mean more files.
-_SMALL_STATE = {_STATE_PARTITIONS: "4"}
-# State by customer has to live on disk rather than on the heap.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SMALL_STATE = {STATE_PARTITIONS: "4"}
+# The orders of one customer and month are spread over this many keys.
+_SALTS = 256
 
 
 class RevenueTrend(StreamJob):
@@ -66,7 +58,7 @@ class FailureAlerts(StreamJob):
         return self.alerts.read()
 
 
-class CustomerValues(StreamJob):
+class CustomerValues(KeyedStreamJob):
     """Every customer's lifetime value and delivery record.
 
     The customers of one batch are scattered over the whole table, so rewriting their files would rewrite everything
@@ -74,14 +66,10 @@ class CustomerValues(StreamJob):
     highest. After ``revisions_kept`` upserts the table is rewritten with one row per customer.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, revisions_kept: int = 32, partitions: int | None = None):
-        """``partitions`` of the state are fixed by the first run; by default they are the shuffle partitions."""
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, partitions)
         self.customers = self.table("customer_values")
         self.revisions_kept = revisions_kept
-        self.settings = _LARGE_STATE | ({_STATE_PARTITIONS: str(partitions)} if partitions else {})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return lifetime_values(tally_customers(stream))
@@ -104,39 +92,37 @@ class CustomerValues(StreamJob):
         return revisions.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
-class CohortRetention(StreamJob):
+class CohortRetention(KeyedStreamJob):
     """The cohort retention grid.
 
-    Each batch takes its customers out of the cells their known months put them in, and adds them back with the new
-    months. An older order that turns up late thereby moves its customer to an earlier cohort.
+    The state lists each customer's months. Each batch takes its customers out of the cells their known months put them
+    in, and adds them back with the new months. An older order that turns up late thereby moves its customer to an
+    earlier cohort.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
+        super().__init__(spark, folder, partitions)
         self.grid = self.table("cohort_retention")
-        self.activity = self.table("customer_months").create(StructType.fromDDL("customer_id bigint, month date"))
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("customer_id").agg(months_with_orders().alias("arrived"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # However busy a customer is, each of their months gets past this step at most once per salt.
+        salt = F.pmod(F.xxhash64("order_id"), F.lit(_SALTS)).alias("salt")
+        visits = stream.select("customer_id", month_start().alias("month"), salt).dropDuplicates()
+        tagged = visits.select("*", batch_tag())
+        listed = tagged.groupBy("customer_id").agg(F.collect_set(F.struct("month", "batch")).alias("visits"))
+        known = F.array_distinct(F.filter("visits", lambda visit: visit.batch != F.col("batch"))["month"])
+        added = F.array_except("visits.month", known)
+        return listed.select("*", batch_tag()).select(known.alias("known"), added.alias("added"))
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        recorded = KeySet(batch, "customer_id").rows_in(self.activity.read())
-        known = recorded.groupBy("customer_id").agg(F.collect_set("month").alias("known"))
-        changed = scratch.keep(
-            batch.join(known, "customer_id", "left")
-            .withColumn("known", F.coalesce("known", F.array()))
-            .select("customer_id", "known", F.array_except("arrived", "known").alias("added"))
-            .where(F.size("added") > 0)
-        )
+        changed = batch.where(F.size("added") > 0)
         before = changed.select(F.col("known").alias("months"), F.lit(-1).alias("sign"))
         after = changed.select(F.concat("known", "added"), F.lit(1))
         cells = cohort_cells(before.union(after), weight="sign")
         if self.grid.current():
             cells = cells.union(self.grid.read().select(*cells.columns))
         totals = cells.groupBy("cohort_month", "month_number").agg(F.sum("active_customers").alias("active_customers"))
-        # The grid goes first: its change can be worked out again only while the months are not yet recorded.
         self.grid.replace(retention_grid(totals.where(F.col("active_customers") > 0)), label)
-        self.activity.append(changed.select("customer_id", F.explode("added").alias("month")), label)
 
     def result(self) -> DataFrame:
         return self.grid.read().orderBy("cohort_month", "month_number")

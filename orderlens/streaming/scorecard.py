@@ -1,63 +1,80 @@
 """The category scorecard under a stream of order changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.operators.changes import latest_changes, newer_changes, upserted_orders
-from orderlens.operators.joins import KeySet
+from orderlens.operators.changes import CHANGE_FIELDS, CHANGE_SEQUENCE, UPSERT, change_fault, upserted_orders
 from orderlens.operators.revenue import category_scorecard
 from orderlens.operators.tally import negated, tally
-from orderlens.plans.loading import quarantine_changes
 from orderlens.schema import ORDER_FIELDS
 from orderlens.sources.scratch import Scratch
-from orderlens.streaming.job import StreamJob
+from orderlens.streaming.job import KeyedStreamJob, batch_tag
+
+_CATEGORY = "product_category"
+# Usable changes have a key per order. An unusable one has a key of its own, by which a repeat of it is recognised.
+_STATE_KEY = ["order_id", "unusable_id"]
+
+
+def _latest_in_each_task(changes: DataFrame) -> DataFrame:
+    """Keep the latest change of each key among the rows of a task, so that a busy order floods no task and no state."""
+    keys, sequence = _STATE_KEY, [(name, "ascending") for name in CHANGE_SEQUENCE]
 
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches).sort_by(sequence)
+            places = rows.select(keys).append_column("place", pa.array(range(len(rows))))
+            yield from rows.take(places.group_by(keys).aggregate([("place", "max")])["place_max"]).to_batches()
 
-class CategoryScorecard(StreamJob):
+    return changes.mapInArrow(thin_out, changes.schema)
+
+
+class CategoryScorecard(KeyedStreamJob):
     """Start from a fixed table of orders and apply changes as they arrive.
 
-    No order is rewritten. Effective changes go to a log, deletions included, so an older change that arrives late
-    is recognised and ignored. Each batch takes its orders' former figures out of the totals and adds the new ones.
+    The starting orders enter the state once, as changes older than any other. The state lists each order's changes,
+    deletions included, so an older one that arrives late is recognised and has no effect. Each batch takes its orders'
+    former figures out of the totals and adds the new ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, starting_orders: DataFrame):
-        super().__init__(spark, folder)
-        self.starting_orders = starting_orders.select(*ORDER_FIELDS)
-        self.totals = self.table("category_totals")
+    def __init__(self, spark: SparkSession, folder: str, starting_orders: DataFrame, partitions: int | None = None):
+        super().__init__(spark, folder, partitions)
+        self.starting_orders = starting_orders.select(*ORDER_FIELDS, F.lit(UPSERT).alias("change_type"))
+        self.start_copy = self.table("starting_orders")
+        self.totals = self.table("category_totals").create(tally(starting_orders, _CATEGORY).schema)
         self.scorecard = self.table("category_scorecard")
-        self.applied = self.table("applied_changes")
         self.quarantine = self.table("quarantine")
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        if self.scorecard.current() is None:
-            self._store_totals(tally(self.starting_orders, "product_category"), "start")
-        return super().start(stream, **trigger)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        unusable_id = F.when(change_fault().isNotNull(), F.col("change_id")).alias("unusable_id")
+        changes = _latest_in_each_task(stream.select(*CHANGE_FIELDS, unusable_id))
+        everything = changes.unionByName(self._start_stream(stream.sparkSession), allowMissingColumns=True)
+        tagged = everything.select("*", batch_tag())
+        listed = tagged.groupBy(_STATE_KEY).agg(F.collect_set(F.struct(*CHANGE_FIELDS, "batch")).alias("changes"))
+        earlier = F.filter("changes", lambda change: change.batch != F.col("batch"))
+        return listed.select("*", batch_tag()).select(
+            "unusable_id", F.array_max(earlier).alias("former"), F.array_max("changes").alias("latest")
+        )
 
     def absorb(self, batch: DataFrame, label: str, scratch: Scratch) -> None:
-        quarantine_changes(batch, self.quarantine)
-        latest = scratch.keep(latest_changes(batch))
-        touched = KeySet(latest, "order_id")
-        history = touched.rows_in(self.applied.create(latest.schema).read())
-        effective = scratch.keep(
-            newer_changes(latest, history).join(self._standing(touched, history), "order_id", "left")
-        )
-        former = tally(effective.where(F.col("former").isNotNull()).select("former.*"), "product_category")
-        new = tally(upserted_orders(effective), "product_category")
-        # The totals go first: the former figures can be found again only while the log lacks this batch.
-        self._store_totals(tally(self.totals.read().union(negated(former)).union(new), "product_category"), label)
-        self.applied.append(effective.select(*latest.columns), label)
+        def changes(which: str, condition: Column) -> DataFrame:
+            return batch.where(condition).select(f"{which}.*").drop("batch")
+
+        is_usable = F.col("unusable_id").isNull()
+        unusable = changes("latest", ~is_usable & F.col("former").isNull())
+        self.quarantine.append(unusable.withColumn("reason", change_fault()), label)
+        former, new = (tally(upserted_orders(changes(which, is_usable)), _CATEGORY) for which in ("former", "latest"))
+        totals = tally(self.totals.read().union(negated(former)).union(new), _CATEGORY)
+        self.totals.replace(totals.where(F.col("orders") > 0), label)
+        self.scorecard.replace(category_scorecard(self.totals.read()), label)
 
     def result(self) -> DataFrame:
         return self.scorecard.read()
 
-    def _standing(self, touched: KeySet, history: DataFrame) -> DataFrame:
-        """As ``former``, each touched order that exists so far: as the log left it, or else as it started."""
-        logged = latest_changes(history)
-        unchanged = touched.rows_in(self.starting_orders).join(logged, "order_id", "left_anti")
-        counted = F.struct("product_category", "order_value", "delivered")
-        return unchanged.unionByName(upserted_orders(logged)).select("order_id", counted.alias("former"))
-
-    def _store_totals(self, totals: DataFrame, label: str) -> None:
-        self.totals.replace(totals.where(F.col("orders") > 0), label)
-        self.scorecard.replace(category_scorecard(self.totals.read()), label)
+    def _start_stream(self, spark: SparkSession) -> DataFrame:
+        """The starting orders as a stream over a copy that never changes, so that only the first batch reads them."""
+        self.start_copy.replace(self.starting_orders, "start")
+        (path,) = self.start_copy.current().paths()
+        return spark.readStream.schema(self.starting_orders.schema).parquet(f"{self.start_copy.folder}/{path}")

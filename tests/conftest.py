@@ -1,4 +1,5 @@
 import os
+from itertools import takewhile
 
 import pytest
 
@@ -98,3 +99,22 @@ def fail_once(monkeypatch):
         monkeypatch.setattr(VersionedTable, "_publish", failing)
 
     return arm
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Call with a function to run it and learn how many rows its tasks read from files."""
+    context, no_quantiles = spark._jsc.sc(), spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    def measure(work) -> int:
+        last_before = next(newest_first()).stageId()
+        work()
+        return sum(stage.inputRecords() for stage in takewhile(lambda s: s.stageId() > last_before, newest_first()))
+
+    return measure

@@ -1,17 +1,22 @@
 """The jobs of several steps: reruns, stops halfway, and what they leave behind."""
 
+import os
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from orderlens.plans import dashboard, refresh, reports
+from orderlens.plans import dashboard, database_jobs, refresh, reports
 from orderlens.plans.loading import append_rows, load_workbooks, merge_changes
 from orderlens.plans.store import OrderStore
 from orderlens.plans.summary import refresh_summary, summarize
-from orderlens.sources import catalog
+from orderlens.plans.workbook_exploration import explore_workbooks, workbook_metrics
+from orderlens.sources import catalog, database, versioned
+from orderlens.sources.editions import current_edition
+from orderlens.sources.tables import read_landing, read_sheet
 from orderlens.sources.workbooks import read_uploads
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.samples import NINE_ORDERS, change, order, order_workbook, text_row
 
 
@@ -26,10 +31,12 @@ def test_workbook_load_is_all_or_nothing_and_accounts_for_every_row(spark, store
     first = order_workbook([order(30, value="-1"), order(30, value="1"), order(31)])
     second = order_workbook([order(30, value="2"), order(32)])
     uploads = samples.uploads(spark, {3: first, 2: second, 1: first, 4: None})
-    fail_once("/orders")
-    with pytest.raises(InterruptedError):
-        load_workbooks(uploads, store)
-    assert_same_rows(store.orders.read(), NINE_ORDERS)
+    for stop_at in ("/workbook_log", "/workbook_rows", "/orders"):
+        fail_once(stop_at)
+        with pytest.raises(InterruptedError):
+            load_workbooks(uploads, store)
+        assert_same_rows(store.orders.read(), NINE_ORDERS)
+        assert store.workbook_log.current() is None and store.rejected_workbook_rows.current() is None
 
     load_workbooks(uploads, store)
     assert_same_rows(store.orders.read(), [order(30, value="1"), order(31), order(32)])
@@ -75,6 +82,54 @@ def test_merge_resumes_and_a_late_old_change_undoes_nothing(spark, store, fail_o
     assert_same_rows(store.rejected_changes.read().select("change_id", "reason"), [(3, "unknown_change_type")])
 
 
+def test_a_batch_that_comes_again_later_or_in_part_changes_nothing(spark, store):
+    first = [text_row(1, "10"), text_row(2, "ten")]
+    second = [text_row(3, "10"), text_row(1, "11")]
+    for batch in (first, second, first, [first[0], second[0], text_row(4, "12")]):
+        append_rows(samples.landing(spark, batch), OrderStore(spark, store.folder))
+
+    assert_same_rows(store.orders.read(), [*NINE_ORDERS, order(10), order(11), order(12)])
+    rejected = store.rejected_rows.read().select("row_id", "reason")
+    assert_same_rows(rejected, [(2, "order_id_unreadable"), (3, "already_stored")])
+
+
+@pytest.mark.parametrize("stop_at", ["/quarantine/changes", "/applied_changes", "/orders"])
+def test_a_merge_that_stops_at_any_commit_has_not_happened(spark, store, fail_once, stop_at):
+    deletion = samples.changes(spark, [change(2, 5, "delete", 1)])
+    older = samples.changes(spark, [change(1, 1, "upsert", order(1))])
+    fail_once(stop_at)
+    with pytest.raises(InterruptedError):
+        merge_changes(deletion, store)
+    assert_same_rows(store.orders.read(), NINE_ORDERS)
+
+    merge_changes(older, OrderStore(spark, store.folder))
+    assert_same_rows(store.orders.read(), [order(1), *NINE_ORDERS[1:]])
+    merge_changes(deletion, store)
+    merge_changes(older, store)
+    assert_same_rows(store.orders.read(), NINE_ORDERS[1:])
+
+
+def test_correcting_one_order_rewrites_one_file_of_its_month(spark, store, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 10)
+    store.orders.replace(samples.orders(spark, [order(number) for number in range(100)]))
+    for number in (42, 7):
+        before = set(store.orders.read().inputFiles())
+        merge_changes(samples.changes(spark, [change(number, 0, "upsert", order(number, value="1"))]), store)
+        assert len(before) >= 10 and len(before - set(store.orders.read().inputFiles())) == 1
+    expected = [order(number, value="1" if number in (7, 42) else "10") for number in range(100)]
+    assert_same_rows(spark.sql(store.orders.as_sql()), expected)
+
+
+def test_a_file_uploaded_again_under_other_names_changes_no_order(spark, store, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    for minute, name in enumerate(["m", "n", *"abcdefghxyz"]):
+        (inbox / f"{name}.xlsx").write_bytes(order_workbook([order(1, value="20" if minute else "10")]))
+        os.utime(inbox / f"{name}.xlsx", (0, 1_700_000_000 + 60 * minute))
+    load_workbooks(read_uploads(spark, inbox), store)
+    assert_same_rows(store.orders.read(), [order(1, value="10")])
+    assert_same_rows(store.workbook_log.read().select("workbook_id"), zip(range(1, 14)))
+
+
 def test_changes_apply_anew_after_the_orders_were_replaced(spark, store):
     deletion = samples.changes(spark, [change(1, 0, "delete", 1)])
     merge_changes(deletion, store)
@@ -124,10 +179,101 @@ def test_full_refresh_resumes_where_it_stopped(spark, small_dir, tmp_path, monke
 
     assert account.workbooks == uploads.count() and account.total_orders > 0
     assert account.rows_read == account.total_orders + account.rows_quarantined
-    assert {folder.name for folder in Path(tmp_path, "exports").iterdir()} == set(reports.BUSINESS_REPORTS)
+    exports = Path(current_edition(spark, tmp_path / "exports"))
+    assert {folder.name for folder in exports.iterdir()} == set(reports.BUSINESS_REPORTS)
     assert spark.newSession().table("shop.v_kpi_summary").first().total_revenue == account.total_revenue
 
 
 def test_full_refresh_without_a_readable_workbook(spark, tmp_path):
     account = refresh.full_refresh(samples.uploads(spark, {1: b""}), tmp_path)
     assert_same_rows(account, [(1, 1, 0, 0, 0, 0, None, None, None, 0, None)])
+
+
+@pytest.mark.parametrize("catalog_database", [None, "live_shop"])
+def test_published_views_follow_appends_and_merges_of_their_own_store(spark, store, tmp_path_factory, catalog_database):
+    def orders_shown() -> int:
+        return spark.table(dashboard.qualified("v_kpi_summary", catalog_database)).first().total_orders
+
+    refresh.publish(store, catalog_database)
+    writer = spark.newSession() if catalog_database else spark
+    append_rows(samples.landing(writer, [text_row(1, "10"), text_row(2, "11")]), OrderStore(writer, store.folder))
+    assert orders_shown() == 11
+    merge_changes(samples.changes(writer, [change(1, 0, "delete", 1)]), OrderStore(writer, store.folder))
+    OrderStore(writer, tmp_path_factory.mktemp("other")).orders.append(samples.orders(writer, [order(1)]))
+    assert orders_shown() == 10
+
+
+@pytest.mark.parametrize("run", [reports.run_business_reports, reports.run_exploration])
+def test_a_rerun_replaces_the_whole_set_of_reports_or_none_of_it(spark, nine_orders, tmp_path, run):
+    def fail_on_one(report, folder, name):
+        if name in ("weekday_pattern", "preview"):
+            raise InterruptedError("stopped by the test")
+        reports.PARQUET.write(report, folder, name)
+
+    def stored_files() -> set[Path]:
+        return set(Path(current_edition(spark, tmp_path)).rglob("*.parquet"))
+
+    one_order = samples.orders(spark, [order(1)])
+    run(nine_orders, tmp_path)
+    first = stored_files()
+    with pytest.raises(InterruptedError):
+        run(one_order, tmp_path, reports.PARQUET._replace(write=fail_on_one))
+    assert stored_files() == first and len(list(tmp_path.iterdir())) == 1
+    second = run(one_order, tmp_path)
+    assert {file.parent.name for file in stored_files() - first} == set(second)
+    assert second.get("revenue_trend", second.get("monthly_summary")).count() == 1
+
+
+def counting_reads(table):
+    """The same table, and a function that says how many times it has been read through."""
+    rows = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: rows.value / table.count()
+
+
+def test_exploring_reads_the_sheet_nine_times_and_appending_reads_its_rows_once(spark, small_dir, store, tmp_path):
+    sheet, sheet_reads = counting_reads(read_sheet(spark, small_dir))
+    reports.exploration_metrics(reports.run_exploration(sheet, tmp_path / "exploration")).collect()
+    landing, landing_reads = counting_reads(read_landing(spark, small_dir))
+    append_rows(landing, store)
+    assert sheet_reads() <= 9 and landing_reads() == 1
+
+
+def test_workbooks_are_explored_with_their_dirty_rows(spark, tmp_path):
+    dirty = order_workbook([order(1, value="-4"), (2, "someone", "2024-01-03 09:30", "Maps", "$5", "", 9)])
+    stored = explore_workbooks(samples.uploads(spark, {1: dirty, 2: dirty, 3: b"no workbook"}), tmp_path)
+    metrics = {(report, metric): value for report, metric, value in rows_of(workbook_metrics(stored))}
+
+    def of(report: str) -> dict:
+        return {metric: value for (name, metric), value in metrics.items() if name == report}
+
+    assert {report for report, _ in metrics} == {*reports.EXPLORATIONS, "intake"}
+    assert of("intake") == {"workbooks": 3, "unreadable_workbooks": 1, "rows_read": 4, "unconverted_cells": 4}
+    assert of("duplicate_count") == {"row_count": 1, "duplicate_rows": 2, "total_rows": 4, "total_columns": 7}
+    missing = {metric: count for metric, count in of("null_counts").items() if count}
+    assert missing == {"row_count": 7, "customer_id": 2, "order_value": 2, "payment_method": 2}
+    assert (of("revenue_stats")["total_revenue"], of("date_coverage")["days_covered"]) == (Decimal(-8), 2)
+
+
+def test_publishing_to_a_database_replaces_all_seven_tables_or_none(spark, nine_orders, monkeypatch):
+    def fail_on_the_last(rows, target, table, **options):
+        if table.startswith("v_kpi_summary"):
+            raise InterruptedError("stopped by the test")
+        write_table(rows, target, table, **options)
+
+    target, write_table = database.throwaway_database(spark), database.write_table
+    one_order = samples.orders(spark, [order(1)])
+    published = database_jobs.publish_to_database(nine_orders, target)
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(database, "write_table", fail_on_the_last)
+        database_jobs.publish_to_database(one_order, target)
+    assert_same_rows(published["v_revenue_trend"], dashboard.view_rows(nine_orders, "v_revenue_trend"))
+
+    for name, table in database_jobs.publish_to_database(one_order, target).items():
+        assert table.dtypes == dashboard.view_rows(one_order, name).dtypes
+        assert_same_rows(table, dashboard.view_rows(one_order, name))

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label
+from orderlens.plans.parallel import side_by_side
 from orderlens.schema import ORDER_SCHEMA, OrderDataError
-from orderlens.sources import catalog, csv_files, database, layout
-from orderlens.sources.scratch import Scratch
+from orderlens.sources import catalog, csv_files, database, layout, versioned
+from orderlens.sources.scratch import Scratch, materialize, temporary_results
 from orderlens.sources.tables import small_table
 from orderlens.sources.versioned import VersionedTable
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, column_of
 from tests.samples import NINE_ORDERS, order
 
 
@@ -67,6 +68,27 @@ def test_an_emptied_table_keeps_its_schema_and_lists_its_old_folders(spark, tabl
     assert str(first_write) in table.unused_folders()
 
 
+def test_a_writer_removes_only_what_it_wrote_itself_and_no_recent_version_uses(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_KEPT", 2)
+    (from_an_earlier_run,) = Path(table.folder, "data").iterdir()
+    writer = VersionedTable(spark, table.folder, month_label())
+    for number in range(6):
+        before = writer.read()
+        writer.replace(samples.orders(spark, [order(number)]))
+    assert from_an_earlier_run.exists() and len(list(from_an_earlier_run.parent.iterdir())) == 4
+    assert_same_rows(before, [order(4)])
+
+
+def test_merging_by_generation_keeps_the_folders_few(spark, tmp_path):
+    table, folders = VersionedTable(spark, tmp_path), []
+    for number in range(10):
+        table.append(samples.orders(spark, [order(number)]), f"batch-{number}")
+        table.compact(fan_in=3)
+        folders.append(len(table.current().paths()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2] and table.has_label("batch-9")
+    assert_same_rows(table.read(), map(order, range(10)))
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_block(spark, nine_orders):
     with Scratch(spark) as scratch:
         assert scratch.keep(nine_orders).count() == 9
@@ -76,6 +98,22 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_block(spark, nine_o
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_temporary_results_end_with_their_block_also_those_of_other_threads(spark, nine_orders):
+    with temporary_results(spark):
+        inside = side_by_side(spark, lambda _: materialize(nine_orders), [0])[0]
+    outside = materialize(nine_orders)
+    assert [Path(urlsplit(rows.inputFiles()[0]).path).exists() for rows in (inside, outside)] == [False, True]
+
+
+def test_overwriting_a_table_frees_only_the_folder_that_this_run_wrote(spark, nine_orders, tmp_path):
+    (tmp_path / "someone else's").mkdir()
+    with catalog.trial_table_name(spark) as name:
+        for rows in (nine_orders, nine_orders.limit(2)):
+            catalog.overwrite_table(rows, name, tmp_path)
+        assert spark.table(name).count() == 2
+    assert len(list(tmp_path.iterdir())) == 2 and (tmp_path / "someone else's").exists()
+
+
 def test_a_catalog_table_refuses_a_bad_load_as_a_whole(spark, nine_orders):
     with catalog.trial_table_name(spark) as name:
         catalog.create_order_table(spark, name)
@@ -118,7 +156,22 @@ def test_database_keeps_awkward_orders_and_heals_a_doubled_write(spark, monkeypa
 
     database.write_orders(orders, target, "orders")
     assert not miscounts
-    assert_same_rows(database.read_orders(spark, target, "orders", database.even_id_splits(orders, 8)), rows)
+    assert_same_rows(database.read_orders(spark, target, "orders"), rows)
+
+
+def test_clustered_ids_are_read_in_even_parts_from_spreadsheet_types(spark):
+    ids = [-(2**63), *range(300), *range(2**40, 2**40 + 900, 3), *range(2**63 - 200, 2**63)]
+    rows = [order(number, day="2024-03-10", value="1.15") for number in [*ids, None]]
+    types = {"order_date": "timestamp_ntz", "order_value": "double", "delivered": "bigint"}
+    loose = samples.orders(spark, rows).withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    target = database.find_database(spark)
+    database.write_table(loose.toDF(*map(str.upper, loose.columns)), target, "orders")
+
+    stored = database.read_orders(spark, target, "orders")
+    assert stored.schema.simpleString() == ORDER_SCHEMA.simpleString()
+    assert_same_rows(stored, rows)
+    parts = column_of(stored.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(parts) == target.connections and max(parts) <= 130
 
 
 # The addresses and passwords are made up for the test.

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlens.operators import cohorts, customers, revenue
+from orderlens.sources.workbooks import stream_workbook_folder
 from orderlens.streaming.intake import OrderIngest, WorkbookIntake
 from orderlens.streaming.replay import replay
 from orderlens.streaming.reports import CohortRetention, CustomerValues, FailureAlerts, RevenueTrend
@@ -56,8 +57,9 @@ def test_a_lower_row_id_takes_over_when_it_arrives_late(spark, deliver, without_
     assert_same_rows(job.quarantine.read().select("raw_order_value", "reason"), [("free", "order_value_unreadable")])
 
 
-def test_late_orders_restate_the_trend_and_leave_the_session_as_it_was(spark, deliver, nine_orders):
+def test_late_orders_restate_the_trend_and_leave_the_session_as_it_was(spark, deliver, nine_orders, monkeypatch):
     settings = spark.conf.getAll
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"the caller's session was given {setting}"))
     deliver(RevenueTrend, samples.orders(spark, NINE_ORDERS[2:]))
     job = deliver(RevenueTrend, samples.orders(spark, NINE_ORDERS[:2]), stop_at="revenue_trend")
     assert_same_rows(job.result(), revenue.revenue_trend(nine_orders))
@@ -79,7 +81,7 @@ def test_customer_upserts_survive_a_stop_and_are_compacted(spark, deliver, nine_
 
 def test_an_older_order_moves_its_customer_to_an_earlier_cohort(spark, deliver, nine_orders):
     deliver(CohortRetention, samples.orders(spark, NINE_ORDERS[3:]))
-    job = deliver(CohortRetention, samples.orders(spark, NINE_ORDERS[:3]), stop_at="customer_months")
+    job = deliver(CohortRetention, samples.orders(spark, NINE_ORDERS[:3]), stop_at="cohort_retention")
     assert_same_rows(job.result(), cohorts.cohort_retention(nine_orders))
 
 
@@ -89,8 +91,32 @@ def test_scorecard_takes_figures_back_and_ignores_outdated_changes(spark, delive
     later = [change(3, 1, "upsert", order(1)), change(4, 6, "upsert", order(2, category="Bells"))]
     later.append(change(5, 7, "hold", 3))
     deliver(CategoryScorecard, samples.changes(spark, newer), start)
-    job = deliver(CategoryScorecard, samples.changes(spark, later + newer), start, stop_at="applied_changes")
+    job = deliver(CategoryScorecard, samples.changes(spark, later + newer), start, stop_at="category_scorecard")
 
     remaining = samples.orders(spark, [order(2, category="Bells"), order(3, delivered=0)])
     assert_same_rows(job.result(), revenue.category_scorecard(remaining))
     assert_same_rows(job.quarantine.read().select("change_id"), [(5,)])
+
+
+def test_files_of_zero_bytes_are_logged_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, content in [("never finished.xlsx", b""), ("june.xlsx", order_workbook([order(1)]))]:
+        (inbox / name).write_bytes(content)
+        log = WorkbookIntake(spark, tmp_path / "job", inbox).catch_up(stream_workbook_folder(spark, inbox))
+    assert_same_rows(log.select("status", "row_count"), [("unreadable", 0), ("ok", 1)])
+
+
+@pytest.mark.parametrize("job_class", [OrderIngest, CohortRetention, CategoryScorecard])
+def test_a_small_batch_reads_few_rows_however_long_the_history(spark, deliver, rows_read, job_class):
+    def arrivals(numbers, turn):
+        if job_class is OrderIngest:
+            return samples.landing(spark, [text_row(number + 5000 * turn, str(number)) for number in numbers])
+        placed = [order(number, number, f"2024-0{turn}-01") for number in numbers]
+        if job_class is CohortRetention:
+            return samples.orders(spark, placed)
+        return samples.changes(spark, [change(row[0] + 5000 * turn, turn, "upsert", row) for row in placed])
+
+    start = [samples.orders(spark, [order(number) for number in range(3000)])] * (job_class is CategoryScorecard)
+    deliver(job_class, arrivals(range(3000), 1), *start)
+    assert 3 <= rows_read(lambda: deliver(job_class, arrivals([0, 2999, 4000], 2), *start)) < 100
