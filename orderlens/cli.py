@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.models import customer_outlook, delivery_risk, demand, segments
-from orderlens.plans import dashboard, loading, refresh, reports, summary
+from orderlens.models import customer_outlook, delivery_risk, demand, recommendations, segments
+from orderlens.plans import dashboard, database_jobs, loading, refresh, reports, summary, workbook_exploration
 from orderlens.plans.store import OrderStore
 from orderlens.queries.index import all_queries
 from orderlens.session import open_session
@@ -18,7 +18,7 @@ from orderlens.streaming.intake import OrderIngest, WorkbookIntake
 from orderlens.streaming.reports import CohortRetention, CustomerValues, FailureAlerts, RevenueTrend
 from orderlens.streaming.scorecard import CategoryScorecard
 
-_SINKS = {"parquet": reports.store_as_parquet, "csv": reports.store_as_csv}
+_SINKS = {"parquet": reports.PARQUET, "csv": reports.CSV}
 _STREAMS = {
     "workbooks": WorkbookIntake,
     "orders": OrderIngest,
@@ -33,6 +33,7 @@ _MODELS = {
     "repeat-purchase": customer_outlook.backtest_return_model,
     "customer-value": customer_outlook.backtest_value_model,
     "demand": demand.backtest_demand,
+    "recommendations": recommendations.backtest_recommendations,
     "segments": segments.customer_behaviour_segments,
 }
 
@@ -44,7 +45,7 @@ def _orders(spark: SparkSession, path: str) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on a folder of input tables."""
     result = all_queries()[args.name](spark, args.data)
-    return _SINKS[args.format](result, args.output, args.name) if args.output else result
+    return _SINKS[args.format].store(result, args.output, args.name) if args.output else result
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -53,6 +54,12 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.exploration_metrics(stored)
 
 
+def _explore_workbooks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store all exploratory reports on the rows of workbooks, dirty ones included."""
+    stored = workbook_exploration.explore_workbooks(read_uploads(spark, args.uploads), args.output, _SINKS[args.format])
+    return workbook_exploration.workbook_metrics(stored)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the nine business reports."""
     stored = reports.run_business_reports(_orders(spark, args.orders), args.output, _SINKS[args.format])
@@ -89,20 +96,33 @@ def _to_database(spark: SparkSession, args: argparse.Namespace) -> None:
     database.write_orders(_orders(spark, args.orders), database.Database.from_environment(), args.table)
 
 
+def _report_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the nine business reports on a table in the relational database that DATABASE_URL names."""
+    source = database.Database.from_environment()
+    return database_jobs.report_on_database(spark, source, args.table, args.output, _SINKS[args.format])
+
+
+def _publish_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Deliver the rows of the dashboard views to the relational database that DATABASE_URL names."""
+    published = database_jobs.publish_to_database(_orders(spark, args.orders), database.Database.from_environment())
+    controls = {name: check.control for name, check in dashboard.VIEW_CHECKS.items()}
+    return reports.control_totals(published, controls, "view_name")
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store a model with its predictions and, if it is predictive, its quality on held-out days."""
     predictions = _MODELS[args.model](_orders(spark, args.orders), args.output)
-    return reports.store_as_parquet(predictions, args.output, "predictions")
+    return reports.PARQUET.store(predictions, args.output, "predictions")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Work through the files that have arrived in a folder since the last run."""
+    options = {"starting_orders": _orders(spark, args.starting_orders)} if args.job == "scorecard" else {}
     if args.job == "workbooks" and not args.arrivals.rstrip("/").endswith(".parquet"):
-        stream = stream_workbook_folder(spark, args.arrivals)
+        stream, options = stream_workbook_folder(spark, args.arrivals), {"inbox": args.arrivals}
     else:
         stream = spark.readStream.schema(spark.read.parquet(args.arrivals).schema).parquet(args.arrivals)
-    starting_orders = [_orders(spark, args.starting_orders)] if args.job == "scorecard" else []
-    job = _STREAMS[args.job](spark, args.output, *starting_orders)
+    job = _STREAMS[args.job](spark, args.output, **options)
     if args.every is None:
         return job.catch_up(stream)
     job.start(stream, processingTime=f"{args.every} seconds").awaitTermination()
@@ -133,12 +153,15 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "query": (_query, "name data --output --format"),
         "explore": (_explore, "sheet output --format"),
+        "explore-workbooks": (_explore_workbooks, "uploads output --format"),
         "report": (_report, "orders output --format"),
         "refresh": (_refresh, "uploads store --database"),
         "append": (_append, "rows store"),
         "merge": (_merge, "changes store"),
         "publish": (_publish, "store --database"),
         "to-database": (_to_database, "orders table"),
+        "report-database": (_report_database, "table output --format"),
+        "publish-database": (_publish_database, "orders"),
         "train": (_train, "model orders output"),
         "stream": (_stream, "job arrivals output --starting-orders --every"),
     }

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.models import customer_outlook, delivery_risk, demand, risk_factors, root_causes, segments
+from orderlens.models import (
+    customer_outlook,
+    decomposition,
+    delivery_risk,
+    demand,
+    recommendations,
+    risk_factors,
+    root_causes,
+    segments,
+)
 from orderlens.sources.scratch import Scratch
 from orderlens.sources.tables import read_orders
 
@@ -45,3 +54,44 @@ def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per category for each of the last 28 days, as forecast from before and as they turned out."""
     return demand.backtest_demand(read_orders(spark, data_dir), Scratch(spark).folder)
+
+
+def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's three likeliest categories, as seen before the last 90 days, and what they then ordered."""
+    return recommendations.backtest_recommendations(read_orders(spark, data_dir), Scratch(spark).folder)
+
+
+def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per category and overall, split into trend, weekday pattern, season and spikes."""
+    return decomposition.revenue_decomposition(read_orders(spark, data_dir))
+
+
+REVENUE_DECOMPOSITION_SQL = """
+    WITH sales AS (
+        SELECT product_category, order_date, sum(order_value) AS revenue FROM shop_orders
+        GROUP BY GROUPING SETS ((product_category, order_date), (order_date))
+    ), days AS (
+        SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date FROM sales
+    ), filled AS (
+        SELECT series.product_category, days.order_date, coalesce(revenue, 0)::DECIMAL(20, 2) AS revenue
+        FROM (SELECT DISTINCT product_category FROM sales) series CROSS JOIN days
+        LEFT JOIN sales
+          ON sales.order_date = days.order_date AND sales.product_category IS NOT DISTINCT FROM series.product_category
+    ), trended AS (
+        SELECT *, avg(revenue) OVER (
+            PARTITION BY product_category ORDER BY order_date ROWS BETWEEN 182 PRECEDING AND 182 FOLLOWING
+        ) AS trend
+        FROM filled
+    ), weekly AS (
+        SELECT *, coalesce(sum(revenue) OVER alike / nullif(sum(trend) OVER alike, 0), 1) AS weekday_factor
+        FROM trended WINDOW alike AS (PARTITION BY product_category, dayofweek(order_date))
+    ), seasonal AS (
+        SELECT *, coalesce(sum(revenue) OVER alike / nullif(sum(trend * weekday_factor) OVER alike, 0), 1)
+                      AS season_factor
+        FROM weekly WINDOW alike AS (PARTITION BY product_category, month(order_date))
+    )
+    SELECT *, revenue - expected_revenue
+              > greatest(0.01, 3 * sqrt(avg((revenue - expected_revenue) ** 2) OVER (PARTITION BY product_category)))
+              AS spike
+    FROM (SELECT *, trend * weekday_factor * season_factor AS expected_revenue FROM seasonal)
+"""

@@ -10,7 +10,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.models import customer_outlook, delivery_risk, demand, risk_factors, root_causes, segments, training
+from orderlens.models import (
+    customer_outlook,
+    decomposition,
+    delivery_risk,
+    demand,
+    recommendations,
+    risk_factors,
+    root_causes,
+    segments,
+    training,
+)
+from orderlens.plans.parallel import side_by_side
+from orderlens.queries import models as queries
 from orderlens.sources.tables import small_table
 from tests import samples
 from tests.compare import assert_same_rows, column_of, rows_of
@@ -45,7 +57,7 @@ def test_failure_model_beats_the_base_rate_on_held_out_orders(medium_orders, tmp
     assert roc_auc(scored.failure_probability, failed) >= 0.68
     assert log_loss(scored.failure_probability, failed) < log_loss(base_rate, failed)
     quality = stored_quality(tmp_path)
-    assert quality["roc_auc"] == pytest.approx(roc_auc(scored.failure_probability, failed), abs=1e-3)
+    assert quality["roc_auc"] == pytest.approx(roc_auc(scored.failure_probability, failed))
     assert quality["log_loss"] == pytest.approx(log_loss(scored.failure_probability, failed))
 
 
@@ -60,6 +72,17 @@ def test_failure_model_ignores_later_outcomes_and_scores_unseen_names(spark, tmp
     assert_same_rows(probabilities(0), if_delivered)
 
 
+def test_failure_model_has_a_coefficient_for_the_busiest_of_many_categories(spark, tmp_path):
+    days = [f"2023-{month:02}-{day:02}" for month in range(1, 13) for day in (1, 2)]
+    quiet = [order(0, day=day, category=f"Quiet {number}") for number in range(199) for day in days]
+    busy = [order(0, day=days[0], category="Busy", delivered=number % 2) for number in range(6000)]
+    delivery_risk.train_failure_model(samples.orders(spark, quiet + busy), tmp_path)
+    alike = [order(number, day=days[0], category=name) for number, name in enumerate(["Busy", "Unseen"])]
+    scored = delivery_risk.score_orders(samples.orders(spark, alike), tmp_path).orderBy("order_id")
+    of_busy, of_unseen = column_of(scored, "failure_probability")
+    assert of_busy == pytest.approx(0.5, abs=0.02) and of_unseen < 0.2
+
+
 def test_return_model_beats_every_constant_on_the_held_out_period(medium_orders, tmp_path):
     scored = frame_of(customer_outlook.backtest_return_model(medium_orders, tmp_path))
     assert scored.return_probability.between(0, 1).all()
@@ -91,6 +114,14 @@ def test_snapshots_see_nothing_after_the_cutoff(nine_orders):
     )
 
 
+def test_snapshots_go_back_to_the_first_order(spark):
+    placed = [order(1, day="2020-01-01"), order(2, day="2020-04-15", value="7.00"), order(3, day="2020-04-20")]
+    history, _ = customer_outlook.customer_snapshots(samples.orders(spark, placed), date(2020, 1, 1) + timedelta(1000))
+    earliest, *later = rows_of(history.orderBy("tenure_days").drop("customer_id"))
+    assert earliest == (1, 1000, 10, 10, 1, 1, 0, 0) and len(later) == 10
+    assert later[:2] == [(1, 1000, 100, 100, 0, 1, 2, 1700), (3, 2700, 80, 190, 2, 3, 0, 0)]
+
+
 @pytest.mark.parametrize(
     ("backtest", "prediction"),
     [
@@ -159,6 +190,9 @@ def test_behaviour_segments_are_tight_ordered_and_reusable(spark, small_orders,
     mean_revenue = found.groupby("segment").total_revenue.mean()
 
     assert within <= 0.42 * (profiles**2).to_numpy().sum()
+    centres = profiles.groupby(found.segment).mean().to_numpy()
+    nearest = ((profiles.to_numpy()[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) + 1
+    assert (nearest == found.segment).all()
     assert list(mean_revenue.index) == [1, 2, 3, 4] and mean_revenue.is_monotonic_decreasing
     newcomers = small_table(spark, [(2, 60, 400_000), (1100, 1, 300)], "recency_days int, orders bigint, cents bigint")
     assert column_of(segments.assign_segments(newcomers, tmp_path), "segment") == [1, 4]
@@ -193,8 +227,7 @@ def test_risk_factors_equal_a_fit_on_single_orders(small_orders):
     assert_same_rows(fitted, brute_force_factors(frame_of(small_orders), 100))
 
 
-def test_risk_factors_are_the_same_when_the_cells_do_not_fit_in_memory(nine_orders, monkeypatch):
-    monkeypatch.setattr(risk_factors, "IN_MEMORY_CELLS", 0)
+def test_risk_factors_are_the_same_when_the_levels_are_too_many_to_broadcast(nine_orders, without_broadcasts):
     fitted = risk_factors.adjusted_failure_factors(nine_orders, max_passes=3)
     assert_same_rows(fitted, brute_force_factors(frame_of(nine_orders), 3))
 
@@ -241,3 +274,57 @@ def test_descriptive_models_give_no_rows_for_no_orders(no_orders, tmp_path):
     assert segments.customer_behaviour_segments(no_orders, tmp_path).isEmpty()
     assert risk_factors.adjusted_failure_factors(no_orders).isEmpty()
     assert root_causes.failure_root_cause_segments(no_orders).isEmpty()
+    assert decomposition.revenue_decomposition(no_orders).isEmpty()
+    assert recommendations.backtest_recommendations(no_orders, tmp_path).isEmpty()
+
+
+def test_recommendations_beat_the_best_sellers_on_the_held_out_period(medium_orders, tmp_path):
+    found = frame_of(recommendations.backtest_recommendations(medium_orders, tmp_path))
+    orders = frame_of(medium_orders)
+    is_past = orders.order_date <= orders.order_date.max() - timedelta(90)
+    later = orders[~is_past & orders.customer_id.isin(orders.customer_id[is_past])]
+    best_sellers = orders.product_category[is_past].value_counts().index[:3]
+    baseline = later.product_category.isin(best_sellers).groupby(later.customer_id).mean().mean()
+    hit_share = (found.later_category_orders / found.later_orders).sum() / later.customer_id.nunique()
+
+    assert len(found.drop_duplicates(["customer_id", "product_category"])) == 3 * orders.customer_id[is_past].nunique()
+    assert hit_share >= 1.1 * baseline
+    expected = {"rows": later.customer_id.nunique(), "best_sellers_hit_share": baseline, "hit_share": hit_share}
+    assert stored_quality(tmp_path) == pytest.approx(expected)
+
+
+def test_recommendations_blend_own_orders_with_best_sellers_and_ignore_later_ones(spark, tmp_path):
+    past = [order(0, 1, category="Maps")] * 6 + [order(0, 2, category="Rugs")] * 4 + [order(0, 3, category="Kites")]
+    later = [order(0, customer, "2024-06-01", name) for customer, name in [(3, "Rugs"), (3, "Bells"), (4, "Bells")] * 9]
+    found = recommendations.backtest_recommendations(samples.orders(spark, past + later), tmp_path, count=2)
+    first = [(1, 1, "Maps", 0, 0), (2, 1, "Rugs", 0, 0), (3, 1, "Maps", 18, 0)]
+    assert_same_rows(found, [*first, (1, 2, "Rugs", 0, 0), (2, 2, "Maps", 0, 0), (3, 2, "Rugs", 18, 9)])
+
+
+def test_decomposition_finds_a_weekly_pattern_and_a_burst(spark):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(140)]
+    placed = [order(0, day=str(day), value="80" if day.weekday() == 5 else "10") for day in days]
+    placed.append(order(0, day="2024-02-14", category="Rugs", value="140"))
+    parts = frame_of(decomposition.revenue_decomposition(samples.orders(spark, placed))).fillna("overall")
+    steady = parts[parts.product_category == "Maps"]
+
+    assert len(parts) == 3 * 140 and set(steady.trend) == {20} and set(steady.weekday_factor) == {0.5, 4}
+    assert np.allclose(*parts.groupby("product_category")[["revenue", "expected_revenue"]].sum().to_numpy().T)
+    spikes = parts[parts.spike]
+    assert sorted(spikes.product_category) == ["Rugs", "overall"] and set(spikes.order_date) == {date(2024, 2, 14)}
+
+
+def test_the_model_queries_return_one_row_per_key(spark, small_dir):
+    keys = {
+        queries.spend_tier_clusters: ["customer_id"],
+        queries.customer_behaviour_segments: ["customer_id"],
+        queries.adjusted_failure_factors: ["dimension", "level"],
+        queries.failure_root_cause_segments: ["rule"],
+        queries.delivery_failure_model: ["order_id"],
+        queries.repeat_purchase_model: ["customer_id"],
+        queries.customer_value_forecast: ["customer_id"],
+        queries.daily_demand_forecast: ["product_category", "order_date"],
+        queries.category_recommendations: ["customer_id", "rank"],
+    }
+    for query, result in side_by_side(spark, lambda query: frame_of(query(spark, small_dir)), keys).items():
+        assert len(result) and not result.duplicated(keys[query]).any(), query.__name__
