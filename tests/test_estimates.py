@@ -3,12 +3,14 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
 from orderlens.operators import estimates
 from orderlens.operators.sampling import stratified_sample
 from orderlens.queries import estimates as queries
+from orderlens.sources.csv_files import read_csv
 from tests import samples
 from tests.compare import assert_same_rows, column_of
 from tests.samples import order
@@ -45,6 +47,9 @@ def test_value_bands_are_exact_for_the_bounds_they_report(spark, medium_dir, ord
     starts = [bisect_left(values, band.lower_bound) for band in bands] + [len(values)]
     members = [values[start:end] for start, end in pairwise(starts)]
     assert [(band.orders, band.total_revenue) for band in bands] == [(len(part), sum(part)) for part in members]
+    failed = sorted(row.order_value for row in order_rows if not row.delivered)
+    failed_below = [bisect_left(failed, band.lower_bound) for band in bands] + [len(failed)]
+    assert [band.failed_deliveries for band in bands] == [end - start for start, end in pairwise(failed_below)]
 
 
 def test_empty_bands_are_listed(spark, no_orders):
@@ -97,3 +102,9 @@ def test_sample_depends_neither_on_partitioning_nor_on_the_first_bar(spark, with
     usual = stratified_sample(orders, per_stratum=10)
     assert usual.count() == 13
     assert_same_rows(stratified_sample(orders.repartition(3), per_stratum=10, head_start=0.4), usual)
+
+
+def test_the_sample_is_written_as_csv_exactly_as_it_is_returned(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "Scratch", lambda _: SimpleNamespace(folder=tmp_path))
+    sample = queries.dashboard_sample_extract(spark, small_dir)
+    assert_same_rows(read_csv(spark, tmp_path, "order_sample", sample.schema), sample)

@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 
 from orderlens.operators import (
+    cleaning,
     cohorts,
     concentration,
+    cube,
     customers,
     delivery,
     exploration,
@@ -18,9 +20,10 @@ from orderlens.operators import (
 )
 from orderlens.operators.findings import key_findings
 from orderlens.plans.dashboard import view_rows
+from orderlens.queries.index import all_queries
 from orderlens.sources.tables import small_table
 from tests import samples
-from tests.compare import column_of, columns_of, rows_of
+from tests.compare import assert_same_rows, column_of, columns_of, rows_of
 from tests.samples import order
 
 
@@ -148,3 +151,65 @@ def test_profiling_takes_any_table(spark):
 )
 def test_reports_on_an_empty_table(no_orders, report, expected):
     assert rows_of(report(no_orders)) == expected
+
+
+def test_only_case_outer_spaces_and_unicode_form_make_a_name_a_variant(spark):
+    different = ["びょういん", "びよういん", "ビヨウイン", "Cafe", "Caf\u00e9\x01", "Ｃａｆｅ"]
+    names = [*["Caf\u00e9"] * 2, "Cafe\u0301", " CAF\u00c9 ", *["\u30ac"] * 2, "\u30ab\u3099", *different]
+    variants = cleaning.name_variants(samples.orders(spark, [order(1, category=name) for name in names]))
+    expected = [("Cafe\u0301", "Caf\u00e9"), (" CAF\u00c9 ", "Caf\u00e9"), ("\u30ab\u3099", "\u30ac")]
+    assert_same_rows(variants.select("name", "usual_name"), expected)
+
+
+def test_scores_count_the_customers_who_are_strictly_worse(nine_orders):
+    scores = customers.customer_rfm_scores(nine_orders).drop("total_orders", "total_revenue")
+    expected = [(1, 320, 1, 4, 2), (2, 393, 1, 2, 2), (3, 319, 2, 1, 1), (4, 59, 3, 2, 4), (5, 0, 4, 1, 1)]
+    assert_same_rows(scores, expected)
+
+
+def test_the_retention_curve_counts_only_cohorts_old_enough(nine_orders):
+    curve = columns_of(cohorts.retention_curve(nine_orders).orderBy("month_number"))
+    assert curve["eligible_customers"] == [5, 4, 4, 3, 3, 3, 3, 3, 3, 3, 3, 2, 2, 2]
+    assert curve["retention_rate_pct"] == ["100.0", "50.0", "0.0", "33.3", *["0.0"] * 10]
+
+
+def test_association_of_failure_with_category_and_method(nine_orders):
+    tests = {row[0]: row[1:] for row in rows_of(delivery.delivery_association_tests(nine_orders))}
+    assert tests["product_category"] == pytest.approx((1, 0.225, math.sqrt(0.025)))
+    assert tests["payment_method"] == pytest.approx((2, 5.25, math.sqrt(5.25 / 9)))
+
+
+def test_subtotals_of_the_cube_count_each_customer_once(nine_orders):
+    subtotals = cube.failure_cube(nine_orders).where("dow_number IS NULL AND value_band IS NULL")
+    cells = {row[:2]: tuple(map(str, row[4:])) for row in rows_of(subtotals)}
+    assert len(cells) == 1 + 2 + 3 + 5
+    assert cells[None, None] == ("9", "5", "407.25", "3", "230.00", "33.3")
+    assert cells["Maps", None] == ("5", "3", "300.00", "2", "230.00", "40.0")
+    assert cells["Maps", "Cheque"] == ("4", "2", "100.00", "1", "30.00", "25.0")
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
+    [
+        ("revenue_trend", "month"),
+        ("cohort_retention", "cohort_month, month_number"),
+        ("customer_ltv_ranking", "revenue_rank"),
+        ("customer_pareto", "revenue_rank"),
+        ("category_performance", "-total_revenue"),
+        ("payment_delivery", "delivery_rate_pct"),
+        ("weekday_pattern", "dow_number"),
+        ("failure_heatmap", "product_category, year_month"),
+        ("order_value_bands", "-avg_order_value"),
+        ("daily_series", "order_date"),
+        ("monthly_summary", "year_month"),
+        ("delivery_by_category", "isnull(delivery_rate_pct), -nvl(delivery_rate_pct, 0)"),
+        ("revenue_by_payment", "-total_revenue"),
+        ("payment_distribution", "-order_count"),
+        ("category_distribution", "-order_count"),
+        ("v_payment_analysis", "delivery_rate_pct"),
+        ("v_customer_ltv_segments", "-total_revenue"),
+    ],
+)
+def test_reports_come_in_their_order(spark, small_dir, name, keys):
+    places = column_of(all_queries()[name](spark, small_dir).selectExpr(f"struct({keys}) AS place"), "place")
+    assert len(places) > 1 and places == sorted(places)
