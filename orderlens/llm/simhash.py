@@ -70,7 +70,9 @@ def _tiles(distinct: DataFrame, tile_side: int) -> DataFrame:
     """
     entries = distinct.mapInArrow(_key_rows, "key int, fingerprint bigint, is_home boolean")
     sizes = entries.groupBy("key").agg(F.count("*").alias("probes"), F.count_if("is_home").alias("homes"))
-    sized = join_lookup(entries, store_summary(sizes.where(F.col("probes") > tile_side)), ["key"], "probes", "left")
+    # The hint keeps the counting spread over all partitions, although its result goes into few files.
+    crowded = store_summary(sizes.where(F.col("probes") > tile_side).hint("rebalance"))
+    sized = join_lookup(entries, crowded, ["key"], "probes", "left")
     rows, columns = (F.greatest(F.ceil(F.col(count) / tile_side), F.lit(1)) for count in ("probes", "homes"))
     own_row, own_column = (F.pmod(F.xxhash64("fingerprint"), count) for count in (rows, columns))
     # Steps below zero walk down the fingerprint's column, and the others along its row.
