@@ -3,7 +3,9 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,9 @@ def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame
     spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     own = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        # Spark refuses settings that hold for the whole application. Those need no copy.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
     stream.createGlobalTempView(view)
     try:
         return own.readStream.table(f"global_temp.{view}")

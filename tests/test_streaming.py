@@ -120,3 +120,12 @@ def test_a_small_batch_reads_few_rows_however_long_the_history(spark, deliver, r
     start = [samples.orders(spark, [order(number) for number in range(3000)])] * (job_class is CategoryScorecard)
     deliver(job_class, arrivals(range(3000), 1), *start)
     assert 3 <= rows_read(lambda: deliver(job_class, arrivals([0, 2999, 4000], 2), *start)) < 100
+
+
+def test_the_folders_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderlens.streaming.job.FOLDERS_PER_MERGE", 2)
+    rows = str(tmp_path / "rows")
+    samples.landing(spark, [text_row(number, str(number)) for number in range(4)]).coalesce(1).write.parquet(rows)
+    job = OrderIngest(spark, tmp_path / "job", partitions=1)
+    assert job.catch_up(replay(spark, rows, batches=4)).count() == 4
+    assert len(job.orders.current().paths()) == len(job.quarantine.current().paths()) == 1
