@@ -58,8 +58,10 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     parts = pc.ascii_split_whitespace(texts)
     words, owners = parts.flatten(), pc.list_parent_indices(parts)
     is_word = pc.greater(pc.binary_length(words), 0)
-    encoded = words.filter(is_word).dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), owners.filter(is_word).to_numpy()
+    if is_word.false_count:
+        words, owners = words.filter(is_word), owners.filter(is_word)
+    encoded = words.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp), owners.to_numpy()
 
 
 def positions_in(values: pa.Array, known: pa.Array) -> np.ndarray:

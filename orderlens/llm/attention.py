@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderlens.llm.arrays import offsets_of, ranges
+from orderlens.llm.arrays import offsets_of
 
 RUN_TOKENS = 512
 _LOGIT_LIMIT = 30.0
@@ -73,11 +73,13 @@ class _Prediction:
         sizes, places = np.diff(bounds), np.arange(len(targets))
         in_class = targets * np.repeat(sizes, sizes) - np.repeat(starts[:-1] * sizes + bounds[:-1], sizes)
         self._cells = (np.repeat(np.arange(classes) * len(targets), sizes) + places, in_class + places)
-        self._output, self._hidden = output, hidden
-        # Shifting the logits costs two more passes, and is needed only if a sum comes near the limits of a float.
-        with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        # Measuring each block's logits from its first changes no chance, but keeps every sum at 1 or more.
+        firsts = np.append(0, classes + starts)
+        self._output, self._hidden = output - np.repeat(output[firsts[:-1]], np.diff(firsts), axis=0), hidden
+        # Shifting by each token's highest logit costs two more passes, and is needed only if a sum nearly overflows.
+        with np.errstate(over="ignore", invalid="ignore"):
             self._evaluate(shifted=False)
-        if not 1e-18 < self._totals.min(initial=1) <= self._totals.max(initial=1) < 1e30:
+        if not self._totals.max(initial=1) < 1e30:
             self._evaluate(shifted=True)
 
     def _evaluate(self, shifted: bool) -> None:
@@ -186,9 +188,10 @@ class AttentionModel:
         Padding stands before each text, so attention never reaches another. Rows overlap by a stride of context.
         """
         stride, padding = self.shape.stride, self.vocabulary.padding
-        ends, step = np.cumsum(lengths + stride + 1), RUN_TOKENS - stride
-        stream = np.full(ends[-1] // step * step + RUN_TOKENS + 1, padding, np.int32)
-        stream[ranges(ends - lengths, lengths)] = symbols
+        stretches, step = np.column_stack([np.full_like(lengths, stride + 1), lengths]), RUN_TOKENS - stride
+        is_text = np.tile([False, True], len(lengths)).repeat(stretches.ravel())
+        stream = np.full(len(is_text) // step * step + RUN_TOKENS + 1, padding, np.int32)
+        stream[: len(is_text)][is_text] = symbols
         rows = sliding_window_view(stream, RUN_TOKENS + 1)[::step]
         targets = rows[:, 1:].copy()
         targets[:, :stride] = padding
@@ -209,7 +212,7 @@ class AttentionModel:
 
         both = np.empty((2, len(inputs), self.shape.width), self.parameters.dtype)
         attention = _Attention(layers, layers.embedding.take(inputs, axis=0, out=both[0], mode="clip"), both[1])
-        rows = np.column_stack([by_class, by_class + len(inputs)]) + self.shape.stride
+        rows = np.column_stack([by_class + self.shape.stride, by_class + (len(inputs) + self.shape.stride)])
         features = both.reshape(-1, self.shape.width).take(rows, axis=0).reshape(-1, 2 * self.shape.width)
         hidden = layers.hidden @ features.T
         hidden += layers.hidden_bias

@@ -180,9 +180,9 @@ def _scored_rows(
         inputs, targets = model.runs(symbols, lengths)
         steps = (slice(start, start + _RUNS_AT_ONCE) for start in range(0, len(inputs), _RUNS_AT_ONCE))
         chances = np.concatenate([model.chances(inputs[runs], targets[runs]) for runs in steps])
-        logs = np.log10(np.maximum(chances, np.finfo(chances.dtype).tiny))
+        logs = np.log10(chances.clip(np.finfo(chances.dtype).tiny, 1, out=chances), out=chances)
         logs[symbols == model.vocabulary.unseen] -= math.log10(model.vocabulary.unseen_ids)
-        scores = np.add.reduceat(logs, offsets_of(lengths)[:-1], dtype=float)
+        scores = np.add.reduceat(logs, offsets_of(lengths)[:-1]).astype(float)
         yield batch.drop_columns("subwords").append_column("score", pa.array(scores))
 
 
