@@ -1,5 +1,7 @@
 """What all operators agree on about a table of documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, int |
     return stored, observation.get["figure"] or 0
 
 
-def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
+def keep_chosen(docs: DataFrame, choices: DataFrame, key_of_row: Callable[[], Column] = document_key) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns, a repeated row only once.
 
     ``choices`` has one row for each row of ``docs``: its ``document`` key and whether it ``stays``. Only the exceptions
@@ -70,7 +72,7 @@ def keep_chosen(docs: DataFrame, choices: DataFrame) -> DataFrame:
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     per_key = choices.groupBy(F.col("document").alias(key), "stays").count()
     exceptions, repeated = materialize_with(in_few_files(per_key.where("count > 1 OR NOT stays")), F.count_if("stays"))
-    keyed = docs.withColumn(key, document_key())
+    keyed = docs.withColumn(key, key_of_row())
     kept = keyed.join(broadcast_if_small(exceptions.select(key)), key, "left_anti")
     if repeated:
         repeats = keyed.join(broadcast_if_small(exceptions.where("stays").select(key)), key, "left_semi")

@@ -17,9 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import WORD, document_key, materialize_with, unused_name, whole_text
+from orderlens.llm.corpus import (
+    WORD,
+    document_key,
+    keep_chosen,
+    materialize_with,
+    store_summary,
+    unused_name,
+    whole_text,
+)
 from orderlens.llm.shard_tree import deal_slots
-from orderlens.operators.joins import broadcast_if_small, join_lookup
+from orderlens.operators.joins import join_lookup
 from orderlens.sources.scratch import materialize
 
 # A prime above any block quota, so multiplying by it permutes a source's blocks.
@@ -49,6 +57,7 @@ class MixPlan:
 
     ``documents`` has one ``row`` number per input row, with ``doc_id``, ``size``, ``source_size`` and ``target``.
     ``draws`` has one line each time that a ``row`` is taken, with its ``shard`` and its ``place``, a sort key there.
+    Both carry the ``document`` key by which a row is found again.
     """
 
     documents: DataFrame
@@ -130,7 +139,7 @@ def plan_mix(docs: DataFrame, recipe: MixRecipe) -> MixPlan:
     place = F.xxhash64(F.lit(recipe.seed), "source_number", word).alias("place")
     draws = copies.withColumn("slot", slot).join(slots, ["source_number", "slot"])
     return MixPlan(
-        documents.select("row", "document.doc_id", "size", "source_size", "target"),
+        documents.select("row", "document", "document.doc_id", "size", "source_size", "target"),
         draws.select("row", "document", "shard", place),
     )
 
@@ -147,13 +156,13 @@ def mix_sources(docs: DataFrame, recipe: MixRecipe, shard_column: str | None = N
 
     With ``shard_column`` the shard's number is added under that name, replacing any column that has it.
     """
-    key, shard, place, copy = (unused_name(docs, name) for name in ("document", "mix_shard", "place", "copy"))
-    draws = materialize(plan_mix(docs, recipe).draws.drop("row").toDF(key, shard, place))
-    drawn = docs.withColumn(key, _row_key()).join(broadcast_if_small(draws), key).drop(key).repartition(shard)
-    # Repeated rows share a key, so each meets the draws of all of them. One row per draw stays.
-    per_draw = Window.partitionBy(shard, place).orderBy(place)
-    mixed = drawn.withColumn(copy, F.row_number().over(per_draw)).where(F.col(copy) == 1)
-    mixed = mixed.sortWithinPartitions(shard, place).drop(place, copy)
+    key, shard, place = (unused_name(docs, name) for name in ("document", "mix_shard", "place"))
+    plan = plan_mix(docs, recipe)
+    draws = store_summary(plan.draws.drop("row").toDF(key, shard, place))
+    # Repeated rows share a key. One of them serves the draws of all, or each would meet every draw.
+    once = keep_chosen(docs, plan.documents.select("document", F.lit(True).alias("stays")), _row_key)
+    drawn = once.withColumn(key, _row_key()).join(draws, key).drop(key)
+    mixed = drawn.repartition(shard).sortWithinPartitions(shard, place).drop(place)
     if shard_column is None:
         return mixed.drop(shard)
     return mixed.withColumn(place, F.col(shard)).drop(shard, shard_column).withColumnRenamed(place, shard_column)
