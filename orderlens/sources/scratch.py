@@ -43,10 +43,10 @@ class Scratch:
         self._file_system.mkdirs(self._own_path)
         self._file_system.deleteOnExit(self._own_path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and return a DataFrame that reads the stored result."""
         location = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(location)
+        rows.write.parquet(location, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(location)
 
     def __enter__(self) -> "Scratch":
@@ -71,6 +71,6 @@ def temporary_results(spark: SparkSession) -> Iterator[Scratch]:
             _TEMPORARY.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and keep them until the ``temporary_results`` block ends, or else the application."""
-    return (_TEMPORARY.get() or Scratch(rows.sparkSession)).keep(rows)
+    return (_TEMPORARY.get() or Scratch(rows.sparkSession)).keep(rows, partition_by)
