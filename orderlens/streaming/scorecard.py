@@ -1,6 +1,7 @@
 """The category scorecard under a stream of order changes."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +17,16 @@ from orderlens.streaming.job import KeyedStreamJob, batch_tag
 _CATEGORY = "product_category"
 # Usable changes have a key per order. An unusable one has a key of its own, by which a repeat of it is recognised.
 _STATE_KEY = ["order_id", "unusable_id"]
+_BATCHES_AT_ONCE = 100
 
 
 def _latest_in_each_task(changes: DataFrame) -> DataFrame:
-    """Keep the latest change of each key among the rows of a task, so that a busy order floods no task and no state."""
+    """Keep the latest change of each key in every million rows, so that a busy order floods no task and no state."""
     keys, sequence = _STATE_KEY, [(name, "ascending") for name in CHANGE_SEQUENCE]
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches).sort_by(sequence)
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            rows = pa.Table.from_batches(some).sort_by(sequence)
             places = rows.select(keys).append_column("place", pa.array(range(len(rows))))
             yield from rows.take(places.group_by(keys).aggregate([("place", "max")])["place_max"]).to_batches()
 
