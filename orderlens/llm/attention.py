@@ -47,7 +47,8 @@ class Vocabulary:
         self.counts = np.append(counts[seen], 1 + np.count_nonzero(counts == 1))
         # Classes with equal sums of root counts make the expected size of the second softmax least.
         roots = np.sqrt(self.counts)
-        _, class_of, sizes = np.unique((roots.cumsum() - roots) * classes // roots.sum(), False, True, True)
+        bins = (roots.cumsum() - roots) * classes // roots.sum()
+        _, class_of, sizes = np.unique(bins, return_inverse=True, return_counts=True)
         self.class_starts = offsets_of(sizes)
         self.class_of = np.append(class_of, len(sizes)).astype(np.uint16)
 
@@ -75,7 +76,10 @@ class _Prediction:
         self._cells = (np.repeat(np.arange(classes) * len(targets), sizes) + places, in_class + places)
         # Measuring each block's logits from its first changes no chance, but keeps every sum at 1 or more.
         firsts = np.append(0, classes + starts)
-        self._output, self._hidden = output - np.repeat(output[firsts[:-1]], np.diff(firsts), axis=0), hidden
+        self._output, self._hidden = output, hidden
+        self._weights = np.repeat(-output[firsts[:-1]], np.diff(firsts), axis=0)
+        self._weights += output
+        self._weights *= _LOG2_E
         # Shifting by each token's highest logit costs two more passes, and is needed only if a sum nearly overflows.
         with np.errstate(over="ignore", invalid="ignore"):
             self._evaluate(shifted=False)
@@ -83,7 +87,7 @@ class _Prediction:
             self._evaluate(shifted=True)
 
     def _evaluate(self, shifted: bool) -> None:
-        weights, ones, self._odds = self._output * _LOG2_E, np.ones_like(self._output[:, 0]), []
+        weights, ones, self._odds = self._weights, np.ones_like(self._output[:, 0]), []
         self.chances, self._totals = np.empty((2, 2, self._hidden.shape[1]), weights.dtype)
         for step, outputs, tokens in self._blocks:
             odds = weights[outputs] @ self._hidden[:, tokens]
@@ -154,8 +158,21 @@ class _Attention:
         return at_embedded.reshape(-1, width)
 
 
+def _through_hidden(
+    layers: SimpleNamespace, at_hidden: np.ndarray, hidden: np.ndarray, features: np.ndarray, slopes: SimpleNamespace
+) -> np.ndarray:
+    """Fill in the hidden layer's slopes. Give those at both halves of its input, and a row of zeros for padding."""
+    at_hidden *= hidden > 0
+    at_hidden[-1] = 0
+    slopes.hidden[:] = at_hidden @ features
+    slopes.hidden_bias[:, 0] = at_hidden.sum(axis=1)
+    at_features = np.zeros((2, len(features) + 1, features.shape[1] // 2), hidden.dtype)
+    np.matmul(at_hidden.T, np.stack(np.hsplit(layers.hidden, 2)), out=at_features[:, :-1])
+    return at_features
+
+
 class AttentionModel:
-    """The model's ``parameters`` as one flat array. A new model predicts the symbols by their frequency alone."""
+    """The model's ``parameters`` as one flat array, output layer last. A new model predicts by frequency alone."""
 
     def __init__(self, vocabulary: Vocabulary, shape: Shape, seed: int = 0):
         self.vocabulary, self.shape = vocabulary, shape
@@ -173,6 +190,7 @@ class AttentionModel:
         for layer, spread in ((layers.embedding, 0.5), (layers.query, 0.05), (layers.hidden, 0.2)):
             layer[:] = random.normal(0, spread, layer.shape)
         layers.nearness[:] = -np.abs(np.arange(shape.stride + 1) - 1)
+        self.output_size = layers.output.size
         class_counts = np.add.reduceat(vocabulary.counts, vocabulary.class_starts[:-1])
         within_class = vocabulary.counts / class_counts[vocabulary.class_of[:-1]]
         layers.output[:, -1] = np.log(np.append(class_counts / class_counts.sum(), within_class))
@@ -202,7 +220,7 @@ class AttentionModel:
     ) -> np.ndarray:
         """The probability of each target of some runs, padding left out.
 
-        A zeroed ``gradient``, if given, is filled with that of the targets' summed negative log probability: for all
+        A ``gradient``, if given, is filled with that of the targets' summed negative log probability: for all
         layers, or with ``output_only`` for the last.
         """
         layers, slopes = self._layers(self.parameters), None if gradient is None else self._layers(gradient)
@@ -228,14 +246,7 @@ class AttentionModel:
         elif slopes is not None:
             at_steps = np.empty((2, *hidden.shape), hidden.dtype)
             prediction.backward(slopes.output, at_steps)
-            at_hidden = np.add(*at_steps, out=at_steps[0])
-            at_hidden *= hidden > 0
-            at_hidden[-1] = 0
-            slopes.hidden[:] = at_hidden @ features
-            slopes.hidden_bias[:, 0] = at_hidden.sum(axis=1)
-            # Padding takes its slopes from a row of zeros at the end.
-            at_features = np.zeros((2, len(by_class) + 1, self.shape.width), hidden.dtype)
-            np.matmul(at_hidden.T, np.stack(np.hsplit(layers.hidden, 2)), out=at_features[:, :-1])
+            at_features = _through_hidden(layers, np.add(*at_steps, out=at_steps[0]), hidden, features, slopes)
             in_text_order = np.full(len(targets), len(by_class))
             in_text_order[by_class] = np.arange(len(by_class))
             at_embedded = attention.backward(*at_features.take(in_text_order, axis=1), slopes)

@@ -32,7 +32,7 @@ from orderlens.sources.scratch import materialize
 # of all common words, which are broadcast, and how often any other word occurs, which is joined.
 COMMON_SHARE = 2**-22
 _COMMON_BYTES = 24
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**23
 _RUNS_AT_ONCE = 24
 _ENTRIES_PER_ROW = 32
 _LOTS = 64
@@ -60,7 +60,7 @@ def _id_type(tokenizer: SharedTokenizer) -> np.dtype:
 
 
 def _word_count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 4 * _SLICE_BYTES):
+    for batch in text_slices(batches, 2 * _SLICE_BYTES):
         counts = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten().value_counts()
         yield pa.record_batch(counts.flatten(), ["word", "count"])
 
@@ -98,7 +98,10 @@ def _encoded_rows(
 
 
 def _encode(docs: DataFrame, counts: DataFrame, is_common: Column, tokenizer: SharedTokenizer) -> DataFrame:
-    """Store each row's ``subwords``, its common words' summed log10(count + 1), and its ``rare_words`` for a join."""
+    """Store each row's ``subwords``, its common words' summed log10(count + 1), and its ``rare_words`` for a join.
+
+    Training rows are stored by the ``first_lot`` of their round, so that a round opens only its own files.
+    """
     common = counts.where(is_common).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (common["word"].combine_chunks(), np.log10(common["count"].to_numpy() + 1))
@@ -107,12 +110,14 @@ def _encode(docs: DataFrame, counts: DataFrame, is_common: Column, tokenizer: Sh
         "doc_id bigint, held_out boolean, words bigint, common_log double, rare_words array<string>, subwords binary"
     )
     encoded = docs.mapInArrow(partial(_encoded_rows, tokenizer=tokenizer, common=shared), columns)
+    lot = F.pmod(F.xxhash64("doc_id", "words"), F.lit(_LOTS))
+    starts = [lesson.lots.start for lesson in (*_OPENING_ROUNDS, _CLOSING_ROUND)]
     derived = {
         "row": F.monotonically_increasing_id(),
-        "lot": F.pmod(F.xxhash64("doc_id", "words"), F.lit(_LOTS)),
         "common_words": F.col("words") - F.size("rare_words"),
+        "first_lot": F.when(~F.col("held_out"), F.greatest(*(F.when(lot >= start, start) for start in starts))),
     }
-    return materialize(encoded.withColumns(derived))
+    return materialize(encoded.withColumns(derived), partition_by="first_lot")
 
 
 def _id_slices(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple]:
@@ -142,13 +147,13 @@ def _trained_change(
 ) -> np.ndarray:
     """Train a copy on one task's rows. Gives its change times the tokens it read, and then that number of tokens."""
     model, random, tokens = copy.deepcopy(start), np.random.default_rng(0), 0
-    optimizer = Adam(model.parameters, lesson.rate)
+    learning = slice(-model.output_size if lesson.output_only else 0, None)
+    optimizer, gradient = Adam(model.parameters[learning], lesson.rate), np.zeros_like(model.parameters)
     for _, ids, lengths in _id_slices(batches, id_type):
         inputs, targets = model.runs(model.vocabulary.symbol_of.take(ids), lengths)
         for runs in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / lesson.runs_per_step)):
-            gradient = np.zeros_like(model.parameters)
             tokens += len(model.chances(inputs[runs], targets[runs], gradient, lesson.output_only))
-            optimizer.step(gradient)
+            optimizer.step(gradient[learning])
     return np.append((model.parameters - start.parameters).astype(float), 1) * tokens
 
 
@@ -165,7 +170,7 @@ def _train(training: DataFrame, tokenizer: SharedTokenizer, shape: Shape) -> Att
         return model
     epochs = min(math.ceil(_ENOUGH_SUBWORDS / counts.sum()), _MOST_EPOCHS)
     for lesson in (*_OPENING_ROUNDS, *[_FURTHER_EPOCH] * (epochs - 1), _CLOSING_ROUND):
-        rows = training.where(F.col("lot").between(lesson.lots[0], lesson.lots[-1])).select("subwords")
+        rows = training.where(F.col("first_lot").between(lesson.lots[0], lesson.lots[-1])).select("subwords")
         change_of_task = partial(_trained_change, start=model, lesson=lesson, id_type=id_type)
         total = _summed(rows, change_of_task, model.parameters.size + 1)
         model.parameters += total[:-1] / max(total[-1], 1)
@@ -204,8 +209,8 @@ def score_documents(
     is_common = F.col("count") >= F.ceil(F.octet_length("word") / _COMMON_BYTES) * (train_tokens * COMMON_SHARE)
     encoded = _encode(docs, counts, is_common, tokenizer)
 
-    model = _train(encoded.where("NOT held_out"), tokenizer, shape)
-    to_score = encoded.drop("rare_words", "lot")
+    model = _train(encoded.where("first_lot IS NOT NULL"), tokenizer, shape)
+    to_score = encoded.drop("rare_words", "first_lot")
     columns = to_score.drop("subwords").withColumn("score", F.lit(0.0)).schema
     scored = to_score.mapInArrow(partial(_scored_rows, model=model, id_type=_id_type(tokenizer)), columns)
 
