@@ -22,9 +22,9 @@ MEASURES = {
 }
 
 
-def measure(rows: DataFrame, name: str) -> Column:
-    """What one row, be it an order or a row of a tally, adds to one of the ``MEASURES``."""
-    return F.expr(name if set(MEASURES) <= set(rows.columns) else MEASURES[name])
+def measure(rows: DataFrame, name: str) -> str:
+    """SQL for what one row, be it an order or a row of a tally, adds to one of the ``MEASURES``."""
+    return name if set(MEASURES) <= set(rows.columns) else MEASURES[name]
 
 
 def tally(rows: DataFrame, *keys: Column | str, **aggregates: Column) -> DataFrame:
@@ -33,7 +33,7 @@ def tally(rows: DataFrame, *keys: Column | str, **aggregates: Column) -> DataFra
     Spark combines the sums before the shuffle, so a key's share of the rows does not matter, and it drops the
     measures that a report leaves unused together with the columns behind them.
     """
-    sums = [F.coalesce(F.sum(measure(rows, name)), F.lit(0)).alias(name) for name in MEASURES]
+    sums = [F.expr(f"coalesce(sum({measure(rows, name)}), 0) AS {name}") for name in MEASURES]
     return rows.groupBy(*keys).agg(*sums, *[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
