@@ -3,8 +3,10 @@
 A turn is written as ``<turn>role``, a line break, its text and ``</turn>``. Inside roles and texts ``&`` and ``<`` are
 written as ``&amp;`` and ``&lt;``, so no text can open or close a turn, and every text can be read back exactly.
 
-An example holds its whole prefix, so a conversation has to fit in one row, and its examples together grow with the
-square of its length. Conversations are shuffled once, before they are expanded.
+An example holds its whole prefix, so a conversation's examples together grow with the square of its length. A long
+conversation is therefore cut into *sections* by turn number. The sections go to different tasks, where each is
+formatted and expanded into its part of every example that holds it. Only counts of replies pass between sections, and
+texts are shuffled once, before they are expanded.
 """
 
 from collections.abc import Iterable
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<turn>", "</turn>\n"
+SECTION_TURNS = 256
+_AFTER_ALL_TURNS = 2**63 - 1
 _TEXT_ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 
@@ -26,41 +30,85 @@ def _unescaped(text: Column) -> Column:
     return _replaced(text, [(escaped, plain) for plain, escaped in reversed(_ROLE_ESCAPES)])
 
 
+def _formatted_sections(turns: DataFrame) -> DataFrame:
+    """Per ``section`` its ``whole`` text, its ``size``, and where each of its ``replies`` starts and its turn ends."""
+    opening = F.concat(F.lit(TURN_START), _replaced(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
+    rest = F.concat(_replaced(F.col("text"), _TEXT_ESCAPES), F.lit(TURN_END))
+    in_order = Window.partitionBy("section").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    end = F.sum(F.length(opening) + F.length(rest)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    written = F.struct("end", F.concat(opening, rest).alias("turn"))
+    reply = F.when(F.col("is_reply"), F.struct((F.col("end") - F.length(rest)).alias("start"), "end"))
+    return turns.withColumn("end", end).groupBy("section").agg(
+        F.array_join(F.sort_array(F.collect_list(written))["turn"], "").alias("whole"),
+        F.max("end").alias("size"),
+        F.sort_array(F.collect_list(reply)).alias("replies"),
+    )
+
+
+def _example_ranges(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Per ``section`` the ``first`` and ``last`` example that holds it, and which ``part`` of them it is."""
+    final_turn = F.max(F.struct(F.col("turn").isNull(), "turn", "role", "is_reply"))
+    counted = turns.groupBy("section").agg(F.count_if("is_reply").alias("count"), final_turn.alias("final_turn"))
+    in_order = Window.partitionBy("section.conv_id").orderBy("section.number")
+    conversation = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_extra_example = ~F.last("final_turn.is_reply").over(conversation) & keep_unanswered
+    return counted.select(
+        "section",
+        (F.row_number().over(in_order) - 1).alias("part"),
+        (F.sum("count").over(in_order) - F.col("count")).cast("int").alias("first"),
+        (F.sum("count").over(conversation) + has_extra_example.cast("int") - 1).cast("int").alias("last"),
+    ).where(F.col("first") <= F.col("last"))
+
+
+def _expanded(turns: DataFrame, section_number: Column, trained_role: str, keep_unanswered: bool) -> DataFrame:
+    section = F.struct("conv_id", section_number.alias("number")).alias("section")
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    turns = turns.select(section, "turn", role, text).withColumn("is_reply", F.col("role") == trained_role)
+    # The hint keeps the expansion in the sections' own tasks; the ranges come out of one task per conversation.
+    ranges = _example_ranges(turns, keep_unanswered).hint("shuffle_hash")
+    sections = _formatted_sections(turns).join(ranges, "section")
+    reply = F.get("replies", F.col("example") - F.col("first"))
+    length = F.coalesce(reply.end, "size")
+    loss_end = length - len(TURN_END)
+    return sections.withColumn("example", F.explode(F.sequence("first", "last"))).select(
+        "section.conv_id",
+        "example",
+        (F.col("example") == F.col("last")).alias("is_last"),
+        "part",
+        length.alias("length"),
+        F.when(reply.isNull(), F.col("whole")).otherwise(F.left("whole", reply.end)).alias("text"),
+        F.coalesce(reply.start, loss_end).alias("loss_start"),
+        loss_end.alias("loss_end"),
+    )
+
+
 def prefix_examples(turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
-    """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into examples.
+    """Expand rows of ``conv_id``, ``turn``, ``role`` and ``text`` into examples of one row each.
 
     Gives ``conv_id``, ``example`` (from 0), whether it ``is_last``, the formatted ``text``, and the code points from
     ``loss_start`` up to ``loss_end`` as the only trainable part: the text of the reply that ends the example. With
     ``keep_unanswered``, a conversation that does not end on a reply gets a last example that holds all of it and trains
-    nothing.
+    nothing. Where a conversation may not fit in one row, use ``prefix_example_parts``.
 
     Turns go by ``turn``, null last, and then by role and text. A null role or text is empty, a repeated row is a
     repeated turn, and rows with a null ``conv_id`` form one conversation.
     """
-    turns = turns.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string"))
-    opening = F.concat(F.lit(TURN_START), _replaced(F.col("role"), _ROLE_ESCAPES), F.lit("\n"))
-    written = F.concat(opening, _replaced(F.col("text"), _TEXT_ESCAPES), F.lit(TURN_END))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = turns.fillna("", ["role", "text"]).withColumns(
-        {"end": so_far, "is_last": F.lead("role").over(in_order).isNull()}
-    )
-    is_reply, loss_end = F.col("role") == trained_role, F.col("end") - len(TURN_END)
-    loss_start = F.when(is_reply, F.col("end") - F.length(written) + F.length(opening)).otherwise(loss_end)
-    target = F.struct("end", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
-    conversations = placed.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", written.alias("turn"))))["turn"], "").alias("whole"),
-        F.sort_array(F.collect_list(F.when(is_reply | F.col("is_last") & keep_unanswered, target))).alias("targets"),
-    )
-    last = (F.size("targets") - 1).alias("last")
-    return conversations.select("conv_id", "whole", last, F.posexplode("targets").alias("example", "target")).select(
-        "conv_id",
-        "example",
-        (F.col("example") == F.col("last")).alias("is_last"),
-        F.left("whole", "target.end").alias("text"),
-        "target.loss_start",
-        "target.loss_end",
-    )
+    return _expanded(turns, F.lit(0), trained_role, keep_unanswered).drop("part", "length")
+
+
+def prefix_example_parts(
+    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False, section_turns: int = SECTION_TURNS
+) -> DataFrame:
+    """The examples of ``prefix_examples`` for conversations of any length, each as one row per section that it holds.
+
+    An example is the ``text`` of its rows in the order of ``part`` (from 0). ``length`` and the loss offsets refer to
+    the row's own text, and only an example's final part trains anything. A section spans ``section_turns`` turn
+    numbers, so rows that share a number, or have none, stay together.
+    """
+    if section_turns < 1:
+        raise ValueError("a section must span at least one turn")
+    number = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(_AFTER_ALL_TURNS))
+    return _expanded(turns, number, trained_role, keep_unanswered)
 
 
 def turns_of(text: Column) -> Column:
@@ -76,19 +124,23 @@ def trained_text() -> Column:
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
-    """Digests of what the examples of each conversation really hold, to be compared with the source.
+    """Digests of what the examples of each conversation, whole or in parts, really hold, to compare with the source.
 
     ``n_turns`` and ``turns_sha256`` (role, line break, text, line break per turn) are read from the last example,
-    ``loss_chars`` and ``loss_sha256`` from all trained text in order. ``formatted_chars`` adds up all examples.
+    ``loss_chars`` and ``loss_sha256`` from all trained text in order. ``formatted_chars`` adds up all examples. SHA-256
+    cannot be computed in pieces, so unlike the expansion this brings one copy of each conversation into one row.
     """
+    if "part" not in examples.columns:
+        examples = examples.withColumns({"part": F.lit(0), "length": F.length("text")})
+    trains = F.col("loss_start") < F.col("loss_end")
     parts = examples.select(
         "conv_id",
-        F.when(F.col("is_last"), F.col("text")).alias("whole"),
-        F.struct("example", trained_text().alias("reply")).alias("trained"),
-        F.length("text").alias("length"),
+        F.when(F.col("is_last"), F.struct("part", "text")).alias("shown"),
+        F.when(trains, F.struct("example", trained_text().alias("reply"))).alias("trained"),
+        "length",
     )
     read = parts.groupBy("conv_id").agg(
-        turns_of(F.max("whole")).alias("turns"),
+        turns_of(F.array_join(F.sort_array(F.collect_list("shown"))["text"], "")).alias("turns"),
         F.sort_array(F.collect_list("trained"))["reply"].alias("replies"),
         F.sum("length").alias("formatted_chars"),
     )

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm import chat
@@ -55,5 +56,36 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     assert_same_rows(chat.audit_examples(examples).drop("formatted_chars"), digests)
 
 
+@pytest.mark.parametrize("keep_unanswered", [False, True])
+def test_parts_join_up_to_the_whole_examples(spark, keep_unanswered):
+    chance = random.Random(1)
+    choices = ([None, *range(9)], [None, -(2**63), 2**63 - 1, *range(-3, 9)], ["assistant", "user", None], FRAGMENTS)
+    rows = [tuple(map(chance.choice, choices)) for _ in range(120)]
+    table = turns(spark, [*rows, *rows[:10], (20, 0, "user", None), (20, 5, "user", "no reply")])
+    whole = chat.prefix_examples(table, keep_unanswered=keep_unanswered)
+    parts = chat.prefix_example_parts(table, keep_unanswered=keep_unanswered, section_turns=2)
+
+    joined = {}
+    for row in parts.orderBy("part").collect():
+        before, start, end = joined.get(row[:3], ("", 0, 0))
+        assert start == end and row.length == len(row.text) and bool(before) == bool(row.part)
+        joined[row[:3]] = (before + row.text, len(before) + row.loss_start, len(before) + row.loss_end)
+    assert_same_rows(whole, [(*key, *example) for key, example in joined.items()])
+    assert_same_rows(chat.audit_examples(parts), chat.audit_examples(whole))
+
+
+def test_one_long_conversation_is_expanded_by_many_tasks_in_short_rows(spark):
+    rows = [(1, turn, ("user", "assistant")[turn % 2], f"{turn:04}") for turn in range(2000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    parts = chat.prefix_example_parts(turns(session, rows), section_turns=20)
+    per_task = parts.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")), F.max(F.length("text"))).collect()
+    _, characters, longest = zip(*per_task)
+    exchange = len("<turn>user\n0000</turn>\n<turn>assistant\n0001</turn>\n")
+    assert sum(characters) == exchange * 1000 * 1001 // 2 and max(longest) == 10 * exchange
+    assert max(characters) < sum(characters) / 2
+
+
 def test_no_turns_give_no_examples(spark):
     assert chat.audit_examples(chat.prefix_examples(turns(spark, []))).isEmpty()
+    assert chat.audit_examples(chat.prefix_example_parts(turns(spark, []))).isEmpty()
