@@ -3,11 +3,11 @@
 A source's documents are put in a seeded random order and read round and round until the source's target is reached.
 That stream is cut into blocks of equal size, which gives the source's exact block quota. ``shard_tree`` splits the
 quotas among the shards, a permutation says which blocks fill a shard's slots, and each shard shuffles its own rows.
-There is no global sort and no Python in any task.
+There is no global sort of documents and no Python in any task.
 
 Documents are never cut, so a source misses its target by at most half a document. Documents without words are not
 taken. A null source is a source like any other, and repeated rows and null ids are documents like any other. One
-source may hold nearly all documents, but the list of sources is meant to be short: it passes through one task.
+source may hold nearly all documents, and every document may be a source of its own.
 """
 
 import math
@@ -75,30 +75,47 @@ def _row_key() -> Column:
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
-        return F.lit([float(weight) for weight in weights])[F.col("source_number") % len(weights)]
+        return F.lit([float(weight) for weight in weights])[(F.col("source_number") % len(weights)).cast("int")]
     named = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
     return F.coalesce(*named, F.lit(0.0))
 
 
-def _source_targets(sizes: DataFrame, recipe: MixRecipe) -> DataFrame:
-    """Water filling in closed form. Sources run dry in the order of their supply per weight. Supposing the first few
-    dry gives a level of words per weight for the rest, and the highest such level is the true one.
+def _numbered_sources(sizes: DataFrame) -> DataFrame:
+    """Each source's ``rows``, ``source_size`` and ``source_number``, its place in code point order.
+
+    The sources are sorted in ranges and numbered within those. Only the ranges' sizes meet in one task.
     """
     totals = sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    numbered = totals.withColumn("source_number", F.row_number().over(Window.orderBy("source_key")) - 1)
-    weight, supply, everything = F.col("weight"), F.col("source_size") * float(recipe.max_epochs), Window.partitionBy()
-    by_dryness = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source_key")
-    dry_words = F.coalesce(F.sum(supply).over(by_dryness.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    wet_weight = F.sum(weight).over(Window.orderBy(F.desc("dry_rank")))
-    words_left = F.sum("source_size").over(everything) * float(recipe.share) - dry_words
-    return (
-        numbered.withColumn("weight", _weight(recipe.weights))
-        .withColumns({"words_left": words_left, "dry_rank": F.row_number().over(by_dryness)})
-        .withColumn("level", F.coalesce(F.try_divide("words_left", wet_weight), F.lit(0.0)))
-        .withColumn("target", F.least(supply, F.max("level").over(everything) * weight))
-        .withColumn("blocks", F.ceil(F.col("target") / recipe.block_words))
-        .select("source_key", "source_number", "rows", "source_size", "target", "blocks")
-    )
+    places = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    placed = materialize(totals.orderBy("source_key").withColumns(places))
+    ranges = placed.groupBy("range").agg(F.count("*").alias("sources"), F.min("serial").alias("first_serial"))
+    shift = F.sum("sources").over(Window.orderBy("range")) - F.col("sources") - F.col("first_serial")
+    shifted = placed.join(F.broadcast(ranges.select("range", shift.alias("shift"))), "range")
+    return shifted.select(*totals.columns, (F.col("serial") + F.col("shift")).alias("source_number"))
+
+
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """Raise the level, sharing out again what the sources that run dry cannot supply, until no further one does.
+
+    This is Newton's method on a concave function, so the passes are logarithmic in the range of sizes and weights.
+    """
+    level = 0.0
+    while True:
+        is_dry = F.col("supply") < F.col("weight") * level
+        words_left = F.sum("source_size") * float(share) - F.sum(F.when(is_dry, F.col("supply")).otherwise(0))
+        raised = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_dry, F.col("weight"))))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
+def _source_targets(sizes: DataFrame, recipe: MixRecipe) -> DataFrame:
+    """Each source's ``target`` in words and its quota of ``blocks``."""
+    offers = {"weight": _weight(recipe.weights), "supply": F.col("source_size") * float(recipe.max_epochs)}
+    sources = materialize(_numbered_sources(sizes).withColumns(offers))
+    target = F.least("supply", F.col("weight") * _words_per_weight(sources, recipe.share))
+    blocks = F.ceil(target / recipe.block_words).alias("blocks")
+    return sources.select("source_key", "source_number", "rows", "source_size", target.alias("target"), blocks)
 
 
 def _in_random_order(documents: DataFrame, seed: int) -> DataFrame:

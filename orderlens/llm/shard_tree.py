@@ -4,11 +4,17 @@ A node of the tree owns a range of shards and, for each source, a range of that
 half's share of blocks from all it owns, without replacement, and the right half gets the rest. Every shard so ends up
 with the make-up it would have after a uniform shuffle of all blocks, although only counts are ever handled. Random
 numbers are hashes, so a rerun or a retried task draws the same.
+
+A tree takes a bounded number of sources, and further sources get further trees over the same shards. How many blocks a
+tree owes each shard is fixed by counting the blocks of all trees off in turn, which keeps the shards even.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import whole_quotient
+
+SOURCES_PER_TREE = 256
 _LEVELS_PER_SHUFFLE = 8
 
 
@@ -37,11 +43,21 @@ def _hypergeometric(marked: Column, others: Column, draws: Column, seed: Column)
     return F.aggregate(F.sequence(lowest, highest), start, visit).best.outcome
 
 
-def _halves(nodes: DataFrame, seed: int) -> DataFrame:
+def _owed(first_shard: Column, shards: Column, all_shards: int) -> Column:
+    """How many of the blocks from ``tree_start`` up to ``tree_end`` fall to a range of shards when dealt in turn."""
+
+    def among_first(blocks: Column) -> Column:
+        in_last_turn = F.least(F.greatest(blocks % all_shards - first_shard, F.lit(0)), shards)
+        return whole_quotient(blocks, all_shards) * shards + in_last_turn
+
+    return among_first(F.col("tree_end")) - among_first(F.col("tree_start"))
+
+
+def _halves(nodes: DataFrame, all_shards: int, seed: int) -> DataFrame:
     """Split every node in two. The sources are drawn one after the other, each from what is left in the urn."""
     left_shards = F.shiftright("shards", 1)
     blocks = F.aggregate("holdings.blocks", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    wanted = F.floor(blocks.cast("decimal(19,0)") * left_shards / F.col("shards")).cast("bigint")
+    wanted = _owed(F.col("shard"), left_shards, all_shards)
 
     def draw_source(urn: Column, holding: Column) -> Column:
         wanted_now = urn.wanted - F.coalesce(F.try_element_at(urn.drawn, F.lit(-1)), F.lit(0))
@@ -64,22 +80,30 @@ def _halves(nodes: DataFrame, seed: int) -> DataFrame:
     left = half(F.col("shard"), left_shards, drawn_part)
     right = half(F.col("shard") + left_shards, F.col("shards") - left_shards, other_part)
     with_draws = nodes.withColumn("drawn", F.aggregate("holdings", full_urn, draw_source).drawn)
-    return with_draws.select(F.inline(F.array(left, right))).where("shards > 0")
+    return with_draws.select("tree_start", "tree_end", F.inline(F.array(left, right))).where(F.size("holdings") > 0)
+
+
+def _roots(quotas: DataFrame, shards: int, sources_per_tree: int) -> DataFrame:
+    zero = F.lit(0).cast("bigint")
+    trees = quotas.where("blocks > 0").groupBy(whole_quotient(F.col("source_number"), sources_per_tree).alias("tree"))
+    end = F.sum("blocks").over(Window.orderBy("tree"))
+    spans = trees.agg(F.sum("blocks").alias("blocks")).select(
+        "tree", (end - F.col("blocks")).alias("tree_start"), end.alias("tree_end")
+    )
+    holdings = F.array_sort(F.collect_list(F.struct("source_number", zero.alias("slot"), "blocks")))
+    roots = trees.agg(zero.alias("shard"), F.lit(shards).cast("bigint").alias("shards"), holdings.alias("holdings"))
+    return roots.join(spans, "tree")
 
 
-def deal_slots(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def deal_slots(quotas: DataFrame, shards: int, seed: int = 0, sources_per_tree: int = SOURCES_PER_TREE) -> DataFrame:
     """Give each of the ``blocks`` of each ``source_number`` a shard: rows of ``source_number``, ``slot``, ``shard``.
 
-    A source's slots run from 0. The shards' numbers of blocks differ by at most one. The root lists every source once.
+    A source's slots run from 0. The shards' numbers of blocks differ by at most one.
     """
-    zero = F.lit(0).cast("bigint")
-    holdings = F.array_sort(F.collect_list(F.struct("source_number", zero.alias("slot"), "blocks")))
-    nodes = quotas.where("blocks > 0").agg(
-        zero.alias("shard"), F.lit(shards).cast("bigint").alias("shards"), holdings.alias("holdings")
-    )
-    for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = _halves(nodes, seed)
+    nodes = _roots(quotas, shards, sources_per_tree)
+    for level in range((shards - 1).bit_length()):
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "shard")
+            nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "tree_start", "shard")
+        nodes = _halves(nodes, shards, seed)
     slots = F.sequence("slot", F.col("slot") + F.col("blocks") - 1)
     return nodes.select("shard", F.inline("holdings")).select("source_number", F.explode(slots).alias("slot"), "shard")

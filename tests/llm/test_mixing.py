@@ -89,6 +89,32 @@ def test_the_tree_deals_every_block_once_with_the_hypergeometric_spread(spark):
         assert variance == pytest.approx(20 * share * (1 - share), rel=0.25)
 
 
+@pytest.mark.parametrize("shards", [1, 7, 300])
+def test_many_trees_deal_every_block_once_and_keep_the_shards_even(spark, shards):
+    quotas = [(source, source % 5 + 400 * (source == 30)) for source in range(100)]
+    table = small_table(spark, quotas, "source_number bigint, blocks bigint")
+    dealt = deal_slots(table, shards, sources_per_tree=8).collect()
+    assert sorted(row[:2] for row in dealt) == [(source, slot) for source, quota in quotas for slot in range(quota)]
+    blocks = Counter(row.shard for row in dealt)
+    assert sorted(blocks) == list(range(shards)) and max(blocks.values()) - min(blocks.values()) <= 1
+
+
+def test_thousands_of_sources_in_several_tasks_get_their_weights_and_targets(spark):
+    rows = [(number, prose(number, number % 97), f"site{number}" if number % 3 else None) for number in range(3000)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sizes, targets = expected_targets(rows)
+    taken = words_taken(plan_mix(documents(session, rows), RECIPE)).collect()
+    expected = [(doc_id, size_of(text), sizes[source], targets[source]) for doc_id, text, source in rows]
+    assert_same_rows([row[:4] for row in taken], expected)
+    assert all(abs(row.taken - row.target) <= row.size / 2 for row in taken if row.doc_id % 3)
+
+
+def test_a_mix_larger_than_all_supply_takes_every_source_to_its_limit(spark):
+    taken = words_taken(plan_mix(documents(spark, ROWS[:60]), MixRecipe((5, 2, 1), share=10))).collect()
+    assert all(row.target == 3 * row.source_size and row.taken == 3 * row.size for row in taken)
+
+
 def test_odd_rows_each_count_and_keep_their_columns(odd_docs):
     sizes, targets = expected_targets(ODD_ROWS)
     recipe = MixRecipe((5, 2, 1))
