@@ -46,7 +46,7 @@ def _formatted_sections(turns: DataFrame) -> DataFrame:
 
 
 def _example_ranges(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Per ``section`` the ``first`` and ``last`` example that holds it, and which ``part`` of them it is."""
+    """Per ``section`` the ``first`` and ``last`` example that holds it, its ``part`` and whether it ``is_whole``."""
     final_turn = F.max(F.struct(F.col("turn").isNull(), "turn", "role", "is_reply"))
     counted = turns.groupBy("section").agg(F.count_if("is_reply").alias("count"), final_turn.alias("final_turn"))
     in_order = Window.partitionBy("section.conv_id").orderBy("section.number")
@@ -55,6 +55,7 @@ def _example_ranges(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
     return counted.select(
         "section",
         (F.row_number().over(in_order) - 1).alias("part"),
+        (F.count("*").over(conversation) == 1).alias("is_whole"),
         (F.sum("count").over(in_order) - F.col("count")).cast("int").alias("first"),
         (F.sum("count").over(conversation) + has_extra_example.cast("int") - 1).cast("int").alias("last"),
     ).where(F.col("first") <= F.col("last"))
@@ -74,7 +75,9 @@ def _expanded(turns: DataFrame, section_number: Column, trained_role: str, keep_
         "section.conv_id",
         "example",
         (F.col("example") == F.col("last")).alias("is_last"),
+        "section",
         "part",
+        "is_whole",
         length.alias("length"),
         F.when(reply.isNull(), F.col("whole")).otherwise(F.left("whole", reply.end)).alias("text"),
         F.coalesce(reply.start, loss_end).alias("loss_start"),
@@ -93,7 +96,7 @@ def prefix_examples(turns: DataFrame, trained_role: str = "assistant", keep_unan
     Turns go by ``turn``, null last, and then by role and text. A null role or text is empty, a repeated row is a
     repeated turn, and rows with a null ``conv_id`` form one conversation.
     """
-    return _expanded(turns, F.lit(0), trained_role, keep_unanswered).drop("part", "length")
+    return _expanded(turns, F.lit(0), trained_role, keep_unanswered).drop("section", "part", "is_whole", "length")
 
 
 def prefix_example_parts(
@@ -102,8 +105,8 @@ def prefix_example_parts(
     """The examples of ``prefix_examples`` for conversations of any length, each as one row per section that it holds.
 
     An example is the ``text`` of its rows in the order of ``part`` (from 0). ``length`` and the loss offsets refer to
-    the row's own text, and only an example's final part trains anything. A section spans ``section_turns`` turn
-    numbers, so rows that share a number, or have none, stay together.
+    the row's own text, and only an example's final part trains anything. A ``section`` spans ``section_turns`` turn
+    numbers, so rows that share a number, or have none, stay together. It ``is_whole`` if its conversation has no other.
     """
     if section_turns < 1:
         raise ValueError("a section must span at least one turn")
@@ -123,34 +126,53 @@ def trained_text() -> Column:
     return _unescaped(F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
 
+def _read_sections(examples: DataFrame) -> DataFrame:
+    """Read the examples back where they were expanded. Only a section that has others to meet keeps its texts."""
+    if "section" not in examples.columns:
+        as_one_part = {"section": F.struct("conv_id"), "part": F.lit(0), "is_whole": F.lit(True)}
+        examples = examples.withColumns(as_one_part | {"length": F.length("text")})
+    keys, trains = ["section", "part", "is_whole"], F.col("loss_start") < F.col("loss_end")
+    shown = F.when(F.col("is_last"), F.col("text")).alias("shown")
+    reply = F.when(trains, F.struct("example", trained_text().alias("text"))).alias("reply")
+    read = examples.select(*keys, shown, reply, "length").groupBy(keys).agg(
+        turns_of(F.max("shown")).alias("turns"),
+        F.collect_list("reply").alias("replies"),
+        F.sum("length").alias("formatted_chars"),
+    )
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
+    trained = F.array_join(F.sort_array("replies")["text"], "")
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
+
+    return read.select(
+        "section.conv_id",
+        "part",
+        "is_whole",
+        F.size("turns").alias("n_turns"),
+        digest_if_whole(lines).alias("lines"),
+        F.length(trained).alias("loss_chars"),
+        digest_if_whole(trained).alias("trained"),
+        "formatted_chars",
+    )
+
+
 def audit_examples(examples: DataFrame) -> DataFrame:
     """Digests of what the examples of each conversation, whole or in parts, really hold, to compare with the source.
 
     ``n_turns`` and ``turns_sha256`` (role, line break, text, line break per turn) are read from the last example,
-    ``loss_chars`` and ``loss_sha256`` from all trained text in order. ``formatted_chars`` adds up all examples. SHA-256
-    cannot be computed in pieces, so unlike the expansion this brings one copy of each conversation into one row.
+    ``loss_chars`` and ``loss_sha256`` from all trained text in order. ``formatted_chars`` adds up all examples. Spark's
+    SHA-256 takes a single value, so unlike the expansion this brings one copy of each conversation into one row.
     """
-    if "part" not in examples.columns:
-        examples = examples.withColumns({"part": F.lit(0), "length": F.length("text")})
-    trains = F.col("loss_start") < F.col("loss_end")
-    parts = examples.select(
-        "conv_id",
-        F.when(F.col("is_last"), F.struct("part", "text")).alias("shown"),
-        F.when(trains, F.struct("example", trained_text().alias("reply"))).alias("trained"),
-        "length",
-    )
-    read = parts.groupBy("conv_id").agg(
-        turns_of(F.array_join(F.sort_array(F.collect_list("shown"))["text"], "")).alias("turns"),
-        F.sort_array(F.collect_list("trained"))["reply"].alias("replies"),
-        F.sum("length").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    trained = F.array_join("replies", "")
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("bigint").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+        return F.when(F.max("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    return _read_sections(examples).groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("trained").alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
