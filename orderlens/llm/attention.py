@@ -190,7 +190,6 @@ class AttentionModel:
         for layer, spread in ((layers.embedding, 0.5), (layers.query, 0.05), (layers.hidden, 0.2)):
             layer[:] = random.normal(0, spread, layer.shape)
         layers.nearness[:] = -np.abs(np.arange(shape.stride + 1) - 1)
-        self.output_size = layers.output.size
         class_counts = np.add.reduceat(vocabulary.counts, vocabulary.class_starts[:-1])
         within_class = vocabulary.counts / class_counts[vocabulary.class_of[:-1]]
         layers.output[:, -1] = np.log(np.append(class_counts / class_counts.sum(), within_class))

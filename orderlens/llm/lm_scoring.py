@@ -3,9 +3,8 @@
 A text is its words, lower-cased from A to Z, followed by an end token. It is turned into subword ids once, and stored.
 The attention model then learns from all training documents: in each round every task trains its own copy on its own
 rows, and the copies' changes are averaged by a Spark aggregate. Rounds start small, so that the copies agree on what
-their units mean before they go their own ways for long. All layers learn from the first quarter of the documents; the
-rest then fit the output layers, where most parameters are, to the averaged model. A lost task repeats its work with
-the same result.
+their units mean before they go their own ways for long. Every training document trains every layer, whatever the
+size of the corpus. A lost task repeats its work with the same result.
 """
 
 import copy
@@ -41,17 +40,16 @@ _ENOUGH_SUBWORDS, _MOST_EPOCHS = 2**22, 8
 
 
 class _Round(NamedTuple):
-    """The lots of documents that a round reads, its learning rate, its batch size, and which layers learn."""
+    """The lots of documents that a round reads, its learning rate and its batch size."""
 
     lots: range
     rate: float
     runs_per_step: int
-    output_only: bool = False
 
 
 _OPENING_ROUNDS = (_Round(range(0, 1), 0.02, 4), _Round(range(1, 4), 0.02, 8), _Round(range(4, 16), 0.01, 16))
 _FURTHER_EPOCH = _Round(range(_LOTS), 0.01, 8)
-_CLOSING_ROUND = _Round(range(16, _LOTS), 0.003, _RUNS_AT_ONCE, output_only=True)
+_CLOSING_ROUND = _Round(range(16, _LOTS), 0.003, _RUNS_AT_ONCE)
 
 
 def _id_type(tokenizer: SharedTokenizer) -> np.dtype:
@@ -147,13 +145,12 @@ def _trained_change(
 ) -> np.ndarray:
     """Train a copy on one task's rows. Gives its change times the tokens it read, and then that number of tokens."""
     model, random, tokens = copy.deepcopy(start), np.random.default_rng(0), 0
-    learning = slice(-model.output_size if lesson.output_only else 0, None)
-    optimizer, gradient = Adam(model.parameters[learning], lesson.rate), np.zeros_like(model.parameters)
+    optimizer, gradient = Adam(model.parameters, lesson.rate), np.zeros_like(model.parameters)
     for _, ids, lengths in _id_slices(batches, id_type):
         inputs, targets = model.runs(model.vocabulary.symbol_of.take(ids), lengths)
         for runs in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / lesson.runs_per_step)):
-            tokens += len(model.chances(inputs[runs], targets[runs], gradient, lesson.output_only))
-            optimizer.step(gradient[learning])
+            tokens += len(model.chances(inputs[runs], targets[runs], gradient))
+            optimizer.step(gradient)
     return np.append((model.parameters - start.parameters).astype(float), 1) * tokens
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -115,6 +116,17 @@ def test_attention_learns_what_only_an_earlier_word_can_tell(spark):
     assert wrong.score < 2 * right.score and wrong.base_score == pytest.approx(right.base_score, rel=0.01)
 
 
+@pytest.mark.parametrize("lots", [range(64), [63]], ids=["all_lots", "last_lot"])
+def test_every_lot_trains_every_layer_of_a_corpus_that_is_read_once(spark, one_epoch, lots):
+    # A lot takes several steps, since a new model's first step reaches only the output layer.
+    rows = [(lot, np.tile(np.uint8([2 * lot, 2 * lot + 1]), 13_000).tobytes()) for lot in lots]
+    training = spark.createDataFrame(rows, "first_lot int, subwords binary")
+    trained = lm_scoring._train(training, SimpleNamespace(size=128), Shape())
+    moved = trained._layers(np.abs(trained.parameters - AttentionModel(trained.vocabulary, Shape()).parameters) > 1e-4)
+    assert all(layer.any() for layer in vars(moved).values())
+    assert moved.embedding[: trained.vocabulary.unseen].any(axis=1).sum() == 2 * len(lots)
+
+
 def test_without_training_text_every_subword_is_equally_likely(spark, no_docs):
     (row,) = lm_scoring.score_documents(documents(spark, [(1, "the cat")]), F.lit(True)).collect()
     assert row == (1, True, 3, 0, 0, 0.0, pytest.approx(-3 * math.log10(50_257)))
