@@ -6,9 +6,13 @@ form a graph. In turn, a cue earns confidence from the known identifiers it intr
 ones. So "call me on +1 ..." teaches that "call me on 555-0142" is personal too, and that number may vouch for another
 cue. A cue counts only if, over the whole corpus, it is mostly followed by an identifier, which rules out common words.
 
+Right after a believed cue a value need not look like an identifier: one digit, or a ":" or "=" before it, is enough.
+Such a *labelled* value is marked only where it stands, since "token 7" says nothing about any other 7.
+
 Everything is done by Spark's own functions. Offsets count code points, and ends are exclusive.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -32,21 +36,29 @@ KINDS = (*SEED_PATTERNS, DISCOVERED)
 _CANDIDATE_PATTERN = (
     r"(?<![\p{L}_.@/(+-])[\p{L}_.@/(+-]*+[0-9](?:[\p{L}0-9]|[_.@/-](?=[\p{L}0-9])|(?<=[0-9])[ ()]{1,2}(?=[0-9]))*+"
 )
-_CANDIDATE_LENGTHS, _CANDIDATE_DIGITS = (6, 64), 3
+_CANDIDATE_LENGTH, _CANDIDATE_DIGITS = 6, 3
+# Values that a cue may label. Each form is searched on its own, so that none hides a label and value within it.
+_LABELLED_PATTERNS = {
+    "quoted": r"""[:=]\h*+(?:"(?:[^"\\\n]|\\.)*+"|'[^'\n]*+')""",
+    "assigned": r"""[:=]\h*+["']?[^\s"':=]++(?:=++(?!\h*+[\p{L}0-9]))?""",
+    "with_digit": r"""(?<![^\s"':=])[^\s"':=0-9]*+[0-9](?:(?<=[0-9])[ ()]{1,2}(?=[0-9])|[^\s"'])*+""",
+}
+_ENDS_IN_LABEL = r"""\p{L}["']?(?:\h*+[:=#]\s*+|[\h-]*+)["']?\z"""
+_OPENING_MARKS, _CLOSING_MARKS, _QUOTES = ":= \t#([{<", ".,;:!?)]}>", "\"'"
 _CUE_WORD = r"\p{L}++"
 _CONTEXT_CHARACTERS = 80
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a cue is believed, and for how many ``rounds`` belief spreads.
+    """When a cue is believed. Belief spreads until it has settled, unless a number of ``rounds`` is given.
 
     At least ``min_focus`` of the cue's occurrences introduce an identifier. The confidences of its distinct identifiers
     add up to ``min_support``, and average ``min_confidence`` with one unknown identifier added. The
     ``trusted_cues`` are believed from the start: they label credentials and official numbers, which have no one format.
     """
 
-    rounds: int = 3
+    rounds: int | None = None
     min_focus: float = 0.5
     min_support: float = 3.0
     min_confidence: float = 0.5
@@ -60,14 +72,15 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.reverse(F.split(digits, "")), weighted), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def _is_valid(kind: Column, value: Column) -> Column:
+def _is_valid(kind: Column, value: Column, before: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     count = F.length(digits)
     return (
         F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255))
         .when(kind == "card", F.when(count.between(14, 19), _passes_luhn(digits)))
         .when(kind == "phone", count.between(10, 15))
-        .when(kind == DISCOVERED, F.length(value).between(*_CANDIDATE_LENGTHS) & (count >= _CANDIDATE_DIGITS))
+        .when(kind == DISCOVERED, (F.length(value) >= _CANDIDATE_LENGTH) & (count >= _CANDIDATE_DIGITS))
+        .when(kind.isin(*_LABELLED_PATTERNS), value.rlike(r"[\p{L}0-9]") & before.rlike(_ENDS_IN_LABEL))
         .otherwise(value.isNotNull())
     )
 
@@ -82,12 +95,13 @@ def _cues(previous: Column, word: Column) -> Column:
 
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """Valid seeds and candidates: ``document``, ``kind``, ``start``, ``end``, ``value`` and the text ``before`` it.
+    """Seeds, candidates and labelled values: ``document``, ``kind``, ``start``, ``end``, ``value`` and ``cues``.
 
     Splitting a text by a pattern gives the gaps between its matches, and a running sum of both lengths the offsets.
     """
-    patterns = F.map_from_arrays(F.lit(list(KINDS)), F.lit([*SEED_PATTERNS.values(), _CANDIDATE_PATTERN]))
-    suspects = docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("document"), whole_text())
+    by_kind = SEED_PATTERNS | {DISCOVERED: _CANDIDATE_PATTERN} | _LABELLED_PATTERNS
+    patterns = F.map_from_arrays(F.lit(list(by_kind)), F.lit(list(by_kind.values())))
+    suspects = docs.where(F.col("text").rlike("[0-9@:=]")).select(document_key().alias("document"), whole_text())
     searches = suspects.select("*", F.explode(patterns).alias("kind", "pattern"))
     found = F.arrays_zip(
         F.split("text", F.col("pattern")).alias("gap"), F.regexp_extract_all("text", "pattern", 0).alias("value")
@@ -98,24 +112,30 @@ def _matches(docs: DataFrame) -> DataFrame:
         "number",
         "piece.value",
         F.length("piece.gap").alias("gap"),
-        F.when(F.col("kind") == DISCOVERED, F.right("piece.gap", F.lit(_CONTEXT_CHARACTERS))).alias("before"),
+        F.right("piece.gap", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
     )
-    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("document", "kind").orderBy("number"))
-    placed = pieces.dropna(subset="value").distinct().withColumn("end", end)
-    return placed.where(_is_valid(F.col("kind"), F.col("value"))).select(
-        "document", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before"
+    in_order = Window.partitionBy("document", "kind").orderBy("number")
+    end = F.sum(F.col("gap") + F.length("value")).over(in_order)
+    # An assigned value may itself be the next one's label, as in "login: password=...".
+    earlier = F.when(F.col("kind") == "assigned", F.lag(F.concat("before", "value")).over(in_order))
+    before = F.right(F.concat_ws("", earlier, "before"), F.lit(_CONTEXT_CHARACTERS))
+    placed = pieces.dropna(subset="value").distinct().withColumns({"end": end, "context": before})
+    # A cue introduces only the next value, so it does not reach across a digit.
+    words = _cue_words(F.regexp_replace("context", r"(?s)^.*[0-9]\p{L}*+", ""))
+    cues = F.when(F.size(words) > 1, _cues(F.element_at(words, -2), F.element_at(words, -1)))
+    return placed.where(_is_valid(F.col("kind"), F.col("value"), F.col("context"))).select(
+        "document", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", cues.alias("cues")
     )
 
 
 def _mentions(matches: DataFrame) -> DataFrame:
-    """The candidates with their ``cues``. One that overlaps a valid span of a known format ``is_seed``."""
-    is_known, in_document = F.col("kind") != DISCOVERED, Window.partitionBy("document")
-    known_until = F.max(F.when(is_known, F.col("end"))).over(in_document.orderBy("start"))
-    known_from = F.min(F.when(is_known, F.col("start"))).over(in_document.orderBy(F.desc("start")))
-    is_seed = ((known_until > F.col("start")) | (known_from < F.col("end"))).eqNullSafe(True)
-    words = _cue_words(F.col("before"))
-    cues = F.when(F.size(words) > 1, _cues(F.element_at(words, -2), F.element_at(words, -1)))
-    return matches.withColumn("is_seed", is_seed).where(~is_known).withColumn("cues", cues).drop("before")
+    """The seeds, marked ``is_seed``, and the other matches that overlap none. Seeds that overlap count as one."""
+    is_seed, in_document = F.col("kind").isin(*SEED_PATTERNS), Window.partitionBy("document")
+    earlier = in_document.orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    known_until = F.max(F.when(is_seed, F.col("end"))).over(earlier)
+    known_from = F.min(F.when(is_seed, F.col("start"))).over(in_document.orderBy(F.desc("start")))
+    covered = ((known_until > F.col("start")) | ~is_seed & (known_from < F.col("end"))).eqNullSafe(True)
+    return matches.withColumns({"is_seed": is_seed, "covered": covered}).where("NOT covered").drop("covered")
 
 
 def _occurrences(docs: DataFrame, cues: DataFrame) -> DataFrame:
@@ -140,14 +160,16 @@ def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFra
     return join_lookup(links, focused.select("cue", "values"), ["cue"], "values").select("cue", "value")
 
 
-def _vouched_values(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Every ``value`` that a believed cue introduces, with its number of ``mentions``. Seeds have confidence 1."""
+def _spread_belief(graph: DataFrame, mentions: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """Every believed ``cue``, and every ``value`` they introduce with its ``mentions``. Seeds have confidence 1."""
     confidence, uses = F.col("confidence"), F.count("*").alias("mentions")
     values = store_summary(mentions.groupBy("value").agg(F.max("is_seed").cast("double").alias("confidence"), uses))
     believed = values.where(confidence > 0).withColumn("belief", F.lit(None))
     is_trusted, belief_before = F.col("cue").isin(*settings.trusted_cues), 0
     earned = F.when(F.col("support") >= settings.min_support, F.col("support") / (F.col("values") + 1))
-    for _ in range(settings.rounds):
+    cues = graph.select("cue", F.lit(0).alias("values")).limit(0)
+    # Beliefs only rise and never pass 1, so they settle.
+    for _ in itertools.islice(itertools.count(), settings.rounds):
         per_cue = join_lookup(graph, believed, ["value"], "mentions", "left").groupBy("cue")
         totals = per_cue.agg(F.sum("confidence").alias("support"), F.count("*").alias("values"))
         scored = totals.withColumn("belief", F.when(is_trusted, 1.0).otherwise(earned))
@@ -159,7 +181,26 @@ def _vouched_values(graph: DataFrame, mentions: DataFrame, settings: Bootstrap)
         vouched = join_lookup(graph, cues, ["cue"], "values").groupBy("value").agg(F.max("belief").alias("belief"))
         raised = values.join(vouched, "value", "left").withColumn("confidence", F.greatest("confidence", "belief"))
         believed = store_summary(raised.where(confidence > 0))
-    return believed.dropna(subset="belief")
+    return cues, believed.dropna(subset="belief")
+
+
+def _labelled(matches: DataFrame, cues: DataFrame, settings: Bootstrap) -> DataFrame:
+    """Where values stand right after a believed or trusted cue, without the marks and quotes around them."""
+    values = matches.where(F.col("kind").isin(*_LABELLED_PATTERNS)).withColumn("cue", F.explode("cues"))
+    start = F.col("end") - F.length(F.ltrim(F.ltrim("value", F.lit(_OPENING_MARKS)), F.lit(_QUOTES)))
+    end = F.col("start") + F.length(F.rtrim(F.rtrim("value", F.lit(_CLOSING_MARKS)), F.lit(_QUOTES)))
+    is_believed = F.col("values").isNotNull() | F.col("cue").isin(*settings.trusted_cues)
+    labelled = join_lookup(values, cues, ["cue"], "values", "left").where(is_believed)
+    return labelled.select("document", start.alias("start"), end.alias("end"))
+
+
+def _merged(places: DataFrame) -> DataFrame:
+    """One discovered span for each group of overlapping places."""
+    in_order = Window.partitionBy("document").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = places.withColumn("opens", F.col("start") >= reached)
+    groups = marked.withColumn("group", F.count_if("opens").over(in_order)).groupBy("document", "group")
+    return groups.agg(F.min("start").alias("start"), F.max("end").alias("end")).withColumn("kind", F.lit(DISCOVERED))
 
 
 def find_spans(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -171,9 +212,11 @@ def find_spans(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """
     matches = store_summary(_matches(docs))
     mentions = store_summary(_mentions(matches))
-    vouched = _vouched_values(_graph(docs, mentions, settings), mentions, settings)
-    discovered = join_lookup(mentions.where("NOT is_seed"), vouched, ["value"], "mentions")
-    spans = matches.where(F.col("kind") != DISCOVERED).unionByName(discovered, allowMissingColumns=True)
+    identifiers = mentions.where(F.col("kind").isin(*KINDS))
+    cues, vouched = _spread_belief(_graph(docs, identifiers, settings), identifiers, settings)
+    anywhere = join_lookup(identifiers.where("NOT is_seed"), vouched, ["value"], "mentions")
+    discovered = _merged(anywhere.select("document", "start", "end").union(_labelled(mentions, cues, settings)))
+    spans = matches.where(F.col("kind").isin(*SEED_PATTERNS)).unionByName(discovered, allowMissingColumns=True)
     span = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence"), "kind", "end")
     per_document = store_summary(spans.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans")))
     listed = F.transform("spans", lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))))

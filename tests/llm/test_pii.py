@@ -87,5 +87,44 @@ def test_a_labelled_credential_is_found_wherever_else_it_stands(spark):
     assert_same_rows(spans_of(documents(spark, rows)), expected)
 
 
+def discovered_in(spark, texts):
+    found = sorted(spans_of(documents(spark, list(enumerate(texts)))))
+    return [[texts[doc][start:end] for kind, start, end in spans if kind == pii.DISCOVERED] for doc, spans in found]
+
+
+def test_every_seed_teaches_its_cue_once(spark):
+    seeded = [f"contact {name}@mail.invalid" for name in "abcdefghijklmnopqrstuvwxyz"]
+    # Each of these is both a phone and a card number, and two seeds are too few.
+    overlapping = ["dial +30569309025904", "dial +38520000023237", "dial QX-99818"]
+    found = discovered_in(spark, ["contact QX-99817", "contact q7", *seeded, *overlapping])
+    assert found[:2] == [["QX-99817"], ["q7"]] and not any(found[2:])
+
+
+def test_a_labelled_credential_is_found_whole_whatever_its_length_and_digits(spark):
+    # All credentials are made up for the test.
+    key, signed = "0a1b" * 32, f"eyJ0{'made' * 20}.up-_9x._not--real"
+    expected = {
+        f'token = "{key}" and on': [key],
+        f"it was {key}.": [key],
+        f"🎈 token {signed}, and on": [signed],
+        "note: password madeup2.": ["madeup2"],
+        "password: made-up": ["made-up"],
+        "login: password=m@de!up": ["m@de!up"],
+        '{"api_key": "all made up!"}': ["all made up!"],
+        "token 7": ["7"],
+        "7 made-up days": [],
+        "a token. 7 days": [],
+        "the password is long": [],
+        "password: ann@mail.invalid": [],
+    }
+    assert dict(zip(expected, discovered_in(spark, list(expected)))) == expected
+
+
+def test_belief_spreads_until_it_has_settled(spark):
+    hops = [("token", "badge", 500), ("badge", "locker", 50), ("locker", "pager", 5)]
+    chain = [" ".join(f"{cue} QX-{size}-{n:03}" for cue in cues for n in range(size)) for *cues, size in hops]
+    assert discovered_in(spark, ["pager ZZ-99817", *chain])[0] == ["ZZ-99817"]
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert pii.find_spans(no_docs).isEmpty()
