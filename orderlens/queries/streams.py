@@ -82,7 +82,7 @@ STREAM_COHORT_RETENTION_SQL = COHORT_RETENTION_SQL
 
 def stream_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the order changes as they arrive, and return the final category scorecard."""
-    partitions = _state_partitions(spark, data_dir, ORDERS)
+    partitions = _state_partitions(spark, data_dir, CHANGES)
     job = CategoryScorecard(spark, Scratch(spark).folder, read_orders(spark, data_dir), partitions)
     return job.catch_up(replay(spark, table_path(data_dir, CHANGES)))
 

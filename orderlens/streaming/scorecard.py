@@ -1,23 +1,29 @@
 """The category scorecard under a stream of order changes."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.changes import CHANGE_FIELDS, CHANGE_SEQUENCE, UPSERT, change_fault, upserted_orders
+from orderlens.operators.changes import CHANGE_FIELDS, CHANGE_SEQUENCE, change_fault, upserted_orders
+from orderlens.operators.joins import KeySet
 from orderlens.operators.revenue import category_scorecard
+from orderlens.operators.shuffles import spread
 from orderlens.operators.tally import negated, tally
 from orderlens.schema import ORDER_FIELDS
 from orderlens.sources.scratch import Scratch
 from orderlens.streaming.job import KeyedStreamJob, batch_tag
 
 _CATEGORY = "product_category"
+_TALLIED = ("order_id", _CATEGORY, "order_value", "delivered")
 # Usable changes have a key per order. An unusable one has a key of its own, by which a repeat of it is recognised.
 _STATE_KEY = ["order_id", "unusable_id"]
 _BATCHES_AT_ONCE = 100
+_IDS_SOUGHT_SINGLY = 64
 
 
 def _latest_in_each_task(changes: DataFrame) -> DataFrame:
@@ -33,27 +39,44 @@ def _latest_in_each_task(changes: DataFrame) -> DataFrame:
     return changes.mapInArrow(thin_out, changes.schema)
 
 
+def _sorted_by_id(orders: DataFrame) -> DataFrame:
+    """What the scorecard needs of each order, in ranges of ids. Of rows that share an id, the greatest stands."""
+    ranges = spread(orders, orders.count(), "order_id", in_ranges=True)
+    return ranges.groupBy("order_id").agg(F.max(F.struct(*ORDER_FIELDS)).alias("row")).select("row.*").select(*_TALLIED)
+
+
+def _look_up(orders: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored orders with the given ids. The first few are named in the scan, so a small batch reads few pages."""
+    order_id = F.col("order_id")
+    lowest = [number for (number,) in ids.orderBy(order_id.asc_nulls_first()).limit(_IDS_SOUGHT_SINGLY).collect()]
+    found = orders.where(reduce(or_, map(order_id.eqNullSafe, lowest), F.lit(False)))
+    if len(lowest) < _IDS_SOUGHT_SINGLY:
+        return found
+    return found.union(KeySet(ids.where(order_id > lowest[-1]), "order_id").rows_in(orders))
+
+
 class CategoryScorecard(KeyedStreamJob):
     """Start from a fixed table of orders and apply changes as they arrive.
 
-    The starting orders enter the state once, as changes older than any other. The state lists each order's changes,
-    deletions included, so an older one that arrives late is recognised and has no effect. Each batch takes its orders'
-    former figures out of the totals and adds the new ones.
+    The first run copies the starting orders and adds them up; they never enter the state. The state lists each changed
+    order's changes, deletions included, so an older one that arrives late is recognised and has no effect. Each batch
+    takes its orders' former figures out of the totals and adds the new ones. For an order's first change, the former
+    figures are looked up in the copy.
     """
 
     def __init__(self, spark: SparkSession, folder: str, starting_orders: DataFrame, partitions: int | None = None):
         super().__init__(spark, folder, partitions)
-        self.starting_orders = starting_orders.select(*ORDER_FIELDS, F.lit(UPSERT).alias("change_type"))
+        self.starting_orders = starting_orders.select(*ORDER_FIELDS)
         self.start_copy = self.table("starting_orders")
-        self.totals = self.table("category_totals").create(tally(starting_orders, _CATEGORY).schema)
+        self.totals = self.table("category_totals")
         self.scorecard = self.table("category_scorecard")
         self.quarantine = self.table("quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        self._store_start()
+        self.quarantine.create(stream.select(*CHANGE_FIELDS, change_fault().alias("reason")).schema)
         unusable_id = F.when(change_fault().isNotNull(), F.col("change_id")).alias("unusable_id")
-        changes = _latest_in_each_task(stream.select(*CHANGE_FIELDS, unusable_id))
-        everything = changes.unionByName(self._start_stream(stream.sparkSession), allowMissingColumns=True)
-        tagged = everything.select("*", batch_tag())
+        tagged = _latest_in_each_task(stream.select(*CHANGE_FIELDS, unusable_id)).select("*", batch_tag())
         listed = tagged.groupBy(_STATE_KEY).agg(F.collect_set(F.struct(*CHANGE_FIELDS, "batch")).alias("changes"))
         earlier = F.filter("changes", lambda change: change.batch != F.col("batch"))
         return listed.select("*", batch_tag()).select(
@@ -64,19 +87,23 @@ class CategoryScorecard(KeyedStreamJob):
         def changes(which: str, condition: Column) -> DataFrame:
             return batch.where(condition).select(f"{which}.*").drop("batch")
 
-        is_usable = F.col("unusable_id").isNull()
-        unusable = changes("latest", ~is_usable & F.col("former").isNull())
-        self.quarantine.append(unusable.withColumn("reason", change_fault()), label)
-        former, new = (tally(upserted_orders(changes(which, is_usable)), _CATEGORY) for which in ("former", "latest"))
-        totals = tally(self.totals.read().union(negated(former)).union(new), _CATEGORY)
+        is_usable, is_first = F.col("unusable_id").isNull(), F.col("former").isNull()
+        self.quarantine.append(changes("latest", ~is_usable & is_first).withColumn("reason", change_fault()), label)
+        former, new = (upserted_orders(changes(which, is_usable)).select(*_TALLIED) for which in ("former", "latest"))
+        original = _look_up(self.start_copy.read(), changes("latest", is_usable & is_first).select("order_id"))
+        taken_back = negated(tally(former.union(original), _CATEGORY))
+        totals = tally(self.totals.read().union(taken_back).union(tally(new, _CATEGORY)), _CATEGORY)
         self.totals.replace(totals.where(F.col("orders") > 0), label)
         self.scorecard.replace(category_scorecard(self.totals.read()), label)
 
     def result(self) -> DataFrame:
         return self.scorecard.read()
 
-    def _start_stream(self, spark: SparkSession) -> DataFrame:
-        """The starting orders as a stream over a copy that never changes, so that only the first batch reads them."""
-        self.start_copy.replace(self.starting_orders, "start")
-        (path,) = self.start_copy.current().paths()
-        return spark.readStream.schema(self.starting_orders.schema).parquet(f"{self.start_copy.folder}/{path}")
+    def _store_start(self) -> None:
+        """Write the tables as they stand before any change, as far as no earlier run has."""
+        if self.start_copy.current() is None:
+            self.start_copy.replace(_sorted_by_id(self.starting_orders))
+        if self.totals.current() is None:
+            self.totals.replace(tally(self.start_copy.read(), _CATEGORY))
+        if self.scorecard.current() is None:
+            self.scorecard.replace(category_scorecard(self.totals.read()))

@@ -129,3 +129,29 @@ def test_the_folders_of_many_batches_are_merged(spark, tmp_path, monkeypatch):
     job = OrderIngest(spark, tmp_path / "job", partitions=1)
     assert job.catch_up(replay(spark, rows, batches=4)).count() == 4
     assert len(job.orders.current().paths()) == len(job.quarantine.current().paths()) == 1
+
+
+def test_only_changed_orders_enter_the_scorecard_state(spark, tmp_path, without_broadcasts):
+    start = samples.orders(spark, [order(number, value=str(number)) for number in range(500)])
+    moved = [order(number, category="Rugs") for number in range(0, 500, 5)]
+    changes = samples.changes(spark, [change(row[0], 1, "upsert", row) for row in moved])
+    changes.write.parquet(inbox := str(tmp_path / "inbox"))
+    job = CategoryScorecard(spark, tmp_path / "job", start)
+    query = job.start(spark.readStream.schema(changes.schema).parquet(inbox), availableNow=True)
+    query.awaitTermination()
+
+    merged = moved + [order(number, value=str(number)) for number in range(500) if number % 5]
+    assert_same_rows(job.result(), revenue.category_scorecard(samples.orders(spark, merged)))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == len(moved)
+
+
+def test_the_scorecard_stands_before_any_change_and_counts_a_repeated_id_once(spark, tmp_path, deliver):
+    standing = [order(1, value="9"), order(2, category="Rugs")]
+    start = samples.orders(spark, [order(1, value="5"), *standing, *standing])
+    deletion = samples.changes(spark, [change(1, 1, "delete", 1)])
+    (tmp_path / "inbox").mkdir()
+    nothing = spark.readStream.schema(deletion.schema).parquet(str(tmp_path / "inbox"))
+    before = CategoryScorecard(spark, tmp_path / "job", start).catch_up(nothing)
+    assert_same_rows(before, revenue.category_scorecard(samples.orders(spark, standing)))
+    after = deliver(CategoryScorecard, deletion, start).result()
+    assert_same_rows(after, revenue.category_scorecard(samples.orders(spark, standing[1:])))
