@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.models import training
 from orderlens.operators.joins import join_lookup
+from orderlens.operators.shuffles import spread
 from orderlens.sources.editions import current_edition, new_edition
 from orderlens.sources.scratch import materialize
 
@@ -37,7 +38,8 @@ def recommend(history: DataFrame, count: int = 3, prior_orders: float = PRIOR_OR
     candidates = own.union(customers.select("customer_id", F.inline("best_sellers"), F.lit(0)))
     score = (F.sum("past_orders") + prior_orders * F.max("share")).alias("score")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_category"))
-    ranked = candidates.repartition("customer_id").groupBy(_KEY).agg(score).withColumn("rank", rank)
+    by_customer = spread(candidates, history.count() * (1 + count), "customer_id")
+    ranked = by_customer.groupBy(_KEY).agg(score).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= count).select("customer_id", "rank", "product_category")
 
 
@@ -72,7 +74,9 @@ def backtest_recommendations(
             F.sum("later_if_best").alias("later_best_sellers"),
         )
     )
-    judged = stored.join(customers, "customer_id").join(cells, _KEY, "left").fillna(0, "later_category_orders")
+    size = stored.count() + cells.count()
+    judged = spread(stored, size, "customer_id").join(customers, "customer_id")
+    judged = spread(judged, size, *_KEY).join(cells, _KEY, "left").fillna(0, "later_category_orders")
     judged = materialize(judged.select(*stored.columns, "later_orders", "later_category_orders"))
     training.report_quality(_quality(judged, customers), folder)
     return judged

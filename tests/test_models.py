@@ -23,6 +23,7 @@ from orderlens.models import (
 )
 from orderlens.plans.parallel import side_by_side
 from orderlens.queries import models as queries
+from orderlens.sources.editions import current_edition
 from orderlens.sources.tables import small_table
 from tests import samples
 from tests.compare import assert_same_rows, column_of, rows_of
@@ -328,3 +329,15 @@ def test_the_model_queries_return_one_row_per_key(spark, small_dir):
     }
     for query, result in side_by_side(spark, lambda query: frame_of(query(spark, small_dir)), keys).items():
         assert len(result) and not result.duplicated(keys[query]).any(), query.__name__
+
+
+def test_recommendations_are_ranked_and_judged_in_bounded_tasks(spark, tmp_path, monkeypatch, without_broadcasts):
+    placed = [order(number, number % 300, category=f"Shelf {number % 7}") for number in range(900)]
+    orders = samples.orders(spark, [*placed, order(900, 1, "2024-06-01", "Shelf 1")])
+    expected = rows_of(recommendations.backtest_recommendations(orders, tmp_path / "whole"))
+    monkeypatch.setattr("orderlens.operators.shuffles.ROWS_PER_TASK", 200)
+    judged = recommendations.backtest_recommendations(orders, tmp_path)
+
+    assert_same_rows(judged, expected)
+    for written in (spark.read.parquet(current_edition(spark, f"{tmp_path}/recommendations")), judged):
+        assert max(column_of(written.groupBy("_metadata.file_path").count(), "count")) <= 200
