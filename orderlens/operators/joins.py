@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from orderlens.operators.shuffles import spread
+
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
 _BYTES_PER_FIELD = 16
@@ -31,13 +33,15 @@ class KeySet:
     """The ids in one column of a stored table, none of them twice, for picking rows out of much larger tables.
 
     The ids are measured once. If they are few enough they are broadcast, and the large table is never shuffled.
+    Otherwise each task holds a bounded share of them, past which the large table's rows flow without being sorted.
     """
 
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.size, self._lowest, self._highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
         is_small = self.size * _BYTES_PER_FIELD <= BROADCAST_BYTES
-        self._ids = F.broadcast(rows.select(key)) if is_small else rows.select(key)
+        ids = rows.select(key)
+        self._ids = F.broadcast(ids) if is_small else spread(ids, self.size, key).hint("shuffle_hash")
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """The rows that have one of the ids. Their range is pushed down, so Parquet can skip what lies outside."""

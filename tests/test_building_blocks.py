@@ -86,3 +86,16 @@ def test_lookup_join_loses_nothing_when_only_hot_keys_are_broadcast(spark, witho
 def test_the_broadcast_check_counts_text(spark, monkeypatch, length, fits):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(small_table(spark, [("x" * length,), (None,)], "name string")) == fits
+
+
+def test_many_ids_are_shared_out_and_the_table_is_not_sorted(spark, monkeypatch, without_broadcasts):
+    monkeypatch.setattr("orderlens.operators.shuffles.ROWS_PER_TASK", 10)
+    ids = joins.KeySet(spark.range(0, 300, 3), "id")
+    table = small_table(spark, [(number,) for number in (*range(300), 3, None)], "id bigint")
+    inside, outside = ids.rows_in(table), ids.other_rows_in(table)
+
+    assert_same_rows(inside, [(number,) for number in (*range(0, 300, 3), 3)])
+    assert_same_rows(outside, [(None,), *[(number,) for number in range(300) if number % 3]])
+    for picked in (inside, outside):
+        assert picked.rdd.getNumPartitions() == 10
+        assert "Sort" not in picked._jdf.queryExecution().executedPlan().toString()
