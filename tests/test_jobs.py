@@ -277,3 +277,20 @@ def test_publishing_to_a_database_replaces_all_seven_tables_or_none(spark, nine_
     for name, table in database_jobs.publish_to_database(one_order, target).items():
         assert table.dtypes == dashboard.view_rows(one_order, name).dtypes
         assert_same_rows(table, dashboard.view_rows(one_order, name))
+
+
+def test_a_summary_follows_many_changes_without_sorting_the_stored_ids(spark, store, monkeypatch, without_broadcasts):
+    files_holding, plans = store.orders.files_holding, []
+
+    def watched(pick, partitions):
+        plans.append(pick(store.orders.read(partitions))._jdf.queryExecution().executedPlan().toString())
+        return files_holding(pick, partitions)
+
+    monkeypatch.setattr(store.orders, "files_holding", watched)
+    gone, moved, *untouched = NINE_ORDERS
+    moved = order(moved[0], day="2023-05-05")
+    refresh_summary(store)
+    merge_changes(samples.changes(spark, [change(1, 1, "delete", gone[0]), change(2, 1, "upsert", moved)]), store)
+
+    assert_same_rows(refresh_summary(store).drop("restated"), summarize(samples.orders(spark, [moved, *untouched])))
+    assert len(plans) == 1 and "Sort" not in plans[0]
