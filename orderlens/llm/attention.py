@@ -62,9 +62,14 @@ class _Block(NamedTuple):
 
 
 class _Prediction:
-    """Both softmax steps for targets that are sorted by class. ``chances`` has a row for each step."""
+    """Both softmax steps for targets that are sorted by class. ``chances`` has a row for each step.
 
-    def __init__(self, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary):
+    Only a prediction that ``learns`` keeps its blocks' odds. Otherwise they can share memory, which stays in the cache.
+    """
+
+    def __init__(
+        self, output: np.ndarray, hidden: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary, learns: bool
+    ):
         starts, classes = vocabulary.class_starts, len(vocabulary.class_starts) - 1
         bounds = vocabulary.class_of.take(targets).searchsorted(np.arange(classes + 1, dtype=np.uint16))
         spans = zip(pairwise((classes + starts).tolist()), pairwise(bounds.tolist()))
@@ -76,7 +81,7 @@ class _Prediction:
         self._cells = (np.repeat(np.arange(classes) * len(targets), sizes) + places, in_class + places)
         # Measuring each block's logits from its first changes no chance, but keeps every sum at 1 or more.
         firsts = np.append(0, classes + starts)
-        self._output, self._hidden = output, hidden
+        self._output, self._hidden, self._learns = output, hidden, learns
         self._weights = np.repeat(-output[firsts[:-1]], np.diff(firsts), axis=0)
         self._weights += output
         self._weights *= _LOG2_E
@@ -93,7 +98,9 @@ class _Prediction:
             odds = weights[outputs] @ self._hidden[:, tokens]
             if shifted:
                 odds -= odds.max(axis=0)
-            self._odds.append(np.exp2(odds, out=odds))
+            np.exp2(odds, out=odds)
+            if self._learns:
+                self._odds.append(odds)
             np.dot(ones[outputs], odds, out=self._totals[step, tokens])
             self.chances[step, tokens] = odds.take(self._cells[step][tokens])
         self.chances /= self._totals
@@ -116,36 +123,63 @@ def _windows(rows: np.ndarray, stride: int, axis: int) -> np.ndarray:
     return np.ndarray(shape, rows.dtype, rows, strides=(stride * along, across, along))
 
 
-def _row_sums(cells: np.ndarray) -> np.ndarray:
-    """Every cell's sum along the last axis. A product with ones is much faster than summing many short rows."""
-    length = cells.shape[-1]
-    return (cells.reshape(-1, length) @ np.ones((length, length), cells.dtype)).reshape(cells.shape)
+def _skewed(rows: np.ndarray, stride: int) -> np.ndarray:
+    """A view of one row per position as one matrix per window, with a column for each of the window's tokens.
+
+    The rows are one cell too long, so each starts a column further on: at the first token that its position may see.
+    """
+    windows = len(rows) // stride
+    return rows.reshape(windows, -1)[:, :-stride].reshape(windows, -1, 2 * stride)
+
+
+def _band(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The windows' products of rows and keys that the mask lets through: a row per distance, the greatest first."""
+    windows, stride, _ = rows.shape
+    products = np.empty((windows * stride, 2 * stride + 1), rows.dtype)
+    np.matmul(rows, keys, out=_skewed(products, stride))
+    return products[:, : stride + 1].T.copy()
+
+
+def _masked(band: np.ndarray) -> np.ndarray:
+    """A ``_band`` as one matrix per window, with zeros wherever the mask hides a token."""
+    stride = len(band) - 1
+    rows = np.zeros((band.shape[1], 2 * stride + 1), band.dtype)
+    rows[:, : stride + 1] = band.T
+    return _skewed(rows, stride)
 
 
 class _Attention:
-    """Masked attention in all windows of a sequence at once. It fills in ``context`` after the first stride."""
+    """Masked attention in all windows of a sequence at once. It fills in ``context`` after the first stride.
+
+    Only the cells that the mask lets through go into the softmax.
+    """
 
-    def __init__(self, layers: SimpleNamespace, embedded: np.ndarray, context: np.ndarray):
+    def __init__(self, layers: SimpleNamespace, symbols: np.ndarray, embedded: np.ndarray, context: np.ndarray):
         stride, width = len(layers.nearness) - 1, embedded.shape[1]
         distance = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         mask = (distance >= 0) & (distance <= stride)
         self._layers, self._distance, self._current = layers, distance * mask, embedded[stride:]
-        self._queries = (self._current @ layers.query).reshape(-1, stride, width)
+        # A query depends on its token alone, so it is worked out once for each distinct symbol.
+        distinct = np.flatnonzero(np.bincount(symbols))
+        queries = np.empty_like(layers.embedding)
+        queries[distinct] = layers.embedding.take(distinct, axis=0) @ layers.query
+        self._queries = queries.take(symbols[stride:], axis=0).reshape(-1, stride, width)
         self._keys, self._values = _windows(embedded.T.copy(), stride, 1), _windows(embedded, stride, 0).mT
-        shares = self._queries @ self._keys
+        shares = _band(self._queries, self._keys)
         np.exp(shares.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=shares), out=shares)
-        shares *= np.exp(layers.nearness)[self._distance] * mask
-        shares /= _row_sums(shares)
-        np.matmul(shares, self._values, out=context[stride:].reshape(self._queries.shape))
-        self._shares = shares
+        shares *= np.exp(layers.nearness)[::-1, None]
+        shares /= shares.sum(axis=0)
+        self._band, self._shares = shares, _masked(shares)
+        np.matmul(self._shares, self._values, out=context[stride:].reshape(self._queries.shape))
 
     def backward(self, at_current: np.ndarray, at_context: np.ndarray, slopes: SimpleNamespace) -> np.ndarray:
         """Fill in the slopes of this layer's parameters, and give those at the embedded sequence."""
         windows, stride, width = self._queries.shape
         at_context = at_context.reshape(self._queries.shape)
-        at_logits = at_context @ self._keys
-        at_logits *= self._shares
-        at_logits -= self._shares * _row_sums(at_logits)
+        at_band = _band(at_context, self._keys)
+        at_band *= self._band
+        at_band -= self._band * at_band.sum(axis=0)
+        at_logits = _masked(at_band)
         at_queries = (at_logits @ self._values).reshape(-1, width)
         slopes.nearness[:] = np.bincount(self._distance.ravel(), at_logits.sum(axis=0).ravel())
         slopes.query[:] = self._current.T @ at_queries
@@ -161,13 +195,14 @@ class _Attention:
 def _through_hidden(
     layers: SimpleNamespace, at_hidden: np.ndarray, hidden: np.ndarray, features: np.ndarray, slopes: SimpleNamespace
 ) -> np.ndarray:
-    """Fill in the hidden layer's slopes. Give those at both halves of its input, and a row of zeros for padding."""
+    """Fill in the hidden layer's slopes. Give those at its input, and a row of zeros for padding."""
     at_hidden *= hidden > 0
     at_hidden[-1] = 0
     slopes.hidden[:] = at_hidden @ features
     slopes.hidden_bias[:, 0] = at_hidden.sum(axis=1)
-    at_features = np.zeros((2, len(features) + 1, features.shape[1] // 2), hidden.dtype)
-    np.matmul(at_hidden.T, np.stack(np.hsplit(layers.hidden, 2)), out=at_features[:, :-1])
+    at_features = np.empty((len(features) + 1, features.shape[1]), hidden.dtype)
+    at_features[-1] = 0
+    np.matmul(at_hidden.T, layers.hidden, out=at_features[:-1])
     return at_features
 
 
@@ -228,7 +263,8 @@ class AttentionModel:
         by_class = np.argsort(self.vocabulary.class_of.take(targets), kind="stable")[: np.count_nonzero(is_scored)]
 
         both = np.empty((2, len(inputs), self.shape.width), self.parameters.dtype)
-        attention = _Attention(layers, layers.embedding.take(inputs, axis=0, out=both[0], mode="clip"), both[1])
+        symbols, learns = inputs.astype(np.intp), slopes is not None
+        attention = _Attention(layers, symbols, layers.embedding.take(symbols, 0, both[0], "clip"), both[1])
         rows = np.column_stack([by_class + self.shape.stride, by_class + (len(inputs) + self.shape.stride)])
         features = both.reshape(-1, self.shape.width).take(rows, axis=0).reshape(-1, 2 * self.shape.width)
         hidden = layers.hidden @ features.T
@@ -236,19 +272,21 @@ class AttentionModel:
         hidden.clip(0, np.inf, out=hidden)
         # The last unit is always on, which gives the output layers their bias.
         hidden[-1] = 1
-        prediction = _Prediction(layers.output, hidden, targets.take(by_class), self.vocabulary)
+        prediction = _Prediction(layers.output, hidden, targets.take(by_class), self.vocabulary, learns)
         chances = np.empty(len(targets), hidden.dtype)
         chances[by_class] = prediction.chances[0] * prediction.chances[1]
 
-        if slopes is not None and output_only:
+        if learns and output_only:
             prediction.backward(slopes.output, None)
-        elif slopes is not None:
+        elif learns:
             at_steps = np.empty((2, *hidden.shape), hidden.dtype)
             prediction.backward(slopes.output, at_steps)
+            # Arrays are released once done with, so that the next ones reuse their memory instead of new pages.
+            del prediction
             at_features = _through_hidden(layers, np.add(*at_steps, out=at_steps[0]), hidden, features, slopes)
+            del at_steps, hidden, features
             in_text_order = np.full(len(targets), len(by_class))
             in_text_order[by_class] = np.arange(len(by_class))
-            at_embedded = attention.backward(*at_features.take(in_text_order, axis=1), slopes)
-            symbols = inputs.astype(np.intp)
+            at_embedded = attention.backward(*np.hsplit(at_features.take(in_text_order, axis=0), 2), slopes)
             slopes.embedding.T[:] = [np.bincount(symbols, column, len(slopes.embedding)) for column in at_embedded.T]
         return chances[is_scored]

@@ -81,6 +81,23 @@ def test_gradients_equal_numerical_ones(model):
     assert not model._layers(partial).embedding.any()
 
 
+def test_gradients_hold_for_layers_of_odd_sizes_and_forget_an_earlier_batch(model):
+    odd = AttentionModel(model.vocabulary, Shape(3, 5, 2, 3))
+    odd.parameters, direction = np.random.default_rng(0).normal(0, 0.5, (2, odd.parameters.size))
+    gradient, texts = np.ones_like(direction), [[3, 1, 4, 1, 3, 3]]
+    before = np.log(chances_of(odd, texts, gradient)).sum()
+    odd.parameters += 1e-7 * direction
+    assert (before - np.log(chances_of(odd, texts)).sum()) / 1e-7 == pytest.approx(gradient @ direction, abs=1e-4)
+
+
+def test_attention_raises_no_logit_that_the_mask_hides(model, monkeypatch):
+    inputs, targets = model.runs(np.arange(2000) % 8, np.array([2000]))
+    exp, raised = np.exp, []
+    monkeypatch.setattr(np, "exp", lambda logits, **options: raised.append(logits.size) or exp(logits, **options))
+    model.chances(inputs, targets)
+    assert 0 < sum(raised) <= inputs.size * (model.shape.stride + 1)
+
+
 def brute_force_base(rows, is_held_out):
     tokens = [(doc_id, [*(text or "").encode().lower().split(), None]) for doc_id, text, *_ in rows]
     counts = Counter(token for doc_id, own in tokens if not is_held_out(doc_id) for token in own)
