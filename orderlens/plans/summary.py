@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.delivery import tally_category_months
 from orderlens.operators.tally import figures
 from orderlens.plans.store import OrderStore
+from orderlens.sources.scratch import Scratch
 
 _CELL = ["product_category", "year_month"]
 _FIGURES = ("total_orders", "total_revenue", "failed_deliveries", "revenue_at_risk")
@@ -26,7 +27,10 @@ def refresh_summary(store: OrderStore) -> DataFrame:
     described = summary.create(summarize(orders.read([])).schema).current().label
     before = summary.read().select(*_CELL, F.struct(*_FIGURES).alias("before"))
     months = orders.partitions_changed_since(int(described or 0))
-    summary.replace_partitions(months, summarize(orders.read(months)), label=str(orders.current().number))
+    with Scratch(store.spark) as scratch:
+        # A write counts its rows first, which must not take a second pass over the orders.
+        cells = scratch.keep(summarize(orders.read(months)))
+        summary.replace_partitions(months, cells, label=str(orders.current().number))
     return (
         summary.read()
         .join(before, _CELL, "left")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlens.operators.shuffles import spread
 from orderlens.sources import files
 from orderlens.sources.tables import small_table
 
@@ -202,8 +203,10 @@ class VersionedTable:
             rows.write.parquet(path)
             return {"": folder}
         # Ranges gather small partitions into few files and split a large one over many tasks.
+        # A task sorts its whole range, so the number of ranges follows the number of rows.
         order = (_PART, rows.columns[0])
-        arranged = rows.withColumn(_PART, self.partition).repartitionByRange(*order).sortWithinPartitions(*order)
+        ranges = spread(rows.withColumn(_PART, self.partition), rows.count(), *order, in_ranges=True)
+        arranged = ranges.sortWithinPartitions(*order)
         arranged.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(_PART).parquet(path)
         prefix = f"{_PART}="
         written = [name for name in files.list_names(self.spark, path) if name.startswith(prefix)]

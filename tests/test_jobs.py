@@ -294,3 +294,25 @@ def test_a_summary_follows_many_changes_without_sorting_the_stored_ids(spark, st
 
     assert_same_rows(refresh_summary(store).drop("restated"), summarize(samples.orders(spark, [moved, *untouched])))
     assert len(plans) == 1 and "Sort" not in plans[0]
+
+
+def test_loads_and_merges_sort_a_bounded_share_of_the_orders_in_each_task(spark, store, monkeypatch):
+    def largest_file():
+        return store.orders.read().groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0]
+
+    monkeypatch.setattr("orderlens.operators.shuffles.ROWS_PER_TASK", 50)
+    placed = [order(number) for number in range(600)]
+    store.orders.replace(samples.orders(spark, placed))
+    refresh_summary(store)
+    assert largest_file() <= 75
+
+    merge_changes(samples.changes(spark, [change(number, 0, "delete", number) for number in range(0, 600, 20)]), store)
+    remaining = samples.orders(spark, [row for row in placed if row[0] % 20])
+    assert largest_file() <= 75
+    assert_same_rows(store.orders.read(), remaining)
+    assert_same_rows(refresh_summary(store).drop("restated"), summarize(remaining))
+
+
+def test_a_refresh_reads_the_orders_once(spark, store, rows_read):
+    store.orders.replace(samples.orders(spark, [order(number) for number in range(600)]))
+    assert 600 <= rows_read(lambda: refresh_summary(store).collect()) < 650
