stream_cohort_retention: use the state store less per order

Symptom: Keeping the cohort grid current took 1,985 CPU seconds per GB of orders, nearly all of it in the JVM.
Evidence: On 5 million orders the deduplicating stages took 55 of 88 JVM seconds. A salt from the order id gave almost every order a state key of its own, and RocksDB read each key again before writing it, only to count its rows.
Fix: Salt by input split, so a customer's month takes one key per split and a busy customer is still spread, and turn the row count off. The job's progress no longer reports numRowsTotal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1506 -> 1012 s, shuffle 0.99 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.27 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8378 -> 5615 s, shuffle 6.00 -> 3.97 GB, spill 2.63 -> 2.38 GB, read 2.18 -> 1.56 GB, longest task 184 -> 115 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1278 -> 846 s, shuffle 0.90 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.23 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,7 +14,9 @@ from orderlens.streaming.job import STATE_PARTITIONS, KeyedStreamJob, StreamJob,
 
 # State by calendar and name stays small however many orders arrive; more partitions would only mean more files.
 _SMALL_STATE = {STATE_PARTITIONS: "4"}
-# The orders of one customer and month are spread over this many keys.
+# To report the size of its state, RocksDB looks every key up once more before it writes it.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+# The orders of one customer and month are spread over this many keys at most.
 _SALTS = 256
 
 
@@ -98,15 +100,19 @@ class CohortRetention(KeyedStreamJob):
     The state lists each customer's months. Each batch takes its customers out of the cells their known months put them
     in, and adds them back with the new months. An older order that turns up late thereby moves its customer to an
     earlier cohort.
+
+    Lookups in the state are the main cost, so the stream's progress reports the entries updated but not their total.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partitions: int | None = None):
         super().__init__(spark, folder, partitions)
+        self.settings = self.settings | _UNCOUNTED_STATE
         self.grid = self.table("cohort_retention")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # However busy a customer is, each of their months gets past this step at most once per salt.
-        salt = F.pmod(F.xxhash64("order_id"), F.lit(_SALTS)).alias("salt")
+        # Orders read by one task share a salt, so a month takes more keys only as far as it spans more input.
+        salt = F.pmod(F.spark_partition_id().cast("bigint"), F.lit(_SALTS)).alias("salt")
         visits = stream.select("customer_id", month_start().alias("month"), salt).dropDuplicates()
         tagged = visits.select("*", batch_tag())
         listed = tagged.groupBy("customer_id").agg(F.collect_set(F.struct("month", "batch")).alias("visits"))

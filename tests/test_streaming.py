@@ -85,6 +85,33 @@ def test_an_older_order_moves_its_customer_to_an_earlier_cohort(spark, deliver,
     assert_same_rows(job.result(), cohorts.cohort_retention(nine_orders))
 
 
+def test_a_customers_month_takes_one_key_per_input_split_and_one_lookup_per_order(spark, tmp_path):
+    inbox, splits = str(tmp_path / "inbox"), 3
+    for split in range(splits):
+        placed = samples.orders(spark, [order(100 * split + number) for number in range(100)])
+        placed.coalesce(1).write.parquet(inbox, mode="append")
+    job = CohortRetention(spark, tmp_path / "job")
+    query = job.start(spark.readStream.schema(placed.schema).parquet(inbox), availableNow=True)
+    query.awaitTermination()
+
+    (visits,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert (visits.numRowsUpdated, visits.customMetrics["rocksdbGetCount"]) == (splits, 100 * splits)
+    assert_same_rows(job.result(), cohorts.cohort_retention(placed))
+
+
+def test_cohorts_hold_with_nulls_repeated_orders_and_an_empty_batch(spark, deliver):
+    # Made-up orders that lack their id, their customer or their date.
+    undated = [(*order(20, customer)[:2], None, *order(20)[3:]) for customer in (1, 9)]
+    odd = [order(None, 2, "2023-03-05"), order(21, None, "2023-05-01"), order(22, None, "2023-07-01"), *undated]
+    batches = [NINE_ORDERS[3:] * 2 + odd[2:], [], NINE_ORDERS + odd]
+    for batch in batches:
+        job = deliver(CohortRetention, samples.orders(spark, batch))
+    everything = samples.orders(spark, [row for batch in batches for row in batch])
+    assert_same_rows(job.result().dropna(subset="month_number"), cohorts.cohort_retention(everything))
+    without_month = job.result().where("month_number IS NULL").selectExpr("string(cohort_month)", "active_customers")
+    assert_same_rows(without_month, [("2023-01-01", 1), (None, 1)])
+
+
 def test_scorecard_takes_figures_back_and_ignores_outdated_changes(spark, deliver):
     start = samples.orders(spark, [order(1, category="Rugs"), order(2), order(3, delivered=0)])
     newer = [change(1, 5, "delete", 1), change(2, 5, "upsert", order(2, category="Kites"))]
