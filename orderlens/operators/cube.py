failure_driver_cube: combine orders before making subtotals

Symptom: The cube's exact customer counts fill the memory of the scanning tasks, which spill on large tables.
Evidence: Every order was copied for four subsets of the names before it was grouped. On 5 million orders those tasks held up to 235 MB and shuffled 12.1 million rows.
Fix: Group once by customer, category and payment method. Deal those rows by customer, over tasks whose number follows the row count, and make the three subtotals there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 500 s, shuffle 3.06 -> 1.77 GB, spill 3.34 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 885 -> 470 MB; at 6 GB of input CPU 3357 -> 2096 s, shuffle 19.66 -> 10.85 GB, spill 20.54 -> 0.00 GB, read 3.55 -> 3.56 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 1812 -> 705 MB; with hot keys, at 1 GB of input CPU 645 -> 493 s, shuffle 2.64 -> 1.51 GB, spill 2.83 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 885 -> 403 MB.

@@ -7,9 +7,12 @@ from orderlens.functions.bands import ORDER_VALUE_BANDS
 from orderlens.functions.dates import WEEKDAY_NAMES, weekday_number
 from orderlens.functions.money import whole_quotient
 from orderlens.operators.order_values import with_value_band
+from orderlens.operators.shuffles import spread
 from orderlens.operators.tally import MEASURES, figures, tally
 
 _NAMES = ("product_category", "payment_method")
+# The names that each kind of subtotal keeps.
+_SUBTOTALS = (_NAMES[:1], _NAMES[1:], ())
 _ATTRIBUTES = (*_NAMES, "dow_number", "band")
 # One number past the last weekday, and past the last band, stands for "any".
 _ANY_WEEKDAY = len(WEEKDAY_NAMES)
@@ -22,6 +25,26 @@ def _slot_bit(weekday: Column, band: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), weekday * _SLOTS_PER_WEEKDAY + band)
 
 
+def _subtotals(pairs: DataFrame, size: int) -> DataFrame:
+    """Each customer's ``slots`` per subtotal, from at most ``size`` rows with one per customer and pair of names.
+
+    The rows are dealt by customer before they are copied for each subtotal. So the copies need no shuffle, and a task
+    holds a bounded share of them. However busy a customer is, the pairs of names limit their rows.
+    """
+
+    def if_kept(name: str) -> Column:
+        keeping = [kind for kind, names in enumerate(_SUBTOTALS) if name in names]
+        return F.when(F.col("kind").isin(keeping), F.col(name)).alias(name)
+
+    return (
+        spread(pairs, size * len(_SUBTOTALS), "customer_id")
+        .withColumn("kind", F.explode(F.lit(list(range(len(_SUBTOTALS))))))
+        .groupBy("customer_id", "kind", *map(if_kept, _NAMES))
+        .agg(F.bit_or("slots").alias("slots"))
+        .drop("kind")
+    )
+
+
 def _distinct_customers(orders: DataFrame) -> DataFrame:
     """Exact customers per cell of the cube.
 
@@ -30,13 +53,11 @@ def _distinct_customers(orders: DataFrame) -> DataFrame:
     """
     weekdays, bands = (F.col("dow_number"), F.lit(_ANY_WEEKDAY)), (F.col("band"), F.lit(_ANY_BAND))
     slots = sum(_slot_bit(weekday, band) for weekday in weekdays for band in bands)
-    subsets = [["customer_id", *names] for names in (_NAMES, _NAMES[:1], _NAMES[1:], ())]
+    pairs = orders.groupBy("customer_id", *_NAMES).agg(F.bit_or(slots).alias("slots"))
     per_slot = [F.sum(F.getbit("slots", F.lit(slot))) for slot in range(_SLOTS)]
     weekday = whole_quotient(F.col("slot"), _SLOTS_PER_WEEKDAY).cast("int")
     return (
-        orders.withColumn("slots", slots)
-        .groupingSets(subsets, "customer_id", *_NAMES)
-        .agg(F.bit_or("slots").alias("slots"))
+        pairs.unionByName(_subtotals(pairs, orders.count()))
         .groupBy(*_NAMES)
         .agg(F.array(*per_slot).alias("per_slot"))
         .select(*_NAMES, F.posexplode("per_slot").alias("slot", "customers"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from orderlens.queries.index import all_queries
+from orderlens.sources.tables import read_orders
 
 
 def final_plan(spark, data_dir: str, name: str) -> str:
@@ -53,3 +54,13 @@ def test_customers_never_meet_in_one_task(spark, small_dir, without_broadcasts,
 
 def test_ranking_and_its_final_order_share_one_shuffle(spark, small_dir):
     assert final_plan(spark, small_dir, "customer_ltv_ranking").count("Exchange rangepartitioning") == 1
+
+
+def test_the_cube_copies_customers_for_subtotals_only_in_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("orderlens.operators.shuffles.ROWS_PER_TASK", 1000)
+    plan = final_plan(spark, small_dir, "failure_driver_cube")
+    assert not re.search(r"Expand .*customer_id", plan)
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(customer_id#\w+, (\d+)\)", plan)
+    assert int(tasks) >= 3 * read_orders(spark, small_dir).count() / 1000
+    assert plan.count("- Exchange hashpartitioning(customer_id") == 2
+    assert plan.count("FileScan parquet [customer_id") == 1

@@ -188,6 +188,20 @@ def test_subtotals_of_the_cube_count_each_customer_once(nine_orders):
     assert cells["Maps", "Cheque"] == ("4", "2", "100.00", "1", "30.00", "25.0")
 
 
+def test_the_cube_takes_nulls_repeated_orders_and_no_orders(spark, no_orders):
+    # Made-up orders: one comes twice, and the others lack a customer, a name or everything.
+    odd = [order(1), order(1), order(2, None), order(3, 2, category=None), order(4, 3, method=None), (None,) * 7]
+    subtotals = cube.failure_cube(samples.orders(spark, odd)).where("dow_number IS NULL AND value_band IS NULL")
+    # A missing name looks like a subtotal, and its customers are added to that subtotal's.
+    assert {row[:2]: row[2] for row in rows_of(subtotals, "product_category", "payment_method", "customers")} == {
+        ("Maps", "Cheque"): 2,
+        ("Maps", None): 3 + 1,
+        (None, "Cheque"): 3 + 1,
+        (None, None): 4 + 2,
+    }
+    assert cube.failure_cube(no_orders).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "keys"),
     [
