@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from orderlens.operators.shuffles import spread
+from orderlens.sources.scratch import Scratch
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
@@ -29,6 +30,10 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def _extent(ids: Column) -> list[Column]:
+    return [F.count(ids).alias("size"), F.min(ids).alias("lowest"), F.max(ids).alias("highest")]
+
+
 class KeySet:
     """The ids in one column of a stored table, none of them twice, for picking rows out of much larger tables.
 
@@ -36,9 +41,11 @@ class KeySet:
     Otherwise each task holds a bounded share of them, past which the large table's rows flow without being sorted.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, extent: dict | None = None):
+        """``extent`` supplies the ids' ``size``, ``lowest`` and ``highest`` where they are already measured."""
         self.key = key
-        self.size, self._lowest, self._highest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
+        extent = extent or rows.agg(*_extent(F.col(key))).first().asDict()
+        self.size, self._lowest, self._highest = extent["size"], extent["lowest"], extent["highest"]
         is_small = self.size * _BYTES_PER_FIELD <= BROADCAST_BYTES
         ids = rows.select(key)
         self._ids = F.broadcast(ids) if is_small else spread(ids, self.size, key).hint("shuffle_hash")
@@ -53,6 +60,13 @@ class KeySet:
         return table.join(self._ids, self.key, "left_anti").select(*table.columns)
 
 
+def keep_with_ids(rows: DataFrame, key: str, scratch: Scratch, where: Column | None = None) -> tuple[DataFrame, KeySet]:
+    """Store the rows and return them with the ids of all or some of them, which are measured as they are written."""
+    where, extent = F.lit(True) if where is None else where, Observation()
+    stored = scratch.keep(rows.observe(extent, *_extent(F.when(where, F.col(key)))))
+    return stored, KeySet(stored.where(where), key, extent.get)
+
+
 def hottest(per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The ``HOT_KEYS`` rows of greatest ``size``. Any other key holds less than a thousandth of the total."""
     return per_key.orderBy(F.desc(size), *keys).limit(HOT_KEYS)

@@ -11,6 +11,8 @@ from orderlens.operators.joins import hottest
 from orderlens.schema import ORDER_FIELDS, OrderDataError
 
 RAW_FIELDS = tuple(f"raw_{name}" for name in ORDER_FIELDS)
+# An order id with no more rows than this is a small share of any task, and never counts as hot.
+ORDINARY_ID_ROWS = 1000
 
 
 def _typed(raw: DataFrame) -> DataFrame:
@@ -62,13 +64,14 @@ def _with_first_valid(checked: DataFrame, content: Column) -> DataFrame:
     """Add ``first_valid``: for each valid row, the lowest ``content`` among the valid rows with its order id.
 
     Hot ids are settled by an aggregate and broadcast. Their rows, and all invalid ones, then go through the window
-    one by one, so that no task receives a large group.
+    one by one, so that no task receives a large group. If no id is hot, Spark skips that aggregate and its scan.
     """
     is_valid = F.col("reason").isNull()
     candidate = F.when(is_valid, content)
-    repeated = checked.groupBy("order_id").count().where(F.col("count") > 1)
+    per_id = checked.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
+    crowded = per_id.where(F.col("count") > ORDINARY_ID_ROWS)
     hot_firsts = (
-        checked.join(F.broadcast(hottest(repeated, ["order_id"], "count")), "order_id", "left_semi")
+        checked.join(F.broadcast(hottest(crowded, ["order_id"], "count")), "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.min(candidate).alias("hot_first"))
     )

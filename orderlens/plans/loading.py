@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.changes import latest_changes, newer_changes, unusable_changes, upserted_orders
-from orderlens.operators.joins import KeySet
+from orderlens.operators.joins import KeySet, keep_with_ids
 from orderlens.operators.validation import RAW_FIELDS, accepted_orders, check_rows, rejected_rows, screen_checked
 from orderlens.plans.store import OrderStore, fingerprint, row_hash, swap_orders
 from orderlens.schema import ORDER_FIELDS
@@ -69,14 +69,15 @@ def append_rows(incoming: DataFrame, store: OrderStore) -> None:
         if store.received_rows.current() and checked.isEmpty():
             store.orders.repoint_views()
             return
-        screened = scratch.keep(screen_checked(checked, ["row_id"]))
-        firsts = screened.where(F.col("reason").isNull())
-        clashes = KeySet(firsts, "order_id").rows_in(store.orders.read().select("order_id"))
-        taken = KeySet(scratch.keep(clashes), "order_id")
+        is_first = F.col("reason").isNull()
+        screened, offered = keep_with_ids(screen_checked(checked, ["row_id"]), "order_id", scratch, is_first)
+        firsts = screened.where(is_first)
+        _, taken = keep_with_ids(offered.rows_in(store.orders.read().select("order_id")), "order_id", scratch)
         resent = taken.rows_in(firsts).withColumn("reason", F.lit("already_stored"))
         records = store.rejected_rows.stage(rejected_rows(screened.union(resent)))
         records |= store.received_rows.stage(checked.select("row_id", row_hash(*RAW_FIELDS).alias("cells")))
-        store.orders.append(accepted_orders(taken.other_rows_in(firsts)), along_with=records)
+        accepted = accepted_orders(taken.other_rows_in(firsts))
+        store.orders.append(accepted, along_with=records, size=offered.size - taken.size)
 
 
 def quarantine_changes(changes: DataFrame, quarantine: VersionedTable) -> None:

@@ -117,9 +117,11 @@ class VersionedTable:
         """Replace the table's schema and rows."""
         self.replace_paths(None, rows, label, along_with)
 
-    def append(self, rows: DataFrame, label: str | None = None, along_with: Companions | None = None) -> None:
-        """Add rows."""
-        self.replace_paths((), rows, label, along_with)
+    def append(
+        self, rows: DataFrame, label: str | None = None, along_with: Companions | None = None, size: int | None = None
+    ) -> None:
+        """Add rows. Given their number as ``size``, a partitioned table need not compute them just to count them."""
+        self.replace_paths((), rows, label, along_with, size)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame, label: str | None = None) -> None:
         """Empty the given partitions and add the rows, which may also belong to others, in one step."""
@@ -131,10 +133,11 @@ class VersionedTable:
         rows: DataFrame,
         label: str | None = None,
         along_with: Companions | None = None,
+        size: int | None = None,
     ) -> None:
         """In one step, take out the given folders or files (None: all), add the rows and move the companions on."""
         if not self.has_label(label):
-            self._write(paths, rows, label, along_with or {})
+            self._write(paths, rows, label, along_with or {}, size=size)
 
     def compact(self, fan_in: int | None = None) -> None:
         """Rewrite the rows of many small writes as one, keeping the label of the last.
@@ -168,7 +171,13 @@ class VersionedTable:
         return self._seen
 
     def _write(
-        self, gone: Collection[str] | None, rows: DataFrame, label: str | None, moved: Companions, generation: int = 0
+        self,
+        gone: Collection[str] | None,
+        rows: DataFrame,
+        label: str | None,
+        moved: Companions,
+        generation: int = 0,
+        size: int | None = None,
     ) -> None:
         current, latest, folders = self.current(), self._latest(), {}
         if current is not None and gone is not None:
@@ -179,7 +188,7 @@ class VersionedTable:
             folders = {name: paths for name, paths in remaining.items() if paths}
         number, write = latest.number + 1 if latest else 0, f"{generation}-{uuid.uuid4().hex}"
         self._last_use_of_own_writes[write] = number
-        for name, folder in self._store(rows, f"data/{write}").items():
+        for name, folder in self._store(rows, f"data/{write}", size).items():
             folders[name] = [*folders.get(name, ()), folder]
         companions = (current.companions if current else {}) | moved
         version = Version(number, label, rows.schema.jsonValue(), folders, companions)
@@ -196,7 +205,7 @@ class VersionedTable:
             elif path not in gone:
                 yield path
 
-    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
+    def _store(self, rows: DataFrame, folder: str, size: int | None) -> dict[str, str]:
         """Write the rows where no reader looks yet; return the folder of each partition."""
         path = f"{self.folder}/{folder}"
         if self.partition is None:
@@ -205,7 +214,8 @@ class VersionedTable:
         # Ranges gather small partitions into few files and split a large one over many tasks.
         # A task sorts its whole range, so the number of ranges follows the number of rows.
         order = (_PART, rows.columns[0])
-        ranges = spread(rows.withColumn(_PART, self.partition), rows.count(), *order, in_ranges=True)
+        size = rows.count() if size is None else size
+        ranges = spread(rows.withColumn(_PART, self.partition), size, *order, in_ranges=True)
         arranged = ranges.sortWithinPartitions(*order)
         arranged.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(_PART).parquet(path)
         prefix = f"{_PART}="

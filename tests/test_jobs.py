@@ -68,6 +68,30 @@ def test_append_resumes_and_repeats_without_doubling(spark, store, fail_once):
     )
 
 
+def test_an_append_makes_no_pass_just_to_count_rows_or_to_settle_a_few_repeats(spark, store, rows_read):
+    incoming = samples.landing(spark, [text_row(number, str(5 + number % 990)) for number in range(1000)])
+    # Two passes to screen, one for the ids, two for the rejects, one for the receipts and two to store in ranges.
+    assert rows_read(lambda: append_rows(incoming, store)) < 8 * 1000 + 100
+    assert_same_rows(store.orders.read(), [*NINE_ORDERS, *map(order, range(10, 995))])
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_an_append_takes_null_and_repeated_ids_and_batches_without_a_new_order(spark, store, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    # Made-up stored orders that break the table's key.
+    stored = [order(1), order(1), order(None)]
+    store.orders.replace(samples.orders(spark, stored))
+    for batch in ([], [text_row(1, None)], [text_row(2, "1")], [text_row(3, "1"), text_row(4, "2"), text_row(5, "2")]):
+        append_rows(samples.landing(spark, batch), store)
+
+    assert_same_rows(store.orders.read(), [*stored, order(2)])
+    assert_same_rows(
+        store.rejected_rows.read().select("row_id", "reason"),
+        [(1, "order_id_missing"), (2, "already_stored"), (3, "already_stored"), (5, "repeated_row")],
+    )
+
+
 def test_merge_resumes_and_a_late_old_change_undoes_nothing(spark, store, fail_once, without_broadcasts):
     newer = [change(1, 5, "delete", 1), change(2, 5, "upsert", order(2, value="3")), change(3, 9, "hold", 3)]
     older = [change(4, 1, "upsert", order(1)), change(5, 1, "delete", 2), change(6, 1, "upsert", order(10))]

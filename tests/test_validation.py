@@ -30,7 +30,8 @@ def test_strict_mode_names_every_broken_rule(spark):
     assert refusal.value.problems == dict.fromkeys([*broken, "payment_method_length"], 1)
 
 
-def test_hot_and_ordinary_ids_get_the_same_verdicts(spark, without_broadcasts):
+@pytest.mark.parametrize("repeats", [20, 2000])
+def test_hot_and_ordinary_ids_get_the_same_verdicts(spark, without_broadcasts, repeats):
     def story(order_id: int) -> list[tuple]:
         return [
             (text_row(order_id + 1, str(order_id), order_date="soon", delivered="2"), "order_date_unreadable", None),
@@ -39,8 +40,16 @@ def test_hot_and_ordinary_ids_get_the_same_verdicts(spark, without_broadcasts):
             (text_row(order_id + 4, str(order_id), product_category="maps"), "conflicting_order_id", order_id + 2),
         ]
 
-    cases = story(10) + story(20) + [(text_row(row_id, "20"), "repeated_row", 22) for row_id in range(30, 50)]
+    cases = story(10) + story(20) + [(text_row(30 + number, "20"), "repeated_row", 22) for number in range(repeats)]
     cases.append((text_row(1, ""), "order_id_missing", None))
     cases.append((text_row(2, "5", delivered="2"), "delivered_out_of_range", None))
     screened = validation.screen_rows(samples.landing(spark, [row for row, _, _ in reversed(cases)]), ["row_id"])
     assert_same_rows(screened.select("row_id", "reason", "accepted_row_id"), [(row[0], *rest) for row, *rest in cases])
+
+
+def test_the_rows_of_a_hot_id_are_spread_over_the_tasks(spark):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    resent = samples.landing(uncoalesced, [text_row(number, "20") for number in range(2000)])
+    per_task = validation.screen_rows(resent, ["row_id"]).rdd.glom().map(len).collect()
+    assert sum(per_task) == 2000 and max(per_task) < 1000
